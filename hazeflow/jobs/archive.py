@@ -1,0 +1,43 @@
+"""Move data between the binary logs and typed archives, in both directions."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from hazeflow.functions.times import WINDOW
+from hazeflow.operators.log_health import ARCHIVE_SCHEMA, without_resends
+from hazeflow.operators.readings import complete
+from hazeflow.operators.records import encode_means, encode_readings, is_reading_record
+from hazeflow.operators.windows import window_stats
+from hazeflow.sources.files import Folder
+from hazeflow.sources.logs import Log
+from hazeflow.sources.stored_table import StoredTable
+from hazeflow.sources.tables import RECORD_SCHEMA
+
+
+def reading_archive(folder: Folder) -> StoredTable:
+    """Typed readings without resent copies; each day can be read by itself."""
+    return StoredTable(folder, ARCHIVE_SCHEMA, day_column="ts")
+
+
+def undecodable_archive(folder: Folder) -> StoredTable:
+    """The records of the city log that hold no reading, byte for byte."""
+    return StoredTable(folder, RECORD_SCHEMA, day_column="ts")
+
+
+def archive_city_log(records: DataFrame, archive: StoredTable, undecodable: StoredTable) -> None:
+    """Archive the days that ``records`` cover anew. Days that have left the log stay archived."""
+    undecodable.replace_days(records.where(~is_reading_record()))
+    archive.replace_days(without_resends(records))
+
+
+def backfill_city_log(readings: DataFrame, city_log: Log, batch_name: str) -> None:
+    """Publish archived readings to the city log, each under its own time."""
+    city_log.append(encode_readings(complete(readings)), batch_name)
+
+
+def backfill_mean_log(
+    readings: DataFrame, mean_log: Log, batch_name: str, size: timedelta = WINDOW
+) -> None:
+    """Publish the final mean of every window of archived readings, late ones included."""
+    mean_log.append(encode_means(window_stats(complete(readings), size)), batch_name)
