@@ -11,7 +11,13 @@ from hazeflow.sources.feed import Feed, fetch
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal, unique_batch_name
 from hazeflow.sources.logs import Log, with_positions
-from hazeflow.sources.tables import POSITION_COLUMNS, POSITION_SCHEMA, RESPONSE_SCHEMA, read_parquet
+from hazeflow.sources.tables import (
+    POSITION_COLUMNS,
+    POSITION_SCHEMA,
+    RESPONSE_SCHEMA,
+    read_parquet,
+    spread,
+)
 from hazeflow.sources.workspace import cached
 
 POLL_SCHEMA = f"{RESPONSE_SCHEMA}, poll_round int"
@@ -74,7 +80,7 @@ def publish_responses(
 
     Responses that give no record are listed in ``unpublished``.
     """
-    with cached(unwrap(responses)) as unwrapped:
+    with cached(unwrap(spread(responses))) as unwrapped:
         without_payload = unwrapped.where(F.col("payload").isNull())
         report = without_payload.select(*POSITION_COLUMNS, "station", "outcome", "error_text")
         unpublished.append(report, batch_name)

@@ -17,8 +17,14 @@ from hazeflow.operators.windows import (
 )
 from hazeflow.sources.files import Folder
 from hazeflow.sources.stored_table import StoredTable
+from hazeflow.sources.tables import spread
 from hazeflow.sources.workspace import cached, stashed
 
+CORRECTION_SCHEMA = (
+    "city string, window_start timestamp, n_kept bigint, n_late bigint, "
+    "old_mean double, new_mean double"
+)
+
 
 def window_table(folder: Folder) -> StoredTable:
     """One row per city and non-empty window, laid out by day."""
@@ -32,7 +38,7 @@ def rebuild_from_responses(
 
     Each body is parsed once. No reading is dropped as late.
     """
-    with cached(verdicts_of(check_responses(responses))) as verdicts:
+    with cached(verdicts_of(check_responses(spread(responses)))) as verdicts:
         quarantine.replace(rejects_of(verdicts))
         table.replace(window_stats(readings_of(verdicts), size))
 

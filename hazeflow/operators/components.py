@@ -1,12 +1,16 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour, or itself, with the smallest hash, and links within
-the merged nodes vanish. The graph shrinks by a constant factor per pass in expectation, so even a
-long chain needs only logarithmically many passes. Neighbours are reduced by an aggregate and are
-never listed, which keeps hubs cheap.
+In each pass every node joins a nearby node with a small hash, and links within the merged nodes
+vanish. The graph shrinks by a constant factor per pass in expectation, so even a long chain needs
+only logarithmically many passes. "Nearby" reaches as far as a task can see within one batch of
+links, which saves most of the last passes. A node's neighbours are never gathered, so hubs are cheap.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeflow.sources.workspace import stashed
@@ -15,8 +19,8 @@ from hazeflow.sources.workspace import stashed
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``: one arbitrary member of the component of each row's ``node``.
 
-    ``links`` has the columns ``a`` and ``b``; their direction, repeats and loops do not matter.
-    A node without links is its own component.
+    Nodes are strings. ``links`` has the columns ``a`` and ``b``; their direction, repeats and loops
+    do not matter. A node without links is its own component.
     """
     merges = []
     edges = stashed(_simplified(links))
@@ -41,12 +45,29 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, salt: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(salt), node).alias("rank"), F.col(node).alias("node"))
+    """For each node, the node of lowest rank that any batch of edges connects it to."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+            ranks = np.empty(len(ends.dictionary), np.int64)
+            ranks[ends.indices] = np.concatenate([batch["rank_a"], batch["rank_b"]])
+            by_rank = np.argsort(ranks)
+            a, b = np.split(np.argsort(by_rank)[ends.indices], 2)
+            # Hook the higher root of each edge under the lower one, then flatten the trees.
+            root = np.arange(len(by_rank))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = ends.dictionary.take(by_rank)
+            yield pa.record_batch(
+                {"_member": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]}
+            )
 
-    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("_member", "neighbour"))
-    best = F.least(ranked("_member"), F.min(ranked("neighbour")))
-    return both_ways.groupBy("_member").agg(best["node"].alias("_leader"))
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(salt), end) for end in "ab"})
+    proposals = ranked.mapInArrow(propose, "_member string, root string, rank bigint")
+    return proposals.groupBy("_member").agg(F.min_by("root", "rank").alias("_leader"))
 
 
 def _renamed(rows: DataFrame, node: str, leaders: DataFrame) -> DataFrame:

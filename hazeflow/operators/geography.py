@@ -62,7 +62,7 @@ def polluted_regions(
     cities = _with_points(daily.where(F.col("mean_aqi") > above), radius_km)
 
     def node(patch: Column) -> Column:
-        return F.struct("utc_day", patch.alias("patch"))
+        return F.struct("utc_day", patch).cast("string")
 
     own_node = node(proximity.patch_of(F.col("point")))
     links = proximity.within_reach(_sites(cities), "utc_day").select(

@@ -176,7 +176,9 @@ class SlicedGroups(Groups):
         results = {
             name: step.stitched(window, F.col(f"_carry_{name}")) for name, step in steps.items()
         }
-        joined = sliced.join(F.broadcast(carries), "_slice")
+        # A stated number of partitions keeps Spark from merging the slices into one task again.
+        apart = sliced.repartition(_slice_count(rows), "_slice")
+        joined = apart.join(F.broadcast(carries), "_slice")
         return joined.withColumns(results).drop("_slice", *carried)
 
     def with_quantiles(self, rows, value, **levels):
@@ -199,10 +201,9 @@ class SlicedGroups(Groups):
         return keyed.join(F.broadcast(per_group_values), "_group").drop("_group")
 
     def _sliced(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        count = _SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(rows)
         # The input partition breaks ties, so even the copies of a single row spread over slices.
         ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
-            count, *self.keys, *order, "_slice"
+            _slice_count(rows), *self.keys, *order, "_slice"
         )
         name = F.struct(self._group().alias("group"), F.spark_partition_id().alias("number"))
         # Range borders come from a sample. The checkpoint fixes them for summaries and rows alike.
@@ -292,5 +293,9 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return _SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(rows)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

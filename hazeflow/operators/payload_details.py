@@ -35,10 +35,13 @@ def field_census(raw: DataFrame) -> DataFrame:
 
     entries = F.map_entries(json_values.members(F.col("document")))
     fields = F.array_distinct(F.flatten(F.transform(entries, own_and_inner)))
-    # Payloads come in few shapes, so they are counted by shape before the fields are spread out.
-    shapes = stashed(
-        with_document(raw).groupBy(utc_day("ts").alias("utc_day"), fields.alias("fields")).count()
-    ).where(F.col("fields").isNotNull())
+    # Payloads come in few shapes, so one example of each is taken apart and stands for the rest.
+    examples = (
+        with_document(raw)
+        .groupBy(F.schema_of_variant("document"), utc_day("ts").alias("utc_day"))
+        .agg(F.count("*").alias("count"), F.any_value("document").alias("document"))
+    )
+    shapes = stashed(examples.select("utc_day", "count", fields.alias("fields"))).dropna()
     objects = shapes.groupBy("utc_day").agg(F.sum("count").alias("n_objects"))
     return (
         shapes.select("utc_day", "count", F.inline("fields"))

@@ -4,6 +4,8 @@ JSON is read strictly, except that of repeated members the last counts and that
 object is ignored. Member names are case-sensitive.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ REASONS = (NOT_OBJECT, MISSING_CITY, MISSING_AQI, BAD_AQI)
 
 REJECT_SCHEMA = f"{POSITION_SCHEMA}, payload string, reason string"
 
+_STRING_OPENING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
 _MALFORMED = "_malformed"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -40,12 +43,11 @@ def with_members(rows: DataFrame, document: Column | str, *names: str) -> DataFr
     are null.
     """
     _let_last_member_count(rows)
-    schema = ", ".join([*(f"`{name}` variant" for name in names), f"{_MALFORMED} string"])
-    is_object = F.col("_parsed").isNotNull() & F.col("_parsed")[_MALFORMED].isNull()
-    return _with_computed_once(rows, "_parsed", F.from_json(document, schema, _STRICT_JSON)).select(
+    parsed = F.col("_parsed")
+    return _with_computed_once(rows, "_parsed", _parsed(document, names, "variant")).select(
         *rows.columns,
-        is_object.alias("is_object"),
-        *(F.when(is_object, F.col("_parsed")[name]).alias(f"{name}_json") for name in names),
+        (parsed.isNotNull() & parsed[_MALFORMED].isNull()).alias("is_object"),
+        *(_member_of(parsed, name).alias(f"{name}_json") for name in names),
     )
 
 
@@ -60,25 +62,22 @@ def is_failed_poll() -> Column:
     return F.col("error_text").isNotNull() | F.col("body").isNull()
 
 
-def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome`` and, if it is published, its ``data_json``."""
-    parsed = with_members(responses, F.when(~is_failed_poll(), F.col("body")), "data")
-    outcome = (
-        F.when(is_failed_poll(), FETCH_FAILED)
-        .when(F.col("data_json").isNull(), NO_DATA)
-        .otherwise(PUBLISHED)
-    )
-    return parsed.withColumn("outcome", outcome).drop("is_object")
-
-
 def unwrap(responses: DataFrame) -> DataFrame:
     """Replace each response's body by its ``outcome`` and ``payload``.
 
     The payload is the body's whole ``data`` member as compact JSON text, whatever its type. It is
     null unless the outcome is 'published'.
     """
-    with_payload = with_outcome(responses).withColumn("payload", F.to_json("data_json"))
-    return with_payload.drop("body", "data_json")
+    _let_last_member_count(responses)
+    # Copying the member as text is several times faster than building and printing a variant,
+    # but it unquotes strings. So it is trusted for objects only, and only if no string in the
+    # body could pass for one.
+    copied = _with_computed_once(responses, "_copy", _parsed(_answer(), ["data"], "string"))
+    copy = _member_of(F.col("_copy"), "data")
+    is_object = copy.startswith("{") & ~F.col("body").rlike(_STRING_OPENING_WITH_BRACE)
+    exact = F.to_json(_member_of(_parsed(_answer(), ["data"], "variant"), "data"))
+    unwrapped = _with_computed_once(copied, "payload", F.when(is_object, copy).otherwise(exact))
+    return unwrapped.withColumn("outcome", _outcome(F.col("payload"))).drop("body", "_copy")
 
 
 def published(unwrapped: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """
     data = F.col("data_json")
     checked = _with_verdict(
-        with_outcome(responses),
+        with_members(responses, _answer(), "data").withColumn("outcome", _outcome(data)),
         is_object=json_values.members(data).isNotNull(),
         city=json_values.text(data, "$.city.name"),
         aqi_text=json_values.text(data, "$.aqi"),
@@ -143,6 +142,24 @@ def reason_counts() -> list[Column]:
     return [F.count_if(F.col("reason") == reason).alias(f"n_{reason}") for reason in REASONS]
 
 
+def _answer() -> Column:
+    return F.when(~is_failed_poll(), F.col("body"))
+
+
+def _outcome(data: Column) -> Column:
+    return F.when(is_failed_poll(), FETCH_FAILED).when(data.isNull(), NO_DATA).otherwise(PUBLISHED)
+
+
+def _parsed(document: Column | str, names: Sequence[str], member_type: str) -> Column:
+    members = ", ".join(f"`{name}` {member_type}" for name in names)
+    return F.from_json(document, f"{members}, {_MALFORMED} string", _STRICT_JSON)
+
+
+def _member_of(parsed: Column, name: str) -> Column:
+    """The parser keeps what it read before a fault, but such members do not count."""
+    return F.when(parsed[_MALFORMED].isNull(), parsed[name])
+
+
 def _with_verdict(rows: DataFrame, is_object: Column, city: Column, aqi_text: Column) -> DataFrame:
     extracted = rows.withColumns({"city": city, "aqi": parse_aqi(aqi_text)})
     reason = F.when(

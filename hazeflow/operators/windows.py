@@ -77,12 +77,13 @@ def running_means(readings: DataFrame, size: timedelta = WINDOW) -> DataFrame:
 
 def revision_drift(revisions: DataFrame) -> DataFrame:
     """Per city, how often window means were revised and how far the first was from the last."""
-    arrival = F.struct(*ARRIVAL_ORDER)
+    # The aggregates skip a revision without a position; a filter would decode its value again.
+    arrival = F.when(is_finite("mean_aqi"), F.struct(*ARRIVAL_ORDER))
     drift = F.abs(F.max_by("mean_aqi", arrival) - F.min_by("mean_aqi", arrival))
     per_window = (
-        revisions.where(is_finite("mean_aqi"))
-        .groupBy("city", "window_start")
-        .agg(F.count("*").alias("n"), drift.alias("drift"))
+        revisions.groupBy("city", "window_start")
+        .agg(F.count(arrival).alias("n"), drift.alias("drift"))
+        .where(F.col("n") > 0)
     )
     return per_window.groupBy("city").agg(
         F.count("*").alias("n_windows"),

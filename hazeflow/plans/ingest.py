@@ -11,7 +11,7 @@ from hazeflow.operators.records import decode_raw
 from hazeflow.sources.journal import Journal
 from hazeflow.sources.logs import FolderLog
 from hazeflow.sources.stored_table import StoredTable
-from hazeflow.sources.tables import POSITION_COLUMNS, read_table
+from hazeflow.sources.tables import POSITION_COLUMNS, read_table, spread
 from hazeflow.sources.workspace import new_folder
 
 
@@ -37,6 +37,6 @@ def responses_to_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw record that cannot become a reading, with the reason why."""
     quarantine = StoredTable(new_folder(spark, "quarantine"), REJECT_SCHEMA)
-    raw = decode_raw(read_table(spark, data_dir, "raw_records"))
+    raw = decode_raw(spread(read_table(spark, data_dir, "raw_records")))
     quarantine.replace(rejects_of(check_payloads(raw)))
     return quarantine.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeflow.operators import geography, payload_details
 from hazeflow.operators.records import decode_raw
-from hazeflow.sources.tables import read_table
+from hazeflow.sources.tables import read_table, spread
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +43,4 @@ def smog_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_raw(read_table(spark, data_dir, "raw_records"))
+    return decode_raw(spread(read_table(spark, data_dir, "raw_records")))

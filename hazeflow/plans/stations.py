@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeflow.operators import stations
 from hazeflow.sources.stored_table import StoredTable
-from hazeflow.sources.tables import read_table
+from hazeflow.sources.tables import read_table, spread
 from hazeflow.sources.workspace import new_folder
 
 
 def feed_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every poll: how many failed, were empty, were rejected or became readings."""
-    return stations.daily_outcomes(read_table(spark, data_dir, "responses"))
+    return stations.daily_outcomes(spread(read_table(spark, data_dir, "responses")))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +27,10 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store which city name each station reported when, since a new name splits its means."""
     history = StoredTable(new_folder(spark, "city-history"), stations.CITY_HISTORY_SCHEMA)
-    history.replace(stations.city_history(read_table(spark, data_dir, "responses")))
+    history.replace(stations.city_history(spread(read_table(spark, data_dir, "responses"))))
     return history.read()
 
 
 def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of stations whose readings get mixed because they share city names."""
-    return stations.identity_groups(read_table(spark, data_dir, "responses"))
+    return stations.identity_groups(spread(read_table(spark, data_dir, "responses")))

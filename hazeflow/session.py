@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot key of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write a few days or deliveries side by side instead of sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Long-running streams would otherwise keep the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -42,6 +42,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(table_folder(spark, data_dir, name), SCHEMAS[name])
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """A scan of log rows on all cores, for work as costly per row as parsing JSON.
+
+    Payloads compress so well that a few file splits can hold minutes of parsing. Input with enough
+    splits, which any large table has, is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, "log_partition", "seq")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder as a stream, from its start."""
     return stream_parquet(table_folder(spark, data_dir, name), SCHEMAS[name])

@@ -105,11 +105,11 @@ def start_partition_means(
     means = PartitionMeans(run.checkpoint / "windows", size, grace)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(rows):
-            revisions = means.revise(rows, batch)
+        with cached(complete(rows)) as arrivals:
+            revisions = means.revise(arrivals, batch)
         publish(revisions, batch)
 
-    return run.each_batch(complete(readings), handle)
+    return run.each_batch(readings, handle)
 
 
 def _clocks(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from hazeflow.operators.records import decode_raw, encode_readings
 from hazeflow.sources.journal import Journal
 from hazeflow.sources.logs import Log
 from hazeflow.sources.stored_table import StoredTable
+from hazeflow.sources.tables import spread
 from hazeflow.sources.workspace import cached
 from hazeflow.streaming.runs import MicroBatch, Run
 
@@ -51,14 +52,14 @@ def start_per_city(
     A reading keeps its raw record's time. The stage has no state and no shuffle.
     """
 
-    def split(verdicts: DataFrame, batch: MicroBatch) -> None:
-        with cached(verdicts):
+    def split(records: DataFrame, batch: MicroBatch) -> None:
+        with cached(_verdicts(spread(records))) as verdicts:
             quarantine.append(rejects_of(verdicts), batch.name)
             city_log.append(encode_readings(readings_of(verdicts)), batch.name)
 
     city_log.create()
     quarantine.create()
-    return run.each_batch(_verdicts(raw_records), split)
+    return run.each_batch(raw_records, split)
 
 
 def start_strict_per_city(
@@ -71,8 +72,8 @@ def start_strict_per_city(
     same checkpoint with :func:`start_per_city`.
     """
 
-    def publish_if_valid(verdicts: DataFrame, batch: MicroBatch) -> None:
-        with cached(verdicts):
+    def publish_if_valid(records: DataFrame, batch: MicroBatch) -> None:
+        with cached(_verdicts(spread(records))) as verdicts:
             report.replace(blockages(verdicts))
             blocked = report.read().where(F.col("n_blocked") > 0).orderBy("log_partition").first()
             if blocked:
@@ -83,7 +84,7 @@ def start_strict_per_city(
             city_log.append(encode_readings(readings_of(verdicts)), batch.name)
 
     city_log.create()
-    return run.each_batch(_verdicts(raw_records), publish_if_valid)
+    return run.each_batch(raw_records, publish_if_valid)
 
 
 def reject_rates(

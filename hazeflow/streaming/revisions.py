@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeflow.operators.changelog import last_per_key
 from hazeflow.operators.records import encode_means
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
@@ -37,4 +36,7 @@ class RevisionLog:
 
     def current(self) -> DataFrame:
         """The last revision of each key."""
-        return last_per_key(self.history(), self._keys, ["version"]).drop("version")
+        history = self.history()
+        values = [name for name in history.columns if name not in (*self._keys, "version")]
+        latest = (F.max_by(name, "version").alias(name) for name in values)
+        return history.groupBy(*self._keys).agg(*latest)
