@@ -21,7 +21,7 @@ from hazeflow.jobs import archive, collect, window_tables
 from hazeflow.operators.payloads import REJECT_SCHEMA
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
-from hazeflow.sources.stored_table import StoredTable
+from hazeflow.sources.stored_table import StoredTable, read_any_table
 from hazeflow.sources.tables import READING_SCHEMA, RESPONSE_SCHEMA, read_parquet
 
 _RESPONSES = folder_option("--responses", "saved feed responses")
@@ -112,7 +112,7 @@ def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_parquet(Folder(spark, args.readings), READING_SCHEMA)
+    return read_any_table(Folder(spark, args.readings), READING_SCHEMA)
 
 
 def _table(spark: SparkSession, args: Namespace) -> StoredTable:

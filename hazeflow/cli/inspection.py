@@ -8,6 +8,7 @@ from hazeflow.cli.options import (
     LOG_SETTINGS,
     RUN,
     WINDOW_SIZE,
+    all_of,
     command,
     duration,
     folder_option,
@@ -17,14 +18,36 @@ from hazeflow.cli.options import (
     run_of,
     setting,
 )
+from hazeflow.operators.changelog import REVISION_SCHEMA, current_means
+from hazeflow.operators.log_health import ARCHIVE_SCHEMA, BLOCKAGE_SCHEMA, COUNT_SCHEMA
+from hazeflow.operators.payloads import REJECT_SCHEMA
 from hazeflow.operators.records import decode_means, decode_raw, decode_readings
+from hazeflow.operators.watch import SILENCE_SCHEMA
+from hazeflow.operators.windows import WINDOW_STATS_SCHEMA
 from hazeflow.plans.catalog import all_queries
 from hazeflow.sources.files import Folder
+from hazeflow.sources.stored_table import StoredTable
+from hazeflow.sources.tables import READING_SCHEMA, RECORD_SCHEMA
 from hazeflow.sources.workspace import new_folder
 from hazeflow.streaming import live_tables
 from hazeflow.streaming.runs import Run
 
 _ROWS = option("--rows", "how many rows to print (default: %(default)s)", type=int, default=20)
+_PRINT_OR_WRITE = all_of(
+    _ROWS, folder_option("--output", "a new folder for all rows, instead of printing", required=False)
+)
+
+_TABLE_SCHEMAS = {
+    "windows": WINDOW_STATS_SCHEMA,
+    "means": REVISION_SCHEMA,
+    "latest": READING_SCHEMA,
+    "silences": SILENCE_SCHEMA,
+    "counts": COUNT_SCHEMA,
+    "rejects": REJECT_SCHEMA,
+    "blockages": BLOCKAGE_SCHEMA,
+    "archive": ARCHIVE_SCHEMA,
+    "undecodable": RECORD_SCHEMA,
+}
 
 
 @command(
@@ -73,19 +96,33 @@ def count_records(spark: SparkSession, args: Namespace) -> None:
         table.read().orderBy("log_name", "log_partition").show(args.rows, truncate=False)
 
 
+@command(
+    option("kind", "one of: %(choices)s", choices=list(_TABLE_SCHEMAS), metavar="KIND"),
+    folder_option("--table", "the stored table"),
+    option("--day", "only this UTC day; may be repeated", action="append", metavar="YYYY-MM-DD"),
+    _PRINT_OR_WRITE,
+)
+def show_table(spark: SparkSession, args: Namespace) -> None:
+    """Print the current version of a stored table, or export it as plain Parquet."""
+    rows = StoredTable(Folder(spark, args.table), _TABLE_SCHEMAS[args.kind]).read(args.day)
+    _print_or_write(current_means(rows) if args.kind == "means" else rows, args)
+
+
 @command(
     option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="QUERY"),
     folder_option("--data", "the folder of input tables"),
-    folder_option("--output", "a new folder for the result, instead of printing", required=False),
-    _ROWS,
+    _PRINT_OR_WRITE,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = all_queries()[args.name](spark, args.data)
+    _print_or_write(all_queries()[args.name](spark, args.data), args)
+
+
+def _print_or_write(rows: DataFrame, args: Namespace) -> None:
     if args.output:
-        result.write.parquet(args.output)
+        rows.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=False)
+        rows.show(args.rows, truncate=False)
 
 
-COMMANDS = (show_log, count_records, query)
+COMMANDS = (show_log, show_table, count_records, query)

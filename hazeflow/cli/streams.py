@@ -34,8 +34,8 @@ from hazeflow.operators.watch import SILENCE
 from hazeflow.operators.windows import WINDOW_KEY, WINDOW_STATS_SCHEMA
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
-from hazeflow.sources.stored_table import StoredTable
-from hazeflow.sources.tables import READING_SCHEMA, read_parquet
+from hazeflow.sources.stored_table import StoredTable, read_any_table
+from hazeflow.sources.tables import READING_SCHEMA
 from hazeflow.streaming import live_tables, monitors, watermark_means
 from hazeflow.streaming import per_city as stage_one
 from hazeflow.streaming.chain import Chain, MeanStage
@@ -217,7 +217,7 @@ def _feed_readings(
     if args.city_log:
         start(readings_in(log_at(spark, args.city_log, args).stream()), run).awaitTermination()
         return
-    archive = read_parquet(Folder(spark, args.replay), READING_SCHEMA)
+    archive = read_any_table(Folder(spark, args.replay), READING_SCHEMA)
     replay = Replay.in_time_order(archive, args.deliveries)
     replay.through(lambda readings: start(readings, replace(run, interval=None)))
 

@@ -64,6 +64,11 @@ def text(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "string")
 
 
+def string(value: Column) -> Column:
+    """A JSON string, verbatim."""
+    return F.when(json_type(value) == "string", text(value))
+
+
 def number(value: Column, path: str) -> Column:
     """The JSON number at ``path``. Numeric strings and booleans are not numbers."""
     is_number = json_type(member(value, path)) == "number"

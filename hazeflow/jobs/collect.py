@@ -49,7 +49,9 @@ class Collector:
         polls = with_positions(fetch(self.stations, self.feed), number)
         saved = self._saved.append(polls.withColumn("poll_round", F.lit(number)), f"poll-{number}")
         answers = published(unwrap(read_parquet(saved.folder, POLL_SCHEMA)))
-        self.raw_log.append(encode_raw(answers), f"{self._identity()}-{number}")
+        # The log numbers the records itself, since it may be older than this collector.
+        records = encode_raw(answers).drop("log_partition", "seq")
+        self.raw_log.append(records, f"{self._identity()}-{number}")
         (self._receipts / str(number)).create()
         return number
 

@@ -50,7 +50,8 @@ def cluster(readings: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
 
 
 def _assigned(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    if profiles.isEmpty():
+    # Spark's k-means fails unless at least two points differ.
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(

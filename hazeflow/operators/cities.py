@@ -19,7 +19,9 @@ from hazeflow.functions.times import (
 )
 from hazeflow.operators.groups import Groups, per_group
 from hazeflow.operators.readings import complete, finite
-from hazeflow.operators.windows import added_up, count_and_sum, mean_aqi
+from hazeflow.operators.totals import with_group_totals
+from hazeflow.operators.windows import added_up, count_and_sum, mean_aqi, window_sums
+from hazeflow.sources.workspace import stashed
 
 # Smaller slopes are rounding noise of a flat series.
 _FLAT_SLOPE = 1e-9
@@ -56,20 +58,33 @@ def name_variants(readings: DataFrame) -> DataFrame:
 
     Every row with a city counts, whatever its AQI.
     """
-    spellings = (
+    spellings = stashed(
         readings.where(F.col("city").isNotNull())
         .groupBy("city")
         .agg(F.count("*").alias("n"))
         .withColumn("folded_name", folded_name(F.col("city")))
     )
-    preferred = F.min_by("city", F.struct(-F.col("n"), "city"))
-    shared = (
-        spellings.groupBy("folded_name")
-        .agg(F.count("*").alias("n_spellings"), preferred.alias("preferred_city"))
-        .where(F.col("n_spellings") > 1)
+    alike = with_group_totals(
+        spellings,
+        key="folded_name",
+        member="city",
+        n_spellings=(F.sum, F.lit(1)),
+        best=(F.min, F.struct(-F.col("n"), "city")),
     )
-    return spellings.join(shared, "folded_name").select(
-        "city", "folded_name", "n", "n_spellings", "preferred_city"
+    return alike.where(F.col("n_spellings") > 1).select(
+        "city", "folded_name", "n", "n_spellings", F.col("best.city").alias("preferred_city")
+    )
+
+
+def unified_window_means(readings: DataFrame) -> DataFrame:
+    """Half-hour means with all :func:`name_variants` of a city pooled under the preferred one."""
+    renames = name_variants(readings).select("city", "preferred_city")
+    return (
+        window_sums(finite(readings))
+        .join(renames, "city", "left")
+        .groupBy(F.coalesce("preferred_city", "city").alias("city"), "window_start")
+        .agg(F.count("*").alias("n_spellings"), *added_up())
+        .select("city", "window_start", "n_spellings", "n", mean_aqi())
     )
 
 

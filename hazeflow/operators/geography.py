@@ -10,6 +10,7 @@ from hazeflow.operators import proximity
 from hazeflow.operators.components import with_component
 from hazeflow.operators.payloads import check_payloads
 from hazeflow.operators.readings import finite
+from hazeflow.operators.totals import with_group_totals
 from hazeflow.sources.tables import TIME_ORDER
 from hazeflow.sources.workspace import stashed
 
@@ -40,7 +41,8 @@ def located_daily_means(raw: DataFrame) -> DataFrame:
 def compare_with_neighbours(daily: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
     """Set each located daily mean beside the mean of the other cities within the radius."""
     cities = _with_points(daily, radius_km)
-    around = (
+    # Stashed, the totals are joined by broadcast if small, and else with skew handling.
+    around = stashed(
         proximity.within_reach(_sites(cities), "utc_day")
         .groupBy("utc_day", "point")
         .agg((F.sum("n") - 1).alias("n_neighbours"), F.sum("total").alias("total"))
@@ -69,12 +71,10 @@ def polluted_regions(
         own_node.alias("a"), node(F.col("patch")).alias("b")
     )
     members = with_component(cities.withColumn("node", own_node), "node", links)
-    regions = members.groupBy("component").agg(
-        F.min("city").alias("region_city"), F.count("*").alias("n_cities")
-    )
-    return members.join(regions, "component").select(
-        "utc_day", "city", "mean_aqi", "region_city", "n_cities"
+    regions = with_group_totals(
+        members, "component", "city", region_city=(F.min, "city"), n_cities=(F.sum, F.lit(1))
     )
+    return regions.select("utc_day", "city", "mean_aqi", "region_city", "n_cities")
 
 
 def _reported_position(geo: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Bookkeeping over the records of a log: progress, blockages and resent copies."""
+"""Bookkeeping over the records of a log: progress, balance, blockages and resent copies."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeflow.functions.binary import bytes_to_text
 from hazeflow.functions.times import utc_day
 from hazeflow.operators.records import decode_readings, is_reading_record
 from hazeflow.operators.windows import ARRIVAL_ORDER
@@ -42,6 +43,27 @@ def record_counts(logs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def partition_balance(city_records: DataFrame) -> DataFrame:
+    """Per partition of the city log, its share of all keyed records and its heaviest city."""
+    per_key = (
+        city_records.where(F.col("record_key").isNotNull())
+        .groupBy("log_partition", "record_key")
+        .agg(F.count("*").alias("n"))
+    )
+    heaviest = F.min_by("record_key", F.struct(-F.col("n"), "record_key"))
+    all_records = city_records.agg(F.count("record_key")).scalar()
+    return (
+        per_key.groupBy("log_partition")
+        .agg(
+            F.sum("n").alias("n_records"),
+            F.count("*").alias("n_cities"),
+            bytes_to_text(heaviest).alias("top_city"),
+            (F.max("n") / F.sum("n")).alias("top_city_share"),
+        )
+        .withColumn("log_share", F.col("n_records") / all_records)
+    )
+
+
 def blockages(checked: DataFrame) -> DataFrame:
     """Per partition, its first invalid record and how many records come before and from it."""
     stops = (

@@ -103,6 +103,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """:func:`unwrap` and :func:`check_payloads` in a single parse.
 
     Only published responses have a ``reason`` or a reading, and only rejected ones a ``payload``.
+    The whole data member stays available as the variant ``data_json``.
     """
     data = F.col("data_json")
     checked = _with_verdict(
@@ -113,7 +114,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     )
     reason = F.when(F.col("outcome") == PUBLISHED, F.col("reason"))
     payload = F.when(reason.isNotNull(), F.to_json(data))
-    return checked.withColumns({"reason": reason, "payload": payload}).drop("body", "data_json")
+    return checked.withColumns({"reason": reason, "payload": payload}).drop("body", "is_object")
 
 
 def is_reading() -> Column:

@@ -5,18 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeflow.functions import json_values
 from hazeflow.functions.times import WINDOW, slot, utc_day
 from hazeflow.operators.components import with_component
 from hazeflow.operators.groups import Groups, RowNumber, per_group, runs
 from hazeflow.operators.payloads import (
     FETCH_FAILED,
     NO_DATA,
+    NOT_OBJECT,
     check_responses,
     is_failed_poll,
     is_reading,
     reason_counts,
 )
 from hazeflow.operators.readings import complete
+from hazeflow.operators.totals import with_group_totals
 from hazeflow.sources.tables import TIME_ORDER
 from hazeflow.sources.workspace import stashed
 
@@ -43,6 +46,45 @@ def daily_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def error_messages(responses: DataFrame) -> DataFrame:
+    """Per UTC day, what failed requests and the feed's own error strings said, and to how many."""
+    data = F.col("data_json")
+    refusal = F.when(F.col("reason") == NOT_OBJECT, json_values.string(data))
+    origin = F.when(F.col("error_text").isNotNull(), "request").otherwise("feed")
+    return (
+        check_responses(responses)
+        .withColumns({"origin": origin, "message": F.coalesce("error_text", refusal)})
+        .where(F.col("message").isNotNull())
+        .groupBy(utc_day("ts").alias("utc_day"), "origin", "message")
+        .agg(
+            F.count("*").alias("n_polls"),
+            F.count_distinct("station").alias("n_stations"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+
+
+def redundancy(responses: DataFrame) -> DataFrame:
+    """Per station, how many valid polls only repeated a measurement that another had brought.
+
+    Polls that give no measurement time are left out.
+    """
+    measured = json_values.instant(F.col("data_json"), "$.time.iso").alias("measured_ts")
+    return (
+        complete(check_responses(responses))
+        .groupBy("station", measured)
+        .agg(F.count("*").alias("n"))
+        .where(F.col("measured_ts").isNotNull())
+        .groupBy("station")
+        .agg(
+            F.sum("n").alias("n_polls"),
+            F.count("*").alias("n_measurements"),
+            (1 - F.count("*") / F.sum("n")).alias("repeat_share"),
+        )
+    )
+
+
 def outages(responses: DataFrame, min_polls: int = MIN_OUTAGE_POLLS) -> DataFrame:
     """The runs of at least ``min_polls`` consecutive failed polls, and when each ended."""
 
@@ -112,17 +154,16 @@ def identity_groups(responses: DataFrame) -> DataFrame:
     """
     named = complete(check_responses(responses)).where(F.col("city") != "")
     reports = stashed(named.select("station", "city").distinct())
-    firsts = reports.groupBy("city").agg(F.min("station").alias("first_station"))
-    linked = reports.join(firsts, "city")
+    linked = with_group_totals(reports, "city", "station", first_station=(F.min, "station"))
     links = linked.select(F.col("station").alias("a"), F.col("first_station").alias("b"))
     # Each city is counted at its first station, so a group's counts add up without overlap.
     own_cities = F.count_if(F.col("station") == F.col("first_station")).alias("own_cities")
     members = with_component(linked.groupBy("station").agg(own_cities), "station", links)
-    groups = members.groupBy("component").agg(
-        F.min("station").alias("group_station"),
-        F.count("*").alias("n_stations"),
-        F.sum("own_cities").alias("n_cities"),
-    )
-    return members.join(groups, "component").select(
-        "station", "group_station", "n_stations", "n_cities"
-    )
+    return with_group_totals(
+        members,
+        key="component",
+        member="station",
+        group_station=(F.min, "station"),
+        n_stations=(F.sum, F.lit(1)),
+        n_cities=(F.sum, "own_cities"),
+    ).drop("component", "own_cities")

@@ -16,6 +16,11 @@ def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.name_variants(read_table(spark, data_dir, "readings"))
 
 
+def unified_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half-hour means that are no longer split between the spellings of one city."""
+    return cities.unified_window_means(read_table(spark, data_dir, "readings"))
+
+
 def mean_aqi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and peak AQI by hour, day and month, per city and over all cities."""
     return cities.calendar_rollup(read_table(spark, data_dir, "readings"))

@@ -1,6 +1,6 @@
 """DuckDB cross-checks of :mod:`hazeflow.plans.cities`."""
 
-from hazeflow.plans.common_sql import COMPLETE, FINITE
+from hazeflow.plans.common_sql import COMPLETE, FINITE, WINDOW_START
 
 _DAILY = f"""{FINITE},
 daily AS (
@@ -25,6 +25,13 @@ SELECT city, folded_name, n, count(*) OVER alike AS n_spellings,
 FROM spellings WINDOW alike AS (PARTITION BY folded_name) QUALIFY n_spellings > 1
 """
 
+UNIFIED_WINDOW_MEANS = f"""
+WITH {FINITE}, variants AS ({NAME_VARIANTS})
+SELECT coalesce(preferred_city, city) AS city, {WINDOW_START} AS window_start,
+       count(DISTINCT finite.city) AS n_spellings, count(*) AS n, avg(aqi) AS mean_aqi
+FROM finite LEFT JOIN variants USING (city) GROUP BY 1, 2
+"""
+
 CALENDAR_ROLLUP = f"""
 WITH {FINITE},
 grains AS (SELECT *, unnest(['hour', 'day', 'month']) AS grain FROM finite),

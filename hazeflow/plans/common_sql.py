@@ -56,6 +56,13 @@ def number(value: str) -> str:
     return f"(CASE WHEN {json_kind(value)} = 'number' THEN {value} END)::DOUBLE"
 
 
+def instant(spelling: str) -> str:
+    """A real date and time with a zone, in UTC; otherwise null."""
+    shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(Z|[+-]\d\d:\d\d)"
+    return f"""CASE WHEN regexp_full_match({spelling}, '{shape}')
+        THEN make_timestamp(epoch_us(try_cast({spelling} AS TIMESTAMPTZ))) END"""
+
+
 def checked(source: str) -> str:
     """``checked``: the rows of ``source``, whose ``doc`` is a JSON object or null, with a verdict."""
     return f"""
@@ -96,7 +103,7 @@ documents AS MATERIALIZED (SELECT *, {json_object("payload")} AS doc FROM raw),
 {checked("documents")}"""
 
 UNWRAPPED = f"""envelopes AS MATERIALIZED (
-    SELECT log_partition, seq, {UTC_TS} AS ts, station,
+    SELECT log_partition, seq, {UTC_TS} AS ts, station, error_text,
            error_text IS NOT NULL OR body IS NULL AS failed, {json_object("body")} AS envelope
     FROM responses
 ),
@@ -110,6 +117,11 @@ unwrapped AS MATERIALIZED (
 
 CHECKED_RESPONSES = f"{UNWRAPPED}, {checked('unwrapped')}"
 
+MEASURED = f"""measured AS (
+    SELECT *, {member("doc", "time")} ->> 'iso' AS iso, {instant("iso")} AS measured_ts
+    FROM checked WHERE reason IS NULL
+)"""
+
 CITY_LOG = f"""city_log AS (
     SELECT log_partition, seq, {UTC_TS} AS ts, {text("record_key")} AS city,
            {double("record_value")} AS aqi, record_key, record_value

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeflow.jobs import archive
 from hazeflow.operators.changelog import current_means, last_revisions
+from hazeflow.operators.log_health import partition_balance
 from hazeflow.operators.records import decode_means, decode_raw, decode_readings, revisions_in
 from hazeflow.operators.windows import revision_drift
 from hazeflow.sources.logs import FolderLog
@@ -40,6 +41,11 @@ def mean_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return revision_drift(revisions_in(read_table(spark, data_dir, "mean_records")))
 
 
+def city_log_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly keying by city fills the log's partitions, and which city weighs most in each."""
+    return partition_balance(read_table(spark, data_dir, "city_records"))
+
+
 def city_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived readings as a city log partitioned by city, and show its bytes."""
     city_log = FolderLog(new_folder(spark, "city-log"), key_partitions=CITY_LOG_PARTITIONS)

@@ -29,6 +29,18 @@ SELECT city, count(*) AS n_windows, sum(len(means))::BIGINT AS n_revisions,
 FROM histories GROUP BY city
 """
 
+PARTITION_BALANCE = f"""
+WITH {CITY_LOG},
+keyed AS (
+    SELECT *, count(*) OVER (PARTITION BY log_partition, record_key) AS weight
+    FROM city_log WHERE city IS NOT NULL
+)
+SELECT log_partition, count(*) AS n_records, count(DISTINCT record_key) AS n_cities,
+       first(city ORDER BY weight DESC, record_key) AS top_city,
+       max(weight) / n_records AS top_city_share, count(*) / sum(count(*)) OVER () AS log_share
+FROM keyed GROUP BY log_partition
+"""
+
 READINGS_WITHOUT_RESENDS = f"""
 WITH {CITY_LOG}
 SELECT log_partition, seq, ts::DATE AS utc_day, ts, city, aqi, count(*) OVER copies AS n_copies

@@ -1,15 +1,14 @@
 """DuckDB cross-checks of :mod:`hazeflow.plans.payloads`."""
 
-from hazeflow.plans.common_sql import CHECKED_RAW, HALF_HOUR, LATEST_FIRST, json_kind, member, number
-
-_MEASURED = rf"""{CHECKED_RAW},
-measured AS (
-    SELECT *, {member("doc", "time")} ->> 'iso' AS iso,
-           CASE WHEN regexp_full_match(
-               iso, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(Z|[+-]\d\d:\d\d)'
-           ) THEN make_timestamp(epoch_us(try_cast(iso AS TIMESTAMPTZ))) END AS measured_ts
-    FROM checked WHERE reason IS NULL
-)"""
+from hazeflow.plans.common_sql import (
+    CHECKED_RAW,
+    HALF_HOUR,
+    LATEST_FIRST,
+    MEASURED,
+    json_kind,
+    member,
+    number,
+)
 
 _LOCATED = f"""{CHECKED_RAW},
 valid AS (
@@ -56,7 +55,7 @@ FROM (FROM outer_fields UNION ALL FROM inner_fields) JOIN totals USING (utc_day)
 """
 
 PUBLICATION_LAG = f"""
-WITH {_MEASURED},
+WITH {CHECKED_RAW}, {MEASURED},
 lags AS (SELECT city, (epoch_us(ts) - epoch_us(measured_ts)) / 1e6 AS seconds FROM measured)
 SELECT city, count(seconds) AS n_timed, count(*) - n_timed AS n_untimed,
        count(*) FILTER (seconds < 0) AS n_future, count(*) FILTER (seconds > 7200) AS n_stale,
@@ -65,7 +64,7 @@ FROM lags GROUP BY city
 """
 
 MEASUREMENT_MEANS = f"""
-WITH {_MEASURED},
+WITH {CHECKED_RAW}, {MEASURED},
 measurements AS (
     SELECT city, measured_ts, count(*) AS n, first(aqi ORDER BY {LATEST_FIRST}) AS aqi
     FROM measured WHERE measured_ts IS NOT NULL GROUP BY city, measured_ts

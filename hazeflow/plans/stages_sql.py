@@ -9,10 +9,6 @@ from hazeflow.plans.common_sql import (
     WINDOW_END,
 )
 
-VALID_READINGS = f"""
-WITH {CHECKED_RAW} SELECT log_partition, seq, ts, city, aqi FROM checked WHERE reason IS NULL
-"""
-
 BLOCKED_PARTITIONS = f"""
 WITH {CHECKED_RAW},
 marked AS (

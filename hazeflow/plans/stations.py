@@ -13,6 +13,16 @@ def feed_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.daily_outcomes(spread(read_table(spark, data_dir, "responses")))
 
 
+def feed_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's error texts and how many stations got them: one bad station, or a spent quota."""
+    return stations.error_messages(spread(read_table(spark, data_dir, "responses")))
+
+
+def poll_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each station's polls that brought nothing new, to tune the polling pause."""
+    return stations.redundancy(spread(read_table(spark, data_dir, "responses")))
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a station's polls kept failing, and when it recovered."""
     return stations.outages(read_table(spark, data_dir, "responses"))

@@ -2,8 +2,10 @@
 
 from hazeflow.plans.common_sql import (
     CHECKED_RESPONSES,
+    MEASURED,
     REASON_COUNTS,
     TIME_ORDER,
+    UNWRAPPED,
     UTC_TS,
     WINDOW_START,
 )
@@ -27,6 +29,26 @@ SELECT station, ts::DATE AS utc_day, count(*) AS n_polls,
 FROM verdicts GROUP BY 1, 2
 """
 
+ERROR_MESSAGES = f"""
+WITH {UNWRAPPED},
+messages AS (
+    SELECT ts, station, 'request' AS origin, error_text AS message
+    FROM unwrapped WHERE error_text IS NOT NULL
+    UNION ALL
+    SELECT ts, station, 'feed', data ->> '$' FROM unwrapped WHERE json_type(data) = 'VARCHAR'
+)
+SELECT ts::DATE AS utc_day, origin, message, count(*) AS n_polls,
+       count(DISTINCT station) AS n_stations, min(ts) AS first_ts, max(ts) AS last_ts
+FROM messages GROUP BY 1, 2, 3
+"""
+
+REDUNDANCY = f"""
+WITH {CHECKED_RESPONSES}, {MEASURED}
+SELECT station, count(*) AS n_polls, count(DISTINCT measured_ts) AS n_measurements,
+       (n_polls - n_measurements) / n_polls AS repeat_share
+FROM measured WHERE measured_ts IS NOT NULL GROUP BY station
+"""
+
 OUTAGES = f"""
 WITH {_POLLS},
 marked AS (

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from hazeflow.functions.times import utc_day
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal, StoredBatch, unique_batch_name
-from hazeflow.sources.tables import no_rows
+from hazeflow.sources.tables import no_rows, read_parquet
 
+# Hidden, so that a plain Parquet reader cannot mistake the sum of all versions for the table.
+_VERSIONS = "_versions"
 _DAY = "day"
 _WHOLE = "whole."
 _SOME_DAYS = "days."
@@ -17,31 +19,25 @@ _SOME_DAYS = "days."
 KEPT_VERSIONS = 3
 
 
-def utc_days_in(rows: DataFrame, ts: Column | str) -> set[str]:
-    """The UTC dates of ``ts`` in ``rows``. The calendar bounds their number, not the data."""
-    days = rows.select(utc_day(ts).alias(_DAY)).distinct().selectExpr(f"string({_DAY})")
-    return {day for (day,) in days.collect()}
-
-
 class StoredTable:
     """A table kept as a journal of versions; nothing is changed in place.
 
     With ``day_column`` the rows are laid out by that timestamp's UTC date. A version then holds
     only the days that it changed, and the table is the latest version of each day, so an upsert
-    costs what its days cost however long the history is.
+    costs what its days cost however long the history is. Only writers need to name the column.
     """
 
     def __init__(self, folder: Folder, schema: str, day_column: str | None = None):
         self._spark = folder.spark
         self._schema = schema
         self._day_column = day_column
-        self._versions = Journal(folder, schema)
+        self._versions = Journal(folder / _VERSIONS, schema)
         self._own_versions: set[StoredBatch] = set()
 
     def read(self, days: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
         """The current rows, optionally of some days (``YYYY-MM-DD``) or of an earlier version."""
         versions = [v for v in self._versions.batches() if as_of is None or v.number <= as_of]
-        parts = self._current_parts(versions)
+        parts = _current_parts(versions)
         paths = [part.path for day, part in parts.items() if days is None or day in days]
         if not paths:
             return no_rows(self._spark, self._schema)
@@ -63,10 +59,11 @@ class StoredTable:
         ``combine`` gets the changes together with the stored rows of their days, and reduces them
         to one row per key.
         """
-        name = _SOME_DAYS + batch_name
+        name = (_SOME_DAYS if self._day_column else _WHOLE) + batch_name
         if merged := self._versions.find(name):
             return merged.number
-        stored = self.read(self._day_column and utc_days_in(changes, self._day_column))
+        has_days = self._day_column and self._versions.batches()
+        stored = self.read(utc_days_in(changes, self._day_column) if has_days else None)
         return self._write(combine(stored.unionByName(changes)), name).number
 
     def drop_superseded(self) -> None:
@@ -76,11 +73,11 @@ class StoredTable:
         repeat its latest batch.
         """
         settled = self._versions.batches()[: 1 - KEPT_VERSIONS]
-        needed = set(self._current_parts(settled).values())
+        needed = set(_current_parts(settled).values())
         # Even when emptied, the latest whole version hides the days of those before it.
         base = next((v for v in reversed(settled) if v.name.startswith(_WHOLE)), None)
         for version in self._own_versions.intersection(settled):
-            parts = set(self._parts(version).values())
+            parts = set(_parts(version).values())
             if parts & needed or version == base:
                 for part in parts - needed:
                     part.discard()
@@ -98,15 +95,30 @@ class StoredTable:
         self._own_versions.add(version)
         return version
 
-    def _parts(self, version: StoredBatch) -> dict[str | None, Folder]:
-        if self._day_column is None:
-            return {None: version.folder}
-        return {name.partition("=")[2]: version.folder / name for name in version.folder.names()}
-
-    def _current_parts(self, versions: list[StoredBatch]) -> dict[str | None, Folder]:
-        current: dict[str | None, Folder] = {}
-        for version in reversed(versions):
-            current = self._parts(version) | current
-            if version.name.startswith(_WHOLE):
-                break
-        return current
+
+def read_any_table(folder: Folder, schema: str) -> DataFrame:
+    """The rows in ``folder``, whether it holds a stored table or plain Parquet files."""
+    if (folder / _VERSIONS).exists():
+        return StoredTable(folder, schema).read()
+    return read_parquet(folder, schema)
+
+
+def utc_days_in(rows: DataFrame, ts: Column | str) -> set[str]:
+    """The UTC dates of ``ts`` in ``rows``. The calendar bounds their number, not the data."""
+    days = rows.select(utc_day(ts).alias(_DAY)).distinct().selectExpr(f"string({_DAY})")
+    return {day for (day,) in days.collect()}
+
+
+def _parts(version: StoredBatch) -> dict[str | None, Folder]:
+    """A version's folder for each day, or under None its own if it is not laid out by day."""
+    days = [name for name in version.folder.names() if name.startswith(f"{_DAY}=")]
+    return {name.partition("=")[2]: version.folder / name for name in days} or {None: version.folder}
+
+
+def _current_parts(versions: list[StoredBatch]) -> dict[str | None, Folder]:
+    current: dict[str | None, Folder] = {}
+    for version in reversed(versions):
+        current = _parts(version) | current
+        if version.name.startswith(_WHOLE):
+            break
+    return current

@@ -39,10 +39,12 @@ def run_sql(sql: str, data_dir: str | Path) -> duckdb.DuckDBPyRelation:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The frame has the columns and the rows that the SQL gives."""
+    """The frame has the columns and the rows that the SQL gives, and these are not none."""
     expected = run_sql(sql, data_dir)
+    expected_rows = expected.fetchall()
+    assert expected_rows
     assert frame.columns == expected.columns
-    assert_same_rows(frame, expected.fetchall())
+    assert_same_rows(frame, expected_rows)
 
 
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
