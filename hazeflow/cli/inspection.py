@@ -34,7 +34,8 @@ from hazeflow.streaming.runs import Run
 
 _ROWS = option("--rows", "how many rows to print (default: %(default)s)", type=int, default=20)
 _PRINT_OR_WRITE = all_of(
-    _ROWS, folder_option("--output", "a new folder for all rows, instead of printing", required=False)
+    _ROWS,
+    folder_option("--output", "a new folder for all rows, instead of printing", required=False),
 )
 
 _TABLE_SCHEMAS = {

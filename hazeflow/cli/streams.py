@@ -49,7 +49,7 @@ _QUARANTINE = folder_option("--quarantine", "where invalid records go, with thei
 _MEAN_STAGE = all_of(
     MEAN_LOG,
     WINDOW_AND_GRACE,
-    option("--shared-clock", "judge lateness by Spark's watermark", action="store_true"),
+    option("--shared-clock", "let Spark's watermark decide what is late", action="store_true"),
 )
 _READINGS = all_of(
     one_of(
@@ -110,7 +110,8 @@ def mean_table(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table of the current mean per city and window."""
     records = log_at(spark, args.mean_log, args).stream()
     table = live_tables.mean_table(Folder(spark, args.output))
-    live_tables.start_mean_table(records, table, run_of(spark, args), args.window).awaitTermination()
+    run = run_of(spark, args)
+    live_tables.start_mean_table(records, table, run, args.window).awaitTermination()
 
 
 @command(CITY_LOG, _OUTPUT, _STREAM)
@@ -192,7 +193,7 @@ def alerts(spark: SparkSession, args: Namespace) -> None:
 @command(
     _READINGS,
     _OUTPUT,
-    option("--limit", "longest gap that is no silence (default: 2h)", type=duration, default=SILENCE),
+    option("--limit", "longest acceptable gap (default: 2h)", type=duration, default=SILENCE),
     _STREAM,
 )
 def silences(spark: SparkSession, args: Namespace) -> None:

@@ -18,7 +18,6 @@ from hazeflow.sources.tables import (
     read_parquet,
     spread,
 )
-from hazeflow.sources.workspace import cached
 
 POLL_SCHEMA = f"{RESPONSE_SCHEMA}, poll_round int"
 UNPUBLISHED_SCHEMA = f"{POSITION_SCHEMA}, station string, outcome string, error_text string"
@@ -41,7 +40,7 @@ class Collector:
 
     def finished_rounds(self) -> int:
         """How many polling rounds have been published, by this run and all earlier ones."""
-        return max(map(int, self._receipts.names()), default=0)
+        return int(self._receipts.last_name("[0-9]*") or 0)
 
     def collect_round(self) -> int:
         """Poll every station once, publish the answers and return the polling round's number."""
@@ -52,7 +51,7 @@ class Collector:
         # The log numbers the records itself, since it may be older than this collector.
         records = encode_raw(answers).drop("log_partition", "seq")
         self.raw_log.append(records, f"{self._identity()}-{number}")
-        (self._receipts / str(number)).create()
+        (self._receipts / f"{number:010}").create()
         return number
 
     def outcomes(self) -> DataFrame:
@@ -80,10 +79,11 @@ def publish_responses(
 ) -> None:
     """Publish the data of saved responses, unchecked and under their original time.
 
-    Responses that give no record are listed in ``unpublished``.
+    Responses that give no record are listed in ``unpublished``. That takes a second pass, which is
+    cheaper than caching payloads that are many times the size of the compressed input.
     """
-    with cached(unwrap(spread(responses))) as unwrapped:
-        without_payload = unwrapped.where(F.col("payload").isNull())
-        report = without_payload.select(*POSITION_COLUMNS, "station", "outcome", "error_text")
-        unpublished.append(report, batch_name)
-        raw_log.append(encode_raw(published(unwrapped)), batch_name)
+    unwrapped = unwrap(spread(responses))
+    raw_log.append(encode_raw(published(unwrapped)), batch_name)
+    without_payload = unwrapped.where(F.col("payload").isNull())
+    report = without_payload.select(*POSITION_COLUMNS, "station", "outcome", "error_text")
+    unpublished.append(report, batch_name)

@@ -39,7 +39,7 @@ def _records(raw: DataFrame) -> DataFrame:
     day = slot("ts", DAY).alias("day")
     return (
         check_payloads(raw, "iaqi")
-        .select("log_partition", "seq", "city", day, usable_aqi, sub_index("pm10"), sub_index("no2"))
+        .select("log_partition", "seq", "city", day, usable_aqi, *map(sub_index, ["pm10", "no2"]))
         .where(F.col("city").isNotNull() & F.coalesce("pm10", "no2").isNotNull())
     )
 

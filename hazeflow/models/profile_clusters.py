@@ -36,7 +36,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
 
 def cluster(readings: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Each profiled city's k-means ``cluster`` and its ``distance`` from the mean of the members."""
+    """Each profiled city's k-means ``cluster`` and its ``distance`` from the members' mean."""
     profiles = stashed(daily_profiles(readings))
     members = _assigned(profiles, clusters, seed)
     centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS)))

@@ -104,9 +104,10 @@ def calendar_rollup(readings: DataFrame) -> DataFrame:
         .groupBy("city", window_start("ts", HOUR).alias("hour"))
         .agg(*count_and_sum(), F.max("aqi").alias("max_aqi"))
     )
-    periods = hourly.withColumns(
-        {"day": window_start("hour", DAY), "month": utc_month_start("hour")}
-    ).unpivot(["city", "n", "sum_aqi", "max_aqi"], ["hour", "day", "month"], "grain", "period_start")
+    coarser = {"day": window_start("hour", DAY), "month": utc_month_start("hour")}
+    periods = hourly.withColumns(coarser).unpivot(
+        ["city", "n", "sum_aqi", "max_aqi"], ["hour", *coarser], "grain", "period_start"
+    )
     period = ["grain", "period_start"]
     return (
         periods.groupingSets([[*period, "city"], period], *period, "city")

@@ -3,7 +3,7 @@
 In each pass every node joins a nearby node with a small hash, and links within the merged nodes
 vanish. The graph shrinks by a constant factor per pass in expectation, so even a long chain needs
 only logarithmically many passes. "Nearby" reaches as far as a task can see within one batch of
-links, which saves most of the last passes. A node's neighbours are never gathered, so hubs are cheap.
+links, which saves most of the last passes. Neighbours are never gathered, so hubs are cheap.
 """
 
 from collections.abc import Iterator

@@ -143,71 +143,62 @@ class WholeGroups(Groups):
         return rows.withColumns({name: step.within(window) for name, step in steps.items()})
 
     def with_quantiles(self, rows, value, **levels):
-        by_value = Window.partitionBy(*self.keys).orderBy(value)
-        whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        count = F.count(value)
-        ranked = rows.withColumns(
-            {"_through": count.over(_through(by_value)), "n_values": count.over(whole)}
+        group = Window.partitionBy(*self.keys)
+        quantiles = F.percentile(value, list(levels.values())).over(group)
+        return (
+            rows.withColumns({"n_values": F.count(value).over(group), "_quantiles": quantiles})
+            .withColumns({name: F.col("_quantiles")[place] for place, name in enumerate(levels)})
+            .drop("_quantiles")
         )
-        quantiles = {
-            name: _quantile(value, level, lambda candidate: F.min(candidate).over(whole))
-            for name, level in levels.items()
-        }
-        return ranked.withColumns(quantiles).drop("_through")
 
 
 class SlicedGroups(Groups):
     """Hot groups, spread over all tasks.
 
     There are at most as many of them as shuffle partitions, and a fixed multiple of that many
-    slices. That bounds the two broadcasts here, whatever the size of the data.
+    slices. That bounds what is broadcast here, whatever the size of the data.
     """
 
     def scan(self, rows, order, **steps):
         sliced = self._sliced(rows, order)
-        slices = Window.partitionBy("_slice.group").orderBy("_slice.number")
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = {f"_carry_{name}": step for name, step in steps.items()}
         carries = (
-            sliced.groupBy("_slice")
-            .agg(*(step.summary(F.struct(*order)).alias(name) for name, step in carried.items()))
+            sliced.groupBy("_slice", *self.keys)
+            .agg(*(step.summary(F.col("_position")).alias(name) for name, step in carried.items()))
             .withColumns({name: step.carry(F.col(name), slices) for name, step in carried.items()})
         )
-        window = Window.partitionBy("_slice").orderBy(*order)
+        window = Window.partitionBy("_slice", *self.keys).orderBy("_position")
         results = {
             name: step.stitched(window, F.col(f"_carry_{name}")) for name, step in steps.items()
         }
-        # A stated number of partitions keeps Spark from merging the slices into one task again.
-        apart = sliced.repartition(_slice_count(rows), "_slice")
-        joined = apart.join(F.broadcast(carries), "_slice")
-        return joined.withColumns(results).drop("_slice", *carried)
+        # One task per slice; left to itself, Spark may merge the slices into one task again.
+        apart = sliced.repartitionById(_slice_count(rows), "_slice")
+        joined = _attach(apart, carries, ["_slice", *self.keys])
+        return joined.withColumns(results).drop("_slice", "_position", *carried)
 
     def with_quantiles(self, rows, value, **levels):
-        histogram = checkpointed(rows.groupBy(*self.keys, value).agg(F.count(value).alias("_count")))
-        sizes = histogram.groupBy(self._group()).agg(F.sum("_count").alias("n_values"))
-        ranked = self.scan(histogram, [value], _through=RunningSum("_count"))
+        counts = checkpointed(rows.groupBy(*self.keys, value).agg(F.count(value).alias("_count")))
+        sizes = counts.groupBy(*self.keys).agg(F.sum("_count").alias("n_values"))
+        ranked = self.scan(counts, [value], _through=RunningSum("_count"))
         quantiles = (
-            self._attach(ranked, sizes)
-            .groupBy(self._group(), "n_values")
-            .agg(*(_quantile(value, level, F.min).alias(name) for name, level in levels.items()))
+            _attach(ranked, sizes, self.keys)
+            .groupBy(*self.keys, "n_values")
+            .agg(*(_quantile(value, level).alias(name) for name, level in levels.items()))
         )
-        return self._attach(rows.drop("n_values"), quantiles)
-
-    def _group(self) -> Column:
-        """The keys as one struct, which also matches in a join when a key is null."""
-        return F.struct(*self.keys).alias("_group")
-
-    def _attach(self, rows: DataFrame, per_group_values: DataFrame) -> DataFrame:
-        keyed = rows.select("*", self._group())
-        return keyed.join(F.broadcast(per_group_values), "_group").drop("_group")
+        return _attach(rows.drop("n_values"), quantiles, self.keys)
 
     def _sliced(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add each row's ``_slice``, a range of the order, and its ``_position`` in that order."""
         # The input partition breaks ties, so even the copies of a single row spread over slices.
-        ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
-            _slice_count(rows), *self.keys, *order, "_slice"
+        ranged = (
+            rows.withColumn("_slice", F.spark_partition_id())
+            .repartitionByRange(_slice_count(rows), *self.keys, *order, "_slice")
+            .sortWithinPartitions(*self.keys, *order)
         )
-        name = F.struct(self._group().alias("group"), F.spark_partition_id().alias("number"))
+        place = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         # Range borders come from a sample. The checkpoint fixes them for summaries and rows alike.
-        return checkpointed(ranged.withColumn("_slice", name))
+        return checkpointed(ranged.withColumns(place))
 
 
 def per_group(
@@ -276,15 +267,22 @@ def runs(rows: DataFrame, groups: Groups, order: Sequence[str], value: str) -> D
     )
 
 
-def _quantile(value: str, level: float, smallest: Callable[[Column], Column]) -> Column:
+def _quantile(value: str, level: float) -> Column:
     """A quantile, from each value's cumulative count ``_through`` and the group's ``n_values``."""
     position = level * (F.col("n_values") - 1)
-    lower = smallest(F.when(F.col("_through") > F.floor(position), F.col(value)))
-    upper = smallest(F.when(F.col("_through") > F.ceil(position), F.col(value)))
-    weight = smallest(position - F.floor(position))
+    lower = F.min(F.when(F.col("_through") > F.floor(position), F.col(value)))
+    upper = F.min(F.when(F.col("_through") > F.ceil(position), F.col(value)))
+    weight = position - F.floor(position)
     return F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper)
 
 
+def _attach(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the few summaries of hot groups or their slices. As a struct, null keys match too."""
+    key = F.struct(*keys)
+    lookup = F.broadcast(summaries.withColumn("_key", key).drop(*keys))
+    return rows.withColumn("_key", key).join(lookup, "_key").drop("_key")
+
+
 def _through(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

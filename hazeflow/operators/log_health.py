@@ -81,7 +81,7 @@ def blockages(checked: DataFrame) -> DataFrame:
 
 
 def without_resends(city_records: DataFrame) -> DataFrame:
-    """One typed reading per set of records with equal key, time and value, at its first position."""
+    """One reading per set of records with equal key, time and value, at its first position."""
     originals = (
         city_records.where(is_reading_record())
         .groupBy("record_key", "ts", "record_value")

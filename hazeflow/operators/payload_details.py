@@ -126,9 +126,8 @@ def forecast_accuracy(raw: DataFrame) -> DataFrame:
         return entry(day, F.datediff(day, "utc_day"), json_values.number(item, "$.avg"))
 
     forecasts = F.transform(json_values.elements(F.col("forecast_json"), "$.daily.pm25"), forecast)
-    observation = entry(
-        F.col("utc_day"), F.lit(None).cast("int"), json_values.number(F.col("iaqi_json"), "$.pm25.v")
-    )
+    particles = json_values.number(F.col("iaqi_json"), "$.pm25.v")
+    observation = entry(F.col("utc_day"), F.lit(None).cast("int"), particles)
     entries = F.posexplode(F.concat(F.array(observation), F.coalesce(forecasts, F.array())))
     reduced = (
         _with_city_and_day(raw, "iaqi", "forecast")

@@ -51,9 +51,9 @@ def patch_of(position: Column) -> Column:
 def within_reach(sites: DataFrame, layer: str, few_sites: int = FEW_SITES) -> DataFrame:
     """What lies within the radius of each site, itself included, among the sites of its layer.
 
-    ``sites`` has one row per ``layer`` and ``point``, with the numbers ``n`` and ``total``. For each
-    of them the result has rows that divide the sites in reach into disjoint bundles, each with the
-    ``patch`` that it lies in and its summed ``n`` and ``total``.
+    ``sites`` has one row per ``layer`` and ``point``, with the numbers ``n`` and ``total``. For
+    each of them the result has rows that divide the sites in reach into disjoint bundles, each with
+    the ``patch`` that it lies in and its summed ``n`` and ``total``.
     """
     level = _TOP_LEVEL
     rim = sites.select(layer, "point", F.explode(_top_cubes_in_reach(F.col("point"))).alias("cube"))

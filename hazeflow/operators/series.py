@@ -20,7 +20,7 @@ WINDOWS_PER_DAY = DAY // WINDOW
 
 
 def half_hours(readings: DataFrame) -> DataFrame:
-    """The count, sum and mean per city and non-empty window, with the window's number as ``slot``."""
+    """The count, sum and mean per city and non-empty window, whose number is its ``slot``."""
     sums = finite(readings).groupBy("city", slot("ts").alias("slot")).agg(*count_and_sum())
     return sums.select("*", mean_aqi())
 
@@ -44,7 +44,9 @@ def rolling_day(readings: DataFrame) -> DataFrame:
     )
 
 
-def episodes(readings: DataFrame, above: float = UNHEALTHY_ABOVE, min_windows: int = 4) -> DataFrame:
+def episodes(
+    readings: DataFrame, above: float = UNHEALTHY_ABOVE, min_windows: int = 4
+) -> DataFrame:
     """The runs of at least ``min_windows`` adjacent windows whose means are above a level."""
     # Among adjacent windows, slot and row number rise together, so their difference names the run.
     run = F.col("slot") - F.row_number().over(along_time())

@@ -99,10 +99,11 @@ def pauses(readings: DataFrame, last_seen: DataFrame, limit: timedelta = SILENCE
 
 
 def silence_news(gaps: DataFrame, limit: timedelta = SILENCE) -> DataFrame:
-    """Those of :func:`pauses` that have ended, or that the stream's clock has just made too long."""
+    """Those of :func:`pauses` that have ended, or that the clock has just made too long."""
     clock = gaps.agg(F.max("last_ts")).scalar()
     earlier_clock = gaps.agg(F.max("known_ts")).scalar()
-    was_reported = F.col("known_ts").eqNullSafe(F.col("last_ts")) & _lasts_over(limit, earlier_clock)
+    was_running = F.col("known_ts").eqNullSafe(F.col("last_ts"))
+    was_reported = was_running & _lasts_over(limit, earlier_clock)
     is_news = F.col("resumed_ts").isNotNull() | (_lasts_over(limit, clock) & ~was_reported)
     return gaps.where(is_news).drop("known_ts")
 

@@ -13,6 +13,7 @@ TIME_ORDER = "ts, log_partition, seq"
 LATEST_FIRST = "ts DESC, log_partition DESC, seq DESC"
 STREAM_TIME = "max(ts) OVER (PARTITION BY log_partition ORDER BY seq)"
 
+_OUTER_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
 _DECIMAL = r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?|NaN|Infinity)"
 _HEXADECIMAL = r"([+-]?)0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?\d+)[dDfF]?"
 
@@ -48,7 +49,8 @@ def member(value: str, name: str) -> str:
 
 def json_kind(value: str) -> str:
     """The JSON type of a value, in lower case and with one name for all numbers."""
-    return f"regexp_replace(lower(json_type({value})), 'u?bigint|double', 'number').replace('varchar', 'string')"
+    kind = f"replace(lower(json_type({value})), 'varchar', 'string')"
+    return f"regexp_replace({kind}, 'u?bigint|double', 'number')"
 
 
 def number(value: str) -> str:
@@ -64,12 +66,11 @@ def instant(spelling: str) -> str:
 
 
 def checked(source: str) -> str:
-    """``checked``: the rows of ``source``, whose ``doc`` is a JSON object or null, with a verdict."""
+    """``checked``: rows of ``source``, whose ``doc`` is a JSON object or null, with a verdict."""
     return f"""
 members AS (
     SELECT *, {member("doc", "city")} AS city_json,
-           regexp_replace({member("doc", "aqi")} ->> '$', '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')
-               AS spelling,
+           regexp_replace({member("doc", "aqi")} ->> '$', '{_OUTER_BLANKS}', '', 'g') AS spelling,
            regexp_extract(spelling, '^{_HEXADECIMAL}$', ['sign', 'whole', 'part', 'power']) AS hex
     FROM {source}
 ),

@@ -52,8 +52,8 @@ FROM numbered GROUP BY city, episode HAVING n_windows >= 4
 GAP_FILLED_MEANS = f"""
 WITH {_WINDOWS},
 grid AS (
-    SELECT city,
-           unnest(generate_series(min(window_start), max(window_start), {HALF_HOUR})) AS window_start
+    SELECT city, unnest(generate_series(min(window_start), max(window_start), {HALF_HOUR}))
+        AS window_start
     FROM windows GROUP BY city
 ),
 flanked AS (

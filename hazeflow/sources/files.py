@@ -43,6 +43,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching a long listing."""
+        matches = self._system.globStatus((self / pattern)._hadoop_path)
+        return matches[-1].getPath().getName() if matches else None
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to ``target``, which must not exist."""
         moved = not target.exists() and self._system.rename(self._hadoop_path, target._hadoop_path)

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from hazeflow.sources.files import Folder
 from hazeflow.sources.tables import read_parquet
 
-_BATCH_NAME = r"[A-Za-z0-9_.-]+"
-_BATCH_FOLDER = re.compile(rf"batch=(\d+)_({_BATCH_NAME})")
+# A batch lies in the folder ``batch=<number>_<name>``, which Spark reads as a partition.
+_PREFIX = "batch="
+_DIGITS = 10
+_BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
 
 class StoredBatch(NamedTuple):
@@ -51,23 +53,31 @@ class Journal:
 
     def batches(self) -> list[StoredBatch]:
         """The stored batches, oldest first."""
-        matches = filter(None, map(_BATCH_FOLDER.fullmatch, self.folder.names()))
-        return [StoredBatch(int(match[1]), match[2], self.folder / match[0]) for match in matches]
+        return [self._stored(name) for name in self.folder.names()]
 
     def find(self, name: str) -> StoredBatch | None:
         """The batch that was appended under ``name``, if any."""
-        return next((batch for batch in self.batches() if batch.name == name), None)
+        if not _BATCH_NAME.fullmatch(name):
+            raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-': {name!r}")
+        return self._last(name)
 
     def next_number(self) -> int:
         """The number that the next batch will get."""
-        return max((batch.number + 1 for batch in self.batches()), default=0)
+        latest = self._last("*")
+        return latest.number + 1 if latest else 0
 
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StoredBatch:
         """Store ``rows`` as the batch ``name``, unless it is stored already."""
-        if not re.fullmatch(_BATCH_NAME, name):
-            raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-': {name!r}")
         if stored := self.find(name):
             return stored
-        number = self.next_number()
-        folder = self.folder.publish(f"batch={number:010d}_{name}", rows, partition_by)
-        return StoredBatch(number, name, folder)
+        folder_name = f"{_PREFIX}{self.next_number():0{_DIGITS}}_{name}"
+        self.folder.publish(folder_name, rows, partition_by)
+        return self._stored(folder_name)
+
+    def _last(self, name_pattern: str) -> StoredBatch | None:
+        folder_name = self.folder.last_name(f"{_PREFIX}{'?' * _DIGITS}_{name_pattern}")
+        return self._stored(folder_name) if folder_name else None
+
+    def _stored(self, folder_name: str) -> StoredBatch:
+        number, _, name = folder_name.removeprefix(_PREFIX).partition("_")
+        return StoredBatch(int(number), name, self.folder / folder_name)

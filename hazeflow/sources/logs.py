@@ -122,6 +122,8 @@ class TopicLog:
 
     def append(self, records: DataFrame, batch_name: str) -> None:
         """Send ``records``. A topic keeps no batch names, so a repeated batch is sent again."""
+        if "seq" in records.columns:
+            records = records.sortWithinPartitions("seq")
         to_kafka(records).write.save(format="kafka", mode="append", **self.writer_options())
 
 

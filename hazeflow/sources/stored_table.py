@@ -112,7 +112,8 @@ def utc_days_in(rows: DataFrame, ts: Column | str) -> set[str]:
 def _parts(version: StoredBatch) -> dict[str | None, Folder]:
     """A version's folder for each day, or under None its own if it is not laid out by day."""
     days = [name for name in version.folder.names() if name.startswith(f"{_DAY}=")]
-    return {name.partition("=")[2]: version.folder / name for name in days} or {None: version.folder}
+    by_day = {name.partition("=")[2]: version.folder / name for name in days}
+    return by_day or {None: version.folder}
 
 
 def _current_parts(versions: list[StoredBatch]) -> dict[str | None, Folder]:

@@ -47,7 +47,9 @@ def count_table(folder: Folder) -> StoredTable:
     return StoredTable(folder, COUNT_SCHEMA)
 
 
-def start_count_table(logs: Mapping[str, DataFrame], table: StoredTable, run: Run) -> StreamingQuery:
+def start_count_table(
+    logs: Mapping[str, DataFrame], table: StoredTable, run: Run
+) -> StreamingQuery:
     """Keep a :func:`count_table` of the named streams of records."""
 
     def replace(totals: DataFrame, batch: MicroBatch) -> None:

@@ -36,9 +36,9 @@ def start_alerts(
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         earlier = state.before(batch)
-        logged = alerts.append(watch.alert_changes(rows, earlier, raise_above, clear_at), batch.name)
-        changes = read_parquet(logged.folder, alerts.schema)
-        state.save(watch.alert_state_after(earlier, changes), batch)
+        changes = watch.alert_changes(rows, earlier, raise_above, clear_at)
+        logged = read_parquet(alerts.append(changes, batch.name).folder, alerts.schema)
+        state.save(watch.alert_state_after(earlier, logged), batch)
 
     return run.each_batch(readings, handle)
 

@@ -15,7 +15,10 @@ _WATCH_SECONDS = 0.05
 
 
 def poll(
-    collector: Collector, checkpoint: Folder, pause: timedelta = PAUSE, max_rounds: int | None = None
+    collector: Collector,
+    checkpoint: Folder,
+    pause: timedelta = PAUSE,
+    max_rounds: int | None = None,
 ) -> None:
     """Poll all stations now and then once per ``pause``, until ``max_rounds`` are finished.
 

@@ -22,7 +22,7 @@ class Replay:
     """An archive's rows, staged in the shared folder as numbered deliveries."""
 
     def __init__(self, numbered: DataFrame):
-        """Stage rows that have an integer column ``delivery``, in one pass and without a shuffle."""
+        """Stage rows that have an integer column ``delivery``, in one pass without a shuffle."""
         folder = new_folder(numbered.sparkSession, "replay")
         self._schema = numbered.drop(_DELIVERY).schema
         self._waiting = folder.publish("waiting", numbered, partition_by=[_DELIVERY])

@@ -41,8 +41,8 @@ def distinct_windowed_stats(
 
     def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
 
     # State is looked up by bytes, so all NaNs and both zeros must look alike.
     aqi = F.nanvl(F.col("aqi") + 0.0, F.lit(math.nan)).alias("aqi")

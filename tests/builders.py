@@ -94,7 +94,7 @@ class Inbox:
 
 
 def forget_last_commit(run: Run) -> None:
-    """Leave a checkpoint as a crash does after a batch's output is written but not yet confirmed."""
+    """Leave a checkpoint as a crash between a batch's output and its confirmation would."""
     commits = Path(run.checkpoint.path) / "query" / "commits"
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()

@@ -1,5 +1,6 @@
 """Compare Spark results with expected rows, whatever their order."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
@@ -27,6 +28,14 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def with_canonical_json(rows: Iterable[Sequence]) -> list[tuple]:
+    """The rows with their last value, a JSON text or None, in one fixed spelling."""
+    return [
+        (*rest, text and json.dumps(json.loads(text, parse_int=float), sort_keys=True))
+        for *rest, text in rows
+    ]
+
+
 def run_sql(sql: str, data_dir: str | Path) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL with the tables of a data folder as views."""
     connection = duckdb.connect()

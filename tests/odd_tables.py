@@ -19,8 +19,10 @@ HOT_CITY = "Alder"
 CITIES = ["alder", " Alder\t", "Bïrch", "Bïrch", "", 'Cedar, "East"', "榆树", "\U00020010", "Ａ"]
 PLACES = [[10, 179.95], [10.05, -179.9], [10.2, -179.8], [10, 179.95], [89.95, 0], [89.95, 170]]
 BAD_PLACES = [[], ["10", "20"], [91, 0], [1, 2, 3], [1, 2, None], [True, False], None]
-SPELLINGS = ["57", " 7 ", "1e2", "12d", "0x1p3", "NaN", "-Infinity", "-", "", "nan", True, [1], None]
+NUMERIC_SPELLINGS = ["57", " 7 ", "1e2", "12d", "0x1p3", "NaN", "-Infinity"]
+SPELLINGS = [*NUMERIC_SPELLINGS, "-", "", "nan", True, [1], None]
 JUNK = [None, "", "null", '"Quota used up"', "[]", "{}", '{"aqi": 1, "city": "Alder"}', '{"aqi":']
+BAD_KEYS = [None, b"short", b"plain text key", b"\xff" * 9]
 DAYS = 9
 
 
@@ -30,7 +32,7 @@ def write_odd_tables(path: Path) -> None:
     tables = {
         "stations": [(name,) for name in [*stations[1:], "never/polled"]],
         "responses": _with_copies(dice, _log(dice, 500, lambda ts: _response(dice, ts, stations))),
-        "raw_records": _log(dice, 700, lambda ts: (None, _encoded(_payload(dice, ts, _city(dice))))),
+        "raw_records": _log(dice, 700, lambda ts: _raw_record(dice, ts)),
         "city_records": _log(dice, 900, lambda ts: _city_record(dice, ts)),
         "mean_records": _log(dice, 600, lambda ts: _mean_record(dice)),
         "readings": _with_copies(dice, _log(dice, 2000, lambda ts: _reading(dice, ts))),
@@ -112,13 +114,18 @@ def _response(dice: random.Random, ts: datetime, stations: list[str]) -> tuple:
     return stations[number], _or(dice, answer, ["", "<html>", '{"Data": 1}', answer + "x"]), None
 
 
+def _raw_record(dice: random.Random, ts: datetime) -> tuple:
+    text = _payload(dice, ts, _city(dice))
+    return None, None if text is None else text.encode()
+
+
 def _city_record(dice: random.Random, ts: datetime) -> tuple:
     return _or(dice, _city(dice).encode(), [None]), _value(dice, _aqi(dice, ts))
 
 
 def _mean_record(dice: random.Random) -> tuple:
     start = at("23:00") + dice.randrange(6) * timedelta(minutes=30)
-    key = _or(dice, window_key(_city(dice), start), [None, b"short", b"plain text key", b"\xff" * 9])
+    key = _or(dice, window_key(_city(dice), start), BAD_KEYS)
     return key, None if dice.random() < 0.15 else _value(dice, _aqi(dice, start))
 
 
@@ -126,9 +133,5 @@ def _value(dice: random.Random, number: float) -> bytes | None:
     return _or(dice, double(number), [None, b"", b"1234", double(number) + b"0"])
 
 
-def _encoded(text: str | None) -> bytes | None:
-    return text and text.encode()
-
-
 def _or(dice: random.Random, usual, oddities: list):
     return dice.choice(oddities) if dice.random() < 0.06 else usual

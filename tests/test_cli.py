@@ -72,9 +72,10 @@ def test_from_the_feed_to_every_table(hazeflow, folder, monkeypatch):
 
 @pytest.mark.usefixtures("archived_readings")
 def test_backfills_and_repairs(hazeflow, spark, folder):
-    hazeflow("backfill-city-log --readings ~/readings --city-log ~/city --batch-name old")
-    hazeflow("backfill-mean-log --readings ~/readings --mean-log ~/means --batch-name old")
-    hazeflow("repair-windows --readings ~/readings --table ~/t --corrections ~/fixed --batch-name x")
+    source = "--readings ~/readings --batch-name old"
+    hazeflow(f"backfill-city-log {source} --city-log ~/city")
+    hazeflow(f"backfill-mean-log {source} --mean-log ~/means")
+    hazeflow(f"repair-windows {source} --table ~/windows --corrections ~/fixed")
     assert "160.0" in hazeflow("show-log city --log ~/city")
     assert "180.0" in hazeflow("show-log mean --log ~/means")
     assert rows_of(spark.read.parquet((folder / "fixed").path), "n_late", "new_mean") == [(1, 160)]

@@ -1,6 +1,5 @@
 """Every query that SQL can state, against DuckDB."""
 
-import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,7 +28,13 @@ from hazeflow.plans import (
 )
 from hazeflow.sources.tables import SCHEMAS
 from tests.builders import arrow_table
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    with_canonical_json,
+)
 
 CROSS_CHECKS = {
     ingest.window_mean_aqi: ingest_sql.RESPONSE_WINDOW_MEANS,
@@ -136,12 +141,6 @@ def test_empty_tables_give_no_rows(spark, tmp_path: Path, query):
 
 
 def test_published_payloads_parse_to_the_data_of_their_responses(spark, data_dir):
-    def canonical(rows):
-        return [
-            (*row[:-1], json.dumps(json.loads(row[-1], parse_int=float), sort_keys=True))
-            for row in rows
-        ]
-
     expected = run_sql(ingest_sql.PUBLISHED_PAYLOADS, data_dir).fetchall()
     published = rows_of(ingest.responses_to_raw_log(spark, data_dir))
-    assert_same_rows(canonical(published), canonical(expected))
+    assert_same_rows(with_canonical_json(published), with_canonical_json(expected))

@@ -44,9 +44,13 @@ def test_percentiles_are_within_one_percent_in_rank(spark, data_dir):
 def test_reach_counts_a_city_once_per_calendar_week(spark):
     sightings = [(1, ""), (1, "A"), (1, "A"), (2, "A"), (7, "B"), (8, "B"), (20, "C"), (20, None)]
     rows = readings(spark, [(at("23:45", day), city, math.nan) for day, city in sightings])
-    reach = [(day.day, *counts) for day, *counts in estimated_reach(rows).collect()]
-    expected = [(1, 3, 2, 2, 2), (2, 1, 1, 2, 1), (7, 1, 1, 3, 1), (8, 1, 1, 2, 1), (20, 1, 1, 1, 1)]
-    assert_same_rows(reach, expected)
+    assert {day.day: counts for day, *counts in estimated_reach(rows).collect()} == {
+        1: [3, 2, 2, 2],
+        2: [1, 1, 2, 1],
+        7: [1, 1, 3, 1],
+        8: [1, 1, 2, 1],
+        20: [1, 1, 1, 1],
+    }
 
 
 def test_reach_is_close_for_many_cities_and_unmoved_by_repeats(spark):
@@ -103,7 +107,8 @@ def test_warnings_cover_the_test_days_beat_the_base_rate_and_do_not_see_them(spa
     assert 0 <= probability.min() <= probability.max() <= 1
     assert np.mean((probability - truth) ** 2) < 0.6 * np.mean((base_rate - truth) ** 2)
 
-    blind = bad_days.backtest(worsened_from(read_table(spark, sample_dir, "readings"), first_test_day))
+    worsened = worsened_from(read_table(spark, sample_dir, "readings"), first_test_day)
+    blind = bad_days.backtest(worsened)
     on_first_day = F.col("utc_day") == first_test_day.date()
     assert_same_rows(
         blind.where(on_first_day).select("city", "probability"),
@@ -144,7 +149,8 @@ def test_estimates_use_neither_the_test_day_nor_fine_particles(spark):
     training = [record(1, 2 * value, pm10=value, pm25=2 * value) for value in range(10, 60)]
     wanted = [record(1, "-", pm10=20), record(1, 999, pm10=1e308), record(2, 7, pm10=30, pm25=7)]
     left_out = [record(3, "-", pm10="20", pm25=5)]
-    result = aqi_estimate.estimate(raw(spark, training + wanted + left_out)).orderBy("seq").collect()
+    log = raw(spark, training + wanted + left_out)
+    result = aqi_estimate.estimate(log).orderBy("seq").collect()
     assert [row.aqi for row in result] == [None, None, 7]
     assert [row.estimated_aqi for row in result] == pytest.approx([40, 500, 60], rel=0.01)
 

@@ -103,12 +103,13 @@ def test_copies_are_recognised_across_restarts_and_forgotten_after_the_grace(fol
     log = RevisionLog(folder / "revisions", WINDOW_STATS_SCHEMA, WINDOW_KEY)
 
     def state_rows_after(*rows):
-        query = run.each_change(watermark_means.distinct_windowed_stats(deliver(*rows)), log.publish)
+        stats = watermark_means.distinct_windowed_stats(deliver(*rows))
+        query = run.each_change(stats, log.publish)
         query.awaitTermination()
         return max(state.numRowsTotal for state in query.lastProgress.stateOperators)
 
-    almost_closing = at("23:59"), "C", 1.0
-    assert state_rows_after((at("00:01"), "A", 0.0), (at("00:01"), "B", math.nan), almost_closing) == 3
+    originals = (at("00:01"), "A", 0.0), (at("00:01"), "B", math.nan)
+    assert state_rows_after(*originals, (at("23:59"), "C", 1.0)) == 3
     copies = (at("00:01"), "A", -0.0), (at("00:01"), "B", -math.nan)
     assert state_rows_after(*copies, (at("00:02"), "A", 6.0), (at("00:00", day=4), "C", 1.0)) == 1
     assert_same_rows(

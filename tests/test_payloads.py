@@ -1,17 +1,27 @@
 """Unwrapping and validation. The bodies and payloads are made up, many deliberately corrupted."""
 
+import contextlib
 import json
 import math
+import random
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from hazeflow.functions.json_values import json_type
 from hazeflow.functions.names import folded_name
 from hazeflow.operators.payload_details import field_census, measured_readings
-from hazeflow.operators.payloads import check_payloads, check_responses, unwrap
+from hazeflow.operators.payloads import (
+    check_payloads,
+    check_responses,
+    published,
+    unwrap,
+    with_document,
+    with_members,
+)
 from tests.builders import at, body, frame, payload, raw, responses
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of, with_canonical_json
 
 CITY = '"city":{"name":"Alder"}'
 
@@ -42,7 +52,8 @@ READINGS = {
     f'{{"\\u0061qi":1,"_malformed":"no",{CITY}}}': ("Alder", 1.0),
 }
 
-BAD_SPELLINGS = ["-", "", " ", "nan", "inf", "INFINITY", "NaNd", "0x10", "12,5", "1_0", "٣", "\xa07"]
+BAD_SPELLINGS = ["-", "", " ", "nan", "inf", "INFINITY", "NaNd"]
+BAD_SPELLINGS += ["0x10", "12,5", "1_0", "٣", "\xa07"]
 
 WELL_FORMED_REJECTS = {
     "null": "not_object",
@@ -122,6 +133,34 @@ def test_any_data_value_is_published_as_compact_json(spark):
     )
 
 
+def test_randomly_damaged_bodies_fare_as_with_another_strict_parser(spark):
+    dice = random.Random(11)
+    intact = body(payload(aqi=12.5, geo=[1, -2e3], note=["{", None, {"data": True}]))
+    texts = []
+    for _ in range(5000):
+        characters = list(intact)
+        for _ in range(dice.randint(1, 3)):
+            characters[dice.randrange(len(intact))] = dice.choice(["", *'{}[]",:\\0.e \t'])
+        texts.append("".join(characters))
+    saved = responses(spark, [(at("00:00"), "s", text, None) for text in texts])
+
+    data = {}
+    for seq, text in enumerate(texts):
+        with contextlib.suppress(ValueError, LookupError, TypeError):
+            data[seq] = json.dumps(json.JSONDecoder().raw_decode(text.lstrip())[0]["data"])
+    payloads = published(unwrap(saved))
+    unwrapped = with_canonical_json(rows_of(payloads, "seq", "payload"))
+    assert_same_rows(unwrapped, with_canonical_json(data.items()))
+
+    verdict = "seq", "city", "aqi", "reason"
+    in_one_parse = published(check_responses(saved)).select(*verdict)
+    assert_same_rows(in_one_parse, rows_of(check_payloads(payloads), *verdict))
+    skipping = with_members(saved, "body", "other").where("is_object")
+    building = with_document(saved.withColumn("payload", F.col("body")))
+    objects = building.where(json_type(F.col("document")) == "object")
+    assert rows_of(skipping, "seq") == rows_of(objects, "seq")
+
+
 def test_only_real_times_with_a_zone_are_measurement_times(spark):
     timed = ["2024-01-01T05:00:00Z", "2024-01-01T10:30:00+05:30", "2023-12-31T19:00:00-10:00"]
     untimed = ["2024-01-01T05:00:00", "2023-02-29T05:00:00Z", "2024-01-01T24:00:00Z", "", 5]

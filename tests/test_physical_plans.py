@@ -6,7 +6,7 @@ import pytest
 
 from hazeflow.operators.payloads import check_responses, readings_of
 from hazeflow.operators.windows import window_stats
-from hazeflow.plans import arrivals, cities, logs, payloads, series, stations
+from hazeflow.plans import arrivals, cities, logs, series, stations
 from hazeflow.sources.tables import read_table, spread
 
 SHUFFLES = {

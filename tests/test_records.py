@@ -54,9 +54,9 @@ def test_known_keys_and_values(spark):
 
 def test_a_bad_key_never_hides_a_good_value_nor_the_reverse(spark):
     # Deliberately corrupted bytes, made up for the test.
-    log = records(spark, [(None, double(1)), (b"", b"1234"), (b"A\xff\xc3", double(-5)), (b"B", None)])
+    pairs = [(None, double(1)), (b"", b"1234"), (b"A\xff\xc3", double(-5)), (b"B", None)]
     assert_same_rows(
-        decode_readings(log).select("city", "aqi"),
+        decode_readings(records(spark, pairs)).select("city", "aqi"),
         [(None, 1.0), ("", None), ("A��", -5.0), ("B", None)],
     )
 

@@ -121,8 +121,9 @@ def test_a_strict_run_stays_blocked_until_it_is_resumed_with_a_quarantine(folder
     start_strict_per_city(valid, city_log, report, run).awaitTermination()
 
     inbox.deliver([raw_record(3, 4, 30), raw_record(3, 5, "-"), raw_record(3, 6, 40)])
+    message = "bad_aqi at seq 5 of partition 3"
     for _ in range(2):
-        with pytest.raises(StreamingQueryException, match="bad_aqi at seq 5 of partition 3") as stop:
+        with pytest.raises(StreamingQueryException, match=message) as stop:
             start_strict_per_city(inbox.stream(), city_log, report, run).awaitTermination()
         assert InvalidRecordError.caused(stop.value)
     assert rows_of(report.read()) == [(3, 5, "bad_aqi", 1, 2)]
