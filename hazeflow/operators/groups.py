@@ -134,6 +134,10 @@ class Groups(ABC):
     def with_quantiles(self, rows: DataFrame, value: str, **levels: float) -> DataFrame:
         """Add the group's exact, linearly interpolated quantiles of its ``n_values`` non-nulls."""
 
+    @abstractmethod
+    def attach(self, rows: DataFrame, values: DataFrame) -> DataFrame:
+        """Join ``values``, which has one row for every group, on non-null keys."""
+
 
 class WholeGroups(Groups):
     """Groups that each fit one task."""
@@ -151,14 +155,20 @@ class WholeGroups(Groups):
             .drop("_quantiles")
         )
 
+    def attach(self, rows, values):
+        return rows.join(values.hint("shuffle_hash"), list(self.keys))
+
 
+@dataclass(frozen=True)
 class SlicedGroups(Groups):
-    """Hot groups, spread over all tasks.
+    """The groups for which ``is_hot`` holds, spread over all tasks.
 
     There are at most as many of them as shuffle partitions, and a fixed multiple of that many
     slices. That bounds what is broadcast here, whatever the size of the data.
     """
 
+    is_hot: Column
+
     def scan(self, rows, order, **steps):
         sliced = self._sliced(rows, order)
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
@@ -174,7 +184,7 @@ class SlicedGroups(Groups):
         }
         # One task per slice; left to itself, Spark may merge the slices into one task again.
         apart = sliced.repartitionById(_slice_count(rows), "_slice")
-        joined = _attach(apart, carries, ["_slice", *self.keys])
+        joined = _join_few(apart, carries, ["_slice", *self.keys])
         return joined.withColumns(results).drop("_slice", "_position", *carried)
 
     def with_quantiles(self, rows, value, **levels):
@@ -182,11 +192,14 @@ class SlicedGroups(Groups):
         sizes = counts.groupBy(*self.keys).agg(F.sum("_count").alias("n_values"))
         ranked = self.scan(counts, [value], _through=RunningSum("_count"))
         quantiles = (
-            _attach(ranked, sizes, self.keys)
+            _join_few(ranked, sizes, self.keys)
             .groupBy(*self.keys, "n_values")
             .agg(*(_quantile(value, level).alias(name) for name, level in levels.items()))
         )
-        return _attach(rows.drop("n_values"), quantiles, self.keys)
+        return _join_few(rows.drop("n_values"), quantiles, self.keys)
+
+    def attach(self, rows, values):
+        return _join_few(rows, values.where(self.is_hot), self.keys)
 
     def _sliced(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add each row's ``_slice``, a range of the order, and its ``_position`` in that order."""
@@ -218,7 +231,7 @@ def per_group(
     # One shuffle up front serves every aggregate and window that includes the keys.
     result = compute(rows.where(~is_hot).repartition(*keys), WholeGroups(keys))
     if hot:
-        result = result.unionByName(compute(rows.where(is_hot), SlicedGroups(keys)))
+        result = result.unionByName(compute(rows.where(is_hot), SlicedGroups(keys, is_hot)))
     return result
 
 
@@ -276,7 +289,7 @@ def _quantile(value: str, level: float) -> Column:
     return F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper)
 
 
-def _attach(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_few(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the few summaries of hot groups or their slices. As a struct, null keys match too."""
     key = F.struct(*keys)
     lookup = F.broadcast(summaries.withColumn("_key", key).drop(*keys))

@@ -22,32 +22,30 @@ _BLOCK_BITS = 16
 _BLOCK_KEY = ["log_partition", "_block"]
 
 
-def with_stream_time(readings: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
-    """Add each reading's ``stream_time``.
+def with_stream_time(readings: DataFrame) -> DataFrame:
+    """Add each reading's ``stream_time``, and the ``final_time`` that its partition reaches.
 
     No task sorts a whole partition: a block of offsets needs only the greatest time of the blocks
-    before it. ``clocks`` holds the ``clock`` that each ``log_partition`` reached in earlier input.
+    before it.
     """
     blocked = readings.withColumn("_block", F.shiftright("seq", _BLOCK_BITS))
-    earlier_blocks = (
-        Window.partitionBy("log_partition")
-        .orderBy("_block")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    openings = (
+    in_order = Window.partitionBy("log_partition").orderBy("_block")
+    earlier_blocks = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    all_blocks = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    clocks = (
         blocked.groupBy(*_BLOCK_KEY)
         .agg(F.max("ts").alias("ts"))
-        .select(*_BLOCK_KEY, F.max("ts").over(earlier_blocks).alias("_opening"))
-    )
-    if clocks is not None:
-        openings = openings.join(clocks, "log_partition", "left").select(
-            *_BLOCK_KEY, F.greatest("_opening", "clock").alias("_opening")
+        .select(
+            *_BLOCK_KEY,
+            F.max("ts").over(earlier_blocks).alias("_opening_time"),
+            F.max("ts").over(all_blocks).alias("final_time"),
         )
+    )
 
     def replay(rows: DataFrame, blocks: Groups) -> DataFrame:
         scanned = blocks.scan(rows, ["seq"], _block_time=RunningMax("ts"))
-        stream_time = F.greatest("_opening", "_block_time").alias("stream_time")
-        return scanned.join(openings, _BLOCK_KEY).select(*readings.columns, stream_time)
+        stream_time = F.greatest("_opening_time", "_block_time").alias("stream_time")
+        return blocks.attach(scanned, clocks).select(*readings.columns, stream_time, "final_time")
 
     return per_group(blocked, _BLOCK_KEY, replay)
 

@@ -12,6 +12,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write a few days or deliveries side by side instead of sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Streaming state lives on disk instead of the heap, and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Compile the code of a job's micro-batches once, not for every batch and restart.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Long-running streams would otherwise keep the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from hazeflow.functions.times import utc_day
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal, StoredBatch, unique_batch_name
-from hazeflow.sources.tables import no_rows, read_parquet
+from hazeflow.sources.tables import read_parquet, read_paths
 
 # Hidden, so that a plain Parquet reader cannot mistake the sum of all versions for the table.
 _VERSIONS = "_versions"
@@ -39,9 +39,7 @@ class StoredTable:
         versions = [v for v in self._versions.batches() if as_of is None or v.number <= as_of]
         parts = _current_parts(versions)
         paths = [part.path for day, part in parts.items() if days is None or day in days]
-        if not paths:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return read_paths(self._spark, paths, self._schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -63,7 +61,7 @@ class StoredTable:
         if merged := self._versions.find(name):
             return merged.number
         has_days = self._day_column and self._versions.batches()
-        stored = self.read(utc_days_in(changes, self._day_column) if has_days else None)
+        stored = self.read(_utc_days_in(changes, self._day_column) if has_days else None)
         return self._write(combine(stored.unionByName(changes)), name).number
 
     def drop_superseded(self) -> None:
@@ -103,7 +101,7 @@ def read_any_table(folder: Folder, schema: str) -> DataFrame:
     return read_parquet(folder, schema)
 
 
-def utc_days_in(rows: DataFrame, ts: Column | str) -> set[str]:
+def _utc_days_in(rows: DataFrame, ts: str) -> set[str]:
     """The UTC dates of ``ts`` in ``rows``. The calendar bounds their number, not the data."""
     days = rows.select(utc_day(ts).alias(_DAY)).distinct().selectExpr(f"string({_DAY})")
     return {day for (day,) in days.collect()}

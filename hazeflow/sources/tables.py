@@ -3,6 +3,8 @@
 A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -65,6 +67,13 @@ def read_parquet(folder: Folder, schema: str) -> DataFrame:
     return folder.spark.read.schema(declared).parquet(folder.path).select(*declared.names)
 
 
+def read_paths(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The Parquet files under any number of folders, whose names are not read as columns."""
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def stream_parquet(folder: Folder, schema: str | StructType, **options: str) -> DataFrame:
     """The Parquet files under ``folder``, present and future, as a stream."""
     path = folder.path

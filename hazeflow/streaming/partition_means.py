@@ -6,7 +6,7 @@ on how the input happens to be cut. Here each batch is replayed under the rule o
 
 The state holds each partition's share of each window that the partition can still revise. A share
 leaves the state when its grace period is over and is shelved under its day. Shelves are read only
-for the days in a batch, in case a slower partition still adds to one of their windows.
+for days that are still in play, in case a slower partition adds to one of their windows.
 """
 
 from datetime import timedelta
@@ -20,7 +20,7 @@ from hazeflow.operators.lateness import is_late, with_stream_time
 from hazeflow.operators.readings import complete
 from hazeflow.operators.windows import added_up, as_window_stats
 from hazeflow.sources.files import Folder
-from hazeflow.sources.stored_table import utc_days_in
+from hazeflow.sources.tables import POSITION_COLUMNS, read_paths
 from hazeflow.sources.workspace import cached
 from hazeflow.streaming.runs import BatchHandler, MicroBatch, Run
 from hazeflow.streaming.state import CarriedState
@@ -29,8 +29,7 @@ SHARE_SCHEMA = (
     "log_partition bigint, city string, window_start timestamp, "
     "n bigint, sum_aqi double, ts timestamp, revised_in bigint"
 )
-_SHELF = "shelf"
-_OPEN = "open"
+_BEFORE_ALL_OFFSETS = -(1 << 63)
 
 
 class PartitionMeans:
@@ -45,50 +44,56 @@ class PartitionMeans:
     def revise(self, readings: DataFrame, batch: MicroBatch) -> DataFrame:
         """Take in a batch of complete readings; return the statistics of the windows it revised."""
         shares = self._shares_after(readings, batch)
-        self._shelve(self.open_shares.save(shares, batch, partition_by=[_SHELF]), batch)
+        snapshot = self.open_shares.save(shares, batch, partition_by=["is_open", "day", "batch"])
+        self._shelve(snapshot / "is_open=false")
+        days = {day for status in snapshot.names() for day in (snapshot / status).names()}
         totals = (
-            self._known_shares(batch, utc_days_in(readings, window_start("ts", self._size)))
+            self.open_shares.after(batch)
+            .unionByName(self._shelved(days))
             .groupBy("city", "window_start")
             .agg(*added_up(), F.max("revised_in").alias("revised_in"))
         )
         return as_window_stats(totals.where(F.col("revised_in") == batch.number), self._size)
 
     def _shares_after(self, readings: DataFrame, batch: MicroBatch) -> DataFrame:
-        earlier = self.open_shares.before(batch)
-        kept = with_stream_time(readings, _clocks(earlier)).where(~is_late(self._size, self._grace))
-        gains = kept.select(
-            "log_partition",
+        # Replayed ahead of the batch, the open shares restore their partitions' clocks: each has
+        # the greatest time of its readings, and a partition's newest window is always open.
+        earlier = self.open_shares.before(batch).withColumn("seq", F.lit(_BEFORE_ALL_OFFSETS))
+        arrivals = readings.select(
+            *POSITION_COLUMNS,
             "city",
             window_start("ts", self._size).alias("window_start"),
             F.lit(1).alias("n"),
             F.col("aqi").alias("sum_aqi"),
-            "ts",
             F.lit(batch.number).alias("revised_in"),
         )
-        shares = (
-            earlier.unionByName(gains)
+        closing_time = shifted("window_start", self._size + self._grace)
+        return (
+            with_stream_time(earlier.unionByName(arrivals))
+            .where(~is_late(self._size, self._grace))
             .groupBy("log_partition", "city", "window_start")
-            .agg(*added_up(), F.max("ts").alias("ts"), F.max("revised_in").alias("revised_in"))
+            .agg(
+                *added_up(),
+                F.max("ts").alias("ts"),
+                F.max("revised_in").alias("revised_in"),
+                (closing_time > F.max("final_time")).alias("is_open"),
+            )
+            .withColumns({"day": utc_day("window_start"), "batch": F.lit(batch.number)})
         )
-        clocks = _clocks(earlier.unionByName(readings, allowMissingColumns=True))
-        is_closed = shifted("window_start", self._size + self._grace) <= F.col("clock")
-        shelf = F.when(is_closed, utc_day("window_start").cast("string")).otherwise(_OPEN)
-        return shares.join(clocks, "log_partition").withColumn(_SHELF, shelf).drop("clock")
-
-    def _shelve(self, snapshot: Folder, batch: MicroBatch) -> None:
-        """Move closed shares out of a snapshot. After a crash, the rest are moved on the repeat."""
-        for name in snapshot.names():
-            if name != f"{_SHELF}={_OPEN}":
-                (self._shelves / name).create()
-                (snapshot / name).move_to(self._shelves / name / str(batch.number))
-
-    def _known_shares(self, batch: MicroBatch, days: set[str]) -> DataFrame:
-        shares = self.open_shares.after(batch)
-        names = {f"{_SHELF}={day}" for day in days}.intersection(self._shelves.names())
-        if not names:
-            return shares
-        reader = self._shelves.spark.read.schema(SHARE_SCHEMA).option("recursiveFileLookup", "true")
-        return shares.unionByName(reader.parquet(*((self._shelves / name).path for name in names)))
+
+    def _shelve(self, closed: Folder) -> None:
+        """Move closed shares out of a snapshot. After a crash, the rest are moved on the repeat.
+
+        The emptied day folders stay, so that a repeat also knows which days the batch touched.
+        """
+        for day in closed.names():
+            (self._shelves / day).create()
+            for batch in (closed / day).names():
+                (closed / day / batch).move_to(self._shelves / day / batch)
+
+    def _shelved(self, days: set[str]) -> DataFrame:
+        paths = [(self._shelves / day).path for day in days if (self._shelves / day).exists()]
+        return read_paths(self._shelves.spark, paths, SHARE_SCHEMA)
 
 
 def start_partition_means(
@@ -110,8 +115,3 @@ def start_partition_means(
         publish(revisions, batch)
 
     return run.each_batch(readings, handle)
-
-
-def _clocks(rows: DataFrame) -> DataFrame:
-    """Each partition's greatest time. The state always has it, since that window is still open."""
-    return rows.groupBy("log_partition").agg(F.max("ts").alias("clock"))

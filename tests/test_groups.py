@@ -23,7 +23,13 @@ from tests.builders import frame
 from tests.compare import assert_same_rows
 
 SCHEMA = "name string, ts bigint, value double"
-BOTH_ROUTES = pytest.mark.parametrize("groups", [WholeGroups(["name"]), SlicedGroups(["name"])])
+
+
+@pytest.fixture(params=["whole", "sliced"])
+def groups(request, spark):
+    if request.param == "whole":
+        return WholeGroups(["name"])
+    return SlicedGroups(["name"], is_hot=F.lit(True))
 
 
 def values_by_name(choices):
@@ -37,7 +43,6 @@ def as_frame(spark, series):
     return frame(spark, random.Random(4).sample(rows, len(rows)), SCHEMA)
 
 
-@BOTH_ROUTES
 def test_scan_steps(spark, groups):
     series = values_by_name([None, *map(float, range(50))])
     expected = []
@@ -59,7 +64,6 @@ def test_scan_steps(spark, groups):
     assert_same_rows(scanned, expected)
 
 
-@BOTH_ROUTES
 def test_quantiles_are_exact_and_ignore_nulls(spark, groups):
     series = values_by_name([None, *(number / 7 for number in range(-20, 90))]) | {"blank": [None]}
     levels = {"low": 0.0, "median": 0.5, "high": 0.9, "top": 1.0}
@@ -72,7 +76,6 @@ def test_quantiles_are_exact_and_ignore_nulls(spark, groups):
     assert_same_rows(described.select("name", "n_values", *levels), expected)
 
 
-@BOTH_ROUTES
 def test_runs_are_maximal_even_across_many_slices(spark, groups):
     series = values_by_name([1.0, 1.0, 1.0, 2.0]) | {"constant": [5.0] * 200}
     expected = []
