@@ -57,9 +57,10 @@ def merge_windows(spark: SparkSession, args: Namespace) -> None:
     WINDOW_AND_GRACE,
 )
 def repair_windows(spark: SparkSession, args: Namespace) -> None:
-    """Add the readings that came too late to a table of means that lacks them."""
-    _, late = window_tables.split_by_lateness(_readings(spark, args), args.window, grace_of(args))
-    corrections = window_tables.repair(_table(spark, args), late, args.batch_name)
+    """Correct the table of window means with the readings that came too late for the stream."""
+    readings = _readings(spark, args)
+    _, corrected = window_tables.streamed_and_corrected(readings, args.window, grace_of(args))
+    corrections = window_tables.repair(_table(spark, args), corrected, args.batch_name)
     log = Journal(Folder(spark, args.corrections), window_tables.CORRECTION_SCHEMA)
     log.append(corrections, args.batch_name)
 

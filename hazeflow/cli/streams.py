@@ -27,11 +27,12 @@ from hazeflow.cli.options import (
     run_of,
 )
 from hazeflow.functions.aqi import POLLUTED_ABOVE, UNHEALTHY_ABOVE
+from hazeflow.jobs.window_tables import window_table
 from hazeflow.operators.log_health import BLOCKAGE_SCHEMA
 from hazeflow.operators.payloads import REJECT_SCHEMA
 from hazeflow.operators.records import readings_in
 from hazeflow.operators.watch import SILENCE
-from hazeflow.operators.windows import WINDOW_KEY, WINDOW_STATS_SCHEMA
+from hazeflow.operators.windows import WINDOW_KEY, WINDOW_STATS_SCHEMA, most_complete
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
 from hazeflow.sources.stored_table import StoredTable, read_any_table
@@ -39,8 +40,9 @@ from hazeflow.sources.tables import READING_SCHEMA
 from hazeflow.streaming import live_tables, monitors, watermark_means
 from hazeflow.streaming import per_city as stage_one
 from hazeflow.streaming.chain import Chain, MeanStage
+from hazeflow.streaming.partition_means import start_partition_means
 from hazeflow.streaming.replay import Replay
-from hazeflow.streaming.revisions import RevisionLog
+from hazeflow.streaming.revisions import RevisionLog, to_table
 from hazeflow.streaming.runs import Run
 
 _STREAM = all_of(RUN, LOG_SETTINGS)
@@ -114,6 +116,18 @@ def mean_table(spark: SparkSession, args: Namespace) -> None:
     live_tables.start_mean_table(records, table, run, args.window).awaitTermination()
 
 
+@command(CITY_LOG, _OUTPUT, WINDOW_AND_GRACE, _STREAM)
+def live_windows(spark: SparkSession, args: Namespace) -> None:
+    """Stage two into a stored table of window counts, sums and means.
+
+    The readings that it drops as late can be added afterwards with repair-windows.
+    """
+    readings = readings_in(log_at(spark, args.city_log, args).stream())
+    publish = to_table(window_table(Folder(spark, args.output)), most_complete)
+    run = run_of(spark, args)
+    start_partition_means(readings, publish, run, args.window, grace_of(args)).awaitTermination()
+
+
 @command(CITY_LOG, _OUTPUT, _STREAM)
 def latest(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table of each city's most recent reading."""
@@ -229,6 +243,7 @@ COMMANDS = (
     means,
     chain,
     mean_table,
+    live_windows,
     latest,
     reject_rates,
     window_revisions,

@@ -13,6 +13,7 @@ from hazeflow.operators.windows import (
     WINDOW_STATS_SCHEMA,
     as_window_stats,
     combine_window_stats,
+    most_complete,
     window_stats,
 )
 from hazeflow.sources.files import Folder
@@ -53,30 +54,33 @@ def merge_readings(
     table.merge(window_stats(complete(readings), size), combine_window_stats, batch_name)
 
 
-def split_by_lateness(
+def streamed_and_corrected(
     readings: DataFrame, size: timedelta = WINDOW, grace: timedelta = GRACE
 ) -> tuple[DataFrame, DataFrame]:
-    """The window statistics of the readings that a stream kept, and of those that it dropped."""
+    """Window statistics as a stream leaves them, and complete ones where it dropped readings."""
     sums = stashed(window_sums_by_lateness(complete(readings), size, grace))
-    kept, late = sums.where(~F.col("is_late")), sums.where(F.col("is_late"))
-    return as_window_stats(kept, size), as_window_stats(late, size)
+    kept = sums.withColumns({"n": F.col("n_kept"), "sum_aqi": F.col("sum_kept")})
+    streamed = as_window_stats(kept.where(F.col("n") > 0), size)
+    return streamed, as_window_stats(sums.where(F.col("n") > F.col("n_kept")), size)
 
 
-def repair(table: StoredTable, late: DataFrame, batch_name: str) -> DataFrame:
-    """Add the window statistics of ``late`` readings to ``table`` and report each correction."""
-    version = table.merge(late, combine_window_stats, batch_name)
-    kept = table.read(as_of=version - 1).alias("kept")
-    n_kept, n_late = F.zeroifnull("kept.n"), F.col("late.n")
-    total = F.zeroifnull("kept.sum_aqi") + F.col("late.sum_aqi")
+def repair(table: StoredTable, corrected: DataFrame, batch_name: str) -> DataFrame:
+    """Upsert ``corrected`` window statistics into ``table`` and report each window that changes.
+
+    A stored window gives way only to one with more readings, so no repair can count twice.
+    """
+    version = table.merge(corrected, most_complete, batch_name)
+    n_kept = F.zeroifnull("old.n")
     return (
-        late.alias("late")
-        .join(kept, ["city", "window_start"], "left")
+        corrected.alias("new")
+        .join(table.read(as_of=version - 1).alias("old"), ["city", "window_start"], "left")
+        .where(F.col("new.n") > n_kept)
         .select(
             "city",
             "window_start",
             n_kept.alias("n_kept"),
-            n_late.alias("n_late"),
-            F.col("kept.mean_aqi").alias("old_mean"),
-            (total / (n_kept + n_late)).alias("new_mean"),
+            (F.col("new.n") - n_kept).alias("n_late"),
+            F.col("old.mean_aqi").alias("old_mean"),
+            F.col("new.mean_aqi").alias("new_mean"),
         )
     )

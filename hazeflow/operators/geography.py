@@ -66,11 +66,14 @@ def polluted_regions(
     def node(patch: Column) -> Column:
         return F.struct("utc_day", patch).cast("string")
 
-    own_node = node(proximity.patch_of(F.col("point")))
-    links = proximity.within_reach(_sites(cities), "utc_day").select(
-        own_node.alias("a"), node(F.col("patch")).alias("b")
+    own_patch = proximity.patch_of(F.col("point"))
+    links = (
+        proximity.within_reach(_sites(cities), "utc_day")
+        .select("utc_day", own_patch.alias("own"), "patch")
+        .distinct()
+        .select(node(F.col("own")).alias("a"), node(F.col("patch")).alias("b"))
     )
-    members = with_component(cities.withColumn("node", own_node), "node", links)
+    members = with_component(cities.withColumn("node", node(own_patch)), "node", links)
     regions = with_group_totals(
         members, "component", "city", region_city=(F.min, "city"), n_cities=(F.sum, F.lit(1))
     )

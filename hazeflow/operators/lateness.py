@@ -72,10 +72,14 @@ def dropped_readings(
 def window_sums_by_lateness(
     readings: DataFrame, size: timedelta = WINDOW, grace: timedelta = GRACE
 ) -> DataFrame:
-    """The count and sum per city and window, apart for the readings that are and are not late."""
+    """Per city and window, the count and sum of all readings and of those that are not late."""
     start = window_start("ts", size).alias("window_start")
-    late = is_late(size, grace).alias("is_late")
-    return with_stream_time(readings).groupBy("city", start, late).agg(*count_and_sum())
+    kept = F.when(~is_late(size, grace), F.col("aqi"))
+    return (
+        with_stream_time(readings)
+        .groupBy("city", start)
+        .agg(*count_and_sum(), F.count(kept).alias("n_kept"), F.sum(kept).alias("sum_kept"))
+    )
 
 
 def losses_by_grace(

@@ -1,13 +1,14 @@
 """Exact totals over everything within a radius on the globe, without comparing all pairs.
 
 Sites become points in space, where a great-circle radius is a straight one and neither the poles
-nor longitude 180 are special. Space is divided into nested cubes. A cube wholly within a site's
-reach counts through its totals and one wholly outside is skipped; only cubes on the rim are opened.
-Single sites are compared once no cube holds more than a few, so in a cluster of n sites the work
-per site grows with the square root of n.
+nor longitude 180 are special. Space is divided into nested cubes. Two cubes that lie wholly within
+reach of each other exchange their totals, two that lie wholly out of reach are skipped, and only
+the rest are opened. Single sites are compared once no cube holds more than a few, so in a cluster
+of n sites the work per site grows with the square root of n.
 """
 
 import math
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from hazeflow.sources.workspace import stashed
 
 EARTH_RADIUS_KM = 6371.0
-FEW_SITES = 32
+FEW_SITES = 64
 
 _AXES = ("x", "y", "z")
 
@@ -56,15 +57,19 @@ def within_reach(sites: DataFrame, layer: str, few_sites: int = FEW_SITES) -> Da
     the ``patch`` that it lies in and its summed ``n`` and ``total``.
     """
     level = _TOP_LEVEL
-    rim = sites.select(layer, "point", F.explode(_top_cubes_in_reach(F.col("point"))).alias("cube"))
+    # The rim holds the pairs of an own cube and another that it may reach in part.
+    probes = _placed(sites, layer, level).withColumn("cube", F.explode(_top_cubes_in_reach()))
+    rim = probes.select(layer, "own", "cube").distinct()
     bundles = []
     while level < _LAST_LEVEL and _is_crowded(sites, layer, level, few_sites):
-        met = stashed(_meet(rim, _subcubes(sites, layer, level), layer))
-        is_inside = _squared(_far_side) <= _REACH**2
-        bundles.append(met.where(is_inside))
-        rim = met.where(~is_inside).select(layer, "point", F.col("subcube").alias("cube"))
+        opened = stashed(_opened(rim, _subcubes(sites, layer, level), layer))
         level += 1
-    bundles.append(_meet(rim, _single_sites(sites, layer, level), layer))
+        placed = _placed(sites, layer, level)
+        totals = opened.where("is_inside").groupBy(layer, "own", "patch").agg(*_summed())
+        bundles.append(placed.join(totals, [layer, "own"]))
+        rim = opened.where(~F.col("is_inside")).select(layer, "own", "cube")
+        probes = _on_all_cores(rim).join(placed, [layer, "own"])
+    bundles.append(_sites_in_reach(probes, sites, layer, level))
     columns = layer, "point", "patch", "n", "total"
     return reduce(DataFrame.unionByName, (bundle.select(*columns) for bundle in bundles))
 
@@ -73,8 +78,12 @@ def _cube(position: Column, level: int) -> Column:
     return F.struct(*(F.floor(position[axis] * _SPLIT**level).alias(axis) for axis in _AXES))
 
 
-def _top_cubes_in_reach(position: Column) -> Column:
-    lowest = {axis: F.floor((position[axis] - _REACH) * _SPLIT**_TOP_LEVEL) for axis in _AXES}
+def _placed(sites: DataFrame, layer: str, level: int) -> DataFrame:
+    return sites.select(layer, "point", _cube(F.col("point"), level).alias("own"))
+
+
+def _top_cubes_in_reach() -> Column:
+    lowest = {axis: F.floor((F.col("point")[axis] - _REACH) * _SPLIT**_TOP_LEVEL) for axis in _AXES}
     steps = [dict(x=x, y=y, z=z) for x in (0, 1) for y in (0, 1) for z in (0, 1)]
     return F.array(
         *(F.struct(*((lowest[axis] + step[axis]).alias(axis) for axis in _AXES)) for step in steps)
@@ -82,53 +91,64 @@ def _top_cubes_in_reach(position: Column) -> Column:
 
 
 def _is_crowded(sites: DataFrame, layer: str, level: int, few_sites: int) -> bool:
-    counts = sites.groupBy(layer, _cube(F.col("point"), level)).count()
+    counts = _placed(sites, layer, level).groupBy(layer, "own").count()
     return not counts.where(F.col("count") > few_sites).isEmpty()
 
 
-def _single_sites(sites: DataFrame, layer: str, level: int) -> DataFrame:
-    """Each site as a bundle whose bounding box, from ``low`` to ``high``, is its own point."""
+def _subcubes(sites: DataFrame, layer: str, level: int) -> DataFrame:
+    """The occupied cubes of the next level, with their totals and the box around their sites."""
     position = F.col("point")
-    return sites.select(
+    return sites.groupBy(
         layer,
         _cube(position, level).alias("cube"),
         _cube(position, level + 1).alias("subcube"),
         patch_of(position).alias("patch"),
-        position.alias("low"),
-        position.alias("high"),
-        "n",
-        "total",
+    ).agg(
+        F.struct(*(F.min(position[axis]).alias(axis) for axis in _AXES)).alias("low"),
+        F.struct(*(F.max(position[axis]).alias(axis) for axis in _AXES)).alias("high"),
+        *_summed(),
     )
 
 
-def _subcubes(sites: DataFrame, layer: str, level: int) -> DataFrame:
-    """The sites of each cube of the next level as one bundle."""
+def _opened(rim: DataFrame, subcubes: DataFrame, layer: str) -> DataFrame:
+    """The pairs of subcubes on the rim that reach each other, and whether they do so wholly."""
+    own_boxes = subcubes.select(
+        layer, F.col("cube").alias("own"), F.struct("subcube", "low", "high").alias("box")
+    )
+    # Along each axis: how far the other box begins after the own one ends, and the reverse.
+    gaps = [
+        (F.col("low")[axis] - F.col("box.high")[axis], F.col("box.low")[axis] - F.col("high")[axis])
+        for axis in _AXES
+    ]
+    touches = _is_in_reach(F.greatest(*gap, F.lit(0.0)) for gap in gaps)
+    is_inside = _is_in_reach(F.least(*gap) for gap in gaps)
+    pair = F.col("box.subcube").alias("own"), F.col("subcube").alias("cube")
     return (
-        _single_sites(sites, layer, level)
-        .groupBy(layer, "cube", "subcube", "patch")
-        .agg(
-            F.struct(*(F.min(f"low.{axis}").alias(axis) for axis in _AXES)).alias("low"),
-            F.struct(*(F.max(f"high.{axis}").alias(axis) for axis in _AXES)).alias("high"),
-            F.sum("n").alias("n"),
-            F.sum("total").alias("total"),
-        )
+        _on_all_cores(rim)
+        .join(own_boxes, [layer, "own"])
+        .join(subcubes, [layer, "cube"])
+        .where(touches)
+        .select(layer, *pair, is_inside.alias("is_inside"), "patch", "n", "total")
     )
 
 
-def _meet(rim: DataFrame, bundles: DataFrame, layer: str) -> DataFrame:
-    """Open the cubes on each site's rim and keep the bundles whose box the site reaches."""
-    return rim.join(bundles, [layer, "cube"]).where(_squared(_near_side) <= _REACH**2)
+def _sites_in_reach(probes: DataFrame, sites: DataFrame, layer: str, level: int) -> DataFrame:
+    other = F.col("other")
+    candidates = sites.withColumnRenamed("point", "other").withColumns(
+        {"cube": _cube(other, level), "patch": patch_of(other)}
+    )
+    is_near = _is_in_reach(F.col("point")[axis] - other[axis] for axis in _AXES)
+    return probes.join(candidates, [layer, "cube"]).where(is_near)
 
 
-def _near_side(position: Column, low: Column, high: Column) -> Column:
-    return F.greatest(low - position, position - high, F.lit(0.0))
+def _is_in_reach(offsets: Iterable[Column]) -> Column:
+    return sum(offset * offset for offset in offsets) <= _REACH**2
 
 
-def _far_side(position: Column, low: Column, high: Column) -> Column:
-    return F.greatest(position - low, high - position)
+def _summed() -> list[Column]:
+    return [F.sum("n").alias("n"), F.sum("total").alias("total")]
 
 
-def _squared(side) -> Column:
-    """The squared distance from ``point`` to the near or the far side of a bundle's box."""
-    gaps = (side(*(F.col(name)[axis] for name in ("point", "low", "high"))) for axis in _AXES)
-    return sum(gap * gap for gap in gaps)
+def _on_all_cores(rim: DataFrame) -> DataFrame:
+    """Opening multiplies the rows, so the size of the rim says too little about the work."""
+    return rim.repartition(rim.sparkSession.sparkContext.defaultParallelism, *rim.columns)

@@ -61,6 +61,12 @@ def combine_window_stats(stats: DataFrame) -> DataFrame:
     return stats.groupBy(*WINDOW_KEY).agg(*added_up()).select("*", mean_aqi())
 
 
+def most_complete(stats: DataFrame) -> DataFrame:
+    """Of several statistics of one city and window, those that cover the most readings."""
+    fullest = F.max("n").alias("n"), F.max_by("sum_aqi", "n").alias("sum_aqi")
+    return stats.groupBy(*WINDOW_KEY).agg(*fullest).select("*", mean_aqi())
+
+
 def running_means(readings: DataFrame, size: timedelta = WINDOW) -> DataFrame:
     """Every revision of each window's mean: one row per complete reading, in order of arrival."""
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeflow.jobs.window_tables import repair, split_by_lateness, window_table
+from hazeflow.jobs.window_tables import repair, streamed_and_corrected, window_table
 from hazeflow.operators.lateness import dropped_readings, losses_by_grace
 from hazeflow.operators.readings import complete
 from hazeflow.operators.windows import running_means
@@ -28,6 +28,6 @@ def grace_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the means as a stream leaves them, add the late readings and report what changed."""
     table = window_table(new_folder(spark, "repaired-means"))
-    kept, late = split_by_lateness(read_table(spark, data_dir, "readings"))
-    table.replace(kept)
-    return repair(table, late, "late-readings")
+    streamed, corrected = streamed_and_corrected(read_table(spark, data_dir, "readings"))
+    table.replace(streamed)
+    return repair(table, corrected, "late-readings")

@@ -1,6 +1,6 @@
 """Stored tables that follow a log: current means, latest readings and record counts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from hazeflow.operators.records import readings_in, revisions_in
 from hazeflow.sources.files import Folder
 from hazeflow.sources.stored_table import StoredTable
 from hazeflow.sources.tables import READING_SCHEMA
-from hazeflow.streaming.runs import BatchHandler, MicroBatch, Run
+from hazeflow.streaming.revisions import to_table
+from hazeflow.streaming.runs import MicroBatch, Run
 
 
 def mean_table(folder: Folder) -> StoredTable:
@@ -29,7 +30,7 @@ def start_mean_table(
     mean_records: DataFrame, table: StoredTable, run: Run, size: timedelta = WINDOW
 ) -> StreamingQuery:
     """Keep a :func:`mean_table` current. Records may come in any order, and more than once."""
-    return run.each_batch(revisions_in(mean_records, size), _upsert(table, last_revisions))
+    return run.each_batch(revisions_in(mean_records, size), to_table(table, last_revisions))
 
 
 def latest_table(folder: Folder) -> StoredTable:
@@ -39,7 +40,7 @@ def latest_table(folder: Folder) -> StoredTable:
 
 def start_latest_table(city_records: DataFrame, table: StoredTable, run: Run) -> StreamingQuery:
     """Keep a :func:`latest_table` current. A late reading never replaces a newer one."""
-    return run.each_batch(readings_in(city_records), _upsert(table, latest_readings))
+    return run.each_batch(readings_in(city_records), to_table(table, latest_readings))
 
 
 def count_table(folder: Folder) -> StoredTable:
@@ -57,11 +58,3 @@ def start_count_table(
         table.drop_superseded()
 
     return run.each_change(record_counts(logs), replace, output_mode="complete")
-
-
-def _upsert(table: StoredTable, combine: Callable[[DataFrame], DataFrame]) -> BatchHandler:
-    def merge(changes: DataFrame, batch: MicroBatch) -> None:
-        table.merge(changes, combine, batch.name)
-        table.drop_superseded()
-
-    return merge

@@ -12,6 +12,7 @@ from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
 from hazeflow.sources.stored_table import StoredTable
 from hazeflow.sources.tables import read_parquet
+from hazeflow.streaming.revisions import to_table
 from hazeflow.streaming.runs import MicroBatch, Run
 from hazeflow.streaming.state import CarriedState
 
@@ -57,11 +58,11 @@ def start_silences(
     the wall clock.
     """
     state = CarriedState(run.checkpoint / "cities", watch.PAUSE_SCHEMA)
+    publish = to_table(table, watch.completed)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         last_seen = state.before(batch).where(F.col("resumed_ts").isNull())
         state.save(watch.pauses(rows, last_seen, limit), batch)
-        table.merge(watch.silence_news(state.after(batch), limit), watch.completed, batch.name)
-        table.drop_superseded()
+        publish(watch.silence_news(state.after(batch), limit), batch)
 
     return run.each_batch(readings, handle)

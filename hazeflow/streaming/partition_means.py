@@ -105,7 +105,8 @@ def start_partition_means(
 ) -> StreamingQuery:
     """Publish, for each batch, one revision of every window that its readings changed.
 
-    Batches must follow each partition's offsets, as those of a topic, a folder log or a replay do.
+    Batches must follow each partition's offsets. Those of a topic or a replay do, and so do those
+    of a folder log unless a limit on files per trigger splits one of its appends.
     """
     means = PartitionMeans(run.checkpoint / "windows", size, grace)
 

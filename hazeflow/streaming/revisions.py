@@ -1,6 +1,6 @@
-"""Where the revisions of a streaming aggregate are published."""
+"""Where a streaming job publishes the rows that each batch revises."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from hazeflow.operators.records import encode_means
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
 from hazeflow.sources.logs import Log
+from hazeflow.sources.stored_table import StoredTable
 from hazeflow.streaming.runs import BatchHandler, MicroBatch
 
 
@@ -18,6 +19,16 @@ def to_mean_log(mean_log: Log) -> BatchHandler:
     return lambda revisions, batch: mean_log.append(encode_means(revisions), batch.name)
 
 
+def to_table(table: StoredTable, combine: Callable[[DataFrame], DataFrame]) -> BatchHandler:
+    """Upsert revisions into a stored table; ``combine`` reduces old and new rows to one per key."""
+
+    def merge(revisions: DataFrame, batch: MicroBatch) -> None:
+        table.merge(revisions, combine, batch.name)
+        table.drop_superseded()
+
+    return merge
+
+
 class RevisionLog:
     """A durable log of typed revisions; a key's greatest ``version`` is its current value."""
 

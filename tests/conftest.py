@@ -10,6 +10,14 @@ from hazeflow.session import build_session
 from hazeflow.sources.files import Folder
 from tests.odd_tables import write_odd_tables
 
+LESS_OVERHEAD = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +25,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        **LESS_OVERHEAD,
         # A zone with an odd offset shows up any code that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

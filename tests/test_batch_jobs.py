@@ -60,10 +60,12 @@ def test_a_merge_that_stops_midway_can_be_run_again(spark, folder):
 
 def test_a_repaired_table_equals_the_means_of_all_readings(spark, odd_dir, folder):
     table = window_tables.window_table(folder)
-    kept, late = window_tables.split_by_lateness(read_table(spark, odd_dir, "readings"))
-    table.replace(kept)
-    corrections = rows_of(window_tables.repair(table, late, "late"))
-    assert_same_rows(window_tables.repair(table, late, "late"), corrections)
+    archived = read_table(spark, odd_dir, "readings")
+    streamed, corrected = window_tables.streamed_and_corrected(archived)
+    table.replace(streamed)
+    report = rows_of(window_tables.repair(table, corrected, "first"))
+    assert_same_rows(window_tables.repair(table, corrected, "first"), report)
+    assert window_tables.repair(table, corrected, "second").isEmpty()
     assert_matches_sql(table.read(), live_sql.WINDOW_STATS, odd_dir)
 
 

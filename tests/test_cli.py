@@ -75,10 +75,12 @@ def test_backfills_and_repairs(hazeflow, spark, folder):
     source = "--readings ~/readings --batch-name old"
     hazeflow(f"backfill-city-log {source} --city-log ~/city")
     hazeflow(f"backfill-mean-log {source} --mean-log ~/means")
+    hazeflow("live-windows --city-log ~/city --output ~/windows --checkpoint ~/checkpoint")
     hazeflow(f"repair-windows {source} --table ~/windows --corrections ~/fixed")
     assert "160.0" in hazeflow("show-log city --log ~/city")
     assert "180.0" in hazeflow("show-log mean --log ~/means")
-    assert rows_of(spark.read.parquet((folder / "fixed").path), "n_late", "new_mean") == [(1, 160)]
+    corrections = spark.read.parquet((folder / "fixed").path)
+    assert rows_of(corrections, "n_late", "old_mean", "new_mean") == [(1, 200, 180)]
 
 
 @pytest.mark.usefixtures("archived_readings")

@@ -100,6 +100,16 @@ def test_regions_equal_the_components_of_all_pairs(spark):
     assert_same_rows(polluted_regions(daily), expected)
 
 
+def test_a_deep_descent_counts_every_site_in_reach_once(spark):
+    places = np.unique(awkward_places(), axis=0)
+    _, daily = as_daily(spark, places)
+    position = proximity.point(F.col("latitude"), F.col("longitude"), radius_km=25)
+    sites = daily.withColumns({"point": position, "n": F.lit(1), "total": F.lit(0.0)})
+    counts = proximity.within_reach(sites, "utc_day", few_sites=4).groupBy("point").sum("n")
+    found = counts.join(sites, "point").orderBy("city").toPandas()["sum(n)"]
+    assert list(found) == list(within_25_km(places).sum(axis=1) + 1)
+
+
 def test_a_dense_cluster_is_summed_without_listing_its_pairs(spark):
     count = 5_000
     position = proximity.point(40 + F.rand(1) / 20, 10 + F.rand(2) / 20, radius_km=25)

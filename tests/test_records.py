@@ -30,9 +30,9 @@ def test_doubles_convert_bit_for_bit_in_both_directions(spark):
     patterns = [double(sign * value) for value in powers + beside + extremes for sign in (1, -1)]
     patterns += [dice.randbytes(8) for _ in range(5000)] + [bytes.fromhex("FFF0000000000001")]
 
-    decoded = frame(spark, zip(patterns), "bits binary").withColumn(
-        "value", bytes_to_double(F.col("bits"))
-    )
+    # The shuffle makes the conversion run as generated code instead of in the optimizer.
+    stored = frame(spark, zip(patterns), "bits binary").repartition(2)
+    decoded = stored.withColumn("value", bytes_to_double(F.col("bits")))
     for bits, value, encoded in decoded.select("*", double_to_bytes(F.col("value"))).collect():
         if math.isnan(struct.unpack(">d", bits)[0]):
             assert math.isnan(value) and encoded.hex() == "7ff8000000000000"
