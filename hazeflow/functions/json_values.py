@@ -64,11 +64,6 @@ def text(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "string")
 
 
-def string(value: Column) -> Column:
-    """A JSON string, verbatim."""
-    return F.when(json_type(value) == "string", text(value))
-
-
 def number(value: Column, path: str) -> Column:
     """The JSON number at ``path``. Numeric strings and booleans are not numbers."""
     is_number = json_type(member(value, path)) == "number"
@@ -80,7 +75,7 @@ def date(value: Column, path: str) -> Column:
     return _matching(text(value, path), _DATE).try_cast("date")
 
 
-def instant(value: Column, path: str) -> Column:
+def instant(value: Column, path: str = "$") -> Column:
     """The real time written as ``YYYY-MM-DDThh:mm:ss`` plus ``Z`` or an offset at ``path``."""
     return _matching(text(value, path), _INSTANT).try_cast("timestamp")
 

@@ -10,16 +10,16 @@ from hazeflow.functions import json_values
 from hazeflow.functions.aqi import SCALE_MAX, SCALE_MIN, clamped
 from hazeflow.functions.times import DAY, slot
 from hazeflow.models.regression import fit_linear, in_last_days
-from hazeflow.operators.payloads import check_payloads
+from hazeflow.operators.payloads import check_records
 from hazeflow.sources.workspace import stashed
 
 
-def estimate(raw: DataFrame, test_days: int = 1) -> DataFrame:
+def estimate(raw_records: DataFrame, test_days: int = 1) -> DataFrame:
     """Estimates for all payloads without a usable index, and for the last ``test_days`` UTC days.
 
     Those days are held out of training, so their real index shows how good the estimates are.
     """
-    records = stashed(_records(raw))
+    records = stashed(_records(raw_records))
     needs_estimate = in_last_days(records, F.col("day"), test_days) | F.col("aqi").isNull()
     fit = fit_linear(records.where(~needs_estimate), _features(), F.col("aqi"))
     # Without a model, the index is by its definition the greatest sub-index that is known.
@@ -29,16 +29,16 @@ def estimate(raw: DataFrame, test_days: int = 1) -> DataFrame:
     )
 
 
-def _records(raw: DataFrame) -> DataFrame:
+def _records(raw_records: DataFrame) -> DataFrame:
     """Payloads with a city and at least one of the two sub-indices."""
 
     def sub_index(name: str) -> Column:
-        return clamped(json_values.number(F.col("iaqi_json"), f"$.{name}.v")).alias(name)
+        return clamped(json_values.number(F.col(name), "$.v")).alias(name)
 
     usable_aqi = F.when(F.col("aqi").between(SCALE_MIN, SCALE_MAX), F.col("aqi")).alias("aqi")
     day = slot("ts", DAY).alias("day")
     return (
-        check_payloads(raw, "iaqi")
+        check_records(raw_records, pm10="iaqi.pm10", no2="iaqi.no2")
         .select("log_partition", "seq", "city", day, usable_aqi, *map(sub_index, ["pm10", "no2"]))
         .where(F.col("city").isNotNull() & F.coalesce("pm10", "no2").isNotNull())
     )

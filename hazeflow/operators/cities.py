@@ -31,6 +31,8 @@ _PERCENTILE_ACCURACY = 1000
 
 # Distinct counts are exact up to 2**14 values; beyond that their standard error is 0.8 percent.
 _SKETCH_BITS = 14
+# Sketches are merged in two steps, so that no task receives one from every input split.
+_SKETCH_LANES = 256
 
 _WEEK_DAYS = 7
 
@@ -228,27 +230,30 @@ def estimated_reach(readings: DataFrame) -> DataFrame:
         # Hashing first also makes the empty name count, which a sketch would skip.
         return F.theta_sketch_agg(F.xxhash64(*values), _SKETCH_BITS)
 
-    daily = (
+    def estimate(sketches: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_BITS))
+
+    def of_the_day(name: str) -> Column:
+        return F.when(F.col("age") == 0, F.col(name))
+
+    lanes = (
         complete(readings)
-        .groupBy(utc_day("ts").alias("day"))
+        .withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_LANES)))
+        .groupBy(utc_day("ts").alias("day"), "lane")
         .agg(
-            F.count("*").alias("n_readings"),
+            F.count("*").alias("n"),
             sketch("city").alias("cities"),
-            F.theta_sketch_estimate(sketch("city", slot("ts"))).alias("windows_day"),
+            sketch("city", slot("ts")).alias("windows"),
         )
     )
-
-    def of_the_day(value: Column) -> Column:
-        return F.max(F.when(F.col("age") == 0, value))
-
     return (
-        daily.withColumn("age", F.explode(F.lit(list(range(_WEEK_DAYS)))))
+        lanes.withColumn("age", F.explode(F.lit(list(range(_WEEK_DAYS)))))
         .groupBy(F.date_add("day", "age").alias("utc_day"))
         .agg(
-            of_the_day(F.col("n_readings")).alias("n_readings"),
-            of_the_day(F.theta_sketch_estimate("cities")).alias("cities_day"),
-            F.theta_sketch_estimate(F.theta_union_agg("cities", _SKETCH_BITS)).alias("cities_week"),
-            of_the_day(F.col("windows_day")).alias("windows_day"),
+            F.sum(of_the_day("n")).alias("n_readings"),
+            estimate(of_the_day("cities")).alias("cities_day"),
+            estimate(F.col("cities")).alias("cities_week"),
+            estimate(of_the_day("windows")).alias("windows_day"),
         )
         .where(F.col("n_readings").isNotNull())
     )

@@ -8,7 +8,7 @@ from hazeflow.functions.aqi import POLLUTED_ABOVE
 from hazeflow.functions.times import utc_day
 from hazeflow.operators import proximity
 from hazeflow.operators.components import with_component
-from hazeflow.operators.payloads import check_payloads
+from hazeflow.operators.payloads import check_records
 from hazeflow.operators.readings import finite
 from hazeflow.operators.totals import with_group_totals
 from hazeflow.sources.tables import TIME_ORDER
@@ -17,16 +17,15 @@ from hazeflow.sources.workspace import stashed
 NEIGHBOUR_RADIUS_KM = 25.0
 
 
-def located_daily_means(raw: DataFrame) -> DataFrame:
+def located_daily_means(raw_records: DataFrame) -> DataFrame:
     """Each city's mean AQI per UTC day, with the latest valid position that it reported.
 
     Cities that never reported one are left out.
     """
-    position = _reported_position(json_values.member(F.col("city_json"), "$.geo"))
     sighting = F.when(F.col("position").isNotNull(), F.struct(*TIME_ORDER, "position"))
     daily = stashed(
-        finite(check_payloads(raw))
-        .withColumn("position", position)
+        finite(check_records(raw_records, geo="city.geo"))
+        .withColumn("position", _reported_position(F.col("geo")))
         .groupBy("city", utc_day("ts").alias("utc_day"))
         .agg(F.avg("aqi").alias("mean_aqi"), F.max(sighting).alias("sighting"))
     )

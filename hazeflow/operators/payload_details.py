@@ -1,6 +1,6 @@
 """What raw payloads say besides the index: measurement times, pollutants, forecasts, and shape.
 
-Each function takes decoded raw records and parses every payload once.
+Each function takes records of the raw log and reads them once.
 """
 
 from datetime import timedelta
@@ -12,7 +12,7 @@ from hazeflow.functions import json_values
 from hazeflow.functions.times import micros, micros_between, utc_day, window_start
 from hazeflow.operators.changelog import last_per_key
 from hazeflow.operators.groups import Groups, per_group
-from hazeflow.operators.payloads import check_payloads, with_document
+from hazeflow.operators.payloads import check_records, with_document
 from hazeflow.operators.readings import complete
 from hazeflow.sources.tables import TIME_ORDER
 from hazeflow.sources.workspace import stashed
@@ -20,7 +20,7 @@ from hazeflow.sources.workspace import stashed
 STALE_AFTER = timedelta(hours=2)
 
 
-def field_census(raw: DataFrame) -> DataFrame:
+def field_census(raw_records: DataFrame) -> DataFrame:
     """Per UTC day, how many JSON objects have each member, two levels deep, with each type."""
 
     def field(path: Column, value: Column) -> Column:
@@ -37,7 +37,7 @@ def field_census(raw: DataFrame) -> DataFrame:
     fields = F.array_distinct(F.flatten(F.transform(entries, own_and_inner)))
     # Payloads come in few shapes, so one example of each is taken apart and stands for the rest.
     examples = (
-        with_document(raw)
+        with_document(raw_records)
         .groupBy(F.schema_of_variant("document"), utc_day("ts").alias("utc_day"))
         .agg(F.count("*").alias("count"), F.any_value("document").alias("document"))
     )
@@ -53,13 +53,14 @@ def field_census(raw: DataFrame) -> DataFrame:
     )
 
 
-def measured_readings(raw: DataFrame) -> DataFrame:
+def measured_readings(raw_records: DataFrame) -> DataFrame:
     """Valid payloads as readings with ``measured_ts``, the time that the site gives, or null."""
-    measured = json_values.instant(F.col("time_json"), "$.iso").alias("measured_ts")
-    return complete(check_payloads(raw, "time")).select(*TIME_ORDER, "city", "aqi", measured)
+    measured = json_values.instant(F.col("iso")).alias("measured_ts")
+    valid = complete(check_records(raw_records, iso="time.iso"))
+    return valid.select(*TIME_ORDER, "city", "aqi", measured)
 
 
-def publication_lag(raw: DataFrame, stale_after: timedelta = STALE_AFTER) -> DataFrame:
+def publication_lag(raw_records: DataFrame, stale_after: timedelta = STALE_AFTER) -> DataFrame:
     """Per city, how many seconds passed between measurement and publication."""
 
     def describe(rows: DataFrame, cities: Groups) -> DataFrame:
@@ -77,13 +78,13 @@ def publication_lag(raw: DataFrame, stale_after: timedelta = STALE_AFTER) -> Dat
         )
 
     lag = micros_between("measured_ts", "ts") / micros(timedelta(seconds=1))
-    lags = stashed(measured_readings(raw).select("city", lag.alias("lag")))
+    lags = stashed(measured_readings(raw_records).select("city", lag.alias("lag")))
     return per_group(lags, ["city"], describe)
 
 
-def means_by_measurement_time(raw: DataFrame) -> DataFrame:
+def means_by_measurement_time(raw_records: DataFrame) -> DataFrame:
     """Window means over distinct measurements, each with the value of its latest poll."""
-    polls = measured_readings(raw).where(F.col("measured_ts").isNotNull())
+    polls = measured_readings(raw_records).where(F.col("measured_ts").isNotNull())
     measurements = last_per_key(polls, ["city", "measured_ts"], TIME_ORDER, F.count("*").alias("n"))
     return measurements.groupBy("city", window_start("measured_ts").alias("window_start")).agg(
         F.count("*").alias("n_measurements"),
@@ -92,11 +93,11 @@ def means_by_measurement_time(raw: DataFrame) -> DataFrame:
     )
 
 
-def daily_quantities(raw: DataFrame) -> DataFrame:
+def daily_quantities(raw_records: DataFrame) -> DataFrame:
     """Per city and UTC day, the count, mean and range of every numeric member of ``iaqi``."""
-    quantities = F.explode(json_values.members(F.col("iaqi_json"))).alias("quantity", "entry")
+    quantities = F.explode(json_values.members(F.col("iaqi"))).alias("quantity", "entry")
     return (
-        _with_city_and_day(raw, "iaqi")
+        _with_city_and_day(raw_records, iaqi="iaqi")
         .select("city", "utc_day", quantities)
         .withColumn("value", json_values.number(F.col("entry"), "$.v"))
         .groupBy("city", "utc_day", "quantity")
@@ -110,7 +111,7 @@ def daily_quantities(raw: DataFrame) -> DataFrame:
     )
 
 
-def forecast_accuracy(raw: DataFrame) -> DataFrame:
+def forecast_accuracy(raw_records: DataFrame) -> DataFrame:
     """Score the feed's daily PM2.5 forecasts against what it later observed, by days ahead.
 
     Of the forecasts that one day makes for another, the latest counts. A payload's own
@@ -125,12 +126,12 @@ def forecast_accuracy(raw: DataFrame) -> DataFrame:
         day = json_values.date(item, "$.day")
         return entry(day, F.datediff(day, "utc_day"), json_values.number(item, "$.avg"))
 
-    forecasts = F.transform(json_values.elements(F.col("forecast_json"), "$.daily.pm25"), forecast)
-    particles = json_values.number(F.col("iaqi_json"), "$.pm25.v")
+    forecasts = F.transform(json_values.elements(F.col("forecasts")), forecast)
+    particles = json_values.number(F.col("particles"), "$.v")
     observation = entry(F.col("utc_day"), F.lit(None).cast("int"), particles)
     entries = F.posexplode(F.concat(F.array(observation), F.coalesce(forecasts, F.array())))
     reduced = (
-        _with_city_and_day(raw, "iaqi", "forecast")
+        _with_city_and_day(raw_records, particles="iaqi.pm25", forecasts="forecast.daily.pm25")
         .select("city", *TIME_ORDER, entries.alias("place", "entry"))
         .where(F.col("entry.day").isNotNull() & F.col("entry.value").isNotNull())
         .groupBy("city", "entry.day", "entry.lead_days")
@@ -154,7 +155,7 @@ def forecast_accuracy(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_city_and_day(raw: DataFrame, *members: str) -> DataFrame:
+def _with_city_and_day(raw_records: DataFrame, **extras: str) -> DataFrame:
     """Payloads that name a city, whatever their index."""
-    named = check_payloads(raw, *members).where(F.col("city").isNotNull())
+    named = check_records(raw_records, **extras).where(F.col("city").isNotNull())
     return named.withColumn("utc_day", utc_day("ts"))

@@ -2,6 +2,10 @@
 
 JSON is read strictly, except that of repeated members the last counts and that text after the
 object is ignored. Member names are case-sensitive.
+
+Nearly all documents have the expected shape. A quick parse reads just the wanted members of those,
+at about half the cost of building a variant. It cannot tell what is wrong with the others, so they
+alone are parsed again in full.
 """
 
 from collections.abc import Sequence
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hazeflow.functions import json_values
 from hazeflow.functions.aqi import parse_aqi
+from hazeflow.functions.binary import bytes_to_text
 from hazeflow.sources.tables import POSITION_COLUMNS, POSITION_SCHEMA
 
 # What became of a poll.
@@ -28,35 +33,14 @@ REASONS = (NOT_OBJECT, MISSING_CITY, MISSING_AQI, BAD_AQI)
 REJECT_SCHEMA = f"{POSITION_SCHEMA}, payload string, reason string"
 
 _STRING_OPENING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
-_MALFORMED = "_malformed"
+_MISFIT = "_misfit"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _MALFORMED,
+    "columnNameOfCorruptRecord": _MISFIT,
 }
 
 
-def with_members(rows: DataFrame, document: Column | str, *names: str) -> DataFrame:
-    """Parse a JSON text once, adding ``is_object`` and a variant ``<name>_json`` per member.
-
-    Other members are skipped without being built. Members of anything but a well-formed object
-    are null.
-    """
-    _let_last_member_count(rows)
-    parsed = F.col("_parsed")
-    return _with_computed_once(rows, "_parsed", _parsed(document, names, "variant")).select(
-        *rows.columns,
-        (parsed.isNotNull() & parsed[_MALFORMED].isNull()).alias("is_object"),
-        *(_member_of(parsed, name).alias(f"{name}_json") for name in names),
-    )
-
-
-def with_document(raw: DataFrame) -> DataFrame:
-    """Add the whole ``payload`` as the variant ``document``, which is null if it is malformed."""
-    _let_last_member_count(raw)
-    return _with_computed_once(raw, "document", F.from_json("payload", "variant", _STRICT_JSON))
-
-
 def is_failed_poll() -> Column:
     """Whether a response brought no answer. A failed request's body is not an answer."""
     return F.col("error_text").isNotNull() | F.col("body").isNull()
@@ -68,16 +52,15 @@ def unwrap(responses: DataFrame) -> DataFrame:
     The payload is the body's whole ``data`` member as compact JSON text, whatever its type. It is
     null unless the outcome is 'published'.
     """
-    _let_last_member_count(responses)
-    # Copying the member as text is several times faster than building and printing a variant,
-    # but it unquotes strings. So it is trusted for objects only, and only if no string in the
-    # body could pass for one.
-    copied = _with_computed_once(responses, "_copy", _parsed(_answer(), ["data"], "string"))
-    copy = _member_of(F.col("_copy"), "data")
-    is_object = copy.startswith("{") & ~F.col("body").rlike(_STRING_OPENING_WITH_BRACE)
-    exact = F.to_json(_member_of(_parsed(_answer(), ["data"], "variant"), "data"))
-    unwrapped = _with_computed_once(copied, "payload", F.when(is_object, copy).otherwise(exact))
-    return unwrapped.withColumn("outcome", _outcome(F.col("payload"))).drop("body", "_copy")
+    # The quick parse unquotes strings. So it is trusted for objects only, and only if no string
+    # in the body could pass for one.
+    copied = _with_quick_parse(responses, _answer(), {"data": "string"})
+    is_object = _quick("data").startswith("{") & ~F.col("body").rlike(_STRING_OPENING_WITH_BRACE)
+    printed = F.to_json(json_values.member(F.try_parse_json(_answer()), "$.data"))
+    payload = F.when(is_object, _quick("data")).otherwise(printed)
+    unwrapped = _with_parsed(copied, "payload", payload)
+    outcome = _outcome(has_data=F.col("payload").isNotNull())
+    return unwrapped.withColumn("outcome", outcome).drop("body", "_quick")
 
 
 def published(unwrapped: DataFrame) -> DataFrame:
@@ -85,36 +68,33 @@ def published(unwrapped: DataFrame) -> DataFrame:
     return unwrapped.where(F.col("outcome") == PUBLISHED)
 
 
-def check_payloads(raw: DataFrame, *other_members: str) -> DataFrame:
-    """Add the ``city`` and ``aqi`` of each ``payload``, and a ``reason`` if it is no reading.
+def check_records(raw_records: DataFrame, **extras: str) -> DataFrame:
+    """Add each raw record's ``city`` and ``aqi``, or else a ``reason`` and its ``payload``.
 
-    The same parse yields ``city_json`` and a variant ``<name>_json`` for ``other_members``.
+    A rejected record still has whichever of the two it could give. Each of ``extras`` adds the
+    member at a dotted path, such as ``city.geo``, as a variant.
     """
-    parsed = with_members(raw, "payload", "aqi", "city", *other_members)
-    return _with_verdict(
-        parsed,
-        is_object=F.col("is_object"),
-        city=json_values.text(F.col("city_json"), "$.name"),
-        aqi_text=json_values.text(F.col("aqi_json")),
-    )
+    checked = _checked(raw_records, _record_text(), root=[], extras=extras)
+    payload = F.when(F.col("reason").isNotNull(), bytes_to_text(F.col("record_value")))
+    return checked.withColumn("payload", payload).drop("_full")
 
 
-def check_responses(responses: DataFrame) -> DataFrame:
-    """:func:`unwrap` and :func:`check_payloads` in a single parse.
+def check_responses(responses: DataFrame, **extras: str) -> DataFrame:
+    """:func:`unwrap` and :func:`check_records` in one. Unpublished responses get no reason."""
+    checked = _checked(responses, _answer(), root=["data"], extras=extras)
+    is_rejected = ~is_reading() & F.col("_full").isNotNull()
+    verdict = {
+        "outcome": _outcome(has_data=is_reading() | is_rejected),
+        "reason": F.when(is_rejected, F.col("reason")),
+        "payload": F.when(is_rejected, F.to_json("_full")),
+    }
+    return checked.withColumns(verdict).drop("body", "_full")
 
-    Only published responses have a ``reason`` or a reading, and only rejected ones a ``payload``.
-    The whole data member stays available as the variant ``data_json``.
-    """
-    data = F.col("data_json")
-    checked = _with_verdict(
-        with_members(responses, _answer(), "data").withColumn("outcome", _outcome(data)),
-        is_object=json_values.members(data).isNotNull(),
-        city=json_values.text(data, "$.city.name"),
-        aqi_text=json_values.text(data, "$.aqi"),
-    )
-    reason = F.when(F.col("outcome") == PUBLISHED, F.col("reason"))
-    payload = F.when(reason.isNotNull(), F.to_json(data))
-    return checked.withColumns({"reason": reason, "payload": payload}).drop("body", "is_object")
+
+def with_document(raw_records: DataFrame) -> DataFrame:
+    """Add each whole payload as the variant ``document``, which is null if it is malformed."""
+    document = F.from_json(_record_text(), "variant", _STRICT_JSON)
+    return _with_parsed(raw_records, "document", document)
 
 
 def is_reading() -> Column:
@@ -134,8 +114,7 @@ def rejects_of(checked: DataFrame) -> DataFrame:
 
 def verdicts_of(checked: DataFrame) -> DataFrame:
     """Only what :func:`readings_of` and :func:`rejects_of` need, which is small enough to cache."""
-    payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-    return checked.select(*POSITION_COLUMNS, "city", "aqi", "reason", payload)
+    return checked.select(*POSITION_COLUMNS, "city", "aqi", "reason", "payload")
 
 
 def reason_counts() -> list[Column]:
@@ -143,37 +122,80 @@ def reason_counts() -> list[Column]:
     return [F.count_if(F.col("reason") == reason).alias(f"n_{reason}") for reason in REASONS]
 
 
+def _checked(
+    rows: DataFrame, document: Column, root: Sequence[str], extras: dict[str, str]
+) -> DataFrame:
+    """Check the payload at ``root``. Where the quick parse finds no reading, it is in ``_full``."""
+
+    def rooted(path: str) -> str:
+        return ".".join([*root, path])
+
+    types = {"city.name": "string", "aqi": "string", **dict.fromkeys(extras.values(), "variant")}
+    quick = _with_quick_parse(rows, document, {rooted(path): types[path] for path in types}).select(
+        *rows.columns,
+        _quick(rooted("city.name")).alias("city"),
+        parse_aqi(_quick(rooted("aqi"))).alias("aqi"),
+        *(_quick(rooted(path)).alias(name) for name, path in extras.items()),
+    )
+
+    parsed = F.try_parse_json(F.when(~is_reading(), document))
+    full = F.col("_full")
+    spelling = json_values.text(full, "$.aqi")
+    second_try = {
+        "city": json_values.text(full, "$.city.name"),
+        "aqi": parse_aqi(spelling),
+        **{name: json_values.member(full, f"$.{path}") for name, path in extras.items()},
+    }
+    reason = (
+        F.when(is_reading(), None)
+        .when(json_values.members(full).isNull(), NOT_OBJECT)
+        .when(F.col("city").isNull(), MISSING_CITY)
+        .when(spelling.isNull(), MISSING_AQI)
+        .otherwise(BAD_AQI)
+    )
+    return (
+        _with_parsed(quick, "_full", json_values.member(parsed, ".".join(["$", *root])))
+        .withColumns({name: F.coalesce(name, value) for name, value in second_try.items()})
+        .withColumn("reason", reason)
+    )
+
+
 def _answer() -> Column:
     return F.when(~is_failed_poll(), F.col("body"))
 
 
-def _outcome(data: Column) -> Column:
-    return F.when(is_failed_poll(), FETCH_FAILED).when(data.isNull(), NO_DATA).otherwise(PUBLISHED)
+def _record_text() -> Column:
+    """The parsers themselves replace bytes that are not UTF-8, so a cast is enough."""
+    return F.col("record_value").cast("string")
 
 
-def _parsed(document: Column | str, names: Sequence[str], member_type: str) -> Column:
-    members = ", ".join(f"`{name}` {member_type}" for name in names)
-    return F.from_json(document, f"{members}, {_MALFORMED} string", _STRICT_JSON)
+def _outcome(has_data: Column) -> Column:
+    return F.when(is_failed_poll(), FETCH_FAILED).when(has_data, PUBLISHED).otherwise(NO_DATA)
 
 
-def _member_of(parsed: Column, name: str) -> Column:
-    """The parser keeps what it read before a fault, but such members do not count."""
-    return F.when(parsed[_MALFORMED].isNull(), parsed[name])
+def _with_quick_parse(rows: DataFrame, document: Column, types: dict[str, str]) -> DataFrame:
+    """Parse the members at some dotted paths as the given SQL types, for :func:`_quick`."""
+    schema = _struct_of({**types, _MISFIT: "string"})
+    return _with_parsed(rows, "_quick", F.from_json(document, schema, _STRICT_JSON))
 
 
-def _with_verdict(rows: DataFrame, is_object: Column, city: Column, aqi_text: Column) -> DataFrame:
-    extracted = rows.withColumns({"city": city, "aqi": parse_aqi(aqi_text)})
-    reason = F.when(
-        F.col("city").isNull(), F.when(is_object, MISSING_CITY).otherwise(NOT_OBJECT)
-    ).when(F.col("aqi").isNull(), F.when(aqi_text.isNull(), MISSING_AQI).otherwise(BAD_AQI))
-    return extracted.withColumn("reason", reason)
+def _quick(path: str) -> Column:
+    """A member from the quick parse, unless the document was malformed or of another shape."""
+    return F.when(F.col("_quick")[_MISFIT].isNull(), F.col(f"_quick.{path}"))
 
 
-def _with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """The optimizer copies a projected expression into each filter on it, but not a generator."""
-    return rows.withColumn(name, F.explode_outer(F.array(costly)))
+def _struct_of(types: dict[str, str]) -> str:
+    """The nested SQL type that has the given types at their dotted paths."""
+    members: dict[str, dict[str, str]] = {}
+    for path, sql_type in types.items():
+        name, _, rest = path.partition(".")
+        members.setdefault(name, {})[rest] = sql_type
+    fields = (f"`{name}`: {inner.get('') or _struct_of(inner)}" for name, inner in members.items())
+    return f"struct<{', '.join(fields)}>"
 
 
-def _let_last_member_count(rows: DataFrame) -> None:
-    """By default Spark refuses a variant with repeated members; this is a session setting."""
+def _with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
+    """Add a parse as a generator, since the optimizer would copy a projection into each filter."""
+    # By default Spark refuses a variant with repeated members. This is a setting of the session.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn(name, F.explode_outer(F.array(parse)))

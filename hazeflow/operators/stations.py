@@ -12,7 +12,6 @@ from hazeflow.operators.groups import Groups, RowNumber, per_group, runs
 from hazeflow.operators.payloads import (
     FETCH_FAILED,
     NO_DATA,
-    NOT_OBJECT,
     check_responses,
     is_failed_poll,
     is_reading,
@@ -48,8 +47,7 @@ def daily_outcomes(responses: DataFrame) -> DataFrame:
 
 def error_messages(responses: DataFrame) -> DataFrame:
     """Per UTC day, what failed requests and the feed's own error strings said, and to how many."""
-    data = F.col("data_json")
-    refusal = F.when(F.col("reason") == NOT_OBJECT, json_values.string(data))
+    refusal = F.when(F.col("payload").startswith('"'), F.get_json_object("payload", "$"))
     origin = F.when(F.col("error_text").isNotNull(), "request").otherwise("feed")
     return (
         check_responses(responses)
@@ -70,9 +68,9 @@ def redundancy(responses: DataFrame) -> DataFrame:
 
     Polls that give no measurement time are left out.
     """
-    measured = json_values.instant(F.col("data_json"), "$.time.iso").alias("measured_ts")
+    measured = json_values.instant(F.col("iso")).alias("measured_ts")
     return (
-        complete(check_responses(responses))
+        complete(check_responses(responses, iso="time.iso"))
         .groupBy("station", measured)
         .agg(F.count("*").alias("n"))
         .where(F.col("measured_ts").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeflow.functions.json_values import type_of_compact_json
 from hazeflow.jobs.collect import UNPUBLISHED_SCHEMA, publish_responses
 from hazeflow.jobs.window_tables import rebuild_from_responses, window_table
-from hazeflow.operators.payloads import REJECT_SCHEMA, check_payloads, readings_of, rejects_of
+from hazeflow.operators.payloads import REJECT_SCHEMA, check_records, readings_of, rejects_of
 from hazeflow.operators.records import decode_raw
 from hazeflow.sources.journal import Journal
 from hazeflow.sources.logs import FolderLog
@@ -36,13 +36,13 @@ def responses_to_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aqi_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading of every valid raw record, keyed by the city that it names, as a batch."""
-    raw = decode_raw(spread(read_table(spark, data_dir, "raw_records")))
-    return readings_of(check_payloads(raw))
+    records = spread(read_table(spark, data_dir, "raw_records"))
+    return readings_of(check_records(records))
 
 
 def invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw record that cannot become a reading, with the reason why."""
     quarantine = StoredTable(new_folder(spark, "quarantine"), REJECT_SCHEMA)
-    raw = decode_raw(spread(read_table(spark, data_dir, "raw_records")))
-    quarantine.replace(rejects_of(check_payloads(raw)))
+    records = spread(read_table(spark, data_dir, "raw_records"))
+    quarantine.replace(rejects_of(check_records(records)))
     return quarantine.read()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeflow.operators import geography, payload_details
-from hazeflow.operators.records import decode_raw
 from hazeflow.sources.tables import read_table, spread
 
 
@@ -43,4 +42,4 @@ def smog_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_raw(spread(read_table(spark, data_dir, "raw_records")))
+    return spread(read_table(spark, data_dir, "raw_records"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeflow.models import aqi_estimate, bad_days, profile_clusters, window_forecast
-from hazeflow.operators.records import decode_raw
 from hazeflow.sources.tables import read_table, spread
 
 
@@ -24,4 +23,4 @@ def city_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_aqi_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AQI estimated from other pollutants, where it is missing and for the last day."""
-    return aqi_estimate.estimate(decode_raw(spread(read_table(spark, data_dir, "raw_records"))))
+    return aqi_estimate.estimate(spread(read_table(spark, data_dir, "raw_records")))

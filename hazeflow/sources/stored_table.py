@@ -25,6 +25,7 @@ class StoredTable:
     With ``day_column`` the rows are laid out by that timestamp's UTC date. A version then holds
     only the days that it changed, and the table is the latest version of each day, so an upsert
     costs what its days cost however long the history is. Only writers need to name the column.
+    After very many versions, ``table.replace(table.read())`` makes the table quick to open again.
     """
 
     def __init__(self, folder: Folder, schema: str, day_column: str | None = None):

@@ -11,13 +11,13 @@ from hazeflow.functions.times import GRACE, WINDOW, interval
 from hazeflow.operators.log_health import blockages
 from hazeflow.operators.payloads import (
     REASONS,
-    check_payloads,
+    check_records,
     readings_of,
     reason_counts,
     rejects_of,
     verdicts_of,
 )
-from hazeflow.operators.records import decode_raw, encode_readings
+from hazeflow.operators.records import encode_readings
 from hazeflow.sources.journal import Journal
 from hazeflow.sources.logs import Log
 from hazeflow.sources.stored_table import StoredTable
@@ -106,4 +106,4 @@ def reject_rates(
 
 
 def _verdicts(raw_records: DataFrame) -> DataFrame:
-    return verdicts_of(check_payloads(decode_raw(raw_records)))
+    return verdicts_of(check_records(raw_records))

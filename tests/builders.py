@@ -70,9 +70,9 @@ def records(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def raw(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """Decoded raw records from pairs of time and payload."""
-    schema = "log_partition bigint, seq bigint, ts timestamp, payload string"
-    return frame(spark, in_one_partition(rows), schema)
+    """Records of the raw log from pairs of time and payload."""
+    encoded = ((ts, None, None if text is None else text.encode()) for ts, text in rows)
+    return frame(spark, in_one_partition(encoded), RECORD_SCHEMA)
 
 
 class Inbox:

@@ -9,18 +9,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from hazeflow.functions.json_values import json_type
 from hazeflow.functions.names import folded_name
 from hazeflow.operators.payload_details import field_census, measured_readings
-from hazeflow.operators.payloads import (
-    check_payloads,
-    check_responses,
-    published,
-    unwrap,
-    with_document,
-    with_members,
-)
-from tests.builders import at, body, frame, payload, raw, responses
+from hazeflow.operators.payloads import check_records, check_responses, published, unwrap
+from hazeflow.operators.records import encode_raw
+from tests.builders import at, body, frame, payload, raw, records, responses
 from tests.compare import assert_same_rows, rows_of, with_canonical_json
 
 CITY = '"city":{"name":"Alder"}'
@@ -45,11 +38,12 @@ READINGS = {
     payload(city=""): ("", 42.0),
     payload(city="null"): ("null", 42.0),
     payload(city=75): ("75", 42.0),
+    payload(city=12.0): ("12.0", 42.0),
     payload(city={"a": [1]}): ('{"a":[1]}', 42.0),
     f'{{"aqi":1,"aqi":2,{CITY}}}': ("Alder", 2.0),
     f'{{"aqi":1,"city":"x",{CITY}}}': ("Alder", 1.0),
     '{"aqi":1,"city":{"name":"A","name":"B"}}': ("B", 1.0),
-    f'{{"\\u0061qi":1,"_malformed":"no",{CITY}}}': ("Alder", 1.0),
+    f'{{"\\u0061qi":1,"_misfit":"no",{CITY}}}': ("Alder", 1.0),
 }
 
 BAD_SPELLINGS = ["-", "", " ", "nan", "inf", "INFINITY", "NaNd"]
@@ -74,15 +68,15 @@ WELL_FORMED_REJECTS = {
 MALFORMED = [None, "", " ", payload()[:-1], payload(aqi=math.nan), payload().replace('"', "'")]
 
 
-def check_as_payloads(spark, texts):
-    return check_payloads(raw(spark, [(at("00:00"), text) for text in texts]))
+def check_as_records(spark, texts):
+    return check_records(raw(spark, [(at("00:00"), text) for text in texts]))
 
 
 def check_as_responses(spark, texts):
     return check_responses(responses(spark, [(at("00:00"), "s", body(t), None) for t in texts]))
 
 
-@pytest.mark.parametrize("check", [check_as_payloads, check_as_responses])
+@pytest.mark.parametrize("check", [check_as_records, check_as_responses])
 def test_valid_payloads_give_their_city_and_index(spark, check):
     assert_same_rows(
         check(spark, READINGS).select("seq", "city", "aqi", "reason"),
@@ -90,20 +84,28 @@ def test_valid_payloads_give_their_city_and_index(spark, check):
     )
 
 
-@pytest.mark.parametrize("check", [check_as_payloads, check_as_responses])
+@pytest.mark.parametrize("check", [check_as_records, check_as_responses])
 def test_invalid_payloads_give_their_first_fault(spark, check):
     checked = check(spark, WELL_FORMED_REJECTS)
     assert_same_rows(checked.select("seq", "reason"), enumerate(WELL_FORMED_REJECTS.values()))
 
 
 def test_nothing_is_taken_from_malformed_json(spark):
-    checked = check_as_payloads(spark, MALFORMED).select("city", "aqi", "reason")
+    checked = check_as_records(spark, MALFORMED).select("city", "aqi", "reason")
     assert_same_rows(checked, [(None, None, "not_object")] * len(MALFORMED))
 
 
+def test_bytes_that_are_not_utf8_are_replaced_in_cities_and_rejects(spark):
+    values = [payload("A?", aqi).encode().replace(b"?", b"\xff") for aqi in (1, "-")]
+    checked = check_records(records(spark, [(None, value) for value in values]))
+    rejected = payload("A?", "-").replace("?", "\ufffd")
+    expected = [("A\ufffd", None), ("A\ufffd", rejected)]
+    assert_same_rows(checked.select("city", "payload"), expected)
+
+
 def test_a_long_payload_is_read_to_its_end_and_text_after_it_is_ignored(spark):
     text = f'{{"notice":"{"x" * 500_000}","aqi":9,{CITY}}} ok }}'
-    assert_same_rows(check_as_payloads(spark, [text]).select("city", "aqi"), [("Alder", 9.0)])
+    assert_same_rows(check_as_records(spark, [text]).select("city", "aqi"), [("Alder", 9.0)])
 
 
 def test_any_data_value_is_published_as_compact_json(spark):
@@ -154,11 +156,7 @@ def test_randomly_damaged_bodies_fare_as_with_another_strict_parser(spark):
 
     verdict = "seq", "city", "aqi", "reason"
     in_one_parse = published(check_responses(saved)).select(*verdict)
-    assert_same_rows(in_one_parse, rows_of(check_payloads(payloads), *verdict))
-    skipping = with_members(saved, "body", "other").where("is_object")
-    building = with_document(saved.withColumn("payload", F.col("body")))
-    objects = building.where(json_type(F.col("document")) == "object")
-    assert rows_of(skipping, "seq") == rows_of(objects, "seq")
+    assert_same_rows(in_one_parse, rows_of(check_records(encode_raw(payloads)), *verdict))
 
 
 def test_only_real_times_with_a_zone_are_measurement_times(spark):
