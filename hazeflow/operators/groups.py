@@ -7,6 +7,7 @@ cut into ranges of their sort order; each range is scanned by its own task and t
 one summary row from each other range. Both routes give the same rows.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,7 +22,8 @@ HOT_GROUP_ROWS_SETTING = "spark.hazeflow.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 500_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 1_000
-_SLICES_PER_SHUFFLE_PARTITION = 4
+# A group that is only just hot is cut into this many slices, and larger ones in proportion.
+_MIN_SLICES = 4
 
 
 class Step(ABC):
@@ -163,11 +165,12 @@ class WholeGroups(Groups):
 class SlicedGroups(Groups):
     """The groups for which ``is_hot`` holds, spread over all tasks.
 
-    There are at most as many of them as shuffle partitions, and a fixed multiple of that many
+    There are at most as many of them as shuffle partitions, and at most four times as many
     slices. That bounds what is broadcast here, whatever the size of the data.
     """
 
     is_hot: Column
+    slices: int
 
     def scan(self, rows, order, **steps):
         sliced = self._sliced(rows, order)
@@ -183,7 +186,7 @@ class SlicedGroups(Groups):
             name: step.stitched(window, F.col(f"_carry_{name}")) for name, step in steps.items()
         }
         # One task per slice; left to itself, Spark may merge the slices into one task again.
-        apart = sliced.repartitionById(_slice_count(rows), "_slice")
+        apart = sliced.repartitionById(self.slices, "_slice")
         joined = _join_few(apart, carries, ["_slice", *self.keys])
         return joined.withColumns(results).drop("_slice", "_position", *carried)
 
@@ -206,7 +209,7 @@ class SlicedGroups(Groups):
         # The input partition breaks ties, so even the copies of a single row spread over slices.
         ranged = (
             rows.withColumn("_slice", F.spark_partition_id())
-            .repartitionByRange(_slice_count(rows), *self.keys, *order, "_slice")
+            .repartitionByRange(self.slices, *self.keys, *order, "_slice")
             .sortWithinPartitions(*self.keys, *order)
         )
         place = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
@@ -226,36 +229,38 @@ def per_group(
     :class:`Groups`. Group sizes are measured on ``gauge``: by default ``rows`` itself, or else a
     superset of them whose key columns are cheaper to read.
     """
-    hot = hot_fingerprints(rows if gauge is None else gauge, keys)
-    is_hot = F.xxhash64(*keys).isin(hot)
+    hot = find_hot_groups(rows if gauge is None else gauge, keys)
+    ordinary = rows.where(~hot.is_hot) if hot else rows
     # One shuffle up front serves every aggregate and window that includes the keys.
-    result = compute(rows.where(~is_hot).repartition(*keys), WholeGroups(keys))
-    if hot:
-        result = result.unionByName(compute(rows.where(is_hot), SlicedGroups(keys, is_hot)))
-    return result
+    result = compute(ordinary.repartition(*keys), WholeGroups(keys))
+    return result.unionByName(compute(rows.where(hot.is_hot), hot)) if hot else result
 
 
-def hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The key hashes of the large groups that exceed one shuffle partition's fair share of rows.
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> SlicedGroups | None:
+    """The groups that are large and exceed one shuffle partition's fair share of rows, if any.
 
     Sizes are estimated from a sample. The estimate only picks a group's route, never its result.
     """
-    setting = rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS))
-    min_rows = int(setting)
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / min_rows)
-    partitions = _shuffle_partitions(rows)
-    largest = (
+    fingerprint = F.xxhash64(*keys)
+    # The rollup's grand total comes first, under a null fingerprint.
+    sizes = dict(
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .select(F.xxhash64(*keys).alias("fingerprint"))
-        .rollup("fingerprint")
-        .count()
-        .orderBy(F.desc("count"), "fingerprint")
+        .rollup(fingerprint.alias("fingerprint"))
+        .agg((F.count("*") / fraction).alias("size"))
+        .orderBy(F.desc("size"), "fingerprint")
         .take(partitions + 1)
     )
-    sizes = dict(largest)
-    fair_share = sizes.pop(None, 0) / partitions
-    return [key for key, size in sizes.items() if size > max(fair_share, min_rows * fraction)]
+    limit = max(min_rows, sizes.pop(None, 0) / partitions)
+    hot = {key: size for key, size in sizes.items() if size > limit}
+    if not hot:
+        return None
+    slices = math.ceil(_MIN_SLICES * sum(hot.values()) / limit)
+    return SlicedGroups(keys, fingerprint.isin(list(hot)), slices)
 
 
 def runs(rows: DataFrame, groups: Groups, order: Sequence[str], value: str) -> DataFrame:
@@ -302,11 +307,3 @@ def _through(window: WindowSpec) -> WindowSpec:
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _slice_count(rows: DataFrame) -> int:
-    return _SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(rows)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

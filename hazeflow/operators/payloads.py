@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hazeflow.functions import json_values
 from hazeflow.functions.aqi import parse_aqi
 from hazeflow.functions.binary import bytes_to_text
+from hazeflow.operators.barrier import with_computed_once
 from hazeflow.sources.tables import POSITION_COLUMNS, POSITION_SCHEMA
 
 # What became of a poll.
@@ -195,7 +196,6 @@ def _struct_of(types: dict[str, str]) -> str:
 
 
 def _with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
-    """Add a parse as a generator, since the optimizer would copy a projection into each filter."""
     # By default Spark refuses a variant with repeated members. This is a setting of the session.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn(name, F.explode_outer(F.array(parse)))
+    return with_computed_once(rows, name, parse)

@@ -27,6 +27,7 @@ from hazeflow.functions.binary import (
     long_to_bytes,
 )
 from hazeflow.functions.times import WINDOW, shifted
+from hazeflow.operators.barrier import with_computed_once
 from hazeflow.sources.tables import POSITION_COLUMNS
 
 # A key whose last bytes are dated outside the years 1970 to 2999 is not a window key.
@@ -74,7 +75,8 @@ def decode_readings(records: DataFrame, *keep: Column | str) -> DataFrame:
 
 def readings_in(records: DataFrame) -> DataFrame:
     """The complete readings among records of the city log."""
-    return decode_readings(records.where(is_reading_record()))
+    decoded = decode_readings(records.where(is_reading_record()))
+    return with_computed_once(decoded, "aqi", F.col("aqi"))
 
 
 def encode_means(means: DataFrame) -> DataFrame:

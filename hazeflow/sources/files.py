@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Folder:
-    """A path that every machine of the cluster can reach."""
+    """A path that every machine of the cluster can reach.
+
+    ``is_own`` marks the folders that this run made under a fresh name. Only they can be removed.
+    """
 
     spark: SparkSession
     path: str
+    is_own: bool = field(default=False, compare=False)
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return replace(self, path=f"{self.path.rstrip('/')}/{name}")
+
+    def fresh_subfolder(self, prefix: str) -> "Folder":
+        """A path inside the folder that nobody has used."""
+        return replace(self / f"{prefix}-{uuid.uuid4().hex}", is_own=True)
 
     @property
     def name(self) -> str:
@@ -57,17 +65,19 @@ class Folder:
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> "Folder":
         """Write ``rows`` as a Parquet subfolder that appears whole or not at all."""
-        pending = self / f"_pending-{uuid.uuid4().hex}"
+        pending = self.fresh_subfolder("_pending")
         try:
             rows.write.partitionBy(*partition_by).parquet(pending.path)
             pending.move_to(self / name)
         except Exception:
             pending.discard()
             raise
-        return self / name
+        return replace(self / name, is_own=True)
 
     def discard(self) -> None:
-        """Remove the folder. Only for folders that the caller made itself in this run."""
+        """Remove a folder that this run made."""
+        if not self.is_own:
+            raise PermissionError(f"{self.path} was not made by this run")
         self._system.delete(self._hadoop_path, True)
 
     @cached_property

@@ -70,9 +70,9 @@ class Journal:
         """Store ``rows`` as the batch ``name``, unless it is stored already."""
         if stored := self.find(name):
             return stored
-        folder_name = f"{_PREFIX}{self.next_number():0{_DIGITS}}_{name}"
-        self.folder.publish(folder_name, rows, partition_by)
-        return self._stored(folder_name)
+        number = self.next_number()
+        folder = self.folder.publish(f"{_PREFIX}{number:0{_DIGITS}}_{name}", rows, partition_by)
+        return StoredBatch(number, name, folder)
 
     def _last(self, name_pattern: str) -> StoredBatch | None:
         folder_name = self.folder.last_name(f"{_PREFIX}{'?' * _DIGITS}_{name_pattern}")

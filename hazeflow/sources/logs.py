@@ -96,6 +96,7 @@ class TopicLog:
         return self
 
     def reader_options(self) -> dict[str, str]:
+        """The connector's options for reading the topic from its start."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
@@ -105,6 +106,7 @@ class TopicLog:
         }
 
     def writer_options(self) -> dict[str, str]:
+        """The connector's options for writing to the topic durably."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "topic": self.topic,

@@ -33,7 +33,7 @@ class StoredTable:
         self._schema = schema
         self._day_column = day_column
         self._versions = Journal(folder / _VERSIONS, schema)
-        self._own_versions: set[StoredBatch] = set()
+        self._own_versions: list[StoredBatch] = []
 
     def read(self, days: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
         """The current rows, optionally of some days (``YYYY-MM-DD``) or of an earlier version."""
@@ -75,10 +75,10 @@ class StoredTable:
         needed = set(_current_parts(settled).values())
         # Even when emptied, the latest whole version hides the days of those before it.
         base = next((v for v in reversed(settled) if v.name.startswith(_WHOLE)), None)
-        for version in self._own_versions.intersection(settled):
+        for version in [own for own in self._own_versions if own in settled]:
             parts = set(_parts(version).values())
             if parts & needed or version == base:
-                for part in parts - needed:
+                for part in parts.difference(needed):
                     part.discard()
             else:
                 version.folder.discard()
@@ -91,7 +91,7 @@ class StoredTable:
             # Rebalancing merges small days and splits large ones into files of even size.
             by_day = rows.withColumn(_DAY, utc_day(self._day_column)).hint("rebalance", _DAY)
             version = self._versions.append(by_day, name, partition_by=[_DAY])
-        self._own_versions.add(version)
+        self._own_versions.append(version)
         return version
 
 

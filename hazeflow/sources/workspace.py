@@ -4,7 +4,6 @@ They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -30,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> Folder:
     """An unused path in the shared folder."""
-    return Folder(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    return Folder(spark, shared_folder(spark)).fresh_subfolder(purpose)
 
 
 def stashed(rows: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ class MeanStage:
     shared_clock: bool = False
 
     def start(self, city_records: DataFrame, run: Run) -> StreamingQuery:
+        """Start or resume the stage. A checkpoint must keep its window, grace and kind of clock."""
         readings, publish = readings_in(city_records), to_mean_log(self.mean_log)
         if self.shared_clock:
             return run.each_change(windowed_stats(readings, self.size, self.grace), publish)

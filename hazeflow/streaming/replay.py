@@ -23,10 +23,10 @@ class Replay:
 
     def __init__(self, numbered: DataFrame):
         """Stage rows that have an integer column ``delivery``, in one pass without a shuffle."""
-        folder = new_folder(numbered.sparkSession, "replay")
+        self._folder = new_folder(numbered.sparkSession, "replay")
         self._schema = numbered.drop(_DELIVERY).schema
-        self._waiting = folder.publish("waiting", numbered, partition_by=[_DELIVERY])
-        self._delivered = folder / "delivered"
+        self._waiting = self._folder.publish("waiting", numbered, partition_by=[_DELIVERY])
+        self._delivered = self._folder / "delivered"
         self._delivered.create()
 
     @classmethod
@@ -60,12 +60,14 @@ class Replay:
     def through(self, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
         """After each delivery start the job, which resumes from its checkpoint, and let it end.
 
-        With an empty archive the job still runs once, so that its outputs exist.
+        With an empty archive the job still runs once, so that its outputs exist. The staged copy
+        is removed at the end.
         """
         if not self._waiting.names():
             start_job(self.stream()).awaitTermination()
         for _ in self.batches():
             start_job(self.stream()).awaitTermination()
+        self._folder.discard()
 
 
 def _span(value: Column, low: Column, high: Column, count: int) -> Column:

@@ -20,7 +20,7 @@ class CarriedState:
     def __init__(self, folder: Folder, schema: str):
         self._folder = folder
         self._schema = schema
-        self._own_snapshots: set[int] = set()
+        self._own_snapshots: dict[int, Folder] = {}
 
     def before(self, batch: MicroBatch) -> DataFrame:
         """The state that the previous batch left."""
@@ -35,11 +35,10 @@ class CarriedState:
     def save(self, rows: DataFrame, batch: MicroBatch, partition_by: Sequence[str] = ()) -> Folder:
         """Store the state after ``batch`` and remove this run's snapshot that is now obsolete."""
         if not self._snapshot(batch.number).exists():
-            self._folder.publish(str(batch.number), rows, partition_by)
-            self._own_snapshots.add(batch.number)
-        if (obsolete := batch.number - 2) in self._own_snapshots:
-            self._snapshot(obsolete).discard()
-            self._own_snapshots.remove(obsolete)
+            written = self._folder.publish(str(batch.number), rows, partition_by)
+            self._own_snapshots[batch.number] = written
+        if obsolete := self._own_snapshots.pop(batch.number - 2, None):
+            obsolete.discard()
         return self._snapshot(batch.number)
 
     def _snapshot(self, number: int) -> Folder:

@@ -15,7 +15,7 @@ from hazeflow.operators.groups import (
     RunningSum,
     SlicedGroups,
     WholeGroups,
-    hot_fingerprints,
+    find_hot_groups,
     per_group,
     runs,
 )
@@ -29,7 +29,7 @@ SCHEMA = "name string, ts bigint, value double"
 def groups(request, spark):
     if request.param == "whole":
         return WholeGroups(["name"])
-    return SlicedGroups(["name"], is_hot=F.lit(True))
+    return SlicedGroups(["name"], is_hot=F.lit(True), slices=32)
 
 
 def values_by_name(choices):
@@ -92,10 +92,11 @@ def test_only_groups_that_are_both_large_and_above_their_share_are_hot(spark):
         name = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
         return spark.range(count).select(name.alias("name"))
 
-    assert len(hot_fingerprints(keyed(6_000_000), ["name"])) == 1
-    assert hot_fingerprints(keyed(6_000), ["name"]) == []
+    skewed = keyed(6_000_000)
+    assert skewed.where(find_hot_groups(skewed, ["name"]).is_hot).count() == 2_000_000
+    assert find_hot_groups(keyed(6_000), ["name"]) is None
     even = spark.range(30_000_000).select((F.col("id") % 30).alias("name"))
-    assert hot_fingerprints(even, ["name"]) == []
+    assert find_hot_groups(even, ["name"]) is None
 
 
 @pytest.mark.usefixtures("eager_splitting")

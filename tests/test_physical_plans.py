@@ -5,6 +5,8 @@ import re
 import pytest
 
 from hazeflow.operators.payloads import check_responses, readings_of
+from hazeflow.operators.readings import finite
+from hazeflow.operators.records import readings_in
 from hazeflow.operators.windows import window_stats
 from hazeflow.plans import arrivals, cities, logs, series, stations
 from hazeflow.sources.tables import read_table, spread
@@ -61,6 +63,13 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<city:string,aqi:double>" in plan
 
 
+def test_a_filter_on_decoded_readings_does_not_decode_them_again(spark, sample_dir, plan_of):
+    readings = readings_in(read_table(spark, sample_dir, "city_records"))
+    plan = plan_of(finite(readings).where("seq > 5"))
+    assert plan.count("conv(") == plan_of(readings).count("conv(")
+    assert re.search(r"PushedFilters: .*GreaterThan\(seq,5\)", plan)
+
+
 def test_the_daily_ranking_is_cut_before_its_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(cities.worst_cities_daily(spark, sample_dir))
 

@@ -49,6 +49,15 @@ def test_a_failed_append_leaves_nothing_and_can_be_repeated(spark, folder):
     assert journal.read().count() == 2
 
 
+def test_only_folders_made_in_this_run_can_be_removed(spark, folder):
+    published = folder.publish("rows", counts(spark))
+    for given in [folder, folder / "rows"]:
+        with pytest.raises(PermissionError):
+            given.discard()
+    published.discard()
+    assert folder.names() == []
+
+
 def test_a_batch_name_cannot_leave_the_journal(spark, folder):
     with pytest.raises(ValueError, match="batch name"):
         Journal(folder, SCHEMA).append(counts(spark), "../elsewhere")
