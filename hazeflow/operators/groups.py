@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hazeflow.session import shuffle_partitions
 from hazeflow.sources.workspace import checkpointed
 
 # Groups of up to this many rows are never split: one task sorts them in about a second.
@@ -241,9 +242,9 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> SlicedGroups | None
 
     Sizes are estimated from a sample. The estimate only picks a group's route, never its result.
     """
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    partitions = shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / min_rows)
     fingerprint = F.xxhash64(*keys)
     # The rollup's grand total comes first, under a null fingerprint.

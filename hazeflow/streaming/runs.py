@@ -9,9 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeflow.functions.times import interval
+from hazeflow.session import (
+    SHUFFLE_PARTITIONS_SETTING,
+    is_single_machine,
+    settings_applied,
+    shuffle_partitions,
+)
 from hazeflow.sources.files import Folder
 from hazeflow.sources.workspace import cached
 
+# On a local disk, Spark's default checkpoint manager starts several processes for every rename.
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 class MicroBatch(NamedTuple):
     """A batch's number within its job, and a name that no other job's batch shares.
@@ -40,12 +51,16 @@ class Run:
         """The run of one of several queries that make up a job."""
         return replace(self, checkpoint=self.checkpoint / name)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer for ``stream`` with this run's checkpoint and trigger."""
-        writer = stream.writeStream.option("checkpointLocation", (self.checkpoint / "query").path)
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query with this run's checkpoint and trigger."""
+        writer = writer.option("checkpointLocation", (self.checkpoint / "query").path)
         if self.interval is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=interval(self.interval))
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=interval(self.interval))
+        # A query copies the session's settings as it starts.
+        with settings_applied(self.checkpoint.spark, self._single_machine_settings()):
+            return writer.start()
 
     def each_batch(
         self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
@@ -56,7 +71,7 @@ class Run:
             job = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(rows, MicroBatch(number, f"{job}-{number}"))
 
-        return self.writer(stream).outputMode(output_mode).foreachBatch(named).start()
+        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(named))
 
     def each_change(
         self, aggregate: DataFrame, publish: BatchHandler, output_mode: str = "update"
@@ -71,3 +86,17 @@ class Run:
                     publish(rows, batch)
 
         return self.each_batch(aggregate, evaluated, output_mode)
+
+    def _single_machine_settings(self) -> dict[str, str]:
+        """Settings that spare a job on one machine and its own disk the overheads of a cluster.
+
+        Each state partition writes files in every batch, and Spark never merges such partitions.
+        """
+        spark = self.checkpoint.spark
+        if not (is_single_machine(spark) and self.checkpoint.uri.startswith("file:")):
+            return {}
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        return {
+            SHUFFLE_PARTITIONS_SETTING: str(partitions),
+            "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
+        }

@@ -59,8 +59,8 @@ def start_closed_windows(
 ) -> StreamingQuery:
     """Append each window's statistics to a Parquet table once, when its grace period ends."""
     table.create()
-    writer = run.writer(windowed_stats(readings, size, grace))
-    return writer.start(table.path, format="parquet", outputMode="append")
+    writer = windowed_stats(readings, size, grace).writeStream.outputMode("append")
+    return run.start(writer.format("parquet").option("path", table.path))
 
 
 def _windowed(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeflow.operators.changelog import current_means
 from hazeflow.operators.windows import WINDOW_KEY, WINDOW_STATS_SCHEMA
+from hazeflow.session import SHUFFLE_PARTITIONS_SETTING, settings_applied, shuffle_partitions
 from hazeflow.sources.tables import READING_SCHEMA, RECORD_SCHEMA, read_parquet, read_table
 from hazeflow.streaming import live_tables, monitors, watermark_means
 from hazeflow.streaming.replay import Replay
@@ -126,3 +127,13 @@ def test_a_window_is_written_exactly_when_its_grace_ends(folder, deliver, run):
     ignored = at("00:00", day=9), None, 1.0
     assert closed_after((at("00:10"), "A", 1.0), (at("23:59:59.999999"), "B", 1.0), ignored) == []
     assert closed_after((at("00:20"), "A", 3.0), (at("00:00", day=2), "B", 1.0)) == [("A", 2, 2)]
+
+
+def test_on_one_machine_state_has_one_partition_per_core_at_most(spark, deliver, run):
+    stats = watermark_means.windowed_stats(deliver((at("00:10"), "A", 1.0)))
+    with settings_applied(spark, {SHUFFLE_PARTITIONS_SETTING: "1000"}):
+        query = run.each_change(stats, lambda revisions, batch: None)
+        assert shuffle_partitions(spark) == 1000
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
