@@ -1,5 +1,7 @@
 """The command line: one command per job."""
 
+import signal
+import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
 from inspect import getdoc
@@ -38,4 +40,10 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name, by default those of the process."""
     args = build_parser().parse_args(arguments)
-    args.run(build_session(args.master, dict(args.conf)), args)
+    spark = build_session(args.master, dict(args.conf))
+    # A request to terminate stops running streams as cleanly as Ctrl-C does.
+    signal.signal(signal.SIGTERM, signal.default_int_handler)
+    try:
+        args.run(spark, args)
+    except KeyboardInterrupt:
+        sys.exit("stopped")

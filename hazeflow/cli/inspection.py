@@ -30,7 +30,7 @@ from hazeflow.sources.stored_table import StoredTable
 from hazeflow.sources.tables import READING_SCHEMA, RECORD_SCHEMA
 from hazeflow.sources.workspace import new_folder
 from hazeflow.streaming import live_tables
-from hazeflow.streaming.runs import Run
+from hazeflow.streaming.runs import Run, wait_for
 
 _ROWS = option("--rows", "how many rows to print (default: %(default)s)", type=int, default=20)
 _PRINT_OR_WRITE = all_of(
@@ -75,7 +75,7 @@ def show_log(spark: SparkSession, args: Namespace) -> None:
         show(log.read())
         return
     run = Run(new_folder(spark, "show-log"), args.every)
-    run.each_batch(log.stream(), lambda records, batch: show(records)).awaitTermination()
+    wait_for(run.each_batch(log.stream(), lambda records, batch: show(records)))
 
 
 @command(
@@ -89,11 +89,9 @@ def count_records(spark: SparkSession, args: Namespace) -> None:
     """Count the records of logs per partition, and print the totals on stopping."""
     streams = {name: log_at(spark, address, args).stream() for name, address in args.logs}
     table = live_tables.count_table(Folder(spark, args.output))
-    counting = live_tables.start_count_table(streams, table, run_of(spark, args))
     try:
-        counting.awaitTermination()
+        wait_for(live_tables.start_count_table(streams, table, run_of(spark, args)))
     finally:
-        counting.stop()
         table.read().orderBy("log_name", "log_partition").show(args.rows, truncate=False)
 
 

@@ -43,7 +43,7 @@ from hazeflow.streaming.chain import Chain, MeanStage
 from hazeflow.streaming.partition_means import start_partition_means
 from hazeflow.streaming.replay import Replay
 from hazeflow.streaming.revisions import RevisionLog, to_table
-from hazeflow.streaming.runs import Run
+from hazeflow.streaming.runs import Run, wait_for
 
 _STREAM = all_of(RUN, LOG_SETTINGS)
 _OUTPUT = folder_option("--output", "where the result is kept")
@@ -65,30 +65,24 @@ _READINGS = all_of(
 @command(RAW_LOG, CITY_LOG, _QUARANTINE, _STREAM)
 def per_city(spark: SparkSession, args: Namespace) -> None:
     """Stage one: turn raw payloads into readings keyed by city."""
-    stage_one.start_per_city(
-        log_at(spark, args.raw_log, args).stream(),
-        log_at(spark, args.city_log, args),
-        Journal(Folder(spark, args.quarantine), REJECT_SCHEMA),
-        run_of(spark, args),
-    ).awaitTermination()
+    records, city_log = _records(spark, args.raw_log, args), log_at(spark, args.city_log, args)
+    quarantine = Journal(Folder(spark, args.quarantine), REJECT_SCHEMA)
+    wait_for(stage_one.start_per_city(records, city_log, quarantine, run_of(spark, args)))
 
 
 @command(RAW_LOG, CITY_LOG, folder_option("--report", "where blockages are reported"), _STREAM)
 def per_city_strict(spark: SparkSession, args: Namespace) -> None:
     """Stage one, ending with an error at the first invalid record."""
-    stage_one.start_strict_per_city(
-        log_at(spark, args.raw_log, args).stream(),
-        log_at(spark, args.city_log, args),
-        StoredTable(Folder(spark, args.report), BLOCKAGE_SCHEMA),
-        run_of(spark, args),
-    ).awaitTermination()
+    records, city_log = _records(spark, args.raw_log, args), log_at(spark, args.city_log, args)
+    report = StoredTable(Folder(spark, args.report), BLOCKAGE_SCHEMA)
+    wait_for(stage_one.start_strict_per_city(records, city_log, report, run_of(spark, args)))
 
 
 @command(CITY_LOG, _MEAN_STAGE, _STREAM)
 def means(spark: SparkSession, args: Namespace) -> None:
     """Stage two: publish each city's revised mean per window."""
-    records = log_at(spark, args.city_log, args).stream()
-    _mean_stage(spark, args).start(records, run_of(spark, args)).awaitTermination()
+    records = _records(spark, args.city_log, args)
+    wait_for(_mean_stage(spark, args).start(records, run_of(spark, args)))
 
 
 @command(RAW_LOG, CITY_LOG, _QUARANTINE, _MEAN_STAGE, _STREAM)
@@ -110,10 +104,10 @@ def chain(spark: SparkSession, args: Namespace) -> None:
 @command(MEAN_LOG, _OUTPUT, WINDOW_SIZE, _STREAM)
 def mean_table(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table of the current mean per city and window."""
-    records = log_at(spark, args.mean_log, args).stream()
+    records = _records(spark, args.mean_log, args)
     table = live_tables.mean_table(Folder(spark, args.output))
     run = run_of(spark, args)
-    live_tables.start_mean_table(records, table, run, args.window).awaitTermination()
+    wait_for(live_tables.start_mean_table(records, table, run, args.window))
 
 
 @command(CITY_LOG, _OUTPUT, WINDOW_AND_GRACE, _STREAM)
@@ -122,27 +116,27 @@ def live_windows(spark: SparkSession, args: Namespace) -> None:
 
     The readings that it drops as late can be added afterwards with repair-windows.
     """
-    readings = readings_in(log_at(spark, args.city_log, args).stream())
+    readings = readings_in(_records(spark, args.city_log, args))
     publish = to_table(window_table(Folder(spark, args.output)), most_complete)
     run = run_of(spark, args)
-    start_partition_means(readings, publish, run, args.window, grace_of(args)).awaitTermination()
+    wait_for(start_partition_means(readings, publish, run, args.window, grace_of(args)))
 
 
 @command(CITY_LOG, _OUTPUT, _STREAM)
 def latest(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table of each city's most recent reading."""
-    records = log_at(spark, args.city_log, args).stream()
+    records = _records(spark, args.city_log, args)
     table = live_tables.latest_table(Folder(spark, args.output))
-    live_tables.start_latest_table(records, table, run_of(spark, args)).awaitTermination()
+    wait_for(live_tables.start_latest_table(records, table, run_of(spark, args)))
 
 
 @command(RAW_LOG, _OUTPUT, WINDOW_AND_GRACE, _STREAM)
 def reject_rates(spark: SparkSession, args: Namespace) -> None:
     """Log the revised share of invalid raw records per window."""
-    records = log_at(spark, args.raw_log, args).stream()
+    records = _records(spark, args.raw_log, args)
     log = RevisionLog(Folder(spark, args.output), stage_one.REJECT_RATE_SCHEMA, ["window_start"])
     rates = stage_one.reject_rates(records, args.window, grace_of(args))
-    run_of(spark, args).each_change(rates, log.publish).awaitTermination()
+    wait_for(run_of(spark, args).each_change(rates, log.publish))
 
 
 @command(
@@ -220,6 +214,10 @@ def silences(spark: SparkSession, args: Namespace) -> None:
     _feed_readings(spark, args, start)
 
 
+def _records(spark: SparkSession, address: str, args: Namespace) -> DataFrame:
+    return log_at(spark, address, args).stream()
+
+
 def _mean_stage(spark: SparkSession, args: Namespace) -> MeanStage:
     mean_log = log_at(spark, args.mean_log, args)
     return MeanStage(mean_log, args.window, grace_of(args), args.shared_clock)
@@ -230,7 +228,7 @@ def _feed_readings(
 ) -> None:
     run = run_of(spark, args)
     if args.city_log:
-        start(readings_in(log_at(spark, args.city_log, args).stream()), run).awaitTermination()
+        wait_for(start(readings_in(_records(spark, args.city_log, args)), run))
         return
     archive = read_any_table(Folder(spark, args.replay), READING_SCHEMA)
     replay = Replay.in_time_order(archive, args.deliveries)

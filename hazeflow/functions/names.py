@@ -3,13 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark has no normalisation function, but ships this library for its collations.
-_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+# Spark has no Unicode normalisation, and its lower case depends on the JVM's locale. These two
+# libraries, which it ships, fill the gaps without a trip to Python.
+_COMPOSE = "com.ibm.icu.text.Normalizer", "compose"
+_LOWER = "org.apache.commons.lang3.StringUtils", "toRootLowerCase"
 
 
 def folded_name(name: Column) -> Column:
     """A non-null ``name`` in NFC and lower case, with tidied ASCII white space. Accents stay."""
-    composed = F.java_method(F.lit(_ICU_NORMALIZER), F.lit("compose"), name, F.lit(False))
-    # The root collation makes lower case independent of the JVM's locale.
-    lowered = F.lower(F.collate(composed, "UNICODE")).cast("string collate UTF8_BINARY")
+    with_compatibility_forms = F.lit(False)
+    composed = F.java_method(*map(F.lit, _COMPOSE), name, with_compatibility_forms)
+    lowered = F.java_method(*map(F.lit, _LOWER), composed)
     return F.trim(F.regexp_replace(lowered, r"\s+", " "))

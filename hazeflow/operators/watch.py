@@ -7,68 +7,51 @@ from pyspark.sql import functions as F
 
 from hazeflow.functions.aqi import POLLUTED_ABOVE, UNHEALTHY_ABOVE
 from hazeflow.functions.times import micros, micros_between, slot
-from hazeflow.operators.groups import Groups, Previous, RowNumber, per_group
+from hazeflow.operators.groups import Groups, Previous, RunningSum, per_group
 from hazeflow.operators.readings import complete, finite
-from hazeflow.sources.tables import TIME_ORDER
+from hazeflow.sources.tables import POSITION_COLUMNS, READING_SCHEMA, TIME_ORDER
 
 RAISED = "raised"
 CLEARED = "cleared"
 SILENCE = timedelta(hours=2)
 
-ALERT_SCHEMA = "city string, alert_no bigint, action string, ts timestamp, aqi double"
-ALERT_STATE_SCHEMA = "city string, n_changes bigint"
+ALERT_SCHEMA = f"{READING_SCHEMA}, alert_no bigint, action string"
 SILENCE_SCHEMA = "city string, last_ts timestamp, resumed_ts timestamp"
 PAUSE_SCHEMA = f"{SILENCE_SCHEMA}, known_ts timestamp"
 
 
 def alert_changes(
     readings: DataFrame,
-    state: DataFrame,
+    last_changes: DataFrame,
     raise_above: float = UNHEALTHY_ABOVE,
     clear_at: float = POLLUTED_ABOVE,
 ) -> DataFrame:
-    """The alerts that ``readings`` raise and clear, given each city's ``n_changes`` so far.
+    """The readings that raise or clear an alert, given the last such change of each city.
 
-    Readings between the two levels change nothing. Among the others, the changes are exactly the
-    switches between high and low, which can be found without walking through a city in sequence.
+    Readings between the two levels change nothing, nor do those from before the last change. Among
+    the others, the changes are exactly the switches between high and low, which can be found
+    without walking through a city in sequence.
     """
     if clear_at > raise_above:
         raise ValueError("an alert cannot clear at a level that would raise it")
+    action = F.when(F.col("aqi") > raise_above, RAISED).when(F.col("aqi") <= clear_at, CLEARED)
+    signals = finite(readings).withColumn("action", action).where(F.col("action").isNotNull())
 
-    def find_switches(rows: DataFrame, cities: Groups) -> DataFrame:
-        marked = cities.scan(rows, TIME_ORDER, was_high=Previous("is_high"))
-        switches = marked.where(~F.col("was_high").eqNullSafe(F.col("is_high")))
-        return cities.scan(switches, TIME_ORDER, switch_no=RowNumber())
-
-    signals = (
-        finite(readings)
-        .withColumn("is_high", F.col("aqi") > raise_above)
-        .where(F.col("is_high") | (F.col("aqi") <= clear_at))
-    )
-    # Raises are a city's odd changes. If the count disagrees, the first signal here merely
-    # repeated the city's state and is no change.
-    earlier = F.zeroifnull("n_changes")
-    counted = earlier + F.col("switch_no")
-    change_no = counted - ((counted % 2 == 1) != F.col("is_high")).cast("bigint")
-    return (
-        per_group(signals, ["city"], find_switches)
-        .join(state, "city", "left")
-        .where(change_no > earlier)
-        .select(
-            "city",
-            F.shiftright(change_no + 1, 1).alias("alert_no"),
-            F.when(F.col("is_high"), RAISED).otherwise(CLEARED).alias("action"),
-            "ts",
-            "aqi",
-        )
+    position = F.struct(*TIME_ORDER)
+    last = F.struct(position.alias("position"), "alert_no", "action").alias("last")
+    recent = signals.join(last_changes.select("city", last), "city", "left").where(
+        F.col("last").isNull() | (position > F.col("last.position"))
     )
 
-
-def alert_state_after(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each city's number of changes once ``changes`` are made; it is odd while an alert stands."""
-    n_changes = 2 * F.col("alert_no") - (F.col("action") == RAISED).cast("bigint")
-    counts = state.unionByName(changes.select("city", n_changes.alias("n_changes")))
-    return counts.groupBy("city").agg(F.max("n_changes").alias("n_changes"))
+    def find_switches(rows: DataFrame, cities: Groups) -> DataFrame:
+        marked = cities.scan(rows, TIME_ORDER, before=Previous("action"))
+        standing = F.coalesce("before", "last.action", F.lit(CLEARED))
+        raises = RunningSum((F.col("action") == RAISED).cast("bigint"))
+        counted = cities.scan(marked.where(F.col("action") != standing), TIME_ORDER, raises=raises)
+        alert_no = (F.zeroifnull("last.alert_no") + F.col("raises")).alias("alert_no")
+        return counted.select(*POSITION_COLUMNS, "city", "aqi", alert_no, "action")
+
+    return per_group(recent, ["city"], find_switches, gauge=signals)
 
 
 def pauses(readings: DataFrame, last_seen: DataFrame, limit: timedelta = SILENCE) -> DataFrame:

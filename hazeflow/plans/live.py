@@ -91,7 +91,7 @@ def aqi_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts, run = monitors.alert_log(output / "alerts"), Run(output / "checkpoint")
     replay = Replay.in_time_order(read_table(spark, data_dir, "readings"))
     replay.through(lambda readings: monitors.start_alerts(readings, alerts, run))
-    return alerts.read()
+    return alerts.read().select("city", "alert_no", "action", "ts", "aqi")
 
 
 def silent_cities_stream(spark: SparkSession, data_dir: str) -> DataFrame:

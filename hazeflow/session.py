@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot key of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings compress to a few bytes, so even a small shuffle partition is worth a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Write a few days or deliveries side by side instead of sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streaming state lives on disk instead of the heap, and only its changes are uploaded.
@@ -27,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_CHANGING_SETTINGS = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,15 +55,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
+    """Change settings of the session for the length of a block, one thread at a time."""
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            _assign(spark, settings)
+            yield
+        finally:
+            _assign(spark, before)
+
+
+def _assign(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
             spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from hazeflow.functions.binary import bytes_to_long, long_to_bytes
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
-from hazeflow.sources.tables import POSITION_COLUMNS, RECORD_SCHEMA, read_parquet, stream_parquet
+from hazeflow.sources.tables import (
+    POSITION_COLUMNS,
+    RECORD_SCHEMA,
+    read_parquet,
+    read_paths,
+    stream_parquet,
+)
 
 TOPIC_SCHEME = "kafka://"
 
@@ -60,8 +66,9 @@ class FolderLog:
 
     def read(self) -> DataFrame:
         """All records; those of a log with key partitions also tell their ``out_partition``."""
-        extra = ", out_partition int" if self.key_partitions else ""
-        return read_parquet(self.folder, RECORD_SCHEMA + extra)
+        if self.key_partitions:
+            return read_parquet(self.folder, f"{RECORD_SCHEMA}, out_partition int")
+        return read_paths(self.folder.spark, [self.folder.path], RECORD_SCHEMA)
 
     def stream(self) -> DataFrame:
         """All records, from the earliest on, as a stream."""

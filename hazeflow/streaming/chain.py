@@ -13,11 +13,9 @@ from hazeflow.sources.logs import Log
 from hazeflow.streaming.partition_means import start_partition_means
 from hazeflow.streaming.per_city import start_per_city
 from hazeflow.streaming.revisions import to_mean_log
-from hazeflow.streaming.runs import Run
+from hazeflow.streaming.runs import Run, wait_for
 from hazeflow.streaming.watermark_means import windowed_stats
 
-_WATCH_SECONDS = 1
-
 
 @dataclass(frozen=True)
 class MeanStage:
@@ -62,14 +60,11 @@ class Chain:
     def run_to_end(self) -> None:
         """Catch up stage by stage or, with an interval, run side by side until one stage ends."""
         if self.run.interval is None:
-            self.start_per_city().awaitTermination()
-            self.start_means().awaitTermination()
+            wait_for(self.start_per_city())
+            wait_for(self.start_means())
             return
-        stages = [self.start_per_city()]
+        first = self.start_per_city()
         try:
-            stages.append(self.start_means())
-            while not any(stage.awaitTermination(_WATCH_SECONDS) for stage in stages):
-                continue
+            wait_for(first, self.start_means())
         finally:
-            for stage in stages:
-                stage.stop()
+            first.stop()

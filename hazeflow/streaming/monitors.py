@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeflow.functions.aqi import POLLUTED_ABOVE, UNHEALTHY_ABOVE
 from hazeflow.operators import watch
+from hazeflow.operators.changelog import latest_readings
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
 from hazeflow.sources.stored_table import StoredTable
@@ -18,7 +19,7 @@ from hazeflow.streaming.state import CarriedState
 
 
 def alert_log(folder: Folder) -> Journal:
-    """Every raising and clearing of an alert."""
+    """Every raising and clearing of an alert, with the reading that caused it."""
     return Journal(folder, watch.ALERT_SCHEMA).create()
 
 
@@ -31,15 +32,15 @@ def start_alerts(
 ) -> StreamingQuery:
     """Log an alert when a city's AQI rises above one level, and its end when it falls to another.
 
-    Readings act in time order within a batch. One that arrives after newer ones acts on arrival.
+    The state is each city's last change. Readings that are resent or older than it do nothing.
     """
-    state = CarriedState(run.checkpoint / "cities", watch.ALERT_STATE_SCHEMA)
+    state = CarriedState(run.checkpoint / "cities", watch.ALERT_SCHEMA)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         earlier = state.before(batch)
         changes = watch.alert_changes(rows, earlier, raise_above, clear_at)
         logged = read_parquet(alerts.append(changes, batch.name).folder, alerts.schema)
-        state.save(watch.alert_state_after(earlier, logged), batch)
+        state.save(latest_readings(earlier.unionByName(logged)), batch)
 
     return run.each_batch(readings, handle)
 

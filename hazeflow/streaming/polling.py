@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 
 from hazeflow.jobs.collect import Collector
 from hazeflow.sources.files import Folder
-from hazeflow.streaming.runs import MicroBatch, Run
+from hazeflow.streaming.runs import MicroBatch, Run, wait_for
 
 PAUSE = timedelta(seconds=180)
 
-_WATCH_SECONDS = 0.05
-
 
 def poll(
     collector: Collector,
@@ -40,11 +38,4 @@ def poll(
     if not may_poll():
         return
     ticks = checkpoint.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    query = Run(checkpoint, pause).each_batch(ticks, on_tick)
-    try:
-        while query.isActive and not at_limit.wait(_WATCH_SECONDS):
-            continue
-    finally:
-        query.stop()
-    if failure := query.exception():
-        raise failure
+    wait_for(Run(checkpoint, pause).each_batch(ticks, on_tick), until=at_limit.is_set)

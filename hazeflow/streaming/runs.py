@@ -1,5 +1,6 @@
 """Starting a streaming job, and handing its micro-batches to idempotent writers."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -18,6 +19,8 @@ from hazeflow.session import (
 from hazeflow.sources.files import Folder
 from hazeflow.sources.workspace import cached
 
+_WATCH_SECONDS = 0.1
+
 # On a local disk, Spark's default checkpoint manager starts several processes for every rename.
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -100,3 +103,20 @@ class Run:
             SHUFFLE_PARTITIONS_SETTING: str(partitions),
             "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
         }
+
+
+def wait_for(*queries: StreamingQuery, until: Callable[[], bool] = lambda: False) -> None:
+    """Wait until a query ends, a condition holds or the user interrupts, and then stop them all.
+
+    If a query ended with an error, that error is raised.
+    """
+    try:
+        while not until():
+            for query in queries:
+                if not query.isActive:
+                    query.awaitTermination()
+                    return
+            time.sleep(_WATCH_SECONDS)
+    finally:
+        for query in queries:
+            query.stop()

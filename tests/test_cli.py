@@ -6,13 +6,14 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hazeflow.cli import build_parser
 from hazeflow.cli.collect import TOKEN_VARIABLE
 from hazeflow.cli.options import duration
 from hazeflow.jobs.archive import reading_archive
 from hazeflow.jobs.window_tables import window_table
-from hazeflow.sources.tables import READING_SCHEMA
+from hazeflow.sources.tables import READING_SCHEMA, RESPONSE_SCHEMA
 from hazeflow.streaming import live_tables
 from tests.builders import Inbox, at, body, in_one_partition, payload
 from tests.compare import rows_of
@@ -70,6 +71,19 @@ def test_from_the_feed_to_every_table(hazeflow, folder, monkeypatch):
     assert "cities" in hazeflow("count-records cities=~/city --output ~/counts --checkpoint ~/c4")
 
 
+def test_a_backfilled_raw_log_is_monitored_and_stops_a_strict_run(hazeflow, spark, folder):
+    answers = [(at("00:00"), "s", body(payload(aqi=aqi)), None) for aqi in (1, "-")]
+    Inbox(folder / "saved", RESPONSE_SCHEMA).deliver(in_one_partition(answers))
+    log = "--raw-log ~/raw"
+    hazeflow(f"backfill-raw-log --responses ~/saved {log} --unpublished ~/rest --batch-name old")
+    hazeflow(f"reject-rates {log} --output ~/rates --checkpoint ~/c1")
+    assert rows_of(spark.read.parquet((folder / "rates").path), "reject_share") == [(0.5,)]
+
+    with pytest.raises(StreamingQueryException):
+        hazeflow(f"per-city-strict {log} --city-log ~/city --report ~/report --checkpoint ~/c2")
+    assert "bad_aqi" in hazeflow("show-table blockages --table ~/report")
+
+
 @pytest.mark.usefixtures("archived_readings")
 def test_backfills_and_repairs(hazeflow, spark, folder):
     source = "--readings ~/readings --batch-name old"

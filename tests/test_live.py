@@ -49,11 +49,12 @@ def test_alerts_have_hysteresis_across_deliveries_and_crashes(folder, deliver, r
         monitors.start_alerts(deliver(*rows), alerts, run).awaitTermination()
 
     feed((at("01:00"), "A", 90.0), (at("02:00"), "A", 150.0), (at("03:00"), "A", 150.5))
-    feed((at("04:00"), "A", 200.0), (at("05:00"), "A", 100.5), (at("05:00"), "B", math.inf))
+    resent, not_finite = (at("01:00"), "A", 90.0), (at("05:00"), "B", math.inf)
+    feed(resent, (at("04:00"), "A", 200.0), (at("05:00"), "A", 100.5), not_finite)
     forget_last_commit(run)
     feed((at("06:00"), "A", 100.0), (at("06:00"), "A", 160.0))
     assert_same_rows(
-        alerts.read(),
+        alerts.read().select("city", "alert_no", "action", "ts", "aqi"),
         [
             ("A", 1, "raised", at("03:00"), 150.5),
             ("A", 1, "cleared", at("06:00"), 100.0),

@@ -112,6 +112,13 @@ def test_new_records_get_unique_positions_that_rise_from_batch_to_batch(spark, f
     assert [row.record_value for row in written] == [b"first"] * 20 + [b"second"] * 20
 
 
+def test_a_log_stays_readable_when_its_writers_partition_differently(spark, folder):
+    batch = records(spark, [(b"a", b"1"), (b"b", b"2")])
+    FolderLog(folder, key_partitions=4).append(batch, "backfill")
+    FolderLog(folder).append(batch, "live")
+    assert_same_rows(FolderLog(folder).read(), rows_of(batch) * 2)
+
+
 def test_topics_are_read_from_the_start_and_written_durably(spark):
     log = open_log(spark, "kafka://one:9092,two:9092/air", options={"maxOffsetsPerTrigger": "5"})
     assert isinstance(log, TopicLog)
