@@ -15,6 +15,7 @@ from hazeflow.cli.options import (
     folder_option,
     grace_of,
     log_at,
+    log_option,
     option,
 )
 from hazeflow.jobs import archive, collect, window_tables
@@ -108,6 +109,13 @@ def archive_city_log(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command(MEAN_LOG, log_option("--into", "the new log"), _BATCH_NAME, LOG_SETTINGS)
+def compact_mean_log(spark: SparkSession, args: Namespace) -> None:
+    """Start a new mean log with only the current mean of each window."""
+    records = log_at(spark, args.mean_log, args).read()
+    archive.compact_mean_log(records, log_at(spark, args.into, args), args.batch_name)
+
+
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_parquet(Folder(spark, args.responses), RESPONSE_SCHEMA)
 
@@ -128,4 +136,5 @@ COMMANDS = (
     backfill_city_log,
     backfill_mean_log,
     archive_city_log,
+    compact_mean_log,
 )

@@ -1,13 +1,19 @@
-"""Move data between the binary logs and typed archives, in both directions."""
+"""Archive, backfill and compact the binary logs."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from hazeflow.functions.times import WINDOW
+from hazeflow.operators.changelog import current_means, last_revisions
 from hazeflow.operators.log_health import ARCHIVE_SCHEMA, without_resends
 from hazeflow.operators.readings import complete
-from hazeflow.operators.records import encode_means, encode_readings, is_reading_record
+from hazeflow.operators.records import (
+    encode_means,
+    encode_readings,
+    is_reading_record,
+    revisions_in,
+)
 from hazeflow.operators.windows import window_stats
 from hazeflow.sources.files import Folder
 from hazeflow.sources.logs import Log
@@ -41,3 +47,11 @@ def backfill_mean_log(
 ) -> None:
     """Publish the final mean of every window of archived readings, late ones included."""
     mean_log.append(encode_means(window_stats(complete(readings), size)), batch_name)
+
+
+def compact_mean_log(records: DataFrame, compacted: Log, batch_name: str) -> None:
+    """Start another log with just the current mean of each window, for consumers that join late.
+
+    Superseded revisions, deleted windows and unreadable records are left behind.
+    """
+    compacted.append(encode_means(current_means(last_revisions(revisions_in(records)))), batch_name)

@@ -16,6 +16,8 @@ from hazeflow.sources.workspace import stashed
 
 NEIGHBOUR_RADIUS_KM = 25.0
 
+_ABSURD_AQI = 1e5
+
 
 def located_daily_means(raw_records: DataFrame) -> DataFrame:
     """Each city's mean AQI per UTC day, with the latest valid position that it reported.
@@ -40,13 +42,24 @@ def located_daily_means(raw_records: DataFrame) -> DataFrame:
 def compare_with_neighbours(daily: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
     """Set each located daily mean beside the mean of the other cities within the radius."""
     cities = _with_points(daily, radius_km)
-    # Stashed, the totals are joined by broadcast if small, and else with skew handling.
+    mean = F.col("mean_aqi")
+    # A city's own mean is subtracted from the sum in its reach. Absurd means are summed apart, or
+    # that subtraction would cancel the neighbours of just the city that needs exposing.
+    is_absurd = F.abs(mean) > _ABSURD_AQI
+    usual, absurd = F.when(is_absurd, 0.0).otherwise(mean), F.when(is_absurd, mean).otherwise(0.0)
+    sites = _sites(cities, F.sum(usual).alias("usual"), F.sum(absurd).alias("absurd"))
+    # Stashed, the sums are joined by broadcast if small, and else with skew handling.
     around = stashed(
-        proximity.within_reach(_sites(cities), "utc_day")
+        proximity.within_reach(sites, "utc_day", ["n", "usual", "absurd"])
         .groupBy("utc_day", "point")
-        .agg((F.sum("n") - 1).alias("n_neighbours"), F.sum("total").alias("total"))
+        .agg(
+            (F.sum("n") - 1).alias("n_neighbours"),
+            F.sum("usual").alias("usual"),
+            F.sum("absurd").alias("absurd"),
+        )
     )
-    neighbour_mean = F.try_divide(F.col("total") - F.col("mean_aqi"), F.col("n_neighbours"))
+    others = (F.col("usual") - usual) + (F.col("absurd") - absurd)
+    neighbour_mean = F.try_divide(others, F.col("n_neighbours"))
     return cities.join(around, ["utc_day", "point"]).select(
         "city", "utc_day", "mean_aqi", "n_neighbours", neighbour_mean.alias("neighbour_mean")
     )
@@ -92,8 +105,6 @@ def _with_points(daily: DataFrame, radius_km: float) -> DataFrame:
     return stashed(daily.select("city", "utc_day", "mean_aqi", point.alias("point")))
 
 
-def _sites(cities: DataFrame) -> DataFrame:
-    """Cities that share a position act as one site."""
-    return cities.groupBy("utc_day", "point").agg(
-        F.count("*").alias("n"), F.sum("mean_aqi").alias("total")
-    )
+def _sites(cities: DataFrame, *amounts: Column) -> DataFrame:
+    """Cities that share a position act as one site, of weight ``n``."""
+    return cities.groupBy("utc_day", "point").agg(F.count("*").alias("n"), *amounts)

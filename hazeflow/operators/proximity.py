@@ -8,7 +8,7 @@ of n sites the work per site grows with the square root of n.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,28 +49,31 @@ def patch_of(position: Column) -> Column:
     return _cube(position, _PATCH_LEVEL)
 
 
-def within_reach(sites: DataFrame, layer: str, few_sites: int = FEW_SITES) -> DataFrame:
+def within_reach(
+    sites: DataFrame, layer: str, amounts: Sequence[str] = ("n",), few_sites: int = FEW_SITES
+) -> DataFrame:
     """What lies within the radius of each site, itself included, among the sites of its layer.
 
-    ``sites`` has one row per ``layer`` and ``point``, with the numbers ``n`` and ``total``. For
-    each of them the result has rows that divide the sites in reach into disjoint bundles, each with
-    the ``patch`` that it lies in and its summed ``n`` and ``total``.
+    ``sites`` has one row per ``layer`` and ``point``. For each of them the result has rows that
+    divide the sites in reach into disjoint bundles, each with the ``patch`` that it lies in and the
+    sums of its ``amounts``.
     """
+    sums = [F.sum(name).alias(name) for name in amounts]
     level = _TOP_LEVEL
     # The rim holds the pairs of an own cube and another that it may reach in part.
     probes = _placed(sites, layer, level).withColumn("cube", F.explode(_top_cubes_in_reach()))
     rim = probes.select(layer, "own", "cube").distinct()
     bundles = []
     while level < _LAST_LEVEL and _is_crowded(sites, layer, level, few_sites):
-        opened = stashed(_opened(rim, _subcubes(sites, layer, level), layer))
+        opened = stashed(_opened(rim, _subcubes(sites, layer, level, sums), layer))
         level += 1
         placed = _placed(sites, layer, level)
-        totals = opened.where("is_inside").groupBy(layer, "own", "patch").agg(*_summed())
+        totals = opened.where("is_inside").groupBy(layer, "own", "patch").agg(*sums)
         bundles.append(placed.join(totals, [layer, "own"]))
         rim = opened.where(~F.col("is_inside")).select(layer, "own", "cube")
         probes = _on_all_cores(rim).join(placed, [layer, "own"])
     bundles.append(_sites_in_reach(probes, sites, layer, level))
-    columns = layer, "point", "patch", "n", "total"
+    columns = layer, "point", "patch", *amounts
     return reduce(DataFrame.unionByName, (bundle.select(*columns) for bundle in bundles))
 
 
@@ -95,7 +98,7 @@ def _is_crowded(sites: DataFrame, layer: str, level: int, few_sites: int) -> boo
     return not counts.where(F.col("count") > few_sites).isEmpty()
 
 
-def _subcubes(sites: DataFrame, layer: str, level: int) -> DataFrame:
+def _subcubes(sites: DataFrame, layer: str, level: int, sums: list[Column]) -> DataFrame:
     """The occupied cubes of the next level, with their totals and the box around their sites."""
     position = F.col("point")
     return sites.groupBy(
@@ -106,7 +109,7 @@ def _subcubes(sites: DataFrame, layer: str, level: int) -> DataFrame:
     ).agg(
         F.struct(*(F.min(position[axis]).alias(axis) for axis in _AXES)).alias("low"),
         F.struct(*(F.max(position[axis]).alias(axis) for axis in _AXES)).alias("high"),
-        *_summed(),
+        *sums,
     )
 
 
@@ -122,13 +125,14 @@ def _opened(rim: DataFrame, subcubes: DataFrame, layer: str) -> DataFrame:
     ]
     touches = _is_in_reach(F.greatest(*gap, F.lit(0.0)) for gap in gaps)
     is_inside = _is_in_reach(F.least(*gap) for gap in gaps)
-    pair = F.col("box.subcube").alias("own"), F.col("subcube").alias("cube")
     return (
         _on_all_cores(rim)
         .join(own_boxes, [layer, "own"])
         .join(subcubes, [layer, "cube"])
         .where(touches)
-        .select(layer, *pair, is_inside.alias("is_inside"), "patch", "n", "total")
+        .withColumns({"own": F.col("box.subcube"), "cube": F.col("subcube")})
+        .withColumn("is_inside", is_inside)
+        .drop("box", "subcube", "low", "high")
     )
 
 
@@ -145,10 +149,6 @@ def _is_in_reach(offsets: Iterable[Column]) -> Column:
     return sum(offset * offset for offset in offsets) <= _REACH**2
 
 
-def _summed() -> list[Column]:
-    return [F.sum("n").alias("n"), F.sum("total").alias("total")]
-
-
 def _on_all_cores(rim: DataFrame) -> DataFrame:
     """Opening multiplies the rows, so the size of the rim says too little about the work."""
     return rim.repartition(rim.sparkSession.sparkContext.defaultParallelism, *rim.columns)

@@ -61,6 +61,13 @@ def mean_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("key_hex", "value_hex", "city", "window_start", "mean_aqi")
 
 
+def mean_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a mean log with one record per current mean, so that a new consumer catches up fast."""
+    compacted = FolderLog(new_folder(spark, "compacted-mean-log"))
+    archive.compact_mean_log(read_table(spark, data_dir, "mean_records"), compacted, "compaction")
+    return decode_means(compacted.read()).select("city", "window_start", "mean_aqi")
+
+
 def city_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the city log as typed readings by day, without the copies that were resent."""
     output = new_folder(spark, "city-archive")

@@ -17,6 +17,8 @@ WINDOW same_key AS (PARTITION BY city, window_start)
 QUALIFY row_number() OVER (same_key ORDER BY seq DESC, log_partition DESC) = 1 AND NOT is_delete
 """
 
+COMPACTED_MEANS = f"SELECT city, window_start, mean_aqi FROM ({CURRENT_WINDOW_MEANS})"
+
 REVISION_DRIFT = f"""
 WITH {MEAN_LOG},
 histories AS (

@@ -92,7 +92,8 @@ def test_backfills_and_repairs(hazeflow, spark, folder):
     hazeflow("live-windows --city-log ~/city --output ~/windows --checkpoint ~/checkpoint")
     hazeflow(f"repair-windows {source} --table ~/windows --corrections ~/fixed")
     assert "160.0" in hazeflow("show-log city --log ~/city")
-    assert "180.0" in hazeflow("show-log mean --log ~/means")
+    hazeflow("compact-mean-log --mean-log ~/means --into ~/compacted --batch-name start")
+    assert "180.0" in hazeflow("show-log mean --log ~/compacted")
     corrections = spark.read.parquet((folder / "fixed").path)
     assert rows_of(corrections, "n_late", "old_mean", "new_mean") == [(1, 200, 180)]
 

@@ -50,6 +50,7 @@ CROSS_CHECKS = {
     logs.current_window_means: logs_sql.CURRENT_WINDOW_MEANS,
     logs.mean_revision_drift: logs_sql.REVISION_DRIFT,
     logs.city_log_balance: logs_sql.PARTITION_BALANCE,
+    logs.mean_log_compaction: logs_sql.COMPACTED_MEANS,
     logs.city_log_archive: logs_sql.READINGS_WITHOUT_RESENDS,
     arrivals.running_mean_updates: arrivals_sql.RUNNING_MEANS,
     arrivals.late_readings: arrivals_sql.LATE_READINGS,

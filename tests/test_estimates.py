@@ -1,6 +1,8 @@
 """Sketches against exact answers, and models against held-out days."""
 
+import itertools
 import math
+import random
 from datetime import timedelta
 
 import numpy as np
@@ -28,6 +30,21 @@ def worsened_from(rows, start):
     return rows.withColumn("aqi", F.when(is_changed, 500.0).otherwise(F.col("aqi")))
 
 
+@pytest.fixture(scope="module")
+def rhythmic(spark):
+    """Ten days of cities named "<peak hour>/<level>", with noise and with rows to be ignored."""
+    dice = random.Random(6)
+    rows = []
+    for hour in range(10 * 24):
+        ts = at("00:00") + timedelta(hours=hour)
+        for peak, level in itertools.product([0, 6, 12, 18], [30, 60, 150, 250]):
+            curve = 1 + 0.5 * math.cos((hour - peak) * math.tau / 24)
+            rows.append((ts, f"{peak}/{level}", level * curve * dice.uniform(0.95, 1.05)))
+        junk = dice.choice([None, math.nan, math.inf, -5.0, 999.0])
+        rows += [(ts + timedelta(days=5), "0/30", junk), (ts, None, 50.0), (ts, "0/0", 0.0)]
+    return readings(spark, rows + rows[::7])
+
+
 def test_percentiles_are_within_one_percent_in_rank(spark, data_dir):
     exact = {city: rows.aqi for city, rows in archive(data_dir).groupby("city")}
     estimates = cities.aqi_percentiles_approx(spark, data_dir).collect()
@@ -155,6 +172,27 @@ def test_estimates_use_neither_the_test_day_nor_fine_particles(spark):
     assert [row.estimated_aqi for row in result] == pytest.approx([40, 500, 60], rel=0.01)
 
 
+def test_forecasts_learn_a_daily_rhythm(rhythmic):
+    forecasts = window_forecast.backtest(rhythmic).collect()
+    assert len(forecasts) == 17 * 48
+    _, _, actual, earlier, predicted = map(np.array, zip(*forecasts))
+    assert np.linalg.norm(predicted - actual) < 0.5 * np.linalg.norm(earlier - actual)
+
+
+def test_warnings_tell_steadily_dirty_cities_from_clean_ones(rhythmic):
+    warnings = bad_days.backtest(rhythmic).collect()
+    assert len(warnings) == 17 * 3
+    assert all(abs(row.probability - row.is_bad) < 0.05 for row in warnings)
+
+
+def test_clusters_follow_the_peak_hour_and_not_the_level(rhythmic):
+    peak = F.substring_index("city", "/", 1)
+    clusters = profile_clusters.cluster(rhythmic).groupBy("cluster")
+    assert rows_of(clusters.agg(F.count_distinct(peak), F.count("*"))) == [
+        (number, 1, 4) for number in range(4)
+    ]
+
+
 def test_models_cope_with_air_that_never_changes(spark):
     times = [at("00:00") + timedelta(hours=hour) for hour in range(24 * 7)]
     rows = readings(spark, [(ts, city, 40.0) for ts in times for city in "ABC"])

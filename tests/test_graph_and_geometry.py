@@ -88,6 +88,12 @@ def test_neighbour_means_equal_those_of_all_pairs(spark):
     assert_same_rows(compare_with_neighbours(daily), expected)
 
 
+def test_an_absurd_mean_does_not_cancel_its_neighbours(spark):
+    daily = frame(spark, [("A", DAY, 1e30, 5, 5), ("B", DAY, 40.5, 5, 5.1)], DAILY_SCHEMA)
+    compared = compare_with_neighbours(daily).select("city", "neighbour_mean")
+    assert_same_rows(compared, [("A", 40.5), ("B", 1e30)])
+
+
 def test_regions_equal_the_components_of_all_pairs(spark):
     places = awkward_places()
     rows, daily = as_daily(spark, places)

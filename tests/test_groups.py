@@ -19,6 +19,7 @@ from hazeflow.operators.groups import (
     per_group,
     runs,
 )
+from hazeflow.operators.totals import with_group_totals
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -87,6 +88,14 @@ def test_runs_are_maximal_even_across_many_slices(spark, groups):
     assert_same_rows(runs(as_frame(spark, series), groups, ["ts"], "value"), expected)
 
 
+def test_salted_totals_reach_every_member_of_a_giant_group(spark):
+    rows = spark.range(30_000).withColumn("name", F.greatest(F.col("id"), F.lit(19_999)))
+    result = with_group_totals(rows, "name", "id", first=(F.min, "id"), size=(F.sum, F.lit(1)))
+    giant = [(member, 19_999, 0, 20_000) for member in range(20_000)]
+    loners = [(member, member, member, 1) for member in range(20_000, 30_000)]
+    assert_same_rows(result, giant + loners)
+
+
 def test_only_groups_that_are_both_large_and_above_their_share_are_hot(spark):
     def keyed(count):
         name = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
