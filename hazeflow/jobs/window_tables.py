@@ -37,7 +37,7 @@ def rebuild_from_responses(
 ) -> None:
     """Replace ``table`` by the window means of saved responses, and ``quarantine`` by the rejects.
 
-    Each body is parsed once. No reading is dropped as late.
+    The responses are read once. No reading is dropped as late.
     """
     with cached(verdicts_of(check_responses(spread(responses)))) as verdicts:
         quarantine.replace(rejects_of(verdicts))
