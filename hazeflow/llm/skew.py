@@ -4,7 +4,7 @@ Each key is salted into as many stripes as the session has shuffle partitions, b
 value that varies within the key. Only one row per stripe of a key ever meets in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,18 @@ def salted_join(
     return striped.join(copies, [key, "_stripe"], how).drop("_stripe")
 
 
+def with_key_totals(
+    rows: DataFrame, key: str, spread: Column | str, **amounts: Column
+) -> DataFrame:
+    """Add the sums of ``amounts`` over all rows of the same non-null ``key``."""
+    return _with_combined(F.sum, rows, key, spread, amounts)
+
+
+def with_key_least(rows: DataFrame, key: str, spread: Column | str, **values: Column) -> DataFrame:
+    """Add the minima of ``values`` over all rows of the same non-null ``key``."""
+    return _with_combined(F.min, rows, key, spread, values)
+
+
 def with_total_before(
     rows: DataFrame, name: str, amount: Column, key: str, spread: Column, ties: Sequence[str]
 ) -> DataFrame:
@@ -41,6 +53,16 @@ def with_total_before(
     )
 
 
+def _with_combined(
+    combine: Callable, rows: DataFrame, key: str, spread: Column | str, values: dict[str, Column]
+) -> DataFrame:
+    striped = _striped(rows, spread)
+    parts = (combine(value).alias(name) for name, value in values.items())
+    whole = {name: combine(name).over(Window.partitionBy(key)) for name in values}
+    combined = striped.groupBy(key, "_stripe").agg(*parts).withColumns(whole)
+    return striped.join(combined, [key, "_stripe"]).drop("_stripe")
+
+
 def _striped(rows: DataFrame, spread: Column | str) -> DataFrame:
     stripes = shuffle_partitions(rows.sparkSession)
     return rows.withColumn("_stripe", F.pmod(F.xxhash64(spread), F.lit(stripes)))
