@@ -3,8 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeflow.llm.corpus import read_corpus
+from hazeflow.llm.corpus import in_fold, read_corpus
+from hazeflow.llm.language.identifier import fit_language_model
+from hazeflow.llm.mixing.mixture import mix
+from hazeflow.llm.packing.sequences import pack
+from hazeflow.llm.packing.tokens import token_pieces
+from hazeflow.llm.quality import fit_quality_model, measured
+from hazeflow.llm.search.top_k import quantized, top_inner_products
+from hazeflow.llm.simhash.near_duplicates import near_duplicates
 from hazeflow.llm.suffix_dedup.repeats import remove_repeats
+from hazeflow.llm.urls.addresses import Rule
+from hazeflow.llm.urls.page_filter import judge_pages, mentions_spam
+from hazeflow.llm.warc.archives import read_archives
+from hazeflow.llm.warc.pages import archive_pages, page_index
+from hazeflow.sources.workspace import new_folder, stashed
+
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +37,55 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page allowed or blocked by ``URL_RULES``, or else by how often its host carries spam."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return judge_pages(pages, mentions_spam(F.col("html")), URL_RULES)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of a held-out third."""
+    held_out = in_fold(1, 3)
+    measures = stashed(measured(read_corpus(spark, data_dir, "documents")))
+    model = fit_quality_model(measures, read_corpus(spark, data_dir, "labels").where(~held_out))
+    score = model.score("statistics").alias("score")
+    scores = measures.select("doc_id", held_out.alias("held_out"), score)
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix whose sources weigh 1, 2 and 3 in turn."""
+    return mix(read_corpus(spark, data_dir, "documents")).usage()
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives in the shared folder, as those archives read back."""
+    archives = archive_pages(read_corpus(spark, data_dir, "pages"), new_folder(spark, "warc"))
+    return page_index(read_archives(archives))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum."""
+    pieces = token_pieces(read_corpus(spark, data_dir, "documents"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen a held-out quarter."""
+    docs, held_out = read_corpus(spark, data_dir, "documents"), in_fold(2, 4)
+    guess = fit_language_model(docs.where(~held_out)).identify(F.col("text"))
+    guesses = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guesses.select("doc_id", "held_out", "guess.*")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash and the first document of its group."""
+    return near_duplicates(read_corpus(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of each embedding whose id is divisible by 20."""
+    vectors = quantized(read_corpus(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
