@@ -1,5 +1,7 @@
 """Cluster cities by the shape of their daily AQI curve, whatever its level."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,6 +16,8 @@ _MAX_ITERATIONS = 100
 # Centres that move less than this have settled; typical distances are a thousand times greater.
 _TOLERANCE = 1e-3
 
+_log = logging.getLogger(__name__)
+
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
     """Each city's 24 means by UTC hour as a ``profile``, relative to their mean, the ``level``.
@@ -52,6 +56,7 @@ def cluster(readings: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
 def _assigned(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     # Spark's k-means fails unless at least two points differ.
     if len(profiles.select("profile").distinct().take(2)) < 2:
+        _log.warning("fewer than two different profiles; all cities form one cluster")
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(

@@ -1,5 +1,6 @@
 """Least squares, as all three predictive models use it."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 # A light ridge penalty keeps the fit defined when features are constant or collinear.
 _RIDGE = 1e-3
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -30,6 +33,7 @@ def fit_linear(
         (F.lit(1.0) if weight is None else weight).alias("weight"),
     )
     if len(training.select().take(len(features) + 2)) < len(features) + 2:
+        _log.warning("too few rows to fit %d features; using the untrained rule", len(features))
         return None
     model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(examples)
     terms = (float(factor) * feature for factor, feature in zip(model.coefficients, features))
