@@ -17,7 +17,7 @@ from hazeflow.functions.times import (
     utc_month_start,
     window_start,
 )
-from hazeflow.operators.groups import Groups, per_group
+from hazeflow.operators.groups import Groups, RunningSum, counted_quantile, per_group
 from hazeflow.operators.readings import complete, finite
 from hazeflow.operators.totals import with_group_totals
 from hazeflow.operators.windows import added_up, count_and_sum, mean_aqi, window_sums
@@ -164,22 +164,24 @@ def trends(readings: DataFrame, min_days: int = 7) -> DataFrame:
 
 
 def hour_of_day_profile(readings: DataFrame) -> DataFrame:
-    """The count, mean, exact median and exact 90th percentile per city and UTC hour of the day."""
+    """The count, mean, exact median and exact 90th percentile per city and UTC hour of the day.
 
-    def describe(rows: DataFrame, hours: Groups) -> DataFrame:
-        return (
-            hours.with_quantiles(rows, "aqi", median_aqi=0.5, p90_aqi=0.9)
-            .groupBy(*hours.keys)
-            .agg(
-                F.count("*").alias("n"),
-                F.avg("aqi").alias("mean_aqi"),
-                F.any_value("median_aqi").alias("median_aqi"),
-                F.any_value("p90_aqi").alias("p90_aqi"),
-            )
+    Each task counts its equal values first, so only distinct values are shuffled and sorted.
+    """
+
+    def describe(counts: DataFrame, hours: Groups) -> DataFrame:
+        sizes = counts.groupBy(*hours.keys).agg(F.sum("count").alias("n_values"))
+        ranked = hours.attach(hours.scan(counts, ["aqi"], _through=RunningSum("count")), sizes)
+        described = ranked.groupBy(*hours.keys, "n_values").agg(
+            (F.sum(F.col("aqi") * F.col("count")) / F.col("n_values")).alias("mean_aqi"),
+            counted_quantile("aqi", 0.5).alias("median_aqi"),
+            counted_quantile("aqi", 0.9).alias("p90_aqi"),
         )
+        return described.withColumnRenamed("n_values", "n")
 
     by_hour = finite(readings).select("city", utc_hour("ts").alias("utc_hour"), "aqi")
-    return per_group(by_hour, ["city", "utc_hour"], describe)
+    counts = by_hour.groupBy("city", "utc_hour", "aqi").count()
+    return per_group(counts, ["city", "utc_hour"], describe, gauge=by_hour)
 
 
 def spikes(readings: DataFrame, deviations: float = 6.0, min_readings: int = 10) -> DataFrame:

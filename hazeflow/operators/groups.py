@@ -198,7 +198,7 @@ class SlicedGroups(Groups):
         quantiles = (
             _join_few(ranked, sizes, self.keys)
             .groupBy(*self.keys, "n_values")
-            .agg(*(_quantile(value, level).alias(name) for name, level in levels.items()))
+            .agg(*(counted_quantile(value, level).alias(name) for name, level in levels.items()))
         )
         return _join_few(rows.drop("n_values"), quantiles, self.keys)
 
@@ -286,7 +286,7 @@ def runs(rows: DataFrame, groups: Groups, order: Sequence[str], value: str) -> D
     )
 
 
-def _quantile(value: str, level: float) -> Column:
+def counted_quantile(value: str, level: float) -> Column:
     """A quantile, from each value's cumulative count ``_through`` and the group's ``n_values``."""
     position = level * (F.col("n_values") - 1)
     lower = F.min(F.when(F.col("_through") > F.floor(position), F.col(value)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeflow.functions.aqi import POLLUTED_ABOVE, UNHEALTHY_ABOVE
 from hazeflow.functions.times import micros, micros_between, slot
-from hazeflow.operators.groups import Groups, Previous, RunningSum, per_group
+from hazeflow.operators.groups import Groups, Previous, RunningMax, RunningSum, per_group
 from hazeflow.operators.readings import complete, finite
 from hazeflow.sources.tables import POSITION_COLUMNS, READING_SCHEMA, TIME_ORDER
 
@@ -39,19 +39,24 @@ def alert_changes(
 
     position = F.struct(*TIME_ORDER)
     last = F.struct(position.alias("position"), "alert_no", "action").alias("last")
-    recent = signals.join(last_changes.select("city", last), "city", "left").where(
-        F.col("last").isNull() | (position > F.col("last.position"))
-    )
+    # A city's last change goes first in its order and is handed down the scan, which unlike a join
+    # on the city can be split.
+    openings = last_changes.select("city", last)
+    together = signals.unionByName(openings, allowMissingColumns=True)
 
     def find_switches(rows: DataFrame, cities: Groups) -> DataFrame:
-        marked = cities.scan(rows, TIME_ORDER, before=Previous("action"))
-        standing = F.coalesce("before", "last.action", F.lit(CLEARED))
+        before = Previous(F.struct(position.alias("position"), "action"))
+        marked = cities.scan(rows, TIME_ORDER, known=RunningMax("last"), before=before)
+        is_recent = F.col("known").isNull() | (position > F.col("known.position"))
+        follows_known = F.col("before.position") <= F.col("known.position")
+        standing = F.when(follows_known, F.col("known.action")).otherwise(F.col("before.action"))
+        switches = marked.where(is_recent & (F.col("action") != F.ifnull(standing, F.lit(CLEARED))))
         raises = RunningSum((F.col("action") == RAISED).cast("bigint"))
-        counted = cities.scan(marked.where(F.col("action") != standing), TIME_ORDER, raises=raises)
-        alert_no = (F.zeroifnull("last.alert_no") + F.col("raises")).alias("alert_no")
+        counted = cities.scan(switches, TIME_ORDER, raises=raises)
+        alert_no = (F.zeroifnull("known.alert_no") + F.col("raises")).alias("alert_no")
         return counted.select(*POSITION_COLUMNS, "city", "aqi", alert_no, "action")
 
-    return per_group(recent, ["city"], find_switches, gauge=signals)
+    return per_group(together, ["city"], find_switches)
 
 
 def pauses(readings: DataFrame, last_seen: DataFrame, limit: timedelta = SILENCE) -> DataFrame:

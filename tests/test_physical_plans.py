@@ -7,6 +7,7 @@ import pytest
 from hazeflow.operators.payloads import check_responses, readings_of
 from hazeflow.operators.readings import finite
 from hazeflow.operators.records import readings_in
+from hazeflow.operators.watch import alert_changes
 from hazeflow.operators.windows import window_stats
 from hazeflow.plans import arrivals, cities, logs, series, stations
 from hazeflow.sources.tables import read_table, spread
@@ -19,7 +20,6 @@ SHUFFLES = {
     arrivals.running_mean_updates: 1,
     stations.feed_outages: 1,
     cities.city_summary: 1,
-    cities.hourly_profile: 1,
     cities.aqi_spikes: 1,
     series.time_weighted_mean: 1,
     series.stuck_values: 1,
@@ -70,6 +70,21 @@ def test_a_filter_on_decoded_readings_does_not_decode_them_again(spark, sample_d
     assert re.search(r"PushedFilters: .*GreaterThan\(seq,5\)", plan)
 
 
+def test_hourly_profiles_shuffle_only_counts_of_distinct_values(spark, sample_dir):
+    profile = cities.hourly_profile(spark, sample_dir)
+    profile.collect()
+    plan = profile._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    (above_scan,) = re.findall(r"Exchange .*\n((?:(?!.*Exchange).*\n)*?).*FileScan", plan)
+    assert re.search(r"keys=\[city#\d+, utc_hour#\d+, .*aqi.*partial_count", above_scan)
+
+
+def test_alerts_take_the_last_changes_in_without_a_join(spark, sample_dir, plan_of):
+    readings = read_table(spark, sample_dir, "readings")
+    last_changes = readings.selectExpr("*", "1L AS alert_no", "'raised' AS action")
+    plan = plan_of(alert_changes(readings, last_changes))
+    assert shuffles_in(plan) == 1 and "Join" not in plan
+
+
 def test_the_daily_ranking_is_cut_before_its_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(cities.worst_cities_daily(spark, sample_dir))
 
