@@ -35,6 +35,11 @@ REJECT_SCHEMA = f"{POSITION_SCHEMA}, payload string, reason string"
 
 _STRING_OPENING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
 _MISFIT = "_misfit"
+
+# A number that may be too large for a double, and the same outside strings with what precedes it.
+_HUGE = r"-?[\d.]++[eE]\+?\d{3,}+"
+_UP_TO_HUGE = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_HUGE})[^"])*+)({_HUGE})'
+_HUGE_MARK = "number-6f1c0b7e:"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -57,9 +62,8 @@ def unwrap(responses: DataFrame) -> DataFrame:
     # in the body could pass for one.
     copied = _with_quick_parse(responses, _answer(), {"data": "string"})
     is_object = _quick("data").startswith("{") & ~F.col("body").rlike(_STRING_OPENING_WITH_BRACE)
-    printed = F.to_json(json_values.member(F.try_parse_json(_answer()), "$.data"))
-    payload = F.when(is_object, _quick("data")).otherwise(printed)
-    unwrapped = _with_parsed(copied, "payload", payload)
+    payload = F.when(is_object, _quick("data")).otherwise(_printed_data(_answer()))
+    unwrapped = _with_parsed(copied, "payload", payload).withColumn("payload", _with_huge_numbers())
     outcome = _outcome(has_data=F.col("payload").isNotNull())
     return unwrapped.withColumn("outcome", outcome).drop("body", "_quick")
 
@@ -161,6 +165,17 @@ def _checked(
     )
 
 
+def _printed_data(body: Column) -> Column:
+    return F.to_json(json_values.member(F.try_parse_json(body), "$.data"))
+
+
+def _with_huge_numbers() -> Column:
+    """Spark prints 1e999 as the string "Infinity", so such numbers go through as marked strings."""
+    marked = F.regexp_replace(_answer(), _UP_TO_HUGE, f'$1"{_HUGE_MARK}$2"')
+    restored = F.regexp_replace(_printed_data(marked), f'"{_HUGE_MARK}([^"]*)"', "$1")
+    return F.when(F.col("payload").contains('Infinity"'), restored).otherwise(F.col("payload"))
+
+
 def _answer() -> Column:
     return F.when(~is_failed_poll(), F.col("body"))
 
