@@ -1,5 +1,6 @@
 """Fetch one snapshot per station from the feed, on the executors."""
 
+import re
 import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -15,10 +16,7 @@ from pyspark.sql import DataFrame
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-REDACTED = "[token]"
-
-# A shorter token, such as a trial word, could be an innocent part of an answer.
-_MIN_DISTINCTIVE_TOKEN = 12
+REDACTED = "***"
 
 _POLL_SCHEMA = "ts timestamp, station string, body string, error_text string"
 _POLL_ARROW_SCHEMA = pa.schema(
@@ -42,8 +40,9 @@ class Feed:
     """How to reach the feed.
 
     ``address_template`` holds the placeholders ``{station}`` and, if needed, ``{token}``. They are
-    filled in inside the fetching task, so the token appears in no query plan. At most ``tasks``
-    times ``connections_per_task`` requests are under way at once.
+    filled in inside the fetching task, so the token appears in no query plan. Wherever an answer or
+    an error echoes it, however short it is, it is blanked out. At most ``tasks`` times
+    ``connections_per_task`` requests are under way at once.
     """
 
     address_template: str
@@ -68,17 +67,22 @@ class Feed:
         """Ask for one station. Any failure becomes the row's error and affects no other station."""
         body = error_text = None
         try:
-            body = self.transport(self.address(station), self.timeout_seconds)
+            body = self._redacted(self.transport(self.address(station), self.timeout_seconds))
         except Exception as failure:
             error_text = self._redacted(f"{type(failure).__name__}: {failure}")
-        if body and len(self.token) >= _MIN_DISTINCTIVE_TOKEN:
-            body = self._redacted(body)
         return {"ts": datetime.now(UTC), "station": station, "body": body, "error_text": error_text}
 
     def _redacted(self, message: str) -> str:
-        if not self.token:
-            return message
-        return message.replace(quote(self.token, safe=""), REDACTED).replace(self.token, REDACTED)
+        pattern = "".join(map(_spellings, self.token))
+        return re.sub(pattern, REDACTED, message) if pattern else message
+
+
+def _spellings(character: str) -> str:
+    """A pattern for a character as it is, or as a URL or a JSON string may escape it."""
+    in_url = "".join(f"%{byte:02x}" for byte in character.encode())
+    in_json = "".join(rf"\\u{unit}" for unit in character.encode("utf-16-be").hex(" ", 2).split())
+    plain = (r"\\?" if character in '/"\\' else "") + re.escape(character)
+    return f"(?:(?i:{in_url}|{in_json})|{plain})"
 
 
 def fetch(stations: DataFrame, feed: Feed) -> DataFrame:
