@@ -6,11 +6,13 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 from inspect import getdoc
 
-from hazeflow.cli import batch, collect, inspection, streams
+from hazeflow.cli import audits, batch, collect, inspection, streams
 from hazeflow.cli.options import setting
 from hazeflow.session import build_session
 
-COMMANDS = (*collect.COMMANDS, *streams.COMMANDS, *batch.COMMANDS, *inspection.COMMANDS)
+COMMANDS = tuple(
+    command for group in (collect, streams, batch, inspection, audits) for command in group.COMMANDS
+)
 
 
 def build_parser() -> ArgumentParser:

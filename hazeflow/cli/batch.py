@@ -18,7 +18,7 @@ from hazeflow.cli.options import (
     log_option,
     option,
 )
-from hazeflow.jobs import archive, collect, window_tables
+from hazeflow.jobs import backfills, collect, window_tables
 from hazeflow.operators.payloads import REJECT_SCHEMA
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
@@ -80,40 +80,31 @@ def backfill_raw_log(spark: SparkSession, args: Namespace) -> None:
     collect.publish_responses(_responses(spark, args), raw_log, unpublished, args.batch_name)
 
 
-@command(_READINGS, CITY_LOG, _BATCH_NAME, LOG_SETTINGS)
+@command(
+    _READINGS,
+    CITY_LOG,
+    _BATCH_NAME,
+    option("--by-time", "publish in time order instead of arrival order", action="store_true"),
+    LOG_SETTINGS,
+)
 def backfill_city_log(spark: SparkSession, args: Namespace) -> None:
     """Publish archived readings to the city log."""
     city_log = log_at(spark, args.city_log, args)
-    archive.backfill_city_log(_readings(spark, args), city_log, args.batch_name)
+    backfills.backfill_city_log(_readings(spark, args), city_log, args.batch_name, args.by_time)
 
 
 @command(_READINGS, MEAN_LOG, _BATCH_NAME, WINDOW_SIZE, LOG_SETTINGS)
 def backfill_mean_log(spark: SparkSession, args: Namespace) -> None:
     """Publish the window means of archived readings to the mean log."""
     mean_log = log_at(spark, args.mean_log, args)
-    archive.backfill_mean_log(_readings(spark, args), mean_log, args.batch_name, args.window)
-
-
-@command(
-    CITY_LOG,
-    folder_option("--archive", "the archive of readings by day"),
-    folder_option("--undecodable", "where records without a reading go"),
-    LOG_SETTINGS,
-)
-def archive_city_log(spark: SparkSession, args: Namespace) -> None:
-    """Archive the city log as typed readings by day, without resent copies."""
-    archive.archive_city_log(
-        log_at(spark, args.city_log, args).read(),
-        archive.reading_archive(Folder(spark, args.archive)),
-        archive.undecodable_archive(Folder(spark, args.undecodable)),
-    )
+    backfills.backfill_mean_log(_readings(spark, args), mean_log, args.batch_name, args.window)
 
 
 @command(MEAN_LOG, log_option("--into", "the new log"), _BATCH_NAME, LOG_SETTINGS)
 def compact_mean_log(spark: SparkSession, args: Namespace) -> None:
     """Start a new mean log with only the current mean of each window."""
     records = log_at(spark, args.mean_log, args).read()
-    archive.compact_mean_log(records, log_at(spark, args.into, args), args.batch_name)
+    backfills.compact_mean_log(records, log_at(spark, args.into, args), args.batch_name)
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,6 +126,5 @@ COMMANDS = (
     backfill_raw_log,
     backfill_city_log,
     backfill_mean_log,
-    archive_city_log,
     compact_mean_log,
 )

@@ -7,10 +7,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hazeflow.cli.options import (
+    CHAIN,
     CHECKPOINT,
     LOG_SETTINGS,
     RAW_LOG,
     all_of,
+    chain_of,
     command,
     duration,
     folder_option,
@@ -23,6 +25,7 @@ from hazeflow.sources.feed import Feed
 from hazeflow.sources.files import Folder
 from hazeflow.sources.tables import STATION_SCHEMA, read_parquet
 from hazeflow.streaming import polling
+from hazeflow.streaming.runs import Run
 
 # The token is read from the environment, since a command line is visible to other users.
 TOKEN_VARIABLE = "HAZEFLOW_FEED_TOKEN"
@@ -45,6 +48,11 @@ _COLLECTOR = all_of(
     RAW_LOG,
     LOG_SETTINGS,
 )
+_POLLING = all_of(
+    CHECKPOINT,
+    option("--pause", "time between polls (default: 180s)", type=duration, default=polling.PAUSE),
+    option("--max-rounds", "stop after so many polls per station in all", type=int, metavar="N"),
+)
 
 
 @command(_COLLECTOR)
@@ -55,18 +63,20 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     collector.outcomes().where(F.col("poll_round") == number).groupBy("outcome").count().show()
 
 
-@command(
-    _COLLECTOR,
-    CHECKPOINT,
-    option("--pause", "time between polls (default: 180s)", type=duration, default=polling.PAUSE),
-    option("--max-rounds", "stop after so many polls per station in all", type=int, metavar="N"),
-)
+@command(_COLLECTOR, _POLLING)
 def poll(spark: SparkSession, args: Namespace) -> None:
     """Poll every station again and again, as a stream into the raw log."""
     checkpoint = Folder(spark, args.checkpoint)
     polling.poll(_collector(spark, args), checkpoint, args.pause, args.max_rounds)
 
 
+@command(_COLLECTOR, _POLLING, CHAIN)
+def feed_to_means(spark: SparkSession, args: Namespace) -> None:
+    """Poll again and again, and carry the answers through both stages each time."""
+    chain = chain_of(spark, args, Run(Folder(spark, args.checkpoint)))
+    polling.poll_into_means(_collector(spark, args), chain, args.pause, args.max_rounds)
+
+
 def _collector(spark: SparkSession, args: Namespace) -> Collector:
     if args.station:
         stations = spark.createDataFrame([(name,) for name in args.station], STATION_SCHEMA)
@@ -78,4 +88,4 @@ def _collector(spark: SparkSession, args: Namespace) -> Collector:
     return Collector(stations, feed, Folder(spark, args.responses), raw_log)
 
 
-COMMANDS = (collect, poll)
+COMMANDS = (collect, poll, feed_to_means)

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeflow.cli.options import (
     LOG_SETTINGS,
+    PRINT_OR_WRITE,
+    ROWS,
     RUN,
     WINDOW_SIZE,
-    all_of,
     command,
     duration,
     folder_option,
     log_at,
     log_option,
     option,
+    print_every_row,
+    print_or_write,
     run_of,
     setting,
 )
@@ -30,13 +33,7 @@ from hazeflow.sources.stored_table import StoredTable
 from hazeflow.sources.tables import READING_SCHEMA, RECORD_SCHEMA
 from hazeflow.sources.workspace import new_folder
 from hazeflow.streaming import live_tables
-from hazeflow.streaming.runs import Run, wait_for
-
-_ROWS = option("--rows", "how many rows to print (default: %(default)s)", type=int, default=20)
-_PRINT_OR_WRITE = all_of(
-    _ROWS,
-    folder_option("--output", "a new folder for all rows, instead of printing", required=False),
-)
+from hazeflow.streaming.runs import MicroBatch, Run, wait_for
 
 _TABLE_SCHEMAS = {
     "windows": WINDOW_STATS_SCHEMA,
@@ -55,34 +52,33 @@ _TABLE_SCHEMAS = {
     option("kind", "the log's layout", choices=["raw", "city", "mean"]),
     log_option("--log", "the log to print"),
     option("--every", "keep printing new records at this interval", type=duration),
-    _ROWS,
+    ROWS,
     WINDOW_SIZE,
     LOG_SETTINGS,
 )
 def show_log(spark: SparkSession, args: Namespace) -> None:
-    """Print decoded records of a log, once or as they arrive."""
+    """Print some decoded records of a log or, with --every, all of them as they arrive."""
     decode = {
         "raw": decode_raw,
         "city": decode_readings,
         "mean": lambda records: decode_means(records, size=args.window),
     }[args.kind]
 
-    def show(records: DataFrame) -> None:
-        decode(records).show(args.rows, truncate=False)
+    def show_all(records: DataFrame, batch: MicroBatch) -> None:
+        print_every_row(decode(records), "log_partition", "seq")
 
     log = log_at(spark, args.log, args)
     if args.every is None:
-        show(log.read())
-        return
-    run = Run(new_folder(spark, "show-log"), args.every)
-    wait_for(run.each_batch(log.stream(), lambda records, batch: show(records)))
+        decode(log.read()).show(args.rows, truncate=False)
+    else:
+        wait_for(Run(new_folder(spark, "show-log"), args.every).each_batch(log.stream(), show_all))
 
 
 @command(
     option("logs", "the logs to count", type=setting, nargs="+", metavar="NAME=LOG"),
     folder_option("--output", "where the totals are kept"),
     RUN,
-    _ROWS,
+    ROWS,
     LOG_SETTINGS,
 )
 def count_records(spark: SparkSession, args: Namespace) -> None:
@@ -99,29 +95,22 @@ def count_records(spark: SparkSession, args: Namespace) -> None:
     option("kind", "one of: %(choices)s", choices=list(_TABLE_SCHEMAS), metavar="KIND"),
     folder_option("--table", "the stored table"),
     option("--day", "only this UTC day; may be repeated", action="append", metavar="YYYY-MM-DD"),
-    _PRINT_OR_WRITE,
+    PRINT_OR_WRITE,
 )
 def show_table(spark: SparkSession, args: Namespace) -> None:
     """Print the current version of a stored table, or export it as plain Parquet."""
     rows = StoredTable(Folder(spark, args.table), _TABLE_SCHEMAS[args.kind]).read(args.day)
-    _print_or_write(current_means(rows) if args.kind == "means" else rows, args)
+    print_or_write(current_means(rows) if args.kind == "means" else rows, args)
 
 
 @command(
     option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="QUERY"),
     folder_option("--data", "the folder of input tables"),
-    _PRINT_OR_WRITE,
+    PRINT_OR_WRITE,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    _print_or_write(all_queries()[args.name](spark, args.data), args)
-
-
-def _print_or_write(rows: DataFrame, args: Namespace) -> None:
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(args.rows, truncate=False)
+    print_or_write(all_queries()[args.name](spark, args.data), args)
 
 
 COMMANDS = (show_log, show_table, count_records, query)

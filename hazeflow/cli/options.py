@@ -6,11 +6,14 @@ from collections.abc import Callable
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hazeflow.functions.times import WINDOW, default_grace
+from hazeflow.operators.payloads import REJECT_SCHEMA
 from hazeflow.sources.files import Folder
+from hazeflow.sources.journal import Journal
 from hazeflow.sources.logs import Log, open_log
+from hazeflow.streaming.chain import Chain
 from hazeflow.streaming.runs import Run
 
 Option = Callable[[ArgumentParser], object]
@@ -76,6 +79,7 @@ def setting(text: str) -> tuple[str, str]:
 RAW_LOG = log_option("--raw-log", "the log of raw payloads")
 CITY_LOG = log_option("--city-log", "the log of readings by city")
 MEAN_LOG = log_option("--mean-log", "the log of mean revisions")
+QUARANTINE = folder_option("--quarantine", "where invalid records go, with their reason")
 LOG_SETTINGS = all_of(
     option(
         "--log-option",
@@ -85,7 +89,7 @@ LOG_SETTINGS = all_of(
         default=[],
         metavar="KEY=VALUE",
     ),
-    option("--key-partitions", "split a written folder log by key", type=int, metavar="N"),
+    option("--key-partitions", "partitions of the logs that are written", type=int, metavar="N"),
 )
 WINDOW_SIZE = option("--window", "window size (default: 30m)", type=duration, default=WINDOW)
 WINDOW_AND_GRACE = all_of(
@@ -97,6 +101,12 @@ RUN = all_of(
     CHECKPOINT,
     option("--every", "keep running at this interval, instead of ending", type=duration),
 )
+ROWS = option("--rows", "how many rows to print (default: %(default)s)", type=int, default=20)
+PRINT_OR_WRITE = all_of(
+    ROWS,
+    folder_option("--output", "a new folder for all rows, instead of printing", required=False),
+)
+CHAIN = all_of(CITY_LOG, MEAN_LOG, QUARANTINE, WINDOW_AND_GRACE)
 
 
 def log_at(spark: SparkSession, address: str, args: Namespace) -> Log:
@@ -112,3 +122,24 @@ def run_of(spark: SparkSession, args: Namespace) -> Run:
 def grace_of(args: Namespace) -> timedelta:
     """The grace period that the :data:`WINDOW_AND_GRACE` options describe."""
     return default_grace(args.window) if args.grace is None else args.grace
+
+
+def chain_of(spark: SparkSession, args: Namespace, run: Run) -> Chain:
+    """Both stages, as the :data:`RAW_LOG` and :data:`CHAIN` options describe them."""
+    logs = (log_at(spark, address, args) for address in (args.raw_log, args.city_log, args.mean_log))
+    quarantine = Journal(Folder(spark, args.quarantine), REJECT_SCHEMA)
+    return Chain(*logs, quarantine, run, args.window, grace_of(args))
+
+
+def print_or_write(rows: DataFrame, args: Namespace) -> None:
+    """Hand out a result as the :data:`PRINT_OR_WRITE` options ask."""
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
+def print_every_row(rows: DataFrame, *order: str) -> None:
+    """Print all rows as lines of JSON, holding one partition of them at a time."""
+    for (line,) in rows.sort(*order).selectExpr("to_json(struct(*))").toLocalIterator():
+        print(line, flush=True)

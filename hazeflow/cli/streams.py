@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeflow.cli.options import (
+    CHAIN,
     CITY_LOG,
     LOG_SETTINGS,
     MEAN_LOG,
+    QUARANTINE,
     RAW_LOG,
     RUN,
     WINDOW_AND_GRACE,
     WINDOW_SIZE,
     all_of,
+    chain_of,
     command,
     duration,
     folder_option,
@@ -37,9 +40,9 @@ from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
 from hazeflow.sources.stored_table import StoredTable, read_any_table
 from hazeflow.sources.tables import READING_SCHEMA
-from hazeflow.streaming import live_tables, monitors, watermark_means
+from hazeflow.streaming import archiving, live_tables, monitors, watermark_means
 from hazeflow.streaming import per_city as stage_one
-from hazeflow.streaming.chain import Chain, MeanStage
+from hazeflow.streaming.chain import MeanStage
 from hazeflow.streaming.partition_means import start_partition_means
 from hazeflow.streaming.replay import Replay
 from hazeflow.streaming.revisions import RevisionLog, to_table
@@ -47,12 +50,6 @@ from hazeflow.streaming.runs import Run, wait_for
 
 _STREAM = all_of(RUN, LOG_SETTINGS)
 _OUTPUT = folder_option("--output", "where the result is kept")
-_QUARANTINE = folder_option("--quarantine", "where invalid records go, with their reason")
-_MEAN_STAGE = all_of(
-    MEAN_LOG,
-    WINDOW_AND_GRACE,
-    option("--shared-clock", "let Spark's watermark decide what is late", action="store_true"),
-)
 _READINGS = all_of(
     one_of(
         log_option("--city-log", "the log of readings by city", required=False),
@@ -62,7 +59,7 @@ _READINGS = all_of(
 )
 
 
-@command(RAW_LOG, CITY_LOG, _QUARANTINE, _STREAM)
+@command(RAW_LOG, CITY_LOG, QUARANTINE, _STREAM)
 def per_city(spark: SparkSession, args: Namespace) -> None:
     """Stage one: turn raw payloads into readings keyed by city."""
     records, city_log = _records(spark, args.raw_log, args), log_at(spark, args.city_log, args)
@@ -73,32 +70,34 @@ def per_city(spark: SparkSession, args: Namespace) -> None:
 @command(RAW_LOG, CITY_LOG, folder_option("--report", "where blockages are reported"), _STREAM)
 def per_city_strict(spark: SparkSession, args: Namespace) -> None:
     """Stage one, ending with an error at the first invalid record."""
-    records, city_log = _records(spark, args.raw_log, args), log_at(spark, args.city_log, args)
+    raw_log, city_log = log_at(spark, args.raw_log, args), log_at(spark, args.city_log, args)
     report = StoredTable(Folder(spark, args.report), BLOCKAGE_SCHEMA)
-    wait_for(stage_one.start_strict_per_city(records, city_log, report, run_of(spark, args)))
+    wait_for(stage_one.start_strict_per_city(raw_log, city_log, report, run_of(spark, args)))
 
 
-@command(CITY_LOG, _MEAN_STAGE, _STREAM)
+@command(
+    CITY_LOG,
+    MEAN_LOG,
+    WINDOW_AND_GRACE,
+    option("--keep-backlog", "drop nothing as late until first caught up", action="store_true"),
+    _STREAM,
+)
 def means(spark: SparkSession, args: Namespace) -> None:
     """Stage two: publish each city's revised mean per window."""
     records = _records(spark, args.city_log, args)
-    wait_for(_mean_stage(spark, args).start(records, run_of(spark, args)))
+    mean_log = log_at(spark, args.mean_log, args)
+    stage = MeanStage(mean_log, args.window, grace_of(args), args.keep_backlog)
+    wait_for(stage.start(records, run_of(spark, args)))
 
 
-@command(RAW_LOG, CITY_LOG, _QUARANTINE, _MEAN_STAGE, _STREAM)
+@command(RAW_LOG, CHAIN, _STREAM)
 def chain(spark: SparkSession, args: Namespace) -> None:
-    """Run both stages.
+    """Run both stages. Nothing that the raw log holds at the first start is dropped as late.
 
     Their checkpoints are the subfolders per-city and means, from which each can also be resumed
     alone with its own command.
     """
-    Chain(
-        raw_log=log_at(spark, args.raw_log, args),
-        city_log=log_at(spark, args.city_log, args),
-        quarantine=Journal(Folder(spark, args.quarantine), REJECT_SCHEMA),
-        means=_mean_stage(spark, args),
-        run=run_of(spark, args),
-    ).run_to_end()
+    chain_of(spark, args, run_of(spark, args)).run_to_end()
 
 
 @command(MEAN_LOG, _OUTPUT, WINDOW_SIZE, _STREAM)
@@ -122,6 +121,21 @@ def live_windows(spark: SparkSession, args: Namespace) -> None:
     wait_for(start_partition_means(readings, publish, run, args.window, grace_of(args)))
 
 
+@command(
+    CITY_LOG,
+    folder_option("--archive", "the archive of readings by day, which also keeps the checkpoint"),
+    folder_option("--undecodable", "where records without a reading go"),
+    LOG_SETTINGS,
+)
+def archive_city_log(spark: SparkSession, args: Namespace) -> None:
+    """Add the city log's new records to an archive of typed readings, without resent copies."""
+    folder = Folder(spark, args.archive)
+    readings = archiving.reading_archive(folder)
+    undecodable = archiving.undecodable_archive(Folder(spark, args.undecodable))
+    records, run = _records(spark, args.city_log, args), Run(folder / "checkpoint")
+    wait_for(archiving.start_archiving(records, readings, undecodable, run))
+
+
 @command(CITY_LOG, _OUTPUT, _STREAM)
 def latest(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table of each city's most recent reading."""
@@ -130,13 +144,12 @@ def latest(spark: SparkSession, args: Namespace) -> None:
     wait_for(live_tables.start_latest_table(records, table, run_of(spark, args)))
 
 
-@command(RAW_LOG, _OUTPUT, WINDOW_AND_GRACE, _STREAM)
+@command(RAW_LOG, _OUTPUT, WINDOW_SIZE, _STREAM)
 def reject_rates(spark: SparkSession, args: Namespace) -> None:
     """Log the revised share of invalid raw records per window."""
     records = _records(spark, args.raw_log, args)
     log = RevisionLog(Folder(spark, args.output), stage_one.REJECT_RATE_SCHEMA, ["window_start"])
-    rates = stage_one.reject_rates(records, args.window, grace_of(args))
-    wait_for(run_of(spark, args).each_change(rates, log.publish))
+    wait_for(stage_one.start_reject_rates(records, log.publish, run_of(spark, args), args.window))
 
 
 @command(
@@ -152,6 +165,7 @@ def window_revisions(spark: SparkSession, args: Namespace) -> None:
 
     def start(readings: DataFrame, run: Run) -> StreamingQuery:
         stats = watermark_means.windowed_stats(readings, args.window, grace_of(args), args.slide)
+        run.bound_to(job="revisions", window=args.window, grace=grace_of(args), slide=args.slide)
         return run.each_change(stats, log.publish)
 
     _feed_readings(spark, args, start)
@@ -164,6 +178,7 @@ def distinct_revisions(spark: SparkSession, args: Namespace) -> None:
 
     def start(readings: DataFrame, run: Run) -> StreamingQuery:
         stats = watermark_means.distinct_windowed_stats(readings, args.window, grace_of(args))
+        run.bound_to(job="distinct revisions", window=args.window, grace=grace_of(args))
         return run.each_change(stats, log.publish)
 
     _feed_readings(spark, args, start)
@@ -242,6 +257,7 @@ COMMANDS = (
     chain,
     mean_table,
     live_windows,
+    archive_city_log,
     latest,
     reject_rates,
     window_revisions,

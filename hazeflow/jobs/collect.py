@@ -1,6 +1,7 @@
 """The collector: poll every station and publish the answers to the raw log."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from hazeflow.operators.records import encode_raw
 from hazeflow.sources.feed import Feed, fetch
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal, unique_batch_name
-from hazeflow.sources.logs import Log, with_positions
+from hazeflow.sources.logs import ROW_BITS, Log
 from hazeflow.sources.tables import (
     POSITION_COLUMNS,
     POSITION_SCHEMA,
@@ -18,6 +19,7 @@ from hazeflow.sources.tables import (
     read_parquet,
     spread,
 )
+from hazeflow.sources.workspace import cached
 
 POLL_SCHEMA = f"{RESPONSE_SCHEMA}, poll_round int"
 UNPUBLISHED_SCHEMA = f"{POSITION_SCHEMA}, station string, outcome string, error_text string"
@@ -40,18 +42,24 @@ class Collector:
 
     def finished_rounds(self) -> int:
         """How many polling rounds have been published, by this run and all earlier ones."""
-        return int(self._receipts.last_name("[0-9]*") or 0)
+        return self._receipts.count_numbered()
+
+    def last_round_end(self) -> datetime | None:
+        """When the latest polling round had been published, if there was one."""
+        if not (finished := self.finished_rounds()):
+            return None
+        return datetime.fromisoformat((self._receipts / str(finished - 1)).read_json()["ended"])
 
     def collect_round(self) -> int:
         """Poll every station once, publish the answers and return the polling round's number."""
         number = self.finished_rounds() + 1
-        polls = with_positions(fetch(self.stations, self.feed), number)
-        saved = self._saved.append(polls.withColumn("poll_round", F.lit(number)), f"poll-{number}")
+        polls = _numbered(fetch(self.stations, self.feed), number)
+        saved = self._saved.append(polls, f"poll-{number}")
         answers = published(unwrap(read_parquet(saved.folder, POLL_SCHEMA)))
-        # The log numbers the records itself, since it may be older than this collector.
+        # The polls of one round have no order to keep, which spares the log a shuffle.
         records = encode_raw(answers).drop("log_partition", "seq")
         self.raw_log.append(records, f"{self._identity()}-{number}")
-        (self._receipts / f"{number:010}").create()
+        (self._receipts / str(number - 1)).write_json({"ended": datetime.now(UTC).isoformat()})
         return number
 
     def outcomes(self) -> DataFrame:
@@ -79,11 +87,21 @@ def publish_responses(
 ) -> None:
     """Publish the data of saved responses, unchecked and under their original time.
 
-    Responses that give no record are listed in ``unpublished``. That takes a second pass, which is
-    cheaper than caching payloads that are many times the size of the compressed input.
+    Responses that give no record are listed in ``unpublished``. Each body is parsed once.
     """
-    unwrapped = unwrap(spread(responses))
-    raw_log.append(encode_raw(published(unwrapped)), batch_name)
-    without_payload = unwrapped.where(F.col("payload").isNull())
-    report = without_payload.select(*POSITION_COLUMNS, "station", "outcome", "error_text")
-    unpublished.append(report, batch_name)
+    with cached(unwrap(spread(responses))) as unwrapped:
+        without_payload = unwrapped.where(F.col("payload").isNull())
+        report = without_payload.select(*POSITION_COLUMNS, "station", "outcome", "error_text")
+        unpublished.append(report, batch_name)
+        raw_log.append(encode_raw(published(unwrapped)), batch_name)
+
+
+def _numbered(polls: DataFrame, poll_round: int) -> DataFrame:
+    """Give polls positions after those of all earlier rounds; each fetching task is a partition."""
+    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1)
+    return polls.select(
+        F.spark_partition_id().cast("bigint").alias("log_partition"),
+        (row_in_task + (poll_round << ROW_BITS)).alias("seq"),
+        "*",
+        F.lit(poll_round).alias("poll_round"),
+    )

@@ -8,47 +8,15 @@ a replay finds exactly the readings that a live run dropped.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeflow.functions.times import GRACE, WINDOW, micros, micros_between, window_end, window_start
-from hazeflow.operators.groups import Groups, RunningMax, per_group
+from hazeflow.operators.stream_time import with_stream_time
 from hazeflow.operators.windows import count_and_sum
 
 CANDIDATE_GRACE_MINUTES = (0, 5, 30, 120, 360, 1410, 2880)
 
-# A partition is replayed in independent blocks of 2**16 consecutive offsets.
-_BLOCK_BITS = 16
-_BLOCK_KEY = ["log_partition", "_block"]
-
-
-def with_stream_time(readings: DataFrame) -> DataFrame:
-    """Add each reading's ``stream_time``, and the ``final_time`` that its partition reaches.
-
-    No task sorts a whole partition: a block of offsets needs only the greatest time of the blocks
-    before it.
-    """
-    blocked = readings.withColumn("_block", F.shiftright("seq", _BLOCK_BITS))
-    in_order = Window.partitionBy("log_partition").orderBy("_block")
-    earlier_blocks = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    clocks = (
-        blocked.groupBy(*_BLOCK_KEY)
-        .agg(F.max("ts").alias("ts"))
-        .select(
-            *_BLOCK_KEY,
-            F.max("ts").over(earlier_blocks).alias("_opening_time"),
-            F.max("ts").over(all_blocks).alias("final_time"),
-        )
-    )
-
-    def replay(rows: DataFrame, blocks: Groups) -> DataFrame:
-        scanned = blocks.scan(rows, ["seq"], _block_time=RunningMax("ts"))
-        stream_time = F.greatest("_opening_time", "_block_time").alias("stream_time")
-        return blocks.attach(scanned, clocks).select(*readings.columns, stream_time, "final_time")
-
-    return per_group(blocked, _BLOCK_KEY, replay)
-
 
 def overdue_micros(size: timedelta = WINDOW) -> Column:
     """How long before its ``stream_time`` a reading's window ended; negative while it is open."""

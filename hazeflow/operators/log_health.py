@@ -1,16 +1,14 @@
 """Bookkeeping over the records of a log: progress, balance, blockages and resent copies."""
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeflow.functions.binary import bytes_to_text
 from hazeflow.functions.times import utc_day
-from hazeflow.operators.records import decode_readings, is_reading_record
+from hazeflow.operators.records import decode_readings, named_together
 from hazeflow.operators.windows import ARRIVAL_ORDER
-from hazeflow.sources.tables import POSITION_COLUMNS
 
 COUNT_SCHEMA = (
     "log_name string, log_partition bigint, n_records bigint, "
@@ -27,12 +25,8 @@ ARCHIVE_SCHEMA = (
 
 def record_counts(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per named log and partition, the number of records and the position reached."""
-    named = (
-        records.select(F.lit(name).alias("log_name"), *POSITION_COLUMNS)
-        for name, records in logs.items()
-    )
     return (
-        reduce(DataFrame.unionByName, named)
+        named_together(logs)
         .groupBy("log_name", "log_partition")
         .agg(
             F.count("*").alias("n_records"),
@@ -80,14 +74,15 @@ def blockages(checked: DataFrame) -> DataFrame:
     )
 
 
-def without_resends(city_records: DataFrame) -> DataFrame:
-    """One reading per set of records with equal key, time and value, at its first position."""
-    originals = (
-        city_records.where(is_reading_record())
-        .groupBy("record_key", "ts", "record_value")
-        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), F.count("*").alias("n_copies"))
-        .select("*", "first.*")
-    )
-    return decode_readings(originals, "n_copies").select(
-        "log_partition", "seq", utc_day("ts").alias("utc_day"), "ts", "city", "aqi", "n_copies"
+def as_archived(city_records: DataFrame, n_copies: Column) -> DataFrame:
+    """Records that hold a reading as rows of ``ARCHIVE_SCHEMA``, followed by their bytes."""
+    extras = utc_day("ts").alias("utc_day"), n_copies.cast("bigint").alias("n_copies")
+    return decode_readings(city_records, *extras, "record_key", "record_value")
+
+
+def without_resends(archived: DataFrame) -> DataFrame:
+    """One row per set of archived rows with equal key, time and value, at its first position."""
+    originals = archived.groupBy("record_key", "ts", "record_value").agg(
+        F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), F.sum("n_copies").alias("n_copies")
     )
+    return as_archived(originals.select("*", "first.*"), F.col("n_copies"))

@@ -12,10 +12,13 @@ mean  the city, then the window start as big-endian       the mean, as a big-end
 Decoding never drops a record: what cannot be read becomes null.
 """
 
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazeflow.functions.binary import (
     WORD_BYTES,
@@ -28,7 +31,13 @@ from hazeflow.functions.binary import (
 )
 from hazeflow.functions.times import WINDOW, shifted
 from hazeflow.operators.barrier import with_computed_once
-from hazeflow.sources.tables import POSITION_COLUMNS
+from hazeflow.sources.tables import POSITION_COLUMNS, POSITION_SCHEMA
+
+LAYOUTS = ("raw", "city", "mean")
+VIEW_SCHEMA = (
+    f"{POSITION_SCHEMA}, payload string, city string, aqi double, "
+    "window_start timestamp, mean_aqi double"
+)
 
 # A key whose last bytes are dated outside the years 1970 to 2999 is not a window key.
 _END_OF_WINDOW_KEYS_MILLIS = int(datetime(3000, 1, 1, tzinfo=UTC).timestamp()) * 1000
@@ -119,5 +128,17 @@ def revisions_in(records: DataFrame, size: timedelta = WINDOW) -> DataFrame:
     return decode_means(usable, size=size)
 
 
+def viewed(records: DataFrame, layout: str) -> DataFrame:
+    """Records of any of the ``LAYOUTS`` as ``VIEW_SCHEMA``, null in what the layout lacks."""
+    decoders = {"raw": decode_raw, "city": decode_readings, "mean": lambda r: decode_means(r, "ts")}
+    return decoders[layout](records).to(StructType.fromDDL(VIEW_SCHEMA))
+
+
+def named_together(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several logs, each with its ``log_name``."""
+    named = (rows.select(F.lit(name).alias("log_name"), "*") for name, rows in logs.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def _last_word(key: Column) -> Column:
     return F.substring(key, -WORD_BYTES, WORD_BYTES)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeflow.plans import (
     arrivals,
+    audits,
     cities,
     ingest,
     live,
@@ -20,7 +21,19 @@ from hazeflow.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (ingest, stages, logs, arrivals, live, stations, cities, series, payloads, predictions)
+MODULES = (
+    ingest,
+    stages,
+    logs,
+    audits,
+    arrivals,
+    live,
+    stations,
+    cities,
+    series,
+    payloads,
+    predictions,
+)
 
 
 def all_queries() -> dict[str, Query]:

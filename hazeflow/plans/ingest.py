@@ -31,7 +31,7 @@ def responses_to_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     unpublished = Journal(output / "unpublished", UNPUBLISHED_SCHEMA)
     publish_responses(read_table(spark, data_dir, "responses"), raw_log, unpublished, "saved")
     json_type = type_of_compact_json(F.col("payload")).alias("json_type")
-    return decode_raw(raw_log.read()).select(*POSITION_COLUMNS, json_type, "payload")
+    return decode_raw(raw_log.read_at_origins()).select(*POSITION_COLUMNS, json_type, "payload")
 
 
 def aqi_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

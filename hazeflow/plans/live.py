@@ -15,7 +15,7 @@ from hazeflow.operators.windows import WINDOW_KEY, WINDOW_STATS_SCHEMA
 from hazeflow.sources.tables import read_parquet, read_table, stream_table
 from hazeflow.sources.workspace import new_folder
 from hazeflow.streaming import live_tables, monitors, watermark_means
-from hazeflow.streaming.per_city import REJECT_RATE_SCHEMA, reject_rates
+from hazeflow.streaming.per_city import REJECT_RATE_SCHEMA, start_reject_rates
 from hazeflow.streaming.replay import Replay
 from hazeflow.streaming.revisions import RevisionLog
 from hazeflow.streaming.runs import Run
@@ -24,11 +24,6 @@ SMOOTHING = timedelta(hours=2)
 LOG_TABLES = ("raw_records", "city_records", "mean_records")
 
 
-def mean_aqi_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Half-hour means from a job that stops with windows open and resumes with new readings."""
-    return _last_revisions(spark, data_dir, watermark_means.windowed_stats)
-
-
 def sliding_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smoother live figure: each city's mean over two hours, advancing every half hour."""
     sliding = partial(watermark_means.windowed_stats, size=SMOOTHING, slide=WINDOW)
@@ -80,8 +75,8 @@ def reject_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of invalid raw records per half hour, which shows a spent token or changed feed."""
     output = new_folder(spark, "reject-rates")
     log = RevisionLog(output / "rates", REJECT_RATE_SCHEMA, ["window_start"])
-    rates = reject_rates(stream_table(spark, data_dir, "raw_records"))
-    Run(output / "checkpoint").each_change(rates, log.publish).awaitTermination()
+    records = stream_table(spark, data_dir, "raw_records")
+    start_reject_rates(records, log.publish, Run(output / "checkpoint")).awaitTermination()
     return log.current()
 
 

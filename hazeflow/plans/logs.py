@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeflow.jobs import archive
+from hazeflow.jobs import backfills
 from hazeflow.operators.changelog import current_means, last_revisions
 from hazeflow.operators.log_health import partition_balance
 from hazeflow.operators.records import decode_means, decode_raw, decode_readings, revisions_in
 from hazeflow.operators.windows import revision_drift
 from hazeflow.sources.logs import FolderLog
-from hazeflow.sources.tables import POSITION_COLUMNS, read_table
+from hazeflow.sources.tables import POSITION_COLUMNS, read_table, stream_table
 from hazeflow.sources.workspace import new_folder
-
-CITY_LOG_PARTITIONS = 8
+from hazeflow.streaming import archiving
+from hazeflow.streaming.runs import Run
 
 
 def raw_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +48,15 @@ def city_log_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived readings as a city log partitioned by city, and show its bytes."""
-    city_log = FolderLog(new_folder(spark, "city-log"), key_partitions=CITY_LOG_PARTITIONS)
-    archive.backfill_city_log(read_table(spark, data_dir, "readings"), city_log, "backfill")
-    return city_log.read().select(*POSITION_COLUMNS, *_hex_dump(), "out_partition")
+    city_log = FolderLog(new_folder(spark, "city-log"))
+    backfills.backfill_city_log(read_table(spark, data_dir, "readings"), city_log, "backfill")
+    return city_log.read_at_origins().select(*POSITION_COLUMNS, *_hex_dump(), "out_partition")
 
 
 def mean_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a mean log from the archived readings, and show its bytes and what they say."""
     mean_log = FolderLog(new_folder(spark, "mean-log"))
-    archive.backfill_mean_log(read_table(spark, data_dir, "readings"), mean_log, "backfill")
+    backfills.backfill_mean_log(read_table(spark, data_dir, "readings"), mean_log, "backfill")
     decoded = decode_means(mean_log.read(), *_hex_dump())
     return decoded.select("key_hex", "value_hex", "city", "window_start", "mean_aqi")
 
@@ -64,17 +64,18 @@ def mean_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a mean log with one record per current mean, so that a new consumer catches up fast."""
     compacted = FolderLog(new_folder(spark, "compacted-mean-log"))
-    archive.compact_mean_log(read_table(spark, data_dir, "mean_records"), compacted, "compaction")
+    backfills.compact_mean_log(read_table(spark, data_dir, "mean_records"), compacted, "compaction")
     return decode_means(compacted.read()).select("city", "window_start", "mean_aqi")
 
 
 def city_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the city log as typed readings by day, without the copies that were resent."""
     output = new_folder(spark, "city-archive")
-    readings = archive.reading_archive(output / "readings")
-    undecodable = archive.undecodable_archive(output / "undecodable")
-    archive.archive_city_log(read_table(spark, data_dir, "city_records"), readings, undecodable)
-    return readings.read()
+    readings = archiving.reading_archive(output / "readings")
+    undecodable = archiving.undecodable_archive(output / "undecodable")
+    records, run = stream_table(spark, data_dir, "city_records"), Run(output / "checkpoint")
+    archiving.start_archiving(records, readings, undecodable, run).awaitTermination()
+    return readings.read().drop("record_key", "record_value")
 
 
 def _hex_dump() -> list[Column]:

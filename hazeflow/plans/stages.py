@@ -3,6 +3,7 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeflow.jobs.backfills import backfill_city_log
 from hazeflow.operators.changelog import current_means, last_revisions, numbered_revisions
 from hazeflow.operators.log_health import BLOCKAGE_SCHEMA
 from hazeflow.operators.payloads import REJECT_SCHEMA
@@ -28,17 +29,27 @@ def aqi_per_city_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = Journal(output / "quarantine", REJECT_SCHEMA)
     raw_records = stream_table(spark, data_dir, "raw_records")
     start_per_city(raw_records, city_log, quarantine, Run(output / "checkpoint")).awaitTermination()
-    return decode_readings(city_log.read())
+    return decode_readings(city_log.read_at_origins())
+
+
+def city_log_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partition and offset that the city log gives each reading, over three runs of stage one."""
+    output = new_folder(spark, "city-positions")
+    city_log, run = FolderLog(output / "city"), Run(output / "checkpoint")
+    quarantine = Journal(output / "quarantine", REJECT_SCHEMA)
+    replay = Replay.in_arrival_order(read_table(spark, data_dir, "raw_records"), deliveries=3)
+    replay.through(lambda records: start_per_city(records, city_log, quarantine, run))
+    return decode_readings(city_log.read_at_origins(), "append_no", "out_partition", "out_seq")
 
 
 def aqi_per_city_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage one strictly and report where an invalid record blocks each partition."""
     output = new_folder(spark, "strict-per-city")
     report = StoredTable(output / "blockages", BLOCKAGE_SCHEMA)
-    raw_records = stream_table(spark, data_dir, "raw_records")
+    raw_log = FolderLog(table_folder(spark, data_dir, "raw_records"))
     city_log, run = FolderLog(output / "city"), Run(output / "checkpoint")
     try:
-        start_strict_per_city(raw_records, city_log, report, run).awaitTermination()
+        start_strict_per_city(raw_log, city_log, report, run).awaitTermination()
     except StreamingQueryException as failure:
         if not InvalidRecordError.caused(failure):
             raise
@@ -67,6 +78,17 @@ def mean_revisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_revisions(log.history())
 
 
+def mean_aqi_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage two, stopped with windows open and resumed, over readings that come in time order."""
+    output = new_folder(spark, "resumed-means")
+    city_log, run = FolderLog(output / "city"), Run(output / "checkpoint")
+    log = RevisionLog(output / "revisions", WINDOW_STATS_SCHEMA, WINDOW_KEY)
+    for name, readings in Replay.in_time_order(read_table(spark, data_dir, "readings")).batches():
+        backfill_city_log(readings, city_log, name, by_time=True)
+        start_partition_means(readings_in(city_log.stream()), log.publish, run).awaitTermination()
+    return log.current()
+
+
 def raw_to_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the raw log through both stages as one backlog, of which nothing is dropped as late."""
     output = new_folder(spark, "chain")
@@ -74,8 +96,8 @@ def raw_to_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Chain(
         raw_log=FolderLog(table_folder(spark, data_dir, "raw_records")),
         city_log=FolderLog(output / "city"),
+        mean_log=mean_log,
         quarantine=Journal(output / "quarantine", REJECT_SCHEMA),
-        means=MeanStage(mean_log, shared_clock=True),
         run=Run(output / "checkpoint"),
     ).run_to_end()
     return _final_means(mean_log)

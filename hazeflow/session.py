@@ -1,8 +1,6 @@
 """A Spark session with settings that suit these jobs. The library also runs in any other."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import RLock
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +28,14 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_CHANGING_SETTINGS = RLock()
+# For sessions whose checkpoints lie on a local disk, where Spark's default manager starts several
+# processes for every rename.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(
@@ -51,23 +56,3 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
-
-
-@contextmanager
-def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block, one thread at a time."""
-    with _CHANGING_SETTINGS:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            _assign(spark, settings)
-            yield
-        finally:
-            _assign(spark, before)
-
-
-def _assign(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
-    for key, value in settings.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)

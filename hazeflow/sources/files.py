@@ -1,9 +1,11 @@
 """Folder operations on whichever file system Hadoop resolves a path to."""
 
+import json
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,10 +53,40 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, without fetching a long listing."""
-        matches = self._system.globStatus((self / pattern)._hadoop_path)
-        return matches[-1].getPath().getName() if matches else None
+    def count_numbered(self) -> int:
+        """How many of the entries 0, 1, 2 and so on exist, by a few probes instead of a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not (self / str(number)).exists()
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_missing)
+
+    def read_json(self) -> dict:
+        """The content of a small file that :meth:`write_json` wrote."""
+        stream = self._system.open(self._hadoop_path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, content: dict) -> None:
+        """Write a new, small file at this path that appears whole or not at all."""
+        parent = Folder(self.spark, self.path.rpartition("/")[0])
+        pending = parent.fresh_subfolder("_pending")
+        stream = self._system.create(pending._hadoop_path, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._system.rename(pending._hadoop_path, self._hadoop_path):
+            raise OSError(f"could not write {self.path}")
+
+    def set_modified(self, epoch_millis: int) -> None:
+        """Set the time of a file, where the file system allows that."""
+        self._system.setTimes(self._hadoop_path, epoch_millis, -1)
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to ``target``, which must not exist."""
@@ -63,11 +95,18 @@ class Folder:
         if not moved or (target / self.name).exists():
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> "Folder":
-        """Write ``rows`` as a Parquet subfolder that appears whole or not at all."""
+    def publish(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        finish: Callable[["Folder"], None] = lambda written: None,
+    ) -> "Folder":
+        """Write ``rows`` as a Parquet subfolder that appears whole, after ``finish``, or never."""
         pending = self.fresh_subfolder("_pending")
         try:
             rows.write.partitionBy(*partition_by).parquet(pending.path)
+            finish(pending)
             pending.move_to(self / name)
         except Exception:
             pending.discard()
@@ -82,8 +121,14 @@ class Folder:
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return _path_class(self.spark._jvm)(self.path)
 
     @cached_property
     def _system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+@lru_cache(maxsize=1)
+def _path_class(jvm):
+    """Looking a class up takes a call into the JVM for every part of its name."""
+    return jvm.org.apache.hadoop.fs.Path

@@ -2,27 +2,26 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
 from hazeflow.sources.files import Folder
-from hazeflow.sources.tables import read_parquet
+from hazeflow.sources.tables import read_paths
 
-# A batch lies in the folder ``batch=<number>_<name>``, which Spark reads as a partition.
-_PREFIX = "batch="
-_DIGITS = 10
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+_LABEL = "_label.json"
 
 
 class StoredBatch(NamedTuple):
-    """One append: its place in the journal, the name that its writer gave it, and its files."""
+    """One append: its place in the journal, its files, and the name and notes of its writer."""
 
     number: int
     name: str
     folder: Folder
+    notes: dict
 
 
 def unique_batch_name() -> str:
@@ -35,8 +34,10 @@ class Journal:
     """A folder with one subfolder per batch, which any Parquet reader can read.
 
     A batch appears by an atomic rename, and appending under a name that is already there does
-    nothing. A writer that repeats its work after a crash thus neither loses nor doubles rows.
-    A journal has one writer at a time.
+    nothing. A writer that repeats its work after a crash thus neither loses nor doubles rows. Empty
+    marker folders lead to a batch by its number or name, so an append never lists the journal.
+
+    A journal has one writer at a time. Old batches may be expired, but the latest must stay.
     """
 
     folder: Folder
@@ -49,35 +50,57 @@ class Journal:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return read_parquet(self.folder, self.schema)
+        return read_paths(self.folder.spark, [self.folder.path], self.schema)
+
+    def place(self, number: int) -> Folder:
+        """Where the batch of that number lies."""
+        return self.folder / f"batch={number:010}"
+
+    def batch(self, number: int) -> StoredBatch:
+        """The stored batch of that number."""
+        label = (self.place(number) / _LABEL).read_json()
+        return StoredBatch(number, label["name"], self.place(number), label["notes"])
 
-    def batches(self) -> list[StoredBatch]:
-        """The stored batches, oldest first."""
-        return [self._stored(name) for name in self.folder.names()]
+    def latest(self) -> StoredBatch | None:
+        """The batch that was appended last, if any."""
+        return self.batch(number - 1) if (number := self.next_number()) else None
 
     def find(self, name: str) -> StoredBatch | None:
         """The batch that was appended under ``name``, if any."""
-        if not _BATCH_NAME.fullmatch(name):
-            raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-': {name!r}")
-        return self._last(name)
+        tried = map(int, self._attempts(name).names())
+        stored = (self.batch(number) for number in tried if self.place(number).exists())
+        return next((batch for batch in stored if batch.name == name), None)
 
     def next_number(self) -> int:
         """The number that the next batch will get."""
-        latest = self._last("*")
-        return latest.number + 1 if latest else 0
-
-    def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StoredBatch:
-        """Store ``rows`` as the batch ``name``, unless it is stored already."""
+        begun = (self.folder / "_numbers").count_numbered()
+        return begun - 1 if begun and not self.place(begun - 1).exists() else begun
+
+    def append(
+        self,
+        rows: DataFrame,
+        name: str,
+        partition_by: Sequence[str] = (),
+        annotate: Callable[[Folder], dict] = lambda written: {},
+    ) -> StoredBatch:
+        """Store ``rows`` as the batch ``name``, unless it is stored already.
+
+        ``annotate`` sees the written files before they appear, and returns the batch's notes.
+        """
         if stored := self.find(name):
             return stored
-        number = self.next_number()
-        folder = self.folder.publish(f"{_PREFIX}{number:0{_DIGITS}}_{name}", rows, partition_by)
-        return StoredBatch(number, name, folder)
+        number, notes = self.next_number(), {}
+
+        def label(written: Folder) -> None:
+            notes.update(annotate(written))
+            (written / _LABEL).write_json({"name": name, "notes": notes})
+            (self._attempts(name) / str(number)).create()
+            (self.folder / "_numbers" / str(number)).create()
 
-    def _last(self, name_pattern: str) -> StoredBatch | None:
-        folder_name = self.folder.last_name(f"{_PREFIX}{'?' * _DIGITS}_{name_pattern}")
-        return self._stored(folder_name) if folder_name else None
+        folder = self.folder.publish(self.place(number).name, rows, partition_by, label)
+        return StoredBatch(number, name, folder, notes)
 
-    def _stored(self, folder_name: str) -> StoredBatch:
-        number, _, name = folder_name.removeprefix(_PREFIX).partition("_")
-        return StoredBatch(int(number), name, self.folder / folder_name)
+    def _attempts(self, name: str) -> Folder:
+        if not _BATCH_NAME.fullmatch(name):
+            raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-': {name!r}")
+        return self.folder / "_names" / f"batch-{name}"

@@ -1,26 +1,27 @@
 """The durable logs between stages: Kafka topics, or folders where there is no broker.
 
-Both kinds hand out records as ``log_partition, seq, ts, record_key, record_value``.
+Both kinds hand out records as ``log_partition, seq, ts, record_key, record_value``, at positions of
+their own. Equal keys share a partition. Appended rows that have a ``log_partition`` and ``seq``
+already, their *origin*, are merged by :func:`in_stream_order`; others are written as they come.
 """
 
-from collections.abc import Mapping
+import re
+import time
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeflow.functions.binary import bytes_to_long, long_to_bytes
+from hazeflow.operators.stream_time import in_stream_order
 from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
-from hazeflow.sources.tables import (
-    POSITION_COLUMNS,
-    RECORD_SCHEMA,
-    read_parquet,
-    read_paths,
-    stream_parquet,
-)
+from hazeflow.sources.tables import RECORD_SCHEMA, read_parquet, stream_parquet
+from hazeflow.sources.workspace import new_folder
 
+DEFAULT_PARTITIONS = 8
 TOPIC_SCHEME = "kafka://"
 
 # Spark's Kafka sink cannot set a record's timestamp, so the time travels in this header.
@@ -30,29 +31,22 @@ TIME_HEADER = "published_micros"
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
 # The low bits of ``monotonically_increasing_id`` number the rows of one task.
-_ROW_BITS = 33
+ROW_BITS = 33
 
+_TRACED_SCHEMA = f"{RECORD_SCHEMA}, origin_partition bigint, origin_seq bigint, append_no int"
 
-def with_positions(rows: DataFrame, batch_number: int) -> DataFrame:
-    """Give new rows unique log positions that follow those of all earlier batches.
-
-    Each writing task is a partition, so numbering needs no shuffle.
-    """
-    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    return rows.select(
-        F.spark_partition_id().cast("bigint").alias("log_partition"),
-        (row_in_task + (batch_number << _ROW_BITS)).alias("seq"),
-        "*",
-    )
+# Spark names a file after the task that wrote it and its place among that task's files.
+_FILE_NAME = r"part-(\d+)-.*-c(\d+)\."
+_BATCH_BOUNDS = {"maxfilespertrigger", "maxbytespertrigger"}
 
 
 @dataclass(frozen=True)
 class FolderLog:
     """A log of Parquet batches, with exactly-once appends.
 
-    A record made from one input row keeps that row's position, so arrival order survives each
-    stage and a record can be traced to its origin. With ``key_partitions`` each batch is split
-    into that many subfolders by the hash of the key. ``options`` go to Spark's file stream source.
+    The first append fixes the number of ``key_partitions``. Offsets rise through all files of the
+    log, with gaps. ``options`` go to Spark's file stream source, which takes files by their time;
+    an append dates its files in offset order, so that batches of any size follow each partition.
     """
 
     folder: Folder
@@ -61,29 +55,66 @@ class FolderLog:
 
     def create(self) -> Self:
         """Make the log readable before its first record."""
-        self.folder.create()
+        if not self.folder.exists():
+            self.folder.create()
         return self
 
     def read(self) -> DataFrame:
-        """All records; those of a log with key partitions also tell their ``out_partition``."""
-        if self.key_partitions:
-            return read_parquet(self.folder, f"{RECORD_SCHEMA}, out_partition int")
-        return read_paths(self.folder.spark, [self.folder.path], RECORD_SCHEMA)
+        """All records."""
+        return Journal(self.folder, RECORD_SCHEMA).read()
+
+    def read_at_origins(self) -> DataFrame:
+        """All records at the positions of the rows that they were made from.
+
+        Their own are ``out_partition`` and ``out_seq``; ``append_no`` numbers the appends from 1.
+        """
+        own = {"log_partition": "out_partition", "seq": "out_seq"}
+        origin = {"origin_partition": "log_partition", "origin_seq": "seq"}
+        traced = Journal(self.folder, _TRACED_SCHEMA).read()
+        return traced.withColumnsRenamed(own).withColumnsRenamed(origin).withColumn(
+            "out_partition", F.col("out_partition").cast("int")
+        )
 
     def stream(self) -> DataFrame:
-        """All records, from the earliest on, as a stream."""
+        """All records, from the earliest on, as a stream.
+
+        A bound on batches is refused if the files would come out of order, as in a folder that
+        something else wrote, or on a file system that does not keep the times given to files.
+        """
+        names = {name.lower() for name in self.options}
+        if names & _BATCH_BOUNDS and ("latestfirst" in names or not self._is_dated_in_order()):
+            raise ValueError(f"bounded batches would read {self.folder.path} out of offset order")
         return stream_parquet(self.folder, RECORD_SCHEMA, **self.options)
 
     def append(self, records: DataFrame, batch_name: str) -> None:
         """Add ``records`` unless a batch of that name is in the log already."""
-        journal = Journal(self.folder, RECORD_SCHEMA)
-        if "seq" not in records.columns:
-            records = with_positions(records, journal.next_number())
-        records = records.select(*POSITION_COLUMNS, "record_key", "record_value")
-        if self.key_partitions:
-            partition = F.pmod(F.hash("record_key"), F.lit(self.key_partitions))
-            records = records.withColumn("out_partition", partition)
-        journal.append(records, batch_name, ["out_partition"] if self.key_partitions else [])
+        journal = Journal(self.folder, _TRACED_SCHEMA)
+        if journal.find(batch_name):
+            return
+        latest = journal.latest()
+        fresh = {"partitions": self.key_partitions or DEFAULT_PARTITIONS, "next_offset": 0}
+        notes = latest.notes if latest else fresh
+        if self.key_partitions not in (None, notes["partitions"]):
+            raise ValueError(f"{self.folder.path} has {notes['partitions']} partitions")
+
+        def date_files(written: Folder) -> dict:
+            files, now = _files_in_order(written), time.time_ns() // 1_000_000
+            for place, file in enumerate(files, 1):
+                file.set_modified(now - len(files) + place)
+            tasks = _file_place(files[-1].name)[0] + 1 if files else 0
+            return notes | {"next_offset": notes["next_offset"] + (tasks << ROW_BITS)}
+
+        positioned = _positioned(records, notes["partitions"], notes["next_offset"])
+        append_no = F.lit(latest.number + 2 if latest else 1)
+        journal.append(positioned.withColumn("append_no", append_no), batch_name, [], date_files)
+
+    def _is_dated_in_order(self) -> bool:
+        files = self.folder.spark.read.load(self.folder.path, "binaryFile", recursiveFileLookup=True)
+        parts = (F.regexp_extract("path", rf"batch=(\d+)/{_FILE_NAME}", part) for part in (1, 2, 3))
+        append, task, place = (part.try_cast("bigint") for part in parts)
+        before = F.lag("modificationTime").over(Window.orderBy(append, task, place))
+        faults = files.select((append.isNull() | (F.col("modificationTime") <= before)).alias("any"))
+        return faults.where("any").isEmpty()
 
 
 @dataclass(frozen=True)
@@ -91,12 +122,15 @@ class TopicLog:
     """A Kafka topic, with at-least-once appends. Needs Spark's Kafka connector.
 
     ``options`` go to the connector, for example security settings or ``maxOffsetsPerTrigger``.
+    Given ``key_partitions``, the topic's number of partitions, ordered appends send to all of them
+    side by side, and partition by Spark's hash of the key instead of the producer's.
     """
 
     spark: SparkSession
     servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    key_partitions: int | None = None
 
     def create(self) -> Self:
         """Topics are made by the broker or its administrator, so there is nothing to do."""
@@ -131,9 +165,28 @@ class TopicLog:
 
     def append(self, records: DataFrame, batch_name: str) -> None:
         """Send ``records``. A topic keeps no batch names, so a repeated batch is sent again."""
-        if "seq" in records.columns:
-            records = records.sortWithinPartitions("seq")
-        to_kafka(records).write.save(format="kafka", mode="append", **self.writer_options())
+        for messages in self.sends(records):
+            messages.write.save(format="kafka", mode="append", **self.writer_options())
+
+    def sends(self, records: DataFrame) -> Iterator[DataFrame]:
+        """Rows for the Kafka sink, to be written one frame after the other.
+
+        A partition keeps its order only if one task at a time sends to it. Records with an origin
+        are therefore staged in order first, and go out in ranges of offsets, one per staged file.
+        """
+        partitions = self.key_partitions or 1
+        target = [F.col("log_partition").cast("int").alias("partition")] * bool(self.key_partitions)
+        positioned = _positioned(records, partitions, first_offset=0)
+        if "seq" not in records.columns:
+            yield to_kafka(positioned, *target)
+            return
+        staging = new_folder(self.spark, "topic-append")
+        try:
+            for file in _files_in_order(staging.publish("records", positioned)):
+                senders = read_parquet(file, RECORD_SCHEMA).repartition(partitions, "log_partition")
+                yield to_kafka(senders.sortWithinPartitions("seq"), *target)
+        finally:
+            staging.discard()
 
 
 Log = FolderLog | TopicLog
@@ -151,7 +204,7 @@ def open_log(
     servers, _, topic = address.removeprefix(TOPIC_SCHEME).partition("/")
     if not servers or not topic:
         raise ValueError(f"expected {TOPIC_SCHEME}host:port/topic, got {address!r}")
-    return TopicLog(spark, servers, topic, options or {})
+    return TopicLog(spark, servers, topic, options or {}, key_partitions)
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -167,8 +220,8 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(records: DataFrame) -> DataFrame:
-    """Records as rows for the Kafka sink, whose producer partitions them by key."""
+def to_kafka(records: DataFrame, *keep: Column) -> DataFrame:
+    """Records as rows for the Kafka sink."""
     time_header = F.struct(
         F.lit(TIME_HEADER).alias("key"), long_to_bytes(F.unix_micros("ts")).alias("value")
     )
@@ -176,4 +229,32 @@ def to_kafka(records: DataFrame) -> DataFrame:
         F.col("record_key").alias("key"),
         F.col("record_value").alias("value"),
         F.array(time_header).alias("headers"),
+        *keep,
     )
+
+
+def _positioned(records: DataFrame, partitions: int, first_offset: int) -> DataFrame:
+    """``records`` at new positions. Without a key, those of one origin partition stay together."""
+    if "seq" in records.columns:
+        records = in_stream_order(records)
+    else:
+        records = records.withColumns(dict.fromkeys(["log_partition", "seq"], F.expr("bigint(NULL)")))
+    keyless = F.coalesce("log_partition", F.spark_partition_id())
+    lot = F.when(F.col("record_key").isNull(), keyless).otherwise(F.hash("record_key"))
+    return records.select(
+        F.pmod(lot, F.lit(partitions)).alias("log_partition"),
+        (F.monotonically_increasing_id() + first_offset).alias("seq"),
+        "ts",
+        "record_key",
+        "record_value",
+        F.col("log_partition").alias("origin_partition"),
+        F.col("seq").alias("origin_seq"),
+    )
+
+
+def _files_in_order(written: Folder) -> list[Folder]:
+    return [written / name for name in sorted(written.names(), key=_file_place)]
+
+
+def _file_place(name: str) -> tuple[int, ...]:
+    return tuple(map(int, re.match(_FILE_NAME, name).groups()))

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 
 from hazeflow.functions.times import utc_day
 from hazeflow.sources.files import Folder
-from hazeflow.sources.journal import Journal, StoredBatch, unique_batch_name
+from hazeflow.sources.journal import Journal, unique_batch_name
 from hazeflow.sources.tables import read_parquet, read_paths
 
 # Hidden, so that a plain Parquet reader cannot mistake the sum of all versions for the table.
 _VERSIONS = "_versions"
 _DAY = "day"
-_WHOLE = "whole."
-_SOME_DAYS = "days."
+_ALL_DAYS = "all"
 
 # How many of the latest versions stay intact for readers that are still scanning them.
 KEPT_VERSIONS = 3
@@ -23,9 +22,8 @@ class StoredTable:
     """A table kept as a journal of versions; nothing is changed in place.
 
     With ``day_column`` the rows are laid out by that timestamp's UTC date. A version then holds
-    only the days that it changed, and the table is the latest version of each day, so an upsert
-    costs what its days cost however long the history is. Only writers need to name the column.
-    After very many versions, ``table.replace(table.read())`` makes the table quick to open again.
+    only the days that it changed and notes which versions hold the others, so an upsert costs what
+    its days cost however long the history is. Only writers need to name the column.
     """
 
     def __init__(self, folder: Folder, schema: str, day_column: str | None = None):
@@ -33,22 +31,18 @@ class StoredTable:
         self._schema = schema
         self._day_column = day_column
         self._versions = Journal(folder / _VERSIONS, schema)
-        self._own_versions: list[StoredBatch] = []
+        self._own_parts: dict[tuple[str, int], Folder] = {}
 
     def read(self, days: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
         """The current rows, optionally of some days (``YYYY-MM-DD``) or of an earlier version."""
-        versions = [v for v in self._versions.batches() if as_of is None or v.number <= as_of]
-        parts = _current_parts(versions)
-        paths = [part.path for day, part in parts.items() if days is None or day in days]
-        return read_paths(self._spark, paths, self._schema)
+        holders = self._holders(self._versions.next_number() - 1 if as_of is None else as_of)
+        wanted = holders.keys() if days is None else holders.keys() & days
+        parts = (_part(self._versions.place(holders[day]), day) for day in sorted(wanted))
+        return read_paths(self._spark, [part.path for part in parts], self._schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _WHOLE + unique_batch_name())
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows`` and keep all others."""
-        self._write(rows, _SOME_DAYS + unique_batch_name())
+        self._write(rows, unique_batch_name(), kept={})
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_name: str
@@ -58,41 +52,40 @@ class StoredTable:
         ``combine`` gets the changes together with the stored rows of their days, and reduces them
         to one row per key.
         """
-        name = (_SOME_DAYS if self._day_column else _WHOLE) + batch_name
-        if merged := self._versions.find(name):
+        if merged := self._versions.find(batch_name):
             return merged.number
-        has_days = self._day_column and self._versions.batches()
-        stored = self.read(_utc_days_in(changes, self._day_column) if has_days else None)
-        return self._write(combine(stored.unionByName(changes)), name).number
+        kept = self._holders(self._versions.next_number() - 1) if self._day_column else {}
+        stored = self.read(_utc_days_in(changes, self._day_column) if kept else None)
+        return self._write(combine(stored.unionByName(changes)), batch_name, kept)
 
     def drop_superseded(self) -> None:
-        """Remove files that this object wrote and that no recent version needs any more.
-
-        The names of removed batches are forgotten with them. That suits a stream, which can only
-        repeat its latest batch.
-        """
-        settled = self._versions.batches()[: 1 - KEPT_VERSIONS]
-        needed = set(_current_parts(settled).values())
-        # Even when emptied, the latest whole version hides the days of those before it.
-        base = next((v for v in reversed(settled) if v.name.startswith(_WHOLE)), None)
-        for version in [own for own in self._own_versions if own in settled]:
-            parts = set(_parts(version).values())
-            if parts & needed or version == base:
-                for part in parts.difference(needed):
-                    part.discard()
-            else:
-                version.folder.discard()
-                self._own_versions.remove(version)
-
-    def _write(self, rows: DataFrame, name: str) -> StoredBatch:
-        if self._day_column is None:
-            version = self._versions.append(rows, name)
-        else:
+        """Remove files that this object wrote and that no recent version needs any more."""
+        recent = range(self._versions.next_number())[-KEPT_VERSIONS:]
+        needed = {part for version in recent for part in self._holders(version).items()}
+        for part in self._own_parts.keys() - needed:
+            folder = self._own_parts.pop(part)
+            for name in folder.names():
+                (folder / name).discard()
+
+    def _holders(self, version: int) -> dict[str, int]:
+        """For each day of the table as of ``version``, the version that holds its rows."""
+        return self._versions.batch(version).notes if version >= 0 else {}
+
+    def _write(self, rows: DataFrame, name: str, kept: dict[str, int]) -> int:
+        number, layout = self._versions.next_number(), [_DAY] if self._day_column else []
+        if layout:
             # Rebalancing merges small days and splits large ones into files of even size.
-            by_day = rows.withColumn(_DAY, utc_day(self._day_column)).hint("rebalance", _DAY)
-            version = self._versions.append(by_day, name, partition_by=[_DAY])
-        self._own_versions.append(version)
-        return version
+            rows = rows.withColumn(_DAY, utc_day(self._day_column)).hint("rebalance", _DAY)
+
+        def holders(written: Folder) -> dict[str, int]:
+            days = [name.partition("=")[2] for name in written.names()] if layout else [_ALL_DAYS]
+            return kept | dict.fromkeys(days, number)
+
+        version = self._versions.append(rows, name, layout, holders)
+        for day, holder in version.notes.items():
+            if holder == number:
+                self._own_parts[day, number] = _part(version.folder, day)
+        return number
 
 
 def read_any_table(folder: Folder, schema: str) -> DataFrame:
@@ -108,17 +101,5 @@ def _utc_days_in(rows: DataFrame, ts: str) -> set[str]:
     return {day for (day,) in days.collect()}
 
 
-def _parts(version: StoredBatch) -> dict[str | None, Folder]:
-    """A version's folder for each day, or under None its own if it is not laid out by day."""
-    days = [name for name in version.folder.names() if name.startswith(f"{_DAY}=")]
-    by_day = {name.partition("=")[2]: version.folder / name for name in days}
-    return by_day or {None: version.folder}
-
-
-def _current_parts(versions: list[StoredBatch]) -> dict[str | None, Folder]:
-    current: dict[str | None, Folder] = {}
-    for version in reversed(versions):
-        current = _parts(version) | current
-        if version.name.startswith(_WHOLE):
-            break
-    return current
+def _part(version: Folder, day: str) -> Folder:
+    return version if day == _ALL_DAYS else version / f"{_DAY}={day}"

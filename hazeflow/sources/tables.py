@@ -23,6 +23,10 @@ STATION_SCHEMA = "station string"
 RESPONSE_SCHEMA = f"{POSITION_SCHEMA}, station string, body string, error_text string"
 RECORD_SCHEMA = f"{POSITION_SCHEMA}, record_key binary, record_value binary"
 READING_SCHEMA = f"{POSITION_SCHEMA}, city string, aqi double"
+COMMIT_SCHEMA = (
+    "commit_id bigint, ts timestamp, consumer string, "
+    "log_name string, log_partition bigint, next_seq bigint"
+)
 
 SCHEMAS = {
     "stations": STATION_SCHEMA,
@@ -31,6 +35,10 @@ SCHEMAS = {
     "city_records": RECORD_SCHEMA,
     "mean_records": RECORD_SCHEMA,
     "readings": READING_SCHEMA,
+    "run_raw_records": RECORD_SCHEMA,
+    "run_city_records": RECORD_SCHEMA,
+    "run_mean_records": RECORD_SCHEMA,
+    "run_commits": COMMIT_SCHEMA,
 }
 
 
@@ -48,7 +56,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """A scan of log rows on all cores, for work as costly per row as parsing JSON.
 
     Payloads compress so well that a few file splits can hold minutes of parsing. Input with enough
-    splits, which any large table has, is not shuffled.
+    splits, which any large table has, is not shuffled. No result depends on the choice, since logs
+    order their records themselves.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if 2 * rows.rdd.getNumPartitions() > cores:

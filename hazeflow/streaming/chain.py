@@ -1,6 +1,6 @@
 """The whole chain: raw log to city log to mean log."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,54 +14,72 @@ from hazeflow.streaming.partition_means import start_partition_means
 from hazeflow.streaming.per_city import start_per_city
 from hazeflow.streaming.revisions import to_mean_log
 from hazeflow.streaming.runs import Run, wait_for
-from hazeflow.streaming.watermark_means import windowed_stats
 
 
 @dataclass(frozen=True)
 class MeanStage:
     """Stage two: from records of the city log to revisions in the mean log.
 
-    By default each partition has its own clock, and the same log always gives the same means.
-    With ``shared_clock`` Spark's watermark decides, which drops nothing from a backlog.
+    Each partition has its own clock, so the same log always gives the same means. With
+    ``keep_backlog``, no reading is late until the job has caught up with its log for the first time.
     """
 
     mean_log: Log
     size: timedelta = WINDOW
     grace: timedelta = GRACE
-    shared_clock: bool = False
+    keep_backlog: bool = False
 
     def start(self, city_records: DataFrame, run: Run) -> StreamingQuery:
-        """Start or resume the stage. A checkpoint must keep its window, grace and kind of clock."""
+        """Start or resume the stage. A backlog that is to be kept is worked off before it returns."""
         readings, publish = readings_in(city_records), to_mean_log(self.mean_log)
-        if self.shared_clock:
-            return run.each_change(windowed_stats(readings, self.size, self.grace), publish)
-        return start_partition_means(readings, publish, run, self.size, self.grace)
+
+        def started(run: Run, drop_late: bool) -> StreamingQuery:
+            return start_partition_means(readings, publish, run, self.size, self.grace, drop_late)
+
+        caught_up = run.checkpoint / "caught-up"
+        if self.keep_backlog and not caught_up.exists():
+            wait_for(backlog := started(replace(run, interval=None), drop_late=False))
+            caught_up.create()
+            if run.interval is None:
+                return backlog
+        return started(run, drop_late=True)
 
 
 @dataclass(frozen=True)
 class Chain:
-    """Both stages. They meet only in the city log, and each has a checkpoint of its own."""
+    """Both stages. They meet only in the city log, and each has a checkpoint of its own.
+
+    What the raw log holds when the chain first starts is a backlog, of which nothing is late.
+    """
 
     raw_log: Log
     city_log: Log
+    mean_log: Log
     quarantine: Journal
-    means: MeanStage
     run: Run
+    size: timedelta = WINDOW
+    grace: timedelta = GRACE
 
     def start_per_city(self) -> StreamingQuery:
         """Start or resume the first stage alone."""
         run = self.run.stage("per-city")
-        return start_per_city(self.raw_log.stream(), self.city_log, self.quarantine, run)
+        return start_per_city(self.raw_log.create().stream(), self.city_log, self.quarantine, run)
 
     def start_means(self) -> StreamingQuery:
         """Start or resume the second stage alone."""
-        return self.means.start(self.city_log.create().stream(), self.run.stage("means"))
+        stage = MeanStage(self.mean_log, self.size, self.grace, keep_backlog=True)
+        return stage.start(self.city_log.create().stream(), self.run.stage("means"))
+
+    def catch_up(self) -> None:
+        """Carry all that the raw log holds through one stage and then the other."""
+        once = replace(self, run=replace(self.run, interval=None))
+        wait_for(once.start_per_city())
+        wait_for(once.start_means())
 
     def run_to_end(self) -> None:
-        """Catch up stage by stage or, with an interval, run side by side until one stage ends."""
+        """Catch up and then, with an interval, run side by side until one stage ends."""
+        self.catch_up()
         if self.run.interval is None:
-            wait_for(self.start_per_city())
-            wait_for(self.start_means())
             return
         first = self.start_per_city()
         try:

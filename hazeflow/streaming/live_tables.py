@@ -30,6 +30,7 @@ def start_mean_table(
     mean_records: DataFrame, table: StoredTable, run: Run, size: timedelta = WINDOW
 ) -> StreamingQuery:
     """Keep a :func:`mean_table` current. Records may come in any order, and more than once."""
+    run = run.bound_to(job="mean table", window=size)
     return run.each_batch(revisions_in(mean_records, size), to_table(table, last_revisions))
 
 

@@ -34,6 +34,7 @@ def start_alerts(
 
     The state is each city's last change. Readings that are resent or older than it do nothing.
     """
+    run = run.bound_to(job="alerts")
     state = CarriedState(run.checkpoint / "cities", watch.ALERT_SCHEMA)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
@@ -58,6 +59,7 @@ def start_silences(
     The row is completed when the city returns. The clock is the greatest ``ts`` of any city, never
     the wall clock.
     """
+    run = run.bound_to(job="silences", limit=limit)
     state = CarriedState(run.checkpoint / "cities", watch.PAUSE_SCHEMA)
     publish = to_table(table, watch.completed)
 

@@ -4,96 +4,32 @@ Spark's watermark is shared by all partitions and moves between batches, so what
 on how the input happens to be cut. Here each batch is replayed under the rule of
 :mod:`hazeflow.operators.lateness`, and the result depends on the log alone.
 
-The state holds each partition's share of each window that the partition can still revise. A share
-leaves the state when its grace period is over and is shelved under its day. Shelves are read only
-for days that are still in play, in case a slower partition adds to one of their windows.
+From batch to batch the job carries one clock per partition and no windows. A window's stored total
+is read again only when a reading revises it, which after its grace period only a slower or a new
+partition can cause.
 """
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeflow.functions.times import GRACE, WINDOW, shifted, utc_day, window_start
-from hazeflow.operators.lateness import is_late, with_stream_time
+from hazeflow.functions.times import GRACE, WINDOW, window_start
+from hazeflow.operators.lateness import is_late
 from hazeflow.operators.readings import complete
-from hazeflow.operators.windows import added_up, as_window_stats
-from hazeflow.sources.files import Folder
-from hazeflow.sources.tables import POSITION_COLUMNS, read_paths
+from hazeflow.operators.stream_time import with_stream_time
+from hazeflow.operators.windows import as_window_stats
+from hazeflow.sources.tables import POSITION_SCHEMA
 from hazeflow.sources.workspace import cached
 from hazeflow.streaming.runs import BatchHandler, MicroBatch, Run
-from hazeflow.streaming.state import CarriedState
-
-SHARE_SCHEMA = (
-    "log_partition bigint, city string, window_start timestamp, "
-    "n bigint, sum_aqi double, ts timestamp, revised_in bigint"
-)
-_BEFORE_ALL_OFFSETS = -(1 << 63)
-
-
-class PartitionMeans:
-    """The state of one job and the step that advances it by a batch."""
-
-    def __init__(self, folder: Folder, size: timedelta = WINDOW, grace: timedelta = GRACE):
-        self.open_shares = CarriedState(folder / "open", SHARE_SCHEMA)
-        self._shelves = folder / "closed"
-        self._size = size
-        self._grace = grace
-
-    def revise(self, readings: DataFrame, batch: MicroBatch) -> DataFrame:
-        """Take in a batch of complete readings; return the statistics of the windows it revised."""
-        shares = self._shares_after(readings, batch)
-        snapshot = self.open_shares.save(shares, batch, partition_by=["is_open", "day", "batch"])
-        self._shelve(snapshot / "is_open=false")
-        days = {day for status in snapshot.names() for day in (snapshot / status).names()}
-        totals = (
-            self.open_shares.after(batch)
-            .unionByName(self._shelved(days))
-            .groupBy("city", "window_start")
-            .agg(*added_up(), F.max("revised_in").alias("revised_in"))
-        )
-        return as_window_stats(totals.where(F.col("revised_in") == batch.number), self._size)
-
-    def _shares_after(self, readings: DataFrame, batch: MicroBatch) -> DataFrame:
-        # Replayed ahead of the batch, the open shares restore their partitions' clocks: each has
-        # the greatest time of its readings, and a partition's newest window is always open.
-        earlier = self.open_shares.before(batch).withColumn("seq", F.lit(_BEFORE_ALL_OFFSETS))
-        arrivals = readings.select(
-            *POSITION_COLUMNS,
-            "city",
-            window_start("ts", self._size).alias("window_start"),
-            F.lit(1).alias("n"),
-            F.col("aqi").alias("sum_aqi"),
-            F.lit(batch.number).alias("revised_in"),
-        )
-        closing_time = shifted("window_start", self._size + self._grace)
-        return (
-            with_stream_time(earlier.unionByName(arrivals))
-            .where(~is_late(self._size, self._grace))
-            .groupBy("log_partition", "city", "window_start")
-            .agg(
-                *added_up(),
-                F.max("ts").alias("ts"),
-                F.max("revised_in").alias("revised_in"),
-                (closing_time > F.max("final_time")).alias("is_open"),
-            )
-            .withColumns({"day": utc_day("window_start"), "batch": F.lit(batch.number)})
-        )
-
-    def _shelve(self, closed: Folder) -> None:
-        """Move closed shares out of a snapshot. After a crash, the rest are moved on the repeat.
+from hazeflow.streaming.state import CarriedState, WindowTotals
 
-        The emptied day folders stay, so that a repeat also knows which days the batch touched.
-        """
-        for day in closed.names():
-            (self._shelves / day).create()
-            for batch in (closed / day).names():
-                (closed / day / batch).move_to(self._shelves / day / batch)
+# The last offset and the greatest time of a partition, and its late readings in the latest batch.
+CLOCK_SCHEMA = f"{POSITION_SCHEMA}, n_late bigint"
 
-    def _shelved(self, days: set[str]) -> DataFrame:
-        paths = [(self._shelves / day).path for day in days if (self._shelves / day).exists()]
-        return read_paths(self._shelves.spark, paths, SHARE_SCHEMA)
+_log = logging.getLogger(__name__)
 
 
 def start_partition_means(
@@ -102,17 +38,62 @@ def start_partition_means(
     run: Run,
     size: timedelta = WINDOW,
     grace: timedelta = GRACE,
+    drop_late: bool = True,
 ) -> StreamingQuery:
     """Publish, for each batch, one revision of every window that its readings changed.
 
-    Batches must follow each partition's offsets. Those of a topic or a replay do, and so do those
-    of a folder log unless a limit on files per trigger splits one of its appends.
+    A batch that drops late readings logs how many. One that goes back in a partition's offsets ends
+    the job with an error, and so does resuming with another ``size`` or ``grace``.
     """
-    means = PartitionMeans(run.checkpoint / "windows", size, grace)
+    run = run.bound_to(job="window means", window=size, grace=grace)
+    clocks = CarriedState(run.checkpoint / "clocks", CLOCK_SCHEMA)
+    totals = WindowTotals(run.checkpoint / "totals", keys=["city"])
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(complete(rows)) as arrivals:
-            revisions = means.revise(arrivals, batch)
-        publish(revisions, batch)
+        with (
+            cached(complete(rows)) as arrivals,
+            cached(_sums(arrivals, clocks.before(batch), size, grace, drop_late)) as sums,
+        ):
+            clocks.save(_advanced(clocks.before(batch), sums), batch)
+            if late := clocks.after(batch).coalesce(1).agg(F.sum("n_late")).first()[0]:
+                _log.warning("batch %d dropped %d readings as late", batch.number, late)
+            kept = sums.where(F.col("n") > 0).select("city", "window_start", "n", "sum_aqi")
+            with totals.adding(kept, batch) as revised:
+                publish(as_window_stats(revised, size), batch)
 
     return run.each_batch(readings, handle)
+
+
+def _sums(
+    readings: DataFrame, clocks: DataFrame, size: timedelta, grace: timedelta, drop_late: bool
+) -> DataFrame:
+    """What each partition brings to each window. Replayed first, ``clocks`` restore its time."""
+    replayed = with_stream_time(readings.unionByName(clocks.drop("n_late"), allowMissingColumns=True))
+    late = is_late(size, grace) & F.lit(drop_late)
+    return (
+        complete(replayed)
+        .groupBy("log_partition", "city", window_start("ts", size).alias("window_start"))
+        .agg(
+            F.count_if(~late).alias("n"),
+            F.sum(F.when(~late, F.col("aqi"))).alias("sum_aqi"),
+            F.count_if(late).alias("n_late"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("seq"),
+            F.max("ts").alias("ts"),
+        )
+    )
+
+
+def _advanced(clocks: DataFrame, sums: DataFrame) -> DataFrame:
+    reached = clocks.drop("n_late").withColumn("reached_seq", F.col("seq"))
+    problem = F.format_string("partition %d came out of offset order", "log_partition")
+    seq = F.when(F.min("first_seq") < F.max("reached_seq"), F.raise_error(problem))
+    return (
+        sums.unionByName(reached, allowMissingColumns=True)
+        .groupBy("log_partition")
+        .agg(
+            seq.otherwise(F.max("seq")).alias("seq"),
+            F.max("ts").alias("ts"),
+            F.zeroifnull(F.sum("n_late")).alias("n_late"),
+        )
+    )

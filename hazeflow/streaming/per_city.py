@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeflow.functions.times import GRACE, WINDOW, interval
+from hazeflow.functions.times import WINDOW, window_start
+from hazeflow.operators.consumers import unread
 from hazeflow.operators.log_health import blockages
 from hazeflow.operators.payloads import (
     REASONS,
@@ -23,7 +24,8 @@ from hazeflow.sources.logs import Log
 from hazeflow.sources.stored_table import StoredTable
 from hazeflow.sources.tables import spread
 from hazeflow.sources.workspace import cached
-from hazeflow.streaming.runs import MicroBatch, Run
+from hazeflow.streaming.runs import BatchHandler, MicroBatch, Run
+from hazeflow.streaming.state import CarriedState, WindowTotals
 
 REJECT_RATE_SCHEMA = ", ".join(
     [
@@ -34,6 +36,8 @@ REJECT_RATE_SCHEMA = ", ".join(
     ]
 )
 
+_PROGRESS_SCHEMA = "log_partition bigint, next_seq bigint, n_before bigint"
+
 
 class InvalidRecordError(ValueError):
     """A strict run met a record that is no reading."""
@@ -49,7 +53,7 @@ def start_per_city(
 ) -> StreamingQuery:
     """Publish a reading for each valid raw record and quarantine the others with their reason.
 
-    A reading keeps its raw record's time. The stage has no state and no shuffle.
+    A reading keeps its raw record's time. The stage has no state.
     """
 
     def split(records: DataFrame, batch: MicroBatch) -> None:
@@ -63,45 +67,71 @@ def start_per_city(
 
 
 def start_strict_per_city(
-    raw_records: DataFrame, city_log: Log, report: StoredTable, run: Run
+    raw_log: Log, city_log: Log, report: StoredTable, run: Run
 ) -> StreamingQuery:
     """Publish readings until a record is invalid, then end with :class:`InvalidRecordError`.
 
     A batch is published whole or not at all, and a restart meets the same record again. ``report``
-    shows where each partition of the latest batch is blocked. To get past a blockage, resume the
-    same checkpoint with :func:`start_per_city`.
+    shows where each partition is blocked. It covers the published batches and all that still waits
+    in the log, however that is cut. To get past a blockage, resume the same checkpoint with
+    :func:`start_per_city`.
     """
+    progress = CarriedState(run.checkpoint / "progress", _PROGRESS_SCHEMA)
 
     def publish_if_valid(records: DataFrame, batch: MicroBatch) -> None:
+        published = progress.before(batch)
         with cached(_verdicts(spread(records))) as verdicts:
-            report.replace(blockages(verdicts))
-            blocked = report.read().where(F.col("n_blocked") > 0).orderBy("log_partition").first()
-            if blocked:
-                raise InvalidRecordError(
-                    f"{blocked.reason} at seq {blocked.stop_seq} "
-                    f"of partition {blocked.log_partition}"
-                )
+            if invalid := rejects_of(verdicts).drop("payload").sort("log_partition", "seq").first():
+                waiting = unread(raw_log.read(), published.drop("n_before"))
+                report.replace(_whole_report(published, blockages(_verdicts(spread(waiting)))))
+                where = f"seq {invalid.seq} of partition {invalid.log_partition}"
+                raise InvalidRecordError(f"{invalid.reason} at {where}")
             city_log.append(encode_readings(readings_of(verdicts)), batch.name)
+            report.replace(_whole_report(published, blockages(verdicts)))
+            report.drop_superseded()
+            progress.save(_advanced(published, verdicts), batch)
 
     city_log.create()
-    return run.each_batch(raw_records, publish_if_valid)
+    return run.each_batch(raw_log.stream(), publish_if_valid)
+
+
+def start_reject_rates(
+    raw_records: DataFrame, publish: BatchHandler, run: Run, size: timedelta = WINDOW
+) -> StreamingQuery:
+    """Publish the revised number of records and of rejects by reason, for each window of a batch.
+
+    Every record counts, however late it comes and however the batches are cut.
+    """
+    run = run.bound_to(job="reject rates", window=size)
+    totals = WindowTotals(run.checkpoint / "totals")
+    share = sum(F.col(f"n_{reason}") for reason in REASONS) / F.col("n_records")
+
+    def handle(records: DataFrame, batch: MicroBatch) -> None:
+        windows = _verdicts(spread(records)).groupBy(window_start("ts", size).alias("window_start"))
+        with (
+            cached(windows.agg(F.count("*").alias("n_records"), *reason_counts())) as counts,
+            totals.adding(counts, batch) as revised,
+        ):
+            publish(revised.withColumn("reject_share", share), batch)
+
+    return run.each_batch(raw_records, handle)
+
+
+def _advanced(published: DataFrame, records: DataFrame) -> DataFrame:
+    steps = published.union(records.select("log_partition", F.col("seq") + 1, F.lit(1)))
+    return steps.groupBy("log_partition").agg(
+        F.max("next_seq").alias("next_seq"), F.sum("n_before").alias("n_before")
+    )
 
 
-def reject_rates(
-    raw_records: DataFrame, size: timedelta = WINDOW, grace: timedelta = GRACE
-) -> DataFrame:
-    """A streaming aggregate: per window, the number of records and of rejects by reason."""
+def _whole_report(published: DataFrame, blocked: DataFrame) -> DataFrame:
     return (
-        _verdicts(raw_records)
-        .withWatermark("ts", interval(grace))
-        .groupBy(F.window("ts", interval(size)))
+        blocked.unionByName(published, allowMissingColumns=True)
+        .groupBy("log_partition")
         .agg(
-            F.count("*").alias("n_records"),
-            *reason_counts(),
-            (F.count("reason") / F.count("*")).alias("reject_share"),
+            *(F.max(name).alias(name) for name in ("stop_seq", "reason")),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_before", "n_blocked")),
         )
-        .select(F.col("window.start").alias("window_start"), "*")
-        .drop("window")
     )
 
 

@@ -1,12 +1,13 @@
-"""The collector as a stream: one polling round per trigger."""
+"""The collector as a stream of polling rounds, alone or together with both stages."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from threading import Event
 
 from pyspark.sql import DataFrame
 
 from hazeflow.jobs.collect import Collector
 from hazeflow.sources.files import Folder
+from hazeflow.streaming.chain import Chain
 from hazeflow.streaming.runs import MicroBatch, Run, wait_for
 
 PAUSE = timedelta(seconds=180)
@@ -18,24 +19,41 @@ def poll(
     pause: timedelta = PAUSE,
     max_rounds: int | None = None,
 ) -> None:
-    """Poll all stations now and then once per ``pause``, until ``max_rounds`` are finished.
+    """Poll all stations again and again, until ``max_rounds`` are finished.
 
-    The limit counts the polling rounds of earlier runs too, with or without failed polls. Without
-    a limit the call returns only when the query is stopped.
+    A polling round starts a full ``pause`` after the one before it ended, in this run or an earlier
+    one. The limit also counts those of earlier runs, with or without failed polls. Without a limit
+    the call returns only when the query is stopped.
     """
-    at_limit = Event()
-
-    def may_poll() -> bool:
-        if max_rounds is not None and collector.finished_rounds() >= max_rounds:
-            at_limit.set()
-        return not at_limit.is_set()
+    is_over = Event()
 
     def on_tick(tick: DataFrame, batch: MicroBatch) -> None:
-        if may_poll():
+        ended = collector.last_round_end()
+        rest = (ended + pause - datetime.now(UTC)).total_seconds() if ended else 0
+        if not is_over.wait(rest):
             collector.collect_round()
-            may_poll()
+            if not _may_poll(collector, max_rounds):
+                is_over.set()
+
+    if _may_poll(collector, max_rounds):
+        ticks = checkpoint.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        query = Run(checkpoint, interval=timedelta(0)).each_batch(ticks, on_tick)
+        wait_for(query, stopping=is_over)
+
+
+def poll_into_means(
+    collector: Collector, chain: Chain, pause: timedelta = PAUSE, max_rounds: int | None = None
+) -> None:
+    """The whole application: after every polling round, both stages catch up with it.
+
+    ``chain`` reads the collector's raw log. It first finishes what an earlier run left undone.
+    """
+    while True:
+        chain.catch_up()
+        if not _may_poll(collector, max_rounds):
+            return
+        poll(collector, chain.run.checkpoint / "poll", pause, collector.finished_rounds() + 1)
+
 
-    if not may_poll():
-        return
-    ticks = checkpoint.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    wait_for(Run(checkpoint, pause).each_batch(ticks, on_tick), until=at_limit.is_set)
+def _may_poll(collector: Collector, max_rounds: int | None) -> bool:
+    return max_rounds is None or collector.finished_rounds() < max_rounds

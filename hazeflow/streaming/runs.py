@@ -1,30 +1,19 @@
 """Starting a streaming job, and handing its micro-batches to idempotent writers."""
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from typing import NamedTuple
+from threading import Event
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeflow.functions.times import interval
-from hazeflow.session import (
-    SHUFFLE_PARTITIONS_SETTING,
-    is_single_machine,
-    settings_applied,
-    shuffle_partitions,
-)
 from hazeflow.sources.files import Folder
 from hazeflow.sources.workspace import cached
 
-_WATCH_SECONDS = 0.1
-
-# On a local disk, Spark's default checkpoint manager starts several processes for every rename.
-_PLAIN_RENAMES = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+_WATCH_SECONDS = 0.05
 
 
 class MicroBatch(NamedTuple):
@@ -54,6 +43,16 @@ class Run:
         """The run of one of several queries that make up a job."""
         return replace(self, checkpoint=self.checkpoint / name)
 
+    def bound_to(self, **settings: object) -> Self:
+        """Refuse to resume a checkpoint whose state was built under other ``settings``."""
+        wanted = {name: str(value) for name, value in settings.items()}
+        file = self.checkpoint / "settings.json"
+        if not file.exists():
+            file.write_json(wanted)
+        elif (stored := file.read_json()) != wanted:
+            raise ValueError(f"{self.checkpoint.path} was started with {stored}, not with {wanted}")
+        return self
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with this run's checkpoint and trigger."""
         writer = writer.option("checkpointLocation", (self.checkpoint / "query").path)
@@ -61,9 +60,7 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self.interval))
-        # A query copies the session's settings as it starts.
-        with settings_applied(self.checkpoint.spark, self._single_machine_settings()):
-            return writer.start()
+        return writer.start()
 
     def each_batch(
         self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
@@ -90,33 +87,21 @@ class Run:
 
         return self.each_batch(aggregate, evaluated, output_mode)
 
-    def _single_machine_settings(self) -> dict[str, str]:
-        """Settings that spare a job on one machine and its own disk the overheads of a cluster.
-
-        Each state partition writes files in every batch, and Spark never merges such partitions.
-        """
-        spark = self.checkpoint.spark
-        if not (is_single_machine(spark) and self.checkpoint.uri.startswith("file:")):
-            return {}
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        return {
-            SHUFFLE_PARTITIONS_SETTING: str(partitions),
-            "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
-        }
-
 
-def wait_for(*queries: StreamingQuery, until: Callable[[], bool] = lambda: False) -> None:
-    """Wait until a query ends, a condition holds or the user interrupts, and then stop them all.
+def wait_for(*queries: StreamingQuery, stopping: Event | None = None) -> None:
+    """Wait until a query ends, ``stopping`` is set or the user interrupts; then stop them all.
 
-    If a query ended with an error, that error is raised.
+    ``stopping`` is set first in any case, to wake a batch that waits for it. If a query ended with
+    an error, that error is raised.
     """
+    stopping = stopping or Event()
     try:
-        while not until():
+        while not stopping.wait(_WATCH_SECONDS):
             for query in queries:
                 if not query.isActive:
                     query.awaitTermination()
                     return
-            time.sleep(_WATCH_SECONDS)
     finally:
+        stopping.set()
         for query in queries:
             query.stop()

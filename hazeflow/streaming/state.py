@@ -5,12 +5,16 @@ order of a city or a partition keep their state in a table instead, which leaves
 use ordinary aggregates and joins and to split hot keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hazeflow.functions.times import utc_day
 from hazeflow.sources.files import Folder
-from hazeflow.sources.tables import no_rows, read_parquet
+from hazeflow.sources.tables import no_rows, read_parquet, read_paths
+from hazeflow.sources.workspace import cached
 from hazeflow.streaming.runs import MicroBatch
 
 
@@ -32,14 +36,55 @@ class CarriedState:
         """The state that ``batch`` saved."""
         return read_parquet(self._snapshot(batch.number), self._schema)
 
-    def save(self, rows: DataFrame, batch: MicroBatch, partition_by: Sequence[str] = ()) -> Folder:
+    def save(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Store the state after ``batch`` and remove this run's snapshot that is now obsolete."""
         if not self._snapshot(batch.number).exists():
-            written = self._folder.publish(str(batch.number), rows, partition_by)
-            self._own_snapshots[batch.number] = written
+            self._own_snapshots[batch.number] = self._folder.publish(str(batch.number), rows)
         if obsolete := self._own_snapshots.pop(batch.number - 2, None):
             obsolete.discard()
-        return self._snapshot(batch.number)
 
     def _snapshot(self, number: int) -> Folder:
         return self._folder / str(number)
+
+
+class WindowTotals:
+    """Running sums per ``keys`` and ``window_start``, as a plain Parquet table laid out by day.
+
+    A batch appends the totals that it changed and reads only the earlier totals of those. Repeated
+    after a crash, it appends the same totals again, which does no harm.
+    """
+
+    def __init__(self, folder: Folder, keys: Sequence[str] = ()):
+        self._folder = folder
+        self._keys = [*keys, "window_start"]
+
+    @contextmanager
+    def adding(self, sums: DataFrame, batch: MicroBatch) -> Iterator[DataFrame]:
+        """Add the other columns of the cached ``sums`` to their totals, and give the new totals."""
+        amounts = [name for name in sums.columns if name not in self._keys]
+        earlier = (
+            self._stored_around(sums)
+            .where(F.col("batch") < batch.number)
+            .join(sums, self._keys, "semi")
+            .groupBy(*self._keys)
+            .agg(*(F.max_by(name, "batch").alias(name) for name in amounts))
+        )
+        both = sums.unionByName(earlier).groupBy(*self._keys)
+        with cached(both.agg(*(F.sum(name).alias(name) for name in amounts))) as totals:
+            place = {"batch": F.lit(batch.number).cast("bigint"), "day": utc_day("window_start")}
+            by_day = totals.withColumns(place).hint("rebalance", "day")
+            by_day.write.parquet(self._folder.path, mode="append", partitionBy="day")
+            yield totals
+
+    def _stored_around(self, sums: DataFrame) -> DataFrame:
+        """The stored rows of the days and the span of windows in ``sums``."""
+        spark, schema = self._folder.spark, f"{sums.schema.toNullable().toDDL()}, batch bigint"
+        if not self._folder.exists():
+            return no_rows(spark, schema)
+        start, day = F.unix_micros("window_start"), utc_day("window_start")
+        days = F.collect_set(day).cast("array<string>")
+        days, *span = sums.agg(days, F.min(start), F.max(start)).first()
+        folders = (self._folder / f"day={day}" for day in days)
+        stored = read_paths(spark, [folder.path for folder in folders if folder.exists()], schema)
+        first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+        return stored.where(F.col("window_start").between(first, last))

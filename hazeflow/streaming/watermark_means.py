@@ -58,6 +58,7 @@ def start_closed_windows(
     readings: DataFrame, table: Folder, run: Run, size: timedelta = WINDOW, grace: timedelta = GRACE
 ) -> StreamingQuery:
     """Append each window's statistics to a Parquet table once, when its grace period ends."""
+    run = run.bound_to(job="closed windows", window=size, grace=grace)
     table.create()
     writer = windowed_stats(readings, size, grace).writeStream.outputMode("append")
     return run.start(writer.format("parquet").option("path", table.path))

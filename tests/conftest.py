@@ -1,12 +1,14 @@
 """Fixtures that all tests share."""
 
 import os
+import shlex
 from pathlib import Path
 
 import pytest
 
+from hazeflow.cli import build_parser
 from hazeflow.operators.groups import HOT_GROUP_ROWS_SETTING
-from hazeflow.session import build_session
+from hazeflow.session import LOCAL_DISK_SETTINGS, build_session
 from hazeflow.sources.files import Folder
 from tests.odd_tables import write_odd_tables
 
@@ -21,13 +23,15 @@ def spark(tmp_path_factory):
         # A zone with an odd offset shows up any code that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", LOCAL_DISK_SETTINGS | settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -54,3 +58,23 @@ def eager_splitting(spark):
     spark.conf.set(HOT_GROUP_ROWS_SETTING, "1")
     yield
     spark.conf.unset(HOT_GROUP_ROWS_SETTING)
+
+
+@pytest.fixture
+def small_files(spark):
+    """Make even a small append consist of several files."""
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "250")
+    yield
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
+@pytest.fixture
+def hazeflow(spark, folder, capsys):
+    """Run a command line, in which ``~`` is the test's folder, and return what it prints."""
+
+    def run(line: str) -> str:
+        args = build_parser().parse_args(shlex.split(line.replace("~", folder.path)))
+        args.run(spark, args)
+        return capsys.readouterr().out
+
+    return run

@@ -37,6 +37,7 @@ def write_odd_tables(path: Path) -> None:
         "mean_records": _log(dice, 600, lambda ts: _mean_record(dice)),
         "readings": _with_copies(dice, _log(dice, 2000, lambda ts: _reading(dice, ts))),
     }
+    tables |= _faulty_run(random.Random(8))
     for name, rows in tables.items():
         dice.shuffle(rows)
         (path / f"{name}.parquet").mkdir()
@@ -60,6 +61,30 @@ def _log(dice: random.Random, count: int, content) -> list[tuple]:
     return rows
 
 
+def _faulty_run(dice: random.Random) -> dict[str, list[tuple]]:
+    """Three logs that mostly follow from each other, and commits before, in and past them."""
+    readings = _log(dice, 300, lambda ts: (_city(dice), _aqi(dice, ts)))
+    logs = {"run_raw_records": [], "run_city_records": [], "run_mean_records": []}
+    for partition, seq, ts, city, aqi in readings:
+        text = _or(dice, payload(city, json.dumps(aqi)), JUNK[1:])
+        start = ts.replace(minute=ts.minute // 30 * 30, second=0, microsecond=0)
+        mean = _or(dice, aqi, [aqi * (1 + 1e-12), aqi * (1 + 1e-8), math.nan])
+        contents = [
+            (None, text.encode()),
+            (city.encode(), _value(dice, -aqi if aqi == 0 else aqi)),
+            (window_key(city, start), _value(dice, mean)),
+        ]
+        for rows, content in zip(logs.values(), contents):
+            rows.append((partition, seq, ts, *content))
+    commits = []
+    for commit_id in dice.sample(range(1000), 40):
+        consumer, log_name = dice.choice(["viewer", "Viewer", "job"]), dice.choice([*logs, "gone"])
+        partition, seq, ts, *_ = dice.choice(readings)
+        position = dice.choice([partition] * 4 + [9]), dice.choice([seq, seq + 1, seq, -99, 2**40])
+        commits.append((commit_id, ts, consumer, log_name, *position))
+    return logs | {"run_commits": commits}
+
+
 def _with_copies(dice: random.Random, rows: list[tuple]) -> list[tuple]:
     return rows + dice.choices(rows, k=len(rows) // 10) + [rows[len(rows) // 2]] * (len(rows) // 4)
 

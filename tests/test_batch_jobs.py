@@ -2,18 +2,21 @@
 
 import math
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hazeflow.jobs import archive, window_tables
+from hazeflow.jobs import window_tables
 from hazeflow.operators.payloads import REJECT_SCHEMA
 from hazeflow.plans import live_sql
 from hazeflow.sources.stored_table import StoredTable
 from hazeflow.sources.tables import RECORD_SCHEMA, read_table
+from hazeflow.streaming import archiving
 from hazeflow.streaming.replay import Replay
-from tests.builders import at, body, double, frame, payload, readings, responses
+from hazeflow.streaming.runs import Run
+from tests.builders import Inbox, at, body, double, forget_last_commit, payload, readings, responses
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -69,20 +72,34 @@ def test_a_repaired_table_equals_the_means_of_all_readings(spark, odd_dir, folde
     assert_matches_sql(table.read(), live_sql.WINDOW_STATS, odd_dir)
 
 
-def test_the_archive_outlives_the_log_and_compares_bytes(spark, folder):
+def test_the_archive_outlives_the_log_and_reads_only_what_is_new(folder):
+    log, run = Inbox(folder / "log", RECORD_SCHEMA), Run(folder / "checkpoint")
+    kept = archiving.reading_archive(folder / "readings")
+    undecodable = archiving.undecodable_archive(folder / "undecodable")
+
+    def records_read() -> int:
+        query = archiving.start_archiving(log.stream(), kept, undecodable, run)
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
     other_nan = bytes.fromhex("7FF8000000000001")
-    monday = [(1, 5, at("10:00"), b"A", double(1)), (0, 9, at("10:00"), b"A", double(1))]
-    tuesday = [
-        (0, 10 + number, at("10:00", day=2), b"A", value)
+    morning = [(1, 5, at("10:00"), b"A", double(1)), (0, 9, at("10:00"), b"A", double(1))]
+    evening = [
+        (0, 10 + number, at("20:00"), b"A", value)
         for number, value in enumerate([double(math.nan), other_nan, b"bad"])
     ]
-    kept = archive.reading_archive(folder / "readings")
-    undecodable = archive.undecodable_archive(folder / "undecodable")
-
-    archive.archive_city_log(frame(spark, monday + tuesday, RECORD_SCHEMA), kept, undecodable)
-    archive.archive_city_log(frame(spark, tuesday, RECORD_SCHEMA), kept, undecodable)
-
-    positions = kept.read().select("log_partition", "seq", "n_copies")
-    assert_same_rows(positions, [(1, 5, 2), (0, 10, 1), (0, 11, 1)])
-    assert kept.read(days=["2024-01-01"]).count() == 1
-    assert rows_of(undecodable.read(), "record_value") == [(b"bad",)]
+    log.deliver(morning + evening)
+    assert records_read() == 5
+
+    # Retention cuts the log at noon and rewrites what is left; then come a copy and late records.
+    later = [morning[0][2:], (at("09:00"), b"B", double(2)), (at("09:00"), None, b"")]
+    log.deliver(evening + [(0, 13 + number, *record) for number, record in enumerate(later)])
+    Path(log.folder.path, "0.parquet").unlink()
+    assert records_read() == 6
+    forget_last_commit(run)
+    records_read()
+    assert records_read() == 0
+
+    positions = kept.read(days=["2024-01-01"]).select("log_partition", "seq", "n_copies")
+    assert_same_rows(positions, [(1, 5, 3), (0, 10, 1), (0, 11, 1), (0, 14, 1)])
+    assert rows_of(undecodable.read(), "seq") == [(12,), (15,)]

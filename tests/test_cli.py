@@ -1,6 +1,6 @@
 """The command line, from a feed of local files to tables and reports."""
 
-import shlex
+import json
 from argparse import ArgumentTypeError
 from datetime import timedelta
 from pathlib import Path
@@ -8,29 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hazeflow.cli import build_parser
 from hazeflow.cli.collect import TOKEN_VARIABLE
 from hazeflow.cli.options import duration
-from hazeflow.jobs.archive import reading_archive
 from hazeflow.jobs.window_tables import window_table
 from hazeflow.sources.tables import READING_SCHEMA, RESPONSE_SCHEMA
 from hazeflow.streaming import live_tables
+from hazeflow.streaming.archiving import reading_archive
 from tests.builders import Inbox, at, body, in_one_partition, payload
 from tests.compare import rows_of
 
 
-@pytest.fixture
-def hazeflow(spark, folder, capsys):
-    """Run a command line, in which ``~`` is the test's folder, and return what it prints."""
-
-    def run(line: str) -> str:
-        args = build_parser().parse_args(shlex.split(line.replace("~", folder.path)))
-        args.run(spark, args)
-        return capsys.readouterr().out
-
-    return run
-
-
 @pytest.fixture
 def archived_readings(folder):
     rows = [(at("00:00"), "A", 200.0), (at("00:00", day=3), "A", 50.0), (at("00:10"), "A", 160.0)]
@@ -69,6 +56,35 @@ def test_from_the_feed_to_every_table(hazeflow, folder, monkeypatch):
     assert rows_of(reading_archive(folder / "archive").read(), "n_copies") == [(1,), (1,)]
     assert "Alder" in hazeflow("show-log mean --log ~/means")
     assert "cities" in hazeflow("count-records cities=~/city --output ~/counts --checkpoint ~/c4")
+    assert "Alder" not in hazeflow("audit-city-log --raw-log ~/raw --city-log ~/city")
+    assert "Alder" not in hazeflow("audit-mean-log --city-log ~/city --mean-log ~/means")
+
+    stages = "--city-log ~/city --quarantine ~/rejects --mean-log ~/means --checkpoint ~/c1"
+    hazeflow(f"feed-to-means {collector} {stages} --pause 100ms --max-rounds 3")
+    assert hazeflow("show-log city --log ~/city").count("Alder") == 3
+
+
+def test_a_follower_prints_every_record_once_and_its_lag_is_reported(hazeflow, spark, folder):
+    def publish(name, count):
+        rows = [(at("00:00") + timedelta(seconds=n), "A", float(n)) for n in range(count)]
+        Inbox(folder / name, READING_SCHEMA).deliver(in_one_partition(rows))
+        hazeflow(f"backfill-city-log --readings ~/{name} --city-log ~/city --batch-name {name}")
+
+    def follow(checkpoint):
+        printed = hazeflow(f"follow --consumer me {logs} --checkpoint {checkpoint}")
+        *lines, total = printed.splitlines()
+        assert total == f"{len(lines)} records shown"
+        return [(record["place"], record["aqi"]) for record in map(json.loads, lines)]
+
+    logs = "--city-log ~/city --commits ~/commits"
+    publish("first", 50)
+    assert follow("~/checkpoint") == [(n + 1, n) for n in range(50)]
+    assert follow("~/checkpoint") == []
+    publish("second", 60)
+    hazeflow(f"consumer-lag {logs} --output ~/lag")
+    lag = spark.read.parquet((folder / "lag").path)
+    assert rows_of(lag, "log_name", "n_pending", "lag_seconds") == [("city", 60, 10)]
+    assert follow("~/another") == [(n + 51, n) for n in range(60)]
 
 
 def test_a_backfilled_raw_log_is_monitored_and_stops_a_strict_run(hazeflow, spark, folder):

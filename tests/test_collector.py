@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from hazeflow.jobs.collect import UNPUBLISHED_SCHEMA, Collector, publish_responses
 from hazeflow.sources.feed import REDACTED, Feed
@@ -90,6 +92,25 @@ def test_the_polling_limit_survives_restarts(collector, folder):
         assert collector.raw_log.read().count() == 2 * expected
 
 
+def test_a_full_pause_follows_every_polling_round_even_across_a_restart(collector, folder):
+    pause = timedelta(seconds=3)
+    poll(collector, folder / "checkpoint", pause, max_rounds=2)
+    poll(collector, folder / "checkpoint", pause, max_rounds=3)
+    spans = rows_of(collector.outcomes().groupBy("poll_round").agg(F.min("ts"), F.max("ts")))
+    assert len(spans) == 3
+    assert all(later[1] - earlier[2] >= pause for earlier, later in pairwise(spans))
+
+
+# Tokens and answers that are made up for the test.
+@pytest.mark.parametrize(
+    ("token", "echo"),
+    [("abc123", "abc123"), ("k/1 é", r"k\/1 \u00E9"), ("k/1 é", "k%2f1%20%C3%A9"), ("Q", "Q")],
+)
+def test_a_token_of_any_length_and_spelling_is_blanked_out(token, echo):
+    feed = Feed("x://{station}?{token}", token, transport=lambda address, timeout: f"bad {echo}!")
+    assert feed.poll("alder")["body"] == f"bad {REDACTED}!"
+
+
 def test_polling_ends_with_the_error_of_a_broken_log(collector, folder):
     with pytest.raises(StreamingQueryException, match="the log is down"):
         poll(replace(collector, raw_log=BrokenLog(folder / "raw")), folder / "checkpoint", PAUSE)
@@ -107,8 +128,17 @@ def test_saved_responses_are_published_once_and_the_rest_reported(spark, folder)
         [(at("01:00"), "a", body("1"), None), (at("02:00"), "b", "", None)]
         + [(at("03:00"), "c", body("1"), "HTTP 502")],
     )
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scans.add(len(batch))
+            yield batch
+
+    saved = saved.mapInArrow(counted, saved.schema)
     raw_log, unpublished = FolderLog(folder / "raw"), Journal(folder / "rest", UNPUBLISHED_SCHEMA)
     publish_responses(saved, raw_log, unpublished, "monday")
+    assert scans.value == 3
     publish_responses(saved, raw_log, unpublished, "monday")
     assert_same_rows(raw_log.read(), [(0, 0, at("01:00"), None, b"1")])
     assert_same_rows(

@@ -8,6 +8,8 @@ import pytest
 from hazeflow.plans import (
     arrivals,
     arrivals_sql,
+    audits,
+    audits_sql,
     cities,
     cities_sql,
     ingest,
@@ -52,11 +54,15 @@ CROSS_CHECKS = {
     logs.city_log_balance: logs_sql.PARTITION_BALANCE,
     logs.mean_log_compaction: logs_sql.COMPACTED_MEANS,
     logs.city_log_archive: logs_sql.READINGS_WITHOUT_RESENDS,
+    audits.city_log_audit: audits_sql.UNMATCHED_READINGS,
+    audits.mean_log_audit: audits_sql.DISAGREEING_MEANS,
+    audits.log_consumer_lag: audits_sql.CONSUMER_LAG,
+    audits.log_follow_stream: audits_sql.RECORDS_NEW_TO_THE_VIEWER,
     arrivals.running_mean_updates: arrivals_sql.RUNNING_MEANS,
     arrivals.late_readings: arrivals_sql.LATE_READINGS,
     arrivals.grace_tradeoff: arrivals_sql.LOSSES_BY_GRACE,
     arrivals.late_window_repair: arrivals_sql.WINDOW_CORRECTIONS,
-    live.mean_aqi_resume: live_sql.WINDOW_STATS,
+    stages.mean_aqi_resume: live_sql.WINDOW_STATS,
     live.sliding_mean_stream: live_sql.SLIDING_MEANS,
     live.dedup_mean_stream: live_sql.DISTINCT_READING_MEANS,
     live.closed_window_means_stream: live_sql.CLOSED_WINDOW_MEANS,
@@ -97,6 +103,8 @@ CROSS_CHECKS = {
 }
 
 WITH_ORDERED_GROUPS = [
+    stages.mean_aqi_stream,
+    audits.log_follow_stream,
     arrivals.running_mean_updates,
     arrivals.late_readings,
     live.aqi_alerts_stream,
@@ -112,6 +120,9 @@ WITH_ORDERED_GROUPS = [
 WITH_DATA_DEPENDENT_STEPS = [
     ingest.window_mean_aqi,
     stages.mean_aqi_stream,
+    stages.raw_to_mean_stream,
+    logs.city_log_archive,
+    audits.log_follow_stream,
     arrivals.late_window_repair,
     live.closed_window_means_stream,
     stations.station_identity_groups,

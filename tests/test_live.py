@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from hazeflow.operators.changelog import current_means
 from hazeflow.operators.windows import WINDOW_KEY, WINDOW_STATS_SCHEMA
-from hazeflow.session import SHUFFLE_PARTITIONS_SETTING, settings_applied, shuffle_partitions
 from hazeflow.sources.tables import READING_SCHEMA, RECORD_SCHEMA, read_parquet, read_table
 from hazeflow.streaming import live_tables, monitors, watermark_means
+from hazeflow.streaming.per_city import REJECT_RATE_SCHEMA, start_reject_rates
 from hazeflow.streaming.replay import Replay
 from hazeflow.streaming.revisions import RevisionLog
 from hazeflow.streaming.runs import Run
-from tests.builders import Inbox, at, double, forget_last_commit, in_one_partition, window_key
+from tests.builders import (
+    Inbox,
+    at,
+    double,
+    forget_last_commit,
+    in_one_partition,
+    payload,
+    window_key,
+)
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -130,11 +138,19 @@ def test_a_window_is_written_exactly_when_its_grace_ends(folder, deliver, run):
     assert closed_after((at("00:20"), "A", 3.0), (at("00:00", day=2), "B", 1.0)) == [("A", 2, 2)]
 
 
-def test_on_one_machine_state_has_one_partition_per_core_at_most(spark, deliver, run):
-    stats = watermark_means.windowed_stats(deliver((at("00:10"), "A", 1.0)))
-    with settings_applied(spark, {SHUFFLE_PARTITIONS_SETTING: "1000"}):
-        query = run.each_change(stats, lambda revisions, batch: None)
-        assert shuffle_partitions(spark) == 1000
-        query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+def test_reject_rates_count_every_record_of_every_delivery_once(folder, run):
+    inbox = Inbox(folder / "raw", RECORD_SCHEMA)
+    log = RevisionLog(folder / "rates", REJECT_RATE_SCHEMA, ["window_start"])
+
+    def deliver(*rows):
+        records = in_one_partition((ts, None, text.encode()) for ts, text in rows)
+        start_reject_rates(inbox.deliver(records), log.publish, run).awaitTermination()
+
+    deliver((at("00:00"), payload()), (at("00:29"), "[]"), (at("00:00", day=9), payload()))
+    deliver((at("00:10"), payload(aqi="-")))
+    forget_last_commit(run)
+    deliver((at("00:20"), payload(city=None)))
+    assert_same_rows(
+        log.current(),
+        [(at("00:00"), 4, 1, 1, 0, 1, 0.75), (at("00:00", day=9), 1, 0, 0, 0, 0, 0.0)],
+    )

@@ -1,8 +1,10 @@
 """The two streaming stages under restarts, crashes and late readings."""
 
 from datetime import timedelta
+from pathlib import Path
 from threading import Thread
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -17,13 +19,13 @@ from hazeflow.sources.journal import Journal
 from hazeflow.sources.logs import FolderLog
 from hazeflow.sources.stored_table import StoredTable
 from hazeflow.sources.tables import READING_SCHEMA, RECORD_SCHEMA
-from hazeflow.streaming.chain import Chain, MeanStage
-from hazeflow.streaming.partition_means import PartitionMeans, start_partition_means
+from hazeflow.streaming.chain import Chain
+from hazeflow.streaming.partition_means import start_partition_means
 from hazeflow.streaming.per_city import InvalidRecordError, start_per_city, start_strict_per_city
 from hazeflow.streaming.revisions import RevisionLog
-from hazeflow.streaming.runs import MicroBatch, Run
+from hazeflow.streaming.runs import Run
 from hazeflow.streaming.watermark_means import windowed_stats
-from tests.builders import Inbox, at, forget_last_commit, frame, payload
+from tests.builders import Inbox, at, forget_last_commit, payload
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 # Deliveries of one partition, each with the revisions (city, window start, mean) that it causes.
@@ -52,22 +54,22 @@ def start_watermark_means(readings, publish, run):
     return run.each_change(windowed_stats(readings), publish)
 
 
-def raw_record(partition, seq, aqi):
-    return partition, seq, at("00:10"), None, payload(aqi=aqi).encode()
+def raw_record(partition, seq, aqi, day=1):
+    return partition, seq, at("00:10", day), None, payload(aqi=aqi).encode()
 
 
 def chain_in(folder, interval=None) -> Chain:
     return Chain(
         raw_log=FolderLog(folder / "raw"),
         city_log=FolderLog(folder / "city", key_partitions=2),
+        mean_log=FolderLog(folder / "means"),
         quarantine=Journal(folder / "quarantine", REJECT_SCHEMA),
-        means=MeanStage(FolderLog(folder / "means"), shared_clock=True),
         run=Run(folder / "checkpoint", interval),
     )
 
 
 def final_means(chain):
-    winners = last_revisions(revisions_in(chain.means.mean_log.read()))
+    winners = last_revisions(revisions_in(chain.mean_log.read()))
     return current_means(winners).select("window_start", "mean_aqi")
 
 
@@ -85,21 +87,37 @@ def test_windows_take_late_readings_until_the_cutoff_despite_a_crash(folder, sta
     assert_same_rows(log.history().select("version", "city", "window_start", "mean_aqi"), expected)
 
 
-def test_closed_windows_leave_the_state_yet_a_slower_partition_can_add_to_them(spark, folder):
-    means = PartitionMeans(folder)
+def test_a_slower_partition_can_add_to_a_closed_window_at_the_cost_of_one_row(folder, caplog):
+    inbox, run = Inbox(folder / "inbox", READING_SCHEMA), Run(folder / "checkpoint")
+    log = RevisionLog(folder / "revisions", WINDOW_STATS_SCHEMA, WINDOW_KEY)
+
+    def state_rows_after(*rows):
+        start_partition_means(inbox.deliver(rows), log.publish, run).awaitTermination()
+        files = Path(run.checkpoint.path).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
 
-    def revise(number, *rows):
-        revisions = means.revise(frame(spark, rows, READING_SCHEMA), MicroBatch(number, "batch"))
-        return revisions.select("window_start", "n", "mean_aqi")
+    many_open = [(0, 1 + n, at("00:00", day=5), f"city {n}", 1.0) for n in range(500)]
+    before = state_rows_after((0, 0, at("00:00"), "A", 10.0), *many_open)
+    too_late, from_new_partition = (0, 900, at("00:05"), "A", 999.0), (1, 0, at("00:06"), "A", 30.0)
+    clocks_and_one_total = 2 + 1
+    assert state_rows_after(too_late, from_new_partition) == before + clocks_and_one_total
+    revised = log.history().where("version = 1").select("window_start", "n", "mean_aqi")
+    assert_same_rows(revised, [(at("00:00"), 2, 20.0)])
+    assert "batch 1 dropped 1 readings as late" in caplog.text
 
-    revise(0, (0, 0, at("00:00"), "A", 10.0), (0, 1, at("00:00", day=5), "A", 1.0))
-    still_open = means.open_shares.after(MicroBatch(0, "batch")).select("window_start")
-    assert_same_rows(still_open, [(at("00:00", day=5),)])
 
-    too_late, from_new_partition = (0, 2, at("00:05"), "A", 999.0), (1, 0, at("00:06"), "A", 30.0)
-    assert_same_rows(revise(1, too_late, from_new_partition), [(at("00:00"), 2, 20.0)])
-    assert revise(2).isEmpty()
-    assert (folder / "open").names() == ["1", "2"]
+def test_other_settings_and_earlier_offsets_are_refused(folder):
+    inbox, run = Inbox(folder / "inbox", READING_SCHEMA), Run(folder / "checkpoint")
+    log = RevisionLog(folder / "revisions", WINDOW_STATS_SCHEMA, WINDOW_KEY)
+    readings = inbox.deliver([(3, 5, at("00:00"), "A", 1.0)])
+    start_partition_means(readings, log.publish, run).awaitTermination()
+    for setting in ("size", "grace"):
+        with pytest.raises(ValueError, match="was started with"):
+            start_partition_means(readings, log.publish, run, **{setting: timedelta(hours=1)})
+    readings = inbox.deliver([(3, 4, at("00:00"), "A", 1.0)])
+    with pytest.raises(StreamingQueryException, match="partition 3 came out of offset order"):
+        start_partition_means(readings, log.publish, run).awaitTermination()
+    assert log.history().count() == 1
 
 
 def test_provisional_means_grow_and_end_at_the_final_means(spark, odd_dir):
@@ -117,17 +135,19 @@ def test_provisional_means_grow_and_end_at_the_final_means(spark, odd_dir):
 def test_a_strict_run_stays_blocked_until_it_is_resumed_with_a_quarantine(folder):
     inbox, run = Inbox(folder / "raw", RECORD_SCHEMA), Run(folder / "checkpoint")
     city_log, report = FolderLog(folder / "city"), StoredTable(folder / "report", BLOCKAGE_SCHEMA)
-    valid = inbox.deliver([raw_record(0, 1, 10), raw_record(3, 1, 20)])
-    start_strict_per_city(valid, city_log, report, run).awaitTermination()
+    raw_log = FolderLog(inbox.folder)
+    inbox.deliver([raw_record(0, 1, 10), raw_record(3, 1, 20)])
+    start_strict_per_city(raw_log, city_log, report, run).awaitTermination()
+    assert rows_of(report.read()) == [(0, None, None, 1, 0), (3, None, None, 1, 0)]
 
-    inbox.deliver([raw_record(3, 4, 30), raw_record(3, 5, "-"), raw_record(3, 6, 40)])
     message = "bad_aqi at seq 5 of partition 3"
-    for _ in range(2):
+    for delivery in [raw_record(3, 4, 30), raw_record(3, 5, "-")], [raw_record(3, 6, 40)]:
+        inbox.deliver(delivery)
         with pytest.raises(StreamingQueryException, match=message) as stop:
-            start_strict_per_city(inbox.stream(), city_log, report, run).awaitTermination()
+            start_strict_per_city(raw_log, city_log, report, run).awaitTermination()
         assert InvalidRecordError.caused(stop.value)
-    assert rows_of(report.read()) == [(3, 5, "bad_aqi", 1, 2)]
-    assert rows_of(city_log.read(), "seq") == [(1,), (1,)]
+    assert rows_of(report.read()) == [(0, None, None, 1, 0), (3, 5, "bad_aqi", 2, 2)]
+    assert rows_of(city_log.read_at_origins(), "seq") == [(1,), (1,)]
 
     quarantine = Journal(folder / "quarantine", REJECT_SCHEMA)
     start_per_city(inbox.stream(), city_log, quarantine, run).awaitTermination()
@@ -150,6 +170,15 @@ def test_each_stage_of_the_chain_restarts_on_its_own(folder):
     assert_same_rows(final_means(chain), [(at("00:00"), 20.0)])
 
 
+def test_the_chain_keeps_its_backlog_and_drops_what_comes_late_afterwards(folder):
+    inbox, chain = Inbox(folder / "raw", RECORD_SCHEMA), chain_in(folder)
+    inbox.deliver([raw_record(0, 0, 5, day=9), raw_record(0, 1, 10)])
+    chain.run_to_end()
+    inbox.deliver([raw_record(0, 2, 999)])
+    chain.run_to_end()
+    assert_same_rows(final_means(chain), [(at("00:00"), 10.0), (at("00:00", day=9), 5.0)])
+
+
 def test_a_live_chain_follows_its_log_and_ends_when_one_stage_does(spark, folder):
     inbox = Inbox(folder / "raw", RECORD_SCHEMA)
     chain = chain_in(folder, interval=timedelta(milliseconds=100))

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hazeflow.sources import workspace
+from hazeflow.sources.files import Folder
 from hazeflow.sources.journal import Journal
 from hazeflow.sources.logs import FolderLog, TopicLog, from_kafka, open_log, to_kafka
 from hazeflow.sources.stored_table import KEPT_VERSIONS, StoredTable
@@ -35,7 +36,7 @@ def test_a_journal_takes_each_batch_once_and_is_plain_parquet(spark, folder):
     assert journal.read().isEmpty()
     for name in ["b", "a", "b"]:
         journal.append(counts(spark, (MONDAY, 1)), name)
-    assert [batch[:2] for batch in journal.batches()] == [(0, "b"), (1, "a")]
+    assert [journal.batch(n)[:2] for n in range(journal.next_number())] == [(0, "b"), (1, "a")]
     assert journal.read().count() == spark.read.parquet(journal.folder.path).count() == 2
 
 
@@ -76,10 +77,10 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(spark, folder):
     assert_same_rows(table.read(as_of=version - 1), [(MONDAY, 1), (TUESDAY, 2)])
 
 
-def test_replacing_some_days_or_the_whole_table(spark, folder):
+def test_replacing_a_table_leaves_none_of_its_days(spark, folder):
     table = StoredTable(folder, SCHEMA, day_column="ts")
     table.replace(counts(spark, (MONDAY, 1), (TUESDAY, 2)))
-    table.replace_days(counts(spark, (TUESDAY, 3)))
+    table.merge(counts(spark, (TUESDAY, 1)), add_up, "more")
     assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 3)])
     table.replace(counts(spark, (TUESDAY, 4)))
     assert_same_rows(table.read(), [(TUESDAY, 4)])
@@ -87,6 +88,34 @@ def test_replacing_some_days_or_the_whole_table(spark, folder):
     assert table.read().isEmpty()
 
 
+def test_a_merge_into_thousands_of_versions_lists_none_of_them(spark, folder, monkeypatch):
+    table = StoredTable(folder, SCHEMA, day_column="ts")
+    table.replace(counts(spark, (MONDAY, 1), (TUESDAY, 2)))
+    versions = Path(folder.path, "_versions")
+    label = (versions / "batch=0000000000" / "_label.json").read_text()
+    for number in range(1, 3000):
+        (versions / "_numbers" / str(number)).mkdir()
+        (versions / f"batch={number:010}").mkdir()
+        (versions / f"batch={number:010}" / "_label.json").write_text(label)
+
+    seen, names, exists = [], Folder.names, Folder.exists
+    monkeypatch.setattr(Folder, "names", lambda self: seen.extend(names(self)) or names(self))
+    monkeypatch.setattr(Folder, "exists", lambda self: seen.append(self) or exists(self))
+    assert table.merge(counts(spark, (TUESDAY, 5)), add_up, "more") == 3000
+    assert len(seen) < 150
+    assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 7)])
+
+
+def test_a_batch_that_failed_just_before_appearing_can_be_repeated(spark, folder, monkeypatch):
+    journal = Journal(folder, SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "move_to", lambda self, target: 1 / 0)
+        journal.append(counts(spark, (MONDAY, 1)), "first")
+    assert journal.append(counts(spark, (MONDAY, 2)), "second").number == 0
+    assert journal.append(counts(spark, (MONDAY, 1)), "first").number == 1
+    assert rows_of(journal.read(), "n") == [(1,), (2,)]
+
+
 def test_dropping_superseded_files_spares_earlier_runs_and_revives_nothing(spark, folder):
     StoredTable(folder, SCHEMA, day_column="ts").replace(counts(spark, (MONDAY, 9)))
     of_earlier_run = parquet_files(folder)
@@ -112,13 +141,6 @@ def test_new_records_get_unique_positions_that_rise_from_batch_to_batch(spark, f
     assert [row.record_value for row in written] == [b"first"] * 20 + [b"second"] * 20
 
 
-def test_a_log_stays_readable_when_its_writers_partition_differently(spark, folder):
-    batch = records(spark, [(b"a", b"1"), (b"b", b"2")])
-    FolderLog(folder, key_partitions=4).append(batch, "backfill")
-    FolderLog(folder).append(batch, "live")
-    assert_same_rows(FolderLog(folder).read(), rows_of(batch) * 2)
-
-
 def test_topics_are_read_from_the_start_and_written_durably(spark):
     log = open_log(spark, "kafka://one:9092,two:9092/air", options={"maxOffsetsPerTrigger": "5"})
     assert isinstance(log, TopicLog)
