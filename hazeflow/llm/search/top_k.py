@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from hazeflow.llm.batches import offsets_of
 from hazeflow.llm.search.buckets import SLACK, Vectors, best_matches
+from hazeflow.operators.barrier import with_computed_once
 from hazeflow.session import shuffle_partitions
 from hazeflow.sources.tables import no_rows
+from hazeflow.sources.workspace import stashed
 
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 # Lengths fall into bands about 4% wide: about a thousand at most, as components have 64 bits.
 _BANDS_PER_DOUBLING = 16
 _LEAST_SEEDS = 1024
+_QUERIES_AT_ONCE = 1024
 _NO_FLOOR = np.iinfo(np.int64).min
 
 
@@ -33,15 +36,12 @@ def quantized(embeddings: DataFrame, scale: float = 64) -> DataFrame:
     """
     values = F.col("embedding").cast("array<double>")
     usable = embeddings.where(F.forall(values, lambda x: F.abs(x) < math.inf))
-    return usable.select("vec_id", F.transform(values, lambda x: F.floor(x * scale)).alias("vector"))
+    vector = F.transform(values, lambda x: F.floor(x * scale))
+    return usable.select("vec_id", vector.alias("vector"))
 
 
 def top_inner_products(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int = 20,
-    block_rows: int = 2048,
-    shard_values: int = 1 << 21,
+    queries: DataFrame, candidates: DataFrame, k: int = 20, tile_values: int = 1 << 21
 ) -> DataFrame:
     """Each query's ``k`` best candidates as ``RESULT_SCHEMA``; ties go to the smaller ``vec_id``.
 
@@ -50,7 +50,7 @@ def top_inner_products(
     padded with zeros, and scores saturate at 64 bits. A repeated candidate is listed as often as it
     comes, and of queries that share an id the greatest vector asks. Either input may be empty.
 
-    A task holds about ``block_rows`` queries and ``shard_values`` components of candidates.
+    A task holds about ``tile_values`` components of queries and as many of candidates.
     """
     spark = candidates.sparkSession
     candidates = _measured(candidates)
@@ -63,34 +63,33 @@ def top_inner_products(
 
     names, counts, longest, sizes = zip(*bands)
     dimensions, before = max(*sizes, query_dimensions, 1), offsets_of(counts)
-    blocks = -(-asking // block_rows)
-    enough_tiles = -(-sum(counts) * blocks // shuffle_partitions(spark))
-    shard_rows = max(min(shard_values // dimensions, enough_tiles), 1)
+    tile_rows = max(tile_values // dimensions, 1)
+    blocks = -(-asking // tile_rows)
+    shard_rows = min(tile_rows, -(-sum(counts) * blocks // shuffle_partitions(spark)))
     shard_starts = np.arange(0, before[-1], shard_rows)
     shard_lengths = np.array(longest)[np.searchsorted(before, shard_starts, "right") - 1]
 
     # A vector's place within its band is arbitrary, so equal vectors spread over many shards.
-    band = F.array_position(F.lit(list(names)), F.col("band")) - 1
-    place = F.lit(before.tolist())[band] + F.pmod(F.xxhash64("vec_id"), F.lit(list(counts))[band])
-    offered = candidates.select(
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-        F.floor(place / shard_rows).alias("shard"),
-        "vec_id",
-        "vector",
-    )
+    band = F.array_position(F.lit(list(names)), F.col("band")).cast("int") - 1
+    first, rows = (F.get(F.lit(values), band) for values in (before.tolist(), list(counts)))
+    place = first + F.pmod(F.xxhash64("vec_id"), rows)
+    sharded = candidates.select(F.floor(place / shard_rows).alias("shard"), "vec_id", "vector")
+
     seeds = candidates.orderBy(F.desc("length"), "vec_id").limit(max(_LEAST_SEEDS, 2 * k))
-    asked = _with_floors(queries, Vectors.of(seeds.toArrow(), dimensions), shard_lengths, k).select(
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-        "vec_id",
-        "vector",
-        "floor",
-    )
+    floored = _with_floors(queries, Vectors.of(seeds.toArrow(), dimensions), shard_lengths, k)
+    floored = stashed(floored.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))))
+    within_reach = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    asked = floored.select("block", within_reach, "vec_id", "vector", "floor")
+    furthest = floored.groupBy("block").agg(F.max("shards").alias("shards"))
+    offered = sharded.join(furthest.select("block", within_reach), "shard")
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        own, others = Vectors.of(block, dimensions), Vectors.of(shard, dimensions)
-        found, _ = best_matches(own, others, k, block["floor"].to_numpy())
-        return pa.table([own.ids[found.query], *found[1:]], ["query_id", "vec_id", "score"])
+        others, found = Vectors.of(shard, dimensions), [np.empty((3, 0), np.int64)]
+        for rows in block.to_batches(_QUERIES_AT_ONCE):
+            own = Vectors.of(rows, dimensions)
+            best, _ = best_matches(own, others, k, rows["floor"].to_numpy())
+            found.append([own.ids[best.query], best.vec_id, best.score])
+        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
     tiles = _tiles(asked).cogroup(_tiles(offered))
     matches = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
@@ -101,23 +100,21 @@ def top_inner_products(
 def _measured(vectors: DataFrame) -> DataFrame:
     """The usable rows with their ``length`` and its ``band``."""
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    return (
-        vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-        .where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
-        .withColumn("length", length)
-        .withColumn("band", F.floor(F.log2(F.col("length") + 1) * _BANDS_PER_DOUBLING))
-    )
+    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+    usable = with_computed_once(typed, "length", length).dropna()
+    return usable.withColumn("band", F.floor(F.log2(F.col("length") + 1) * _BANDS_PER_DOUBLING))
 
 
-def _with_floors(queries: DataFrame, seeds: Vectors, shard_lengths: np.ndarray, k: int) -> DataFrame:
+def _with_floors(
+    queries: DataFrame, seeds: Vectors, shard_lengths: np.ndarray, k: int
+) -> DataFrame:
     """Add each query's ``floor`` and how many of the first ``shards`` can reach it."""
     shared = queries.sparkSession.sparkContext.broadcast((seeds, shard_lengths))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds, lengths = shared.value
         for batch in batches:
-            for start in range(0, len(batch), _LEAST_SEEDS):
-                rows = batch.slice(start, _LEAST_SEEDS)
+            for rows in pa.table(batch).to_batches(_QUERIES_AT_ONCE):
                 own = Vectors.of(rows, seeds.values.shape[1])
                 _, floors = best_matches(own, seeds, k, np.full(len(rows), _NO_FLOOR))
                 needed = floors / np.maximum(own.lengths, SLACK) * (1 - SLACK)
@@ -130,4 +127,6 @@ def _with_floors(queries: DataFrame, seeds: Vectors, shard_lengths: np.ndarray,
 
 def _tiles(rows: DataFrame) -> GroupedData:
     partitions = shuffle_partitions(rows.sparkSession)
-    return rows.repartition(partitions, "block", "shard").groupBy("block", "shard")
+    # Fresh column references let rows of the same origin stand on both sides of a cogroup.
+    tiled = rows.toDF(*rows.columns).repartition(partitions, "block", "shard")
+    return tiled.groupBy("block", "shard")

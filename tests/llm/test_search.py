@@ -41,11 +41,11 @@ def test_buckets_prune_most_products_and_lose_no_match(monkeypatch, dimensions,
     monkeypatch.setattr(buckets, "_as_scores", lambda p: verified.append(p.size) or as_scores(p))
     found, _ = best_matches(everything.take(slice(30)), everything, 5, np.full(30, -(2**63)))
     rows = list(enumerate(values.tolist()))
-    assert list(zip(*found)) == [(q, i, score) for q, _, i, score in brute_force(rows[:30], rows, 5)]
+    assert list(zip(*found)) == [(row[0], *row[2:]) for row in brute_force(rows[:30], rows, 5)]
     assert sum(verified) < 0.5 * 30 * 6000
 
 
-@pytest.mark.parametrize("settings", [{}, {"block_rows": 7, "shard_values": 400}])
+@pytest.mark.parametrize("settings", [{}, {"tile_values": 60}])
 def test_the_result_does_not_depend_on_tiles(spark, settings):
     rows = list(enumerate(varied_vectors(2500, 4, 0.3).tolist()))
     vectors = with_clashing_columns(spark.createDataFrame(rows, VECTOR_SCHEMA))
