@@ -85,7 +85,7 @@ def compare_versions(old: Column, new: Column, width: int = WIDTH) -> Column:
 
 
 def paragraph_digests(text: bytes) -> set[int]:
-    """The unsigned digests of a text's paragraphs; as signed numbers, Spark's ``xxhash64`` of them."""
+    """The digests of a text's paragraphs: Spark's ``xxhash64`` of each, without its sign."""
     return {xxh64_intdigest(line, 42) for line in map(bytes.strip, text.splitlines()) if line}
 
 

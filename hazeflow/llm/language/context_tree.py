@@ -16,8 +16,10 @@ MAX_ORDER = 6
 _BEFORE_START = 0xFF
 
 
-def grams_of(text: np.ndarray, offsets: np.ndarray, start: int, stop: int, order: int) -> np.ndarray:
-    """The gram of each byte from ``start`` to ``stop`` of the texts that lie between ``offsets``."""
+def grams_of(
+    text: np.ndarray, offsets: np.ndarray, start: int, stop: int, order: int
+) -> np.ndarray:
+    """The gram of each byte from ``start`` to ``stop`` of the texts between ``offsets``."""
     padding = np.zeros(max(order - start, 0), np.uint8)
     window = np.concatenate([padding, text[max(start - order, 0) : stop], np.zeros(8, np.uint8)])
     words = np.ndarray(stop - start, ">u8", window, strides=(1,))

@@ -65,7 +65,9 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
-def fit_language_model(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, order: int = 3, max_grams: int = 1_000_000
+) -> LanguageModel:
     """Count the grams of every row that has a ``lang`` and a non-empty ``text``.
 
     Repeated rows count each time and other columns are ignored. The model is bounded whatever the

@@ -63,8 +63,9 @@ def mix(
     """Plan a mix of ``share`` times all words of ``docs`` (``doc_id``, ``text``, ``source``).
 
     ``weigh`` adds a ``weight`` to the table of ``source`` and ``source_size``. A shard has at most
-    ``shard_blocks`` blocks, and there are at least as many shards as shuffle partitions. Reruns with
-    the same seed and number of partitions agree.
+    ``shard_blocks`` blocks, and there are at least as many shards as shuffle partitions. Reruns
+    with the same seed and number of partitions agree. Sources may be of any size, but every node of
+    the tree lists them all, so there should be no more than some thousands.
 
     A null source is a source of its own. A null or blank text has size 0 and is never drawn. Each
     row counts by itself, also with a null or repeated id, and no rows give an empty mix. Other

@@ -49,7 +49,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """One row per ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
     members = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

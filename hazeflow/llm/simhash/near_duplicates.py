@@ -61,7 +61,7 @@ def without_near_duplicates(
 
 
 def fingerprint_links(fingerprints: DataFrame, radius: int, part_size: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect the same distinct ``fingerprint``s as all close pairs do."""
+    """Few links (``a``, ``b``) that connect each distinct ``fingerprint`` as all close pairs do."""
     masks = F.array(*(F.lit(mask).cast("bigint") for mask in _masks(fingerprints.count(), radius)))
     buckets = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(
         "fingerprint",

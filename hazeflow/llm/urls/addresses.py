@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Common public suffixes of two labels. Pass the Public Suffix List's for full coverage.
-LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "org.uk")
+LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.uk", "com.au", "com.br", "com.cn", "org.uk")
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"

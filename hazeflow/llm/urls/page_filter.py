@@ -1,7 +1,9 @@
 """Give every page a verdict from rules and from the reputation of its host."""
 
+import operator
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ def mentions_spam(html: Column, words: Sequence[str] = SPAM_WORDS) -> Column:
     """
     text = F.lower(F.nullif(html, F.lit("")))
     # The plain search is many times faster, and spares most pages the pattern.
-    holds_any = F.exists(F.array(text), lambda t: F.exists(F.lit(list(words)), t.contains))
+    holds_any = reduce(operator.or_, map(text.contains, words))
     return holds_any & text.rlike(rf"\b(?:{'|'.join(map(re.escape, words))})\b")
 
 

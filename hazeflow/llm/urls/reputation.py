@@ -29,9 +29,9 @@ def host_reputation(
 ) -> DataFrame:
     """One row per ``host`` of ``outcomes``, whose ``is_bad`` is null for an unlabelled page.
 
-    ``host_pages`` and ``host_bad`` count its labelled pages. ``bad_rate`` is its posterior mean, and
-    with the given ``confidence`` the true rate is above ``bad_rate_bound``. A host without labelled
-    pages has the prior that its domain gives it; with no labels at all, rates are a half.
+    ``host_pages`` and ``host_bad`` count its labelled pages. ``bad_rate`` is its posterior mean,
+    and with the given ``confidence`` the true rate is above ``bad_rate_bound``. A host without
+    labelled pages has the prior that its domain gives it; with no labels at all, rates are a half.
     """
     counts = outcomes.groupBy("host").agg(
         F.count("is_bad").alias("host_pages"), F.count_if("is_bad").alias("host_bad")
@@ -48,7 +48,8 @@ def host_reputation(
         strength, bad = _prior_strength(hosts, level), F.col(f"{level}_bad")
         alpha = strength * F.col("bad_rate") + bad
         beta = strength * (1 - F.col("bad_rate")) + F.col(f"{level}_pages") - bad
-        hosts = hosts.withColumns({"alpha": alpha, "beta": beta, "bad_rate": alpha / (alpha + beta)})
+        posterior = {"alpha": alpha, "beta": beta, "bad_rate": alpha / (alpha + beta)}
+        hosts = hosts.withColumns(posterior)
 
     def bound(alphas: pa.Array, betas: pa.Array) -> pa.Array:
         return pa.array(beta_quantiles(alphas.to_numpy(), betas.to_numpy(), 1 - confidence))

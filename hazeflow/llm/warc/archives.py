@@ -36,7 +36,8 @@ CHUNK_BYTES = 1 << 16
 
 WRITTEN_SCHEMA = (
     "record_id string, chunk_number int, record_type string, target_uri string, date string, "
-    "refers_to string, http_headers binary, payload_bytes bigint, payload_digest string, data binary"
+    "refers_to string, http_headers binary, payload_bytes bigint, payload_digest string, "
+    "data binary"
 )
 READ_SCHEMA = f"{WRITTEN_SCHEMA}, running_sha256 string, is_last boolean, archive string"
 

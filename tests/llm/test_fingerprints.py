@@ -23,7 +23,7 @@ def pairs(spark, rows):
 
 
 def test_any_difference_is_recovered_by_growing_the_sketches(spark):
-    rows = [(lines(range(n)), lines(range(n // 3, n + shift))) for n in range(70) for shift in (0, 9)]
+    rows = [(lines(range(n)), lines(range(n // 3, n + k))) for n in range(70) for k in (0, 9)]
     rows += [(a[1], b[1]) for a in odd_rows()[2:] for b in odd_rows()[3:7]]
     rows += [(lines(range(50_000)), lines(range(stop))) for stop in (49_998, 10)]
     found = pairs(spark, rows).select(compare_versions(F.col(OLD), F.col(NEW))).collect()

@@ -44,7 +44,7 @@ def plain_code_length(examples, text, order):
 
 
 def guesses(docs, model):
-    return {row[0]: tuple(row[1]) for row in docs.select("doc_id", model.identify(F.col("text"))).collect()}
+    return dict(docs.select("doc_id", model.identify(F.col("text"))).collect())
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])

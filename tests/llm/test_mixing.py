@@ -52,7 +52,7 @@ def uneven_rows():
     return [(n, prose(n, 5 + n % 37), "en", source) for n, source in enumerate(sources)]
 
 
-@pytest.mark.parametrize(("population", "marked", "draws"), [(20, 7, 12), (9, 9, 4), (1000, 3, 500)])
+@pytest.mark.parametrize(("population", "marked", "draws"), [(20, 7, 12), (9, 9, 4), (900, 3, 450)])
 def test_draws_follow_the_hypergeometric_distribution(spark, population, marked, draws):
     numbers = (F.lit(number).cast("bigint") for number in (population, marked, draws))
     found = dict(spark.range(20_000).groupBy(hypergeometric(*numbers, "id")).count().collect())

@@ -32,7 +32,7 @@ def test_scores_are_the_posterior_of_two_shrunken_gaussians(spark):
     rng = np.random.default_rng(2)
     labels = rng.integers(0, 2, 300)
     points = rng.normal(size=(300, DIMENSIONS)) * (1 + labels[:, None] / 3) + labels[:, None] / 4
-    measures = spark.createDataFrame(enumerate(points.tolist()), "doc_id bigint, statistics array<double>")
+    measures = spark.createDataFrame(enumerate(points.tolist()), ["doc_id", "statistics"])
     known = spark.createDataFrame(enumerate(labels.tolist()), LABEL_SCHEMA)
     model = fit_quality_model(measures, known.union(known), pooling=0.25, ridge=0.1)
 
@@ -52,7 +52,8 @@ def test_junk_goes_and_prose_stays_unchanged(spark):
     rows = [(n, junk(n) if n % 4 == 0 else prose(n, 40 + 3 * n)) for n in range(200)]
     docs = with_clashing_columns(documents(spark, rows))
     labels = [(n, int(n % 4 != 0)) for n in range(200) if n % 5] + [(None, 0), (5, None), (10, 7)]
-    kept = keep_good(docs, fit_quality_model(measured(docs), spark.createDataFrame(labels, LABEL_SCHEMA)))
+    model = fit_quality_model(measured(docs), spark.createDataFrame(labels, LABEL_SCHEMA))
+    kept = keep_good(docs, model)
     assert sorted(kept.collect()) == sorted(docs.where("doc_id % 4 != 0").collect())
 
 

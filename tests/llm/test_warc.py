@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from hazeflow.llm import queries
-from hazeflow.llm.corpus import read_corpus
+from hazeflow.llm.corpus import SCHEMAS, read_corpus
 from hazeflow.llm.warc.archives import list_archives, read_archives, write_archives
 from hazeflow.llm.warc.pages import archive_pages, page_index
 from hazeflow.llm.warc.record_format import DamagedArchive, read_chunks
@@ -35,7 +35,7 @@ PAGES = [
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    return with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["pages"]))
 
 
 def plain_index(rows):
