@@ -126,7 +126,7 @@ def grace_of(args: Namespace) -> timedelta:
 
 def chain_of(spark: SparkSession, args: Namespace, run: Run) -> Chain:
     """Both stages, as the :data:`RAW_LOG` and :data:`CHAIN` options describe them."""
-    logs = (log_at(spark, address, args) for address in (args.raw_log, args.city_log, args.mean_log))
+    logs = (log_at(spark, log, args) for log in (args.raw_log, args.city_log, args.mean_log))
     quarantine = Journal(Folder(spark, args.quarantine), REJECT_SCHEMA)
     return Chain(*logs, quarantine, run, args.window, grace_of(args))
 

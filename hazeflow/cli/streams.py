@@ -233,11 +233,6 @@ def _records(spark: SparkSession, address: str, args: Namespace) -> DataFrame:
     return log_at(spark, address, args).stream()
 
 
-def _mean_stage(spark: SparkSession, args: Namespace) -> MeanStage:
-    mean_log = log_at(spark, args.mean_log, args)
-    return MeanStage(mean_log, args.window, grace_of(args), args.shared_clock)
-
-
 def _feed_readings(
     spark: SparkSession, args: Namespace, start: Callable[[DataFrame, Run], StreamingQuery]
 ) -> None:

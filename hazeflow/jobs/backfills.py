@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from hazeflow.functions.times import WINDOW
-from hazeflow.operators.changelog import current_means, last_revisions
+from hazeflow.operators.changelog import means_in_force
 from hazeflow.operators.readings import complete
-from hazeflow.operators.records import encode_means, encode_readings, revisions_in
+from hazeflow.operators.records import encode_means, encode_readings
 from hazeflow.operators.windows import window_stats
 from hazeflow.sources.logs import Log
 from hazeflow.sources.tables import TIME_ORDER
@@ -38,4 +38,4 @@ def compact_mean_log(records: DataFrame, compacted: Log, batch_name: str) -> Non
 
     Superseded revisions, deleted windows and unreadable records are left behind.
     """
-    compacted.append(encode_means(current_means(last_revisions(revisions_in(records)))), batch_name)
+    compacted.append(encode_means(means_in_force(records)), batch_name)

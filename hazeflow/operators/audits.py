@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hazeflow.functions.aqi import is_finite
 from hazeflow.functions.times import GRACE, WINDOW
-from hazeflow.operators.changelog import current_means, last_revisions
+from hazeflow.operators.changelog import means_in_force
 from hazeflow.operators.lateness import window_sums_by_lateness
 from hazeflow.operators.payloads import check_records, readings_of
-from hazeflow.operators.records import readings_in, revisions_in
+from hazeflow.operators.records import readings_in
 
 # Means that are summed in another order may differ by this much, relative to their size.
 MEAN_TOLERANCE = 1e-9
@@ -25,7 +25,8 @@ def audit_city_log(raw_records: DataFrame, city_records: DataFrame) -> DataFrame
     given = readings_of(check_records(raw_records)).withColumn("is_raw", F.lit(True))
     written = readings_in(city_records).withColumn("is_raw", F.lit(False))
     n_raw, n_city = F.count_if("is_raw"), F.count_if(~F.col("is_raw"))
-    finding = F.when(n_city < n_raw, "missing").when(n_raw == 0, "unexpected").otherwise("duplicated")
+    surplus = F.when(n_raw == 0, "unexpected").otherwise("duplicated")
+    finding = F.when(n_city < n_raw, "missing").otherwise(surplus)
     return (
         given.unionByName(written)
         .groupBy("city", "ts", "aqi")
@@ -42,13 +43,13 @@ def audit_mean_log(
 ) -> DataFrame:
     """The windows whose current mean is 'missing', 'unexpected' or 'different'.
 
-    The expected means come from a replay of the city log that drops late readings as stage two does.
+    The expected means come from a replay of the city log under stage two's rule for lateness.
     """
     sums = window_sums_by_lateness(readings_in(city_records), size, grace)
     recomputed = sums.where(F.col("n_kept") > 0).withColumn(
         "expected_mean", F.col("sum_kept") / F.col("n_kept")
     )
-    current = current_means(last_revisions(revisions_in(mean_records, size)))
+    current = means_in_force(mean_records, size)
     expected, published = F.col("expected_mean"), F.col("mean_aqi")
     is_close = F.abs(published - expected) <= MEAN_TOLERANCE * F.greatest(F.lit(1), F.abs(expected))
     agrees = (published == expected) | (is_finite("expected_mean") & is_close)

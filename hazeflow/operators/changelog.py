@@ -1,10 +1,13 @@
 """Reduce logs of changes to the tables that they stand for."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeflow.functions.times import WINDOW
+from hazeflow.operators.records import canonical_window_key, decode_means, is_revision_record
 from hazeflow.operators.windows import ARRIVAL_ORDER, WINDOW_KEY, WINDOW_KEY_SCHEMA
 from hazeflow.sources.tables import TIME_ORDER
 
@@ -36,6 +39,17 @@ def current_means(winners: DataFrame, *keep: str) -> DataFrame:
     return winners.where(~F.col("is_delete")).select(*WINDOW_KEY, "mean_aqi", version, *keep)
 
 
+def means_in_force(mean_records: DataFrame, size: timedelta = WINDOW) -> DataFrame:
+    """The :func:`current_means` of a mean log, each with its window's ``n_records``.
+
+    Records are reduced as bytes, so only the winners are decoded.
+    """
+    usable = mean_records.where(is_revision_record()).drop("ts")
+    keyed = usable.withColumn("record_key", canonical_window_key())
+    winners = last_per_key(keyed, ["record_key"], ARRIVAL_ORDER, F.count("*").alias("n_records"))
+    return current_means(decode_means(winners, "n_records", size=size), "n_records")
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
     """The most recently published reading of each city."""
     return last_per_key(readings, ["city"], TIME_ORDER)

@@ -112,7 +112,7 @@ def decode_means(records: DataFrame, *keep: Column | str, size: timedelta = WIND
     return records.select(
         "log_partition",
         "seq",
-        bytes_to_text(F.substring(key, 1, F.length(key) - WORD_BYTES)).alias("city"),
+        _city_of(key).alias("city"),
         start.alias("window_start"),
         shifted(start, size).alias("window_end"),
         bytes_to_double(F.col("record_value")).alias("mean_aqi"),
@@ -121,11 +121,21 @@ def decode_means(records: DataFrame, *keep: Column | str, size: timedelta = WIND
     )
 
 
+def is_revision_record() -> Column:
+    """Whether a record of the mean log revises or deletes a window."""
+    value = F.col("record_value")
+    return is_window_key() & (value.isNull() | is_word(value))
+
+
+def canonical_window_key() -> Column:
+    """A window key whose city is valid UTF-8, so that keys are equal if they decode alike."""
+    key = F.col("record_key")
+    return F.concat(_city_of(key).cast("binary"), _last_word(key))
+
+
 def revisions_in(records: DataFrame, size: timedelta = WINDOW) -> DataFrame:
     """The records of the mean log that revise or delete a window, decoded."""
-    value = F.col("record_value")
-    usable = records.where(is_window_key() & (value.isNull() | is_word(value)))
-    return decode_means(usable, size=size)
+    return decode_means(records.where(is_revision_record()), size=size)
 
 
 def viewed(records: DataFrame, layout: str) -> DataFrame:
@@ -140,5 +150,9 @@ def named_together(logs: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def _city_of(key: Column) -> Column:
+    return bytes_to_text(F.substring(key, 1, F.length(key) - WORD_BYTES))
+
+
 def _last_word(key: Column) -> Column:
     return F.substring(key, -WORD_BYTES, WORD_BYTES)

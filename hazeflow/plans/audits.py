@@ -47,8 +47,8 @@ def log_follow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = commit_log(output / "commits")
     commits.append(read_table(spark, data_dir, "run_commits"), "earlier")
     shown = Journal(output / "shown", f"log_name string, {VIEW_SCHEMA}, place bigint").create()
-    replays = {name: Replay.in_arrival_order(read_table(spark, data_dir, name)) for name in RUN_LOGS}
-    streams = {name: viewed(replays[name].stream(), layout) for name, layout in RUN_LOGS.items()}
+    replays = {log: Replay.in_arrival_order(read_table(spark, data_dir, log)) for log in RUN_LOGS}
+    streams = {log: viewed(replays[log].stream(), layout) for log, layout in RUN_LOGS.items()}
     for _ in zip_longest(*(replay.batches() for replay in replays.values())):
         viewer = Follower(VIEWER, commits, lambda records, batch: shown.append(records, batch.name))
         viewer.start(named_together(streams), Run(output / "checkpoint")).awaitTermination()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeflow.jobs import backfills
-from hazeflow.operators.changelog import current_means, last_revisions
+from hazeflow.operators.changelog import means_in_force
 from hazeflow.operators.log_health import partition_balance
 from hazeflow.operators.records import decode_means, decode_raw, decode_readings, revisions_in
 from hazeflow.operators.windows import revision_drift
@@ -32,8 +32,7 @@ def mean_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the mean log stands for: the last revision of each city and window."""
-    revisions = revisions_in(read_table(spark, data_dir, "mean_records"))
-    return current_means(last_revisions(revisions, F.count("*").alias("n_records")), "n_records")
+    return means_in_force(read_table(spark, data_dir, "mean_records"))
 
 
 def mean_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeflow.jobs.backfills import backfill_city_log
-from hazeflow.operators.changelog import current_means, last_revisions, numbered_revisions
+from hazeflow.operators.changelog import means_in_force, numbered_revisions
 from hazeflow.operators.log_health import BLOCKAGE_SCHEMA
 from hazeflow.operators.payloads import REJECT_SCHEMA
-from hazeflow.operators.records import decode_readings, readings_in, revisions_in
+from hazeflow.operators.records import decode_readings, readings_in
 from hazeflow.operators.windows import WINDOW_KEY, WINDOW_STATS_SCHEMA
 from hazeflow.sources.journal import Journal
 from hazeflow.sources.logs import FolderLog
@@ -33,7 +33,7 @@ def aqi_per_city_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_log_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partition and offset that the city log gives each reading, over three runs of stage one."""
+    """The position that the city log gives each reading, over three runs of stage one."""
     output = new_folder(spark, "city-positions")
     city_log, run = FolderLog(output / "city"), Run(output / "checkpoint")
     quarantine = Journal(output / "quarantine", REJECT_SCHEMA)
@@ -104,4 +104,4 @@ def raw_to_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _final_means(mean_log: FolderLog) -> DataFrame:
-    return current_means(last_revisions(revisions_in(mean_log.read()))).drop("version")
+    return means_in_force(mean_log.read()).drop("version", "n_records")

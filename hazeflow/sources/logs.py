@@ -33,6 +33,7 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 # The low bits of ``monotonically_increasing_id`` number the rows of one task.
 ROW_BITS = 33
 
+_CONTENT = ("ts", "record_key", "record_value")
 _TRACED_SCHEMA = f"{RECORD_SCHEMA}, origin_partition bigint, origin_seq bigint, append_no int"
 
 # Spark names a file after the task that wrote it and its place among that task's files.
@@ -68,11 +69,14 @@ class FolderLog:
 
         Their own are ``out_partition`` and ``out_seq``; ``append_no`` numbers the appends from 1.
         """
-        own = {"log_partition": "out_partition", "seq": "out_seq"}
-        origin = {"origin_partition": "log_partition", "origin_seq": "seq"}
         traced = Journal(self.folder, _TRACED_SCHEMA).read()
-        return traced.withColumnsRenamed(own).withColumnsRenamed(origin).withColumn(
-            "out_partition", F.col("out_partition").cast("int")
+        return traced.select(
+            F.col("origin_partition").alias("log_partition"),
+            F.col("origin_seq").alias("seq"),
+            *_CONTENT,
+            "append_no",
+            F.col("log_partition").cast("int").alias("out_partition"),
+            F.col("seq").alias("out_seq"),
         )
 
     def stream(self) -> DataFrame:
@@ -109,12 +113,13 @@ class FolderLog:
         journal.append(positioned.withColumn("append_no", append_no), batch_name, [], date_files)
 
     def _is_dated_in_order(self) -> bool:
-        files = self.folder.spark.read.load(self.folder.path, "binaryFile", recursiveFileLookup=True)
+        reader = self.folder.spark.read.format("binaryFile")
+        files = reader.load(self.folder.path, recursiveFileLookup=True)
         parts = (F.regexp_extract("path", rf"batch=(\d+)/{_FILE_NAME}", part) for part in (1, 2, 3))
         append, task, place = (part.try_cast("bigint") for part in parts)
         before = F.lag("modificationTime").over(Window.orderBy(append, task, place))
-        faults = files.select((append.isNull() | (F.col("modificationTime") <= before)).alias("any"))
-        return faults.where("any").isEmpty()
+        is_misplaced = append.isNull() | (F.col("modificationTime") <= before)
+        return files.select(is_misplaced.alias("is_misplaced")).where("is_misplaced").isEmpty()
 
 
 @dataclass(frozen=True)
@@ -238,15 +243,13 @@ def _positioned(records: DataFrame, partitions: int, first_offset: int) -> DataF
     if "seq" in records.columns:
         records = in_stream_order(records)
     else:
-        records = records.withColumns(dict.fromkeys(["log_partition", "seq"], F.expr("bigint(NULL)")))
+        records = records.selectExpr("bigint(NULL) AS log_partition", "bigint(NULL) AS seq", "*")
     keyless = F.coalesce("log_partition", F.spark_partition_id())
     lot = F.when(F.col("record_key").isNull(), keyless).otherwise(F.hash("record_key"))
     return records.select(
         F.pmod(lot, F.lit(partitions)).alias("log_partition"),
         (F.monotonically_increasing_id() + first_offset).alias("seq"),
-        "ts",
-        "record_key",
-        "record_value",
+        *_CONTENT,
         F.col("log_partition").alias("origin_partition"),
         F.col("seq").alias("origin_seq"),
     )

@@ -21,7 +21,7 @@ class MeanStage:
     """Stage two: from records of the city log to revisions in the mean log.
 
     Each partition has its own clock, so the same log always gives the same means. With
-    ``keep_backlog``, no reading is late until the job has caught up with its log for the first time.
+    ``keep_backlog``, no reading is late until the job has first caught up with its log.
     """
 
     mean_log: Log
@@ -30,7 +30,7 @@ class MeanStage:
     keep_backlog: bool = False
 
     def start(self, city_records: DataFrame, run: Run) -> StreamingQuery:
-        """Start or resume the stage. A backlog that is to be kept is worked off before it returns."""
+        """Start or resume the stage. A backlog to be kept is worked off before this returns."""
         readings, publish = readings_in(city_records), to_mean_log(self.mean_log)
 
         def started(run: Run, drop_late: bool) -> StreamingQuery:

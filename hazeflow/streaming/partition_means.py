@@ -68,10 +68,10 @@ def _sums(
     readings: DataFrame, clocks: DataFrame, size: timedelta, grace: timedelta, drop_late: bool
 ) -> DataFrame:
     """What each partition brings to each window. Replayed first, ``clocks`` restore its time."""
-    replayed = with_stream_time(readings.unionByName(clocks.drop("n_late"), allowMissingColumns=True))
+    arrivals = readings.unionByName(clocks.drop("n_late"), allowMissingColumns=True)
     late = is_late(size, grace) & F.lit(drop_late)
     return (
-        complete(replayed)
+        complete(with_stream_time(arrivals))
         .groupBy("log_partition", "city", window_start("ts", size).alias("window_start"))
         .agg(
             F.count_if(~late).alias("n"),

@@ -65,10 +65,8 @@ def test_appends_never_share_a_position_even_after_old_ones_have_expired(spark,
 def test_merging_partitions_makes_no_reading_late(spark, odd_dir, folder):
     given, log = read_table(spark, odd_dir, "city_records"), FolderLog(folder, key_partitions=1)
     log.append(given, "all")
-    late_before, late_after = (
-        set(rows_of(dropped_readings(readings_in(rows)), "ts", "city")) for rows in (given, log.read())
-    )
-    assert late_after == late_before
+    before, after = (dropped_readings(readings_in(rows)) for rows in (given, log.read()))
+    assert rows_of(after, "ts", "city") == rows_of(before, "ts", "city")
 
 
 @pytest.mark.usefixtures("small_files")
@@ -88,7 +86,7 @@ def test_a_bound_on_batches_loses_nothing_of_a_raw_backlog(hazeflow, spark, odd_
     outputs = "--city-log ~/city --mean-log ~/means --quarantine ~/rejects"
     hazeflow(f"chain --raw-log ~/raw {outputs} --checkpoint ~/chain {bound}")
     hazeflow(f"reject-rates --raw-log ~/raw --output ~/rates --checkpoint ~/job {bound}")
-    assert batches_of(folder / "chain" / "means") == batches_of(folder / "job") == (3 if bound else 1)
+    assert batches_of(folder / "chain/means") == batches_of(folder / "job") == (3 if bound else 1)
     assert_matches_sql(published_means(folder / "means"), stages_sql.RAW_WINDOW_MEANS, odd_dir)
     rates = RevisionLog(folder / "rates", REJECT_RATE_SCHEMA, ["window_start"])
     assert_matches_sql(rates.current(), live_sql.REJECT_RATES, odd_dir)
