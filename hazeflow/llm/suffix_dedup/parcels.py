@@ -1,62 +1,110 @@
-"""Carry many small records through a shuffle as one compressed row per sender and receiver.
+"""Carry many small records through a shuffle as a few compressed rows.
 
-A record of a few bytes would otherwise cost ten times its size as a Spark row.
+A record of a few bytes would otherwise cost ten times its size as a Spark row. A *parcel* holds all
+that one sender has for one receiver. With millions of receivers that would be a single record
+again, so a parcel then goes to a range of receivers, and further shuffles narrow the ranges down.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hazeflow.llm.batches import flat_bytes, runs
-
-PARCEL_SCHEMA = "receiver int, sender int, records binary, text binary"
+from hazeflow.llm.batches import binary_array, flat_bytes, runs
+from hazeflow.session import shuffle_partitions
 
 _ARROW_SCHEMA = pa.schema(
     {"receiver": pa.int32(), "sender": pa.int32(), "records": pa.binary(), "text": pa.binary()}
 )
+PARCEL_SCHEMA = from_arrow_schema(_ARROW_SCHEMA)
 
 
-def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
-    """Records of the given layout from their columns."""
-    return np.rec.fromarrays(np.broadcast_arrays(*columns), dtype=layout).view(np.ndarray)
+class Mail(NamedTuple):
+    """Records that have a ``receiver`` and a ``sender``; with ``texts``, also ``text_bytes``."""
 
+    records: np.ndarray
+    texts: pa.Array | None = None
 
-def pack(
-    sender: int, receivers: np.ndarray, records: np.ndarray, texts: pa.Array | None = None
-) -> pa.Table:
-    """Parcels that bring each record, and its text if there is one, to its receiver."""
-    order = np.argsort(receivers, kind="stable")
-    receivers = receivers[order]
-    # Like bytes of all records lie side by side, which compresses far better.
-    planes = records.view(np.uint8).reshape(-1, records.itemsize)[order].T
-    data, offsets = (None, None) if texts is None else flat_bytes(texts.take(order))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = []
-    for start, count in zip(*runs(receivers)):
-        parcel = {"receiver": receivers[start], "sender": sender}
-        parcel["records"] = compress(planes[:, start : start + count].tobytes())
-        if texts is not None:
-            parcel["text"] = compress(data[offsets[start] : offsets[start + count]])
-        parcels.append(parcel)
-    return pa.Table.from_pylist(parcels, _ARROW_SCHEMA)
+    def take(self, rows: np.ndarray) -> "Mail":
+        return Mail(self.records.take(rows), None if self.texts is None else self.texts.take(rows))
+
+    @staticmethod
+    def joined(parts: list["Mail"]) -> "Mail":
+        records, texts = zip(*parts)
+        return Mail(np.concatenate(records), pa.concat_arrays(texts))
+
+
+@dataclass(frozen=True)
+class Post:
+    """Delivers mail between ``addresses`` senders and as many receivers.
+
+    A sender or relay makes at most ``most_parcels`` at a time, and a relay handles about as much as
+    one sender. By default, two shuffles reach 16 million addresses.
+    """
+
+    addresses: int
+    most_parcels: int = 4096
+
+    def pack(self, sender: int, mail: Mail) -> pa.Table:
+        """The parcels for the first shuffle."""
+        return _parcels(sender, mail, self._fan ** (self._hops - 1))
+
+    def delivered(self, parcels: DataFrame, layout: np.dtype) -> GroupedData:
+        """The parcels of each receiver."""
+        partitions = shuffle_partitions(parcels.sparkSession)
+
+        def relayed(parcels: DataFrame, span: int) -> DataFrame:
+            def repack(key: tuple, rows: pa.Table) -> pa.Table:
+                return _parcels(key[0].as_py(), unpack(rows, layout), span)
+
+            pooled = parcels.withColumn("sender", F.expr(f"int(sender div {self._fan})"))
+            relays = pooled.repartition(partitions, "sender", "receiver")
+            return relays.groupBy("sender", "receiver").applyInArrow(repack, PARCEL_SCHEMA)
+
+        for hops_left in reversed(range(self._hops - 1)):
+            parcels = relayed(parcels, self._fan**hops_left)
+        return parcels.repartition(partitions, "receiver").groupBy("receiver")
 
+    @property
+    def _hops(self) -> int:
+        return next(hops for hops in range(1, 32) if self.most_parcels**hops >= self.addresses)
 
-def unpack(parcels: pa.Table | pa.RecordBatch, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records in ``parcels`` and the sender of each."""
+    @property
+    def _fan(self) -> int:
+        return math.ceil(self.addresses ** (1 / self._hops))
+
+
+def layout_of(**fields: str) -> np.dtype:
+    """The layout of records that hold ``fields`` after their ``receiver`` and ``sender``."""
+    return np.dtype(list({"receiver": "<u4", "sender": "<u4", **fields}.items()))
+
+
+def records_of(layout: np.dtype, **columns: np.ndarray | int) -> np.ndarray:
+    """Records from their columns; the others are zero."""
+    records = np.zeros(np.broadcast(*columns.values()).size, layout)
+    for name, column in columns.items():
+        records[name] = column
+    return records
+
+
+def unpack(parcels: pa.Table | pa.RecordBatch, layout: np.dtype) -> Mail:
+    """All mail in ``parcels``."""
     planes = [
         np.frombuffer(content, np.uint8).reshape(layout.itemsize, -1)
         for content in _contents(parcels["records"])
     ]
-    rows = np.hstack([np.empty((layout.itemsize, 0), np.uint8), *planes]).T.copy()
-    counts = np.array([plane.shape[1] for plane in planes], np.int64)
-    return rows.reshape(-1).view(layout), np.repeat(parcels["sender"].to_numpy(), counts)
-
-
-def unpack_text(parcels: pa.Table | pa.RecordBatch) -> bytes:
-    """The texts of all records in ``parcels``, end to end."""
-    return b"".join(_contents(parcels["text"]))
+    rows = np.vstack([np.empty((0, layout.itemsize), np.uint8), *(p.T.copy() for p in planes)])
+    records = rows.reshape(-1).view(layout)
+    if "text_bytes" not in layout.names:
+        return Mail(records)
+    return Mail(records, binary_array(b"".join(_contents(parcels["text"])), records["text_bytes"]))
 
 
 def text_sizes(parcels: pa.RecordBatch) -> np.ndarray:
@@ -65,5 +113,23 @@ def text_sizes(parcels: pa.RecordBatch) -> np.ndarray:
     return np.array(sizes, np.int64)
 
 
+def _parcels(sender: int, mail: Mail, span: int) -> pa.Table:
+    """One parcel for each range of ``span`` receivers."""
+    records, texts = mail.take(np.argsort(mail.records["receiver"], kind="stable"))
+    receivers = records["receiver"] // span
+    # Like bytes of all records lie side by side, which compresses far better.
+    planes = records.view(np.uint8).reshape(-1, records.itemsize).T
+    data, offsets = (None, None) if texts is None else flat_bytes(texts)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    parcels = []
+    for start, count in zip(*runs(receivers)):
+        parcel = {"receiver": receivers[start], "sender": sender}
+        parcel["records"] = compress(planes[:, start : start + count].copy())
+        if texts is not None:
+            parcel["text"] = compress(data[offsets[start] : offsets[start + count]])
+        parcels.append(parcel)
+    return pa.Table.from_pylist(parcels, _ARROW_SCHEMA)
+
+
 def _contents(frames: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return map(zstandard.ZstdDecompressor().decompress, frames.to_pylist())

@@ -16,12 +16,14 @@ within the chunk, and only the windows that are left go on, each to the shard of
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Tuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazeflow.llm.batches import binary_array, bounded_slices, changes, flat_bytes, ranges, runs
@@ -29,19 +31,14 @@ from hazeflow.llm.corpus import with_text
 from hazeflow.llm.suffix_dedup.anchors import Stretches, anchored_stretches, substring_hashes
 from hazeflow.llm.suffix_dedup.parcels import (
     PARCEL_SCHEMA,
-    pack,
+    Mail,
+    Post,
+    layout_of,
     records_of,
     text_sizes,
     unpack,
-    unpack_text,
-)
-from hazeflow.llm.suffix_dedup.segments import (
-    LAST_DOC_ID,
-    SEGMENT,
-    Segments,
-    Verdicts,
-    judge_windows,
 )
+from hazeflow.llm.suffix_dedup.segments import LAST_DOC_ID, SEGMENT, judge_windows
 from hazeflow.session import shuffle_partitions
 
 MIN_LENGTH = 50
@@ -51,9 +48,9 @@ _RESULT_SCHEMA = (
 )
 
 # An anchor is named by its shard and a 32-bit mark. A collision only sends more text to step 4.
-_TALLY = np.dtype([("mark", "<u4"), ("documents", "<u4"), ("segments", "<u4")])
-_SHARED = np.dtype([("mark", "<u4"), ("is_hot", "?")])
-_SPAN = np.dtype([("start", "<u4"), ("length", "<u4")])
+_TALLY = layout_of(mark="<u4", documents="<u4", segments="<u4")
+_SHARED = layout_of(mark="<u4", is_hot="?")
+_SPAN = layout_of(start="<u4", length="<u4")
 
 
 def remove_repeats(
@@ -64,6 +61,7 @@ def remove_repeats(
     carry: Column | None = None,
     chunk_bytes: int = 8 << 20,
     hot_segments: int = 10_000,
+    most_parcels: int = Post.most_parcels,
 ) -> DataFrame:
     """Cut out each byte covered by ``min_length`` bytes that a smaller ``doc_id`` also holds.
 
@@ -74,18 +72,16 @@ def remove_repeats(
 
     A null text has no bytes and stays null. Rows with the same id take nothing from each other, and
     a null id comes after all others. The result does not depend on ``chunk_bytes``, the text that a
-    task holds at once, nor on ``hot_segments``, the count from which an anchor is hot.
+    task holds at once, on ``hot_segments``, the count from which an anchor is hot, nor on the
+    ``most_parcels`` of a :class:`Post`.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least one byte")
     partitions = shuffle_partitions(docs.sparkSession)
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(partitions, -(-total_bytes // chunk_bytes))
-    steps = _Steps(min_length, whole_characters, shards, chunk_bytes, hot_segments)
-
-    def delivered(parcels: DataFrame) -> GroupedData:
-        return parcels.repartition(partitions, "receiver").groupBy("receiver")
-
+    post = Post(shards, most_parcels)
+    steps = _Steps(min_length, whole_characters, post, chunk_bytes, hot_segments)
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("chunk"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
@@ -97,17 +93,25 @@ def remove_repeats(
         # Fresh column references let the same rows stand on both sides of a cogroup.
         return dealt.toDF(*dealt.columns).groupBy("chunk")
 
-    def in_chunks(step: Callable, parcels: DataFrame, schema: StructType | str) -> DataFrame:
-        together = chunks().cogroup(delivered(parcels))
-        return together.applyInArrow(lambda key, rows, mail: step(key, rows, mail), schema)
+    def in_chunks(step: Callable, mail: GroupedData, schema: StructType) -> DataFrame:
+        def typed(key: tuple, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+            return step(key, rows, parcels).cast(to_arrow_schema(schema))
 
-    def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return steps.find_repeats(batches)
+        return chunks().cogroup(mail).applyInArrow(typed, schema)
 
-    tallies = chunks().applyInArrow(lambda key, rows: steps.tally(key, rows), PARCEL_SCHEMA)
-    shared = delivered(tallies).applyInArrow(lambda key, mail: steps.sift(key, mail), PARCEL_SCHEMA)
-    segments = in_chunks(steps.cut_segments, shared, PARCEL_SCHEMA)
-    spans = delivered(segments).applyInArrow(find_repeats, PARCEL_SCHEMA)
+    def in_groups(step: Callable, groups: GroupedData) -> DataFrame:
+        return groups.applyInArrow(lambda key, rows: step(key, rows), PARCEL_SCHEMA)
+
+    def find_repeats(
+        key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for spans in steps.find_repeats(batches):
+            yield from post.pack(key[0].as_py(), spans).to_batches()
+
+    tallies = post.delivered(in_groups(steps.tally, chunks()), _TALLY)
+    shared = post.delivered(in_groups(steps.sift, tallies), _SHARED)
+    segments = post.delivered(in_chunks(steps.cut_segments, shared, PARCEL_SCHEMA), SEGMENT)
+    spans = post.delivered(segments.applyInArrow(find_repeats, PARCEL_SCHEMA), _SPAN)
     schema = StructType.fromDDL(_RESULT_SCHEMA).add("carried", dealt.schema["carried"].dataType)
     return in_chunks(steps.cut_out, spans, schema)
 
@@ -133,12 +137,19 @@ class _Chunk:
         self.text, self.offsets = flat_bytes(self.rows["text"])
         self.doc_ids = self.rows["doc_id"].fill_null(LAST_DOC_ID).to_numpy()
 
-    def segments(self, stretches: Stretches, window: int) -> Segments:
+    def segments(self, stretches: Stretches, window: int) -> Mail:
         lengths = stretches.windows + window - 1
-        doc_ids = self.doc_ids[stretches.document]
-        records = records_of(SEGMENT, stretches.anchor, doc_ids, stretches.start, lengths)
-        texts = binary_array(self.text[ranges(stretches.start, lengths)], lengths)
-        return Segments(records, np.full(len(records), self.number), texts)
+        records = records_of(
+            SEGMENT,
+            receiver=stretches.anchor >> 32,
+            sender=self.number,
+            key=stretches.anchor,
+            doc_id=self.doc_ids[stretches.document],
+            start=stretches.start,
+            length=lengths,
+            text_bytes=lengths,
+        )
+        return Mail(records, binary_array(self.text[ranges(stretches.start, lengths)], lengths))
 
 
 @dataclass(frozen=True)
@@ -147,7 +158,7 @@ class _Steps:
 
     window: int
     whole_characters: bool
-    shards: int
+    post: Post
     chunk_bytes: int
     hot_segments: int
 
@@ -156,51 +167,53 @@ class _Steps:
         stretches = self._by_anchor(anchored_stretches(text, offsets, self.window))
         firsts, segments = runs(stretches.anchor)
         documents = np.add.reduceat(changes(stretches.anchor, stretches.document), firsts)
-        anchors = stretches.anchor[firsts]
-        return pack(key[0].as_py(), anchors >> 32, records_of(_TALLY, anchors, documents, segments))
+        anchors, chunk = stretches.anchor[firsts], key[0].as_py()
+        counts = {"mark": anchors, "documents": documents, "segments": segments}
+        tallies = records_of(_TALLY, receiver=anchors >> 32, sender=chunk, **counts)
+        return self.post.pack(chunk, Mail(tallies))
 
     def sift(self, key: tuple, parcels: pa.Table) -> pa.Table:
-        tallies, chunks = unpack(parcels, _TALLY)
+        tallies, shard = unpack(parcels, _TALLY).records, key[0].as_py()
         anchors = np.unique(tallies["mark"], return_inverse=True)[1]
-        is_shared = (np.bincount(anchors, tallies["documents"]) > 1)[anchors]
-        is_hot = (np.bincount(anchors, tallies["segments"]) > self.hot_segments)[anchors]
-        shared = records_of(_SHARED, tallies["mark"][is_shared], is_hot[is_shared])
-        return pack(key[0].as_py(), chunks[is_shared], shared)
+        rows = np.flatnonzero((np.bincount(anchors, tallies["documents"]) > 1)[anchors])
+        is_hot = (np.bincount(anchors, tallies["segments"]) > self.hot_segments)[anchors[rows]]
+        chunks, marks = tallies["sender"][rows], tallies["mark"][rows]
+        shared = records_of(_SHARED, receiver=chunks, sender=shard, mark=marks, is_hot=is_hot)
+        return self.post.pack(shard, Mail(shared))
 
     def cut_segments(self, key: tuple, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         chunk = _Chunk(key[0].as_py(), rows)
         stretches = self._by_anchor(anchored_stretches(chunk.text, chunk.offsets, self.window))
-        shared, shards = unpack(parcels, _SHARED)
-        anchors = shards.astype(np.uint64) << 32 | shared["mark"]
+        shared = unpack(parcels, _SHARED).records
+        anchors = shared["sender"].astype(np.uint64) << 32 | shared["mark"]
         usual, hot = (
             stretches.take(np.asarray(pc.is_in(stretches.anchor, pa.array(anchors[wanted]))))
             for wanted in (~shared["is_hot"], shared["is_hot"])
         )
 
-        sent = [parcels.slice(0, 0)]
-        for part in bounded_slices(usual.windows + self.window, self.chunk_bytes // 4):
-            segments = chunk.segments(usual.take(part), self.window)
-            shards = usual.anchor[part] >> 32
-            sent.append(pack(chunk.number, shards, segments.records, segments.texts))
-        for part in bounded_slices(hot.windows * self.window, self.chunk_bytes // 2):
-            sent.extend(self._thinned_out(chunk, hot.take(part)))
-        return pa.concat_tables(sent)
+        def portions() -> Iterator[Mail]:
+            for part in bounded_slices(usual.windows + self.window, self.chunk_bytes // 4):
+                yield chunk.segments(usual.take(part), self.window)
+            for part in bounded_slices(hot.windows * self.window, self.chunk_bytes // 2):
+                yield from self._thinned_out(chunk, hot.take(part))
 
-    def find_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = (self.post.pack(chunk.number, segments) for segments in portions())
+        return pa.concat_tables([parcels.slice(0, 0), *sent])
+
+    def find_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Mail]:
+        """The repeats of a shard. One that outgrows its memory is judged as far as it has come."""
         held, limit = [], 2 * self.chunk_bytes
-        for batch in batches:
-            # Parcels without text hold repeats that a chunk has found by itself.
-            yield batch.filter(batch["text"].is_null())
-            parcels = batch.filter(batch["text"].is_valid())
+        for parcels in batches:
             for part in bounded_slices(text_sizes(parcels), self.chunk_bytes):
                 if sum(segments.texts.nbytes for segments in held) > limit:
-                    held = [(yield from self._judged(Segments.joined(held)))]
-                    limit = max(limit, 2 * held[0].texts.nbytes)
-                records, chunks = unpack(parcels[part], SEGMENT)
-                texts = binary_array(unpack_text(parcels[part]), records["length"])
-                held.append(Segments(records, chunks, texts))
-        if held:
-            yield from self._judged(Segments.joined(held))
+                    repeats, firsts = self._judged(Mail.joined(held))
+                    yield repeats
+                    held, limit = [firsts], max(limit, 2 * firsts.texts.nbytes)
+                mail = unpack(parcels[part], SEGMENT)
+                known = mail.records[mail.records["text_bytes"] == 0]
+                yield _spans(known["sender"], known["start"], known["length"])
+                held.append(mail.take(np.flatnonzero(mail.records["text_bytes"])))
+        yield self._judged(Mail.joined(held))[0]
 
     def cut_out(self, key: tuple, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         chunk = _Chunk(key[0].as_py(), rows)
@@ -230,33 +243,31 @@ class _Steps:
 
     def _names(self, hashes: np.ndarray) -> np.ndarray:
         """Hashes with the number of their shard as the upper half."""
-        return (hashes >> 32) % self.shards << 32 | hashes & 0xFFFFFFFF
+        return (hashes >> 32) % self.post.addresses << 32 | hashes & 0xFFFFFFFF
 
-    def _thinned_out(self, chunk: _Chunk, hot: Stretches) -> Iterator[pa.Table]:
-        """The repeats within ``hot``, and its other windows as segments of their own."""
-        segments = chunk.segments(hot, self.window)
-        verdicts = judge_windows(segments, self.window)
-        yield self._repeats(segments, verdicts)
+    def _thinned_out(self, chunk: _Chunk, hot: Stretches) -> Iterator[Mail]:
+        """The repeats within ``hot``, which need no text, and its other windows one by one."""
+        verdicts = judge_windows(chunk.segments(hot, self.window), self.window)
+        repeats, left = verdicts.take(verdicts.is_repeat), verdicts.take(~verdicts.is_repeat)
+        place = {"start": repeats.start, "length": repeats.windows + self.window - 1}
+        known = records_of(SEGMENT, receiver=chunk.number, sender=chunk.number, **place)
+        yield Mail(known, binary_array(b"", known["text_bytes"]))
 
-        left = verdicts.take(~verdicts.is_repeat)
         starts = ranges(left.start, left.windows)
         singles = hot.take(np.repeat(left.segment, left.windows))
         singles = singles._replace(start=starts, windows=np.ones_like(starts))
-        records, _, texts = chunk.segments(singles, self.window)
+        records, texts = chunk.segments(singles, self.window)
         names = self._names(substring_hashes(flat_bytes(texts)[0], self.window, self.window))
-        records["key"] = names
-        yield pack(chunk.number, names >> 32, records, texts)
+        records["receiver"], records["key"] = names >> 32, names
+        yield Mail(records, texts)
 
-    def _judged(self, segments: Segments):
-        """Yield the repeats, and return the segments that may still be the first of something."""
+    def _judged(self, segments: Mail) -> tuple[Mail, Mail]:
+        """The repeats, and the segments that may still be the first to hold some window."""
         verdicts = judge_windows(segments, self.window)
-        yield from self._repeats(segments, verdicts).to_batches()
-        return segments.take(np.unique(verdicts.segment[~verdicts.is_repeat]))
-
-    def _repeats(self, segments: Segments, verdicts: Verdicts) -> pa.Table:
         repeats = verdicts.take(verdicts.is_repeat)
-        spans = records_of(_SPAN, repeats.start, repeats.windows + self.window - 1)
-        return pack(0, segments.chunks[repeats.segment], spans)
+        chunks = segments.records["sender"][repeats.segment]
+        firsts = segments.take(np.unique(verdicts.segment[~verdicts.is_repeat]))
+        return _spans(chunks, repeats.start, repeats.windows + self.window - 1), firsts
 
     def _merged(self, chunk: _Chunk, spans: np.ndarray) -> tuple[np.ndarray, ...]:
         """The document, start and stop of each maximal run that ``spans`` cover."""
@@ -272,3 +283,7 @@ class _Steps:
         is_first = changes(documents)
         is_first[1:] |= starts[1:] > stops[:-1]
         return documents[is_first], starts[is_first], stops[np.roll(is_first, -1)]
+
+
+def _spans(chunks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Mail:
+    return Mail(records_of(_SPAN, receiver=chunks, start=starts, length=lengths))

@@ -7,9 +7,10 @@ import pyarrow as pa
 
 from hazeflow.llm.batches import bounded_slices, flat_bytes, offsets_of, ranges, runs
 from hazeflow.llm.suffix_dedup.burrows_wheeler import window_classes
+from hazeflow.llm.suffix_dedup.parcels import Mail, layout_of
 
-# ``key`` is equal for segments that may share a window; ``start`` is the place in the chunk's text.
-SEGMENT = np.dtype([("key", "<u2"), ("doc_id", "<i8"), ("start", "<u4"), ("length", "<u4")])
+# ``key`` is equal for segments that may share a window; ``start`` is a place in the sending chunk.
+SEGMENT = layout_of(key="<u2", doc_id="<i8", start="<u4", length="<u4", text_bytes="<u4")
 
 LAST_DOC_ID = np.iinfo(np.int64).max
 
@@ -17,22 +18,6 @@ LAST_DOC_ID = np.iinfo(np.int64).max
 _BLOCK_BYTES = 65_000
 
 
-class Segments(NamedTuple):
-    """Pieces of documents: their ``SEGMENT`` records, the chunks they come from, their bytes."""
-
-    records: np.ndarray
-    chunks: np.ndarray
-    texts: pa.Array
-
-    def take(self, rows: np.ndarray) -> "Segments":
-        return Segments(self.records[rows], self.chunks[rows], self.texts.take(rows))
-
-    @staticmethod
-    def joined(parts: list["Segments"]) -> "Segments":
-        records, chunks, texts = zip(*parts)
-        return Segments(np.concatenate(records), np.concatenate(chunks), pa.concat_arrays(texts))
-
-
 class Verdicts(NamedTuple):
     """Runs of consecutive windows of one segment that are all repeats or all firsts."""
 
@@ -45,7 +30,7 @@ class Verdicts(NamedTuple):
         return Verdicts(*(column[rows] for column in self))
 
 
-def judge_windows(segments: Segments, length: int) -> Verdicts:
+def judge_windows(segments: Mail, length: int) -> Verdicts:
     """Tell for every window whether a segment of a smaller ``doc_id`` holds it too."""
     records = segments.records
     earliest, places = _earliest_holders(segments, length)
@@ -58,7 +43,7 @@ def judge_windows(segments: Segments, length: int) -> Verdicts:
     return Verdicts(owners, starts, counts, is_repeat[firsts])
 
 
-def _earliest_holders(segments: Segments, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _earliest_holders(segments: Mail, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The smallest ``doc_id`` that holds each window, and where each segment's windows begin.
 
     Equal segments enter the index once. It is built in blocks that keep each key together.

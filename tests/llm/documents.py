@@ -33,7 +33,8 @@ def documents(spark, rows):
 
 
 def with_clashing_columns(rows):
-    return rows.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING_NAMES))
+    nested = "map('at', array(timestamp_seconds(1))) AS `odd name.x`"
+    return rows.selectExpr("*", nested, *(f"'extra' AS {name}" for name in CLASHING_NAMES))
 
 
 def odd_rows():

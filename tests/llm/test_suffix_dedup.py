@@ -84,9 +84,15 @@ def test_fifty_bytes_are_removed_and_forty_nine_are_not(spark):
 
 @pytest.mark.parametrize(
     "settings",
-    [{}, {"hot_segments": 3}, {"chunk_bytes": 600}, {"chunk_bytes": 900, "hot_segments": 0}],
+    [
+        {},
+        {"hot_segments": 3},
+        {"chunk_bytes": 600},
+        {"chunk_bytes": 900, "hot_segments": 0},
+        {"chunk_bytes": 900, "hot_segments": 30, "most_parcels": 4},
+    ],
 )
-def test_the_result_does_not_depend_on_chunks_or_hot_anchors(spark, settings):
+def test_the_result_does_not_depend_on_chunks_hot_anchors_or_relays(spark, settings):
     rows = overlapping_rows()
     assert removed(spark, rows, **settings) == Counter(brute_force(rows))
 
