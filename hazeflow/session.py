@@ -1,7 +1,10 @@
 """A Spark session with settings that suit these jobs. The library also runs in any other."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -42,12 +45,21 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session; ``settings`` override the defaults."""
+    share_with_local_workers()
     builder = SparkSession.builder.appName("hazeflow")
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def share_with_local_workers() -> None:
+    """Let Spark's Python workers on this machine import the package even if it is not installed."""
+    root, context = str(Path(__file__).resolve().parents[1]), SparkContext._active_spark_context
+    environment = context.environment if context else os.environ
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, root]))
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks on this machine."""
     return spark.sparkContext.master.startswith("local")
