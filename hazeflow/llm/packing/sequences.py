@@ -7,6 +7,8 @@ for each length, and the pieces of a length take them in the order of a distribu
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,13 @@ from hazeflow.llm.packing.tokens import CAPACITY
 from hazeflow.llm.skew import with_total_before
 from hazeflow.sources.workspace import stashed
 
-_SLOT_SCHEMA = (
-    "slot_length bigint, first_rank bigint, stop_rank bigint, first_sequence bigint, "
-    "per_sequence bigint, first_offset bigint"
+_SLOT_COLUMNS = (
+    "slot_length",
+    "first_rank",
+    "stop_rank",
+    "first_sequence",
+    "per_sequence",
+    "first_offset",
 )
 
 
@@ -34,8 +40,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
     # Each pattern all but uses up a length, so the slots are bounded by the capacity alone.
-    slots = list(_slots(plan_sequences(counts, capacity)))
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(slots, _SLOT_SCHEMA))
+    plan = np.fromiter(_slots(plan_sequences(counts, capacity)), (np.int64, len(_SLOT_COLUMNS)))
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(list(plan.T), _SLOT_COLUMNS)))
 
     rows = pieces.select("length", F.struct("*").alias("row"), F.xxhash64("*").alias("lot"))
     ranked = with_total_before(rows, "rank", F.lit(1), "length", spread=F.col("lot"), ties=["row"])

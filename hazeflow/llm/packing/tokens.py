@@ -20,7 +20,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _ID = np.dtype("<u4")
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _WORDS_PER_CALL = 500
 _MOST_REMEMBERED_BYTES = 64 << 20
 
@@ -50,6 +50,8 @@ def token_pieces(
                 ids, offsets = _encoder(path).encode(batch["text"][part].fill_null(""))
                 ids = np.insert(ids, offsets[1:], end_of_document)
                 yield _pieces(batch["doc_id"][part], ids, np.diff(offsets) + 1, capacity)
+                # The worker outlives the task, and would keep each outgrown copy of its words.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, PIECE_SCHEMA)
