@@ -29,7 +29,8 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def document_key(*content: str) -> Column:
     """A short key that tells rows apart even if their ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64(*content).alias("content"))
+    # With the type that it has once stored, joining on it needs no cast and no second shuffle.
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: bigint, content: bigint>")
 
 
 def documents_by_key(docs: DataFrame, key: Column) -> DataFrame:
