@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     # Compile the code of a job's micro-batches once, not for every batch and restart.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of every column expression costs each micro-batch about a second.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long-running streams would otherwise keep the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

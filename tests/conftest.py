@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with an odd offset shows up any code that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
