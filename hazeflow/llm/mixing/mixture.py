@@ -89,7 +89,8 @@ def mix(
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(seed), "source_index", "start", "epoch"), "source_index", "start", "epoch"
     )
-    copies = _copies(line, block_words).join(dealt, ["source_index", "block"])
+    # The planner takes the tree for its one root row, and would broadcast all blocks.
+    copies = _copies(line, block_words).join(dealt.hint("merge"), ["source_index", "block"])
     positioned = copies.withColumn("position", F.row_number().over(shuffled) - 1)
     return Mixture(docs, sources, line, positioned)
 

@@ -121,3 +121,4 @@ def test_the_query_meets_its_targets_without_python(spark, sample_dir):
     assert_meets_targets(read_corpus(spark, sample_dir, "documents").collect(), usage.collect())
     plan = usage._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
+    assert not re.search(r"BroadcastHashJoin \[source_index#\d+, block", plan)
