@@ -17,6 +17,9 @@ UNDETERMINED = "und"
 
 _BYTES_AT_ONCE = 4 << 20
 
+# Pruning ranks grades of counts, of which no corpus has more than a few hundred.
+_GRADES_PER_DOUBLING = 4
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -112,10 +115,11 @@ def _pruned(grams: DataFrame, max_grams: int) -> DataFrame:
     languages = grams.select("lang").distinct().count()
     if languages > max_grams:
         raise ValueError(f"{languages} languages do not fit into {max_grams} grams")
-    worth = F.when(F.col("order") == 0, np.iinfo(np.int64).max).otherwise(F.col("count"))
+    grade = F.rint(F.log2("count") * _GRADES_PER_DOUBLING)
+    worth = F.when(F.col("order") == 0, np.inf).otherwise(grade)
     by_worth = grams.groupBy("lang", worth.alias("worth")).agg(F.count("*").alias("grams"))
     as_worthy = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("worth")))
-    fits = (F.col("grams") * languages <= max_grams) | (F.col("worth") == np.iinfo(np.int64).max)
+    fits = (F.col("grams") * languages <= max_grams) | (F.col("worth") == np.inf)
     affordable = by_worth.withColumn("grams", as_worthy).where(fits)
     cutoffs = F.broadcast(affordable.groupBy("lang").agg(F.min("worth").alias("cutoff")))
     return grams.join(cutoffs, "lang").where(worth >= F.col("cutoff")).drop("cutoff")
