@@ -32,30 +32,20 @@ def archive_pages(
     comes after all others. Rows equal in all three columns are one record, and other columns are
     ignored. No pages give no archives.
     """
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    content = F.hex(F.xxhash64(F.isnull("url"), "url", F.isnull("html"), "html"))
-    name = F.concat(F.lit(_ID_PREFIX), F.concat_ws(":", content, "page_id"))
-    records = pages.select(
-        F.struct(F.isnull("page_id"), "page_id", name.alias("record_id")).alias("own"),
-        F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")).alias("target_uri"),
-        F.concat(F.lit("sha256:"), F.sha2(payload, 256)).alias("payload_digest"),
-        payload.alias("payload"),
-    )
-    records = with_key_least(records, "payload_digest", spread="own", first=F.col("own"))
-
+    records = _with_originals(pages)
     size = F.length("payload")
-    revisits = (F.col("own") != F.col("first")) & (size >= least_revisit_bytes)
+    revisits = (F.col("record_id") != F.col("original")) & (size >= least_revisit_bytes)
     starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(chunk_bytes))
     parts = F.when(revisits, F.array(F.lit(b""))).otherwise(
         F.transform(starts, lambda start: F.substring("payload", start, chunk_bytes))
     )
     date = (crawled_at or datetime.now(UTC)).astimezone(UTC)
     chunks = records.select(
-        "own.record_id",
+        "record_id",
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
         "target_uri",
         F.lit(f"{date:%Y-%m-%dT%H:%M:%SZ}").alias("date"),
-        F.when(revisits, F.col("first.record_id")).alias("refers_to"),
+        F.when(revisits, F.col("original")).alias("refers_to"),
         F.concat(F.lit(_HTTP_HEAD), size, F.lit("\r\n\r\n")).cast("binary").alias("http_headers"),
         size.alias("payload_bytes"),
         "payload_digest",
@@ -82,5 +72,23 @@ def page_index(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _with_originals(pages: DataFrame) -> DataFrame:
+    """Each distinct page's record, and the id of the ``original`` one that has its payload."""
+    content = F.hex(F.xxhash64(F.isnull("url"), "url", F.isnull("html"), "html"))
+    records = pages.select(
+        "page_id",
+        F.concat(F.lit(_ID_PREFIX), F.concat_ws(":", content, "page_id")).alias("record_id"),
+        F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")).alias("target_uri"),
+        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
+    )
+    digest = F.concat(F.lit("sha256:"), F.sha2("payload", 256)).alias("payload_digest")
+    digests = records.select("page_id", "record_id", digest).distinct()
+    rank = F.struct(F.isnull("page_id"), "page_id", "record_id")
+    ranked = with_key_least(digests, "payload_digest", spread="record_id", first=rank)
+    originals = ranked.selectExpr("record_id", "payload_digest", "first.record_id AS original")
+    # Payloads are shuffled once, and by record, so a much-copied one does not crowd a task.
+    return records.dropDuplicates(["record_id"]).join(originals, "record_id")
+
+
 def _page_id(record_id: str) -> Column:
     return F.regexp_extract(record_id, rf"^{_ID_PREFIX}\w+:(-?\d+)$", 1).try_cast("bigint")

@@ -17,6 +17,7 @@ from hazeflow.llm.corpus import SCHEMAS, read_corpus
 from hazeflow.llm.warc.archives import list_archives, read_archives, write_archives
 from hazeflow.llm.warc.pages import archive_pages, page_index
 from hazeflow.llm.warc.record_format import DamagedArchive, read_chunks
+from hazeflow.sources.workspace import stashed
 from tests.llm.documents import prose, with_clashing_columns
 
 # Made-up pages. One holds text that looks like a record, and one url tries to add a header.
@@ -49,7 +50,8 @@ def plain_index(rows):
 
 
 def test_pages_come_back_in_chunks_with_running_digests(spark, folder):
-    archive_pages(pages(spark, PAGES + PAGES[:9]), folder / "my crawl", chunk_bytes=1000)
+    with_repeats = stashed(pages(spark, PAGES + PAGES[:9]))
+    archive_pages(with_repeats, folder / "my crawl", chunk_bytes=1000)
     chunks = read_archives(list_archives(spark, (folder / "my crawl").path), chunk_bytes=70_000)
     assert Counter(map(tuple, page_index(chunks).collect())) == plain_index(PAGES)
 
