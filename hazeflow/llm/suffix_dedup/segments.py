@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from hazeflow.llm.batches import bounded_slices, flat_bytes, offsets_of, ranges, runs
 from hazeflow.llm.suffix_dedup.burrows_wheeler import window_classes
