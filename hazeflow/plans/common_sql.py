@@ -17,10 +17,19 @@ _OUTER_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
 _DECIMAL = r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?|NaN|Infinity)"
 _HEXADECIMAL = r"([+-]?)0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?\d+)[dDfF]?"
 
+# UTF-8 in hexadecimal: a whole character, and the longest start of one that is not completed.
+_TAIL = "[89AB]."
+_HEAD_OF_THREE = f"(?:E0[AB].|ED[89].|E[1-9A-CEF]{_TAIL})"
+_HEAD_OF_FOUR = f"(?:F0[9AB].|F48.|F[1-3]{_TAIL})"
+_CHARACTER = f"[0-7].|(?:C[2-9A-F]|D.|{_HEAD_OF_THREE}|{_HEAD_OF_FOUR}{_TAIL}){_TAIL}"
+_FRAGMENT = f"{_HEAD_OF_THREE}|{_HEAD_OF_FOUR}(?:{_TAIL})?|.."
+
 
 def text(blob: str) -> str:
-    """UTF-8 bytes as text."""
-    return f"decode({blob}, 'replace')"
+    """UTF-8 bytes as text, with U+FFFD for the others; DuckDB itself would put question marks."""
+    pieces = f"regexp_extract_all(hex({blob}), '{_CHARACTER}|{_FRAGMENT}')"
+    mended = f"[if(piece ~ '{_CHARACTER}', piece, 'EFBFBD') FOR piece IN {pieces}]"
+    return f"coalesce(try(decode({blob})), decode(unhex(array_to_string({mended}, ''))))"
 
 
 def double(blob: str) -> str:
