@@ -54,7 +54,9 @@ def top_inner_products(
     """
     spark = candidates.sparkSession
     candidates = _measured(candidates)
-    queries = _measured(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    # A query is little data and much work, so its partitions must not be merged by size.
+    spread = _measured(queries).repartition(shuffle_partitions(spark), "vec_id")
+    queries = spread.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     figures = F.count("*").alias("rows"), F.max("length"), F.max(F.size("vector"))
     bands = sorted(candidates.groupBy("band").agg(*figures).collect(), reverse=True)
     asking, query_dimensions = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -81,7 +83,8 @@ def top_inner_products(
     within_reach = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     asked = floored.select("block", within_reach, "vec_id", "vector", "floor")
     furthest = floored.groupBy("block").agg(F.max("shards").alias("shards"))
-    offered = sharded.join(furthest.select("block", within_reach), "shard")
+    # The planner does not count exploded rows, and would broadcast the list of all tiles.
+    offered = sharded.join(furthest.select("block", within_reach).hint("merge"), "shard")
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         others, found = Vectors.of(shard, dimensions), [np.empty((3, 0), np.int64)]
