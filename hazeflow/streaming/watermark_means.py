@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeflow.functions.times import GRACE, WINDOW, interval
+from hazeflow.functions.times import GRACE, WINDOW, interval, shifted
 from hazeflow.operators.readings import complete
 from hazeflow.operators.windows import count_and_sum, mean_aqi
 from hazeflow.sources.files import Folder
@@ -28,7 +28,7 @@ def windowed_stats(
     slide: timedelta | None = None,
 ) -> DataFrame:
     """The count, sum and mean per city and window; windows overlap if ``slide`` is shorter."""
-    return _stats(_windowed(complete(readings), size, grace, slide))
+    return _stats(_windowed(complete(readings), size, grace, slide), size)
 
 
 def distinct_windowed_stats(
@@ -51,7 +51,7 @@ def distinct_windowed_stats(
     thinned = canonical.mapInArrow(without_local_copies, canonical.schema)
     # With the time as a plain number, it is the window that decides about lateness and expiry.
     windowed = _windowed(thinned, size, grace).withColumn("ts", F.unix_micros("ts"))
-    return _stats(windowed.dropDuplicates())
+    return _stats(windowed.dropDuplicates(), size)
 
 
 def start_closed_windows(
@@ -68,10 +68,16 @@ def _windowed(
     readings: DataFrame, size: timedelta, grace: timedelta, slide: timedelta | None = None
 ) -> DataFrame:
     window = F.window("ts", interval(size), interval(slide or size))
-    return readings.withWatermark("ts", interval(grace)).select("city", "ts", "aqi", window)
+    windowed = readings.withWatermark("ts", interval(grace)).select("city", "ts", "aqi", window)
+    # A watermark starts at 1970 and would drop earlier windows even from a backlog, so those expire
+    # only once it has moved. The metadata is what ties the column to the watermark.
+    expiry = F.greatest("window.end", F.timestamp_millis(F.lit(1)))
+    expiring = windowed.withColumn("window", F.col("window").withField("end", expiry))
+    return expiring.withMetadata("window", windowed.schema["window"].metadata)
 
 
-def _stats(windowed: DataFrame) -> DataFrame:
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+def _stats(windowed: DataFrame, size: timedelta) -> DataFrame:
+    start = F.col("window.start")
+    bounds = start.alias("window_start"), shifted(start, size).alias("window_end")
     sums = windowed.groupBy("city", "window").agg(*count_and_sum())
     return sums.select("city", *bounds, "n", "sum_aqi", mean_aqi())

@@ -1,10 +1,13 @@
 """Live tables and monitors, delivery by delivery."""
 
 import math
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from hazeflow.functions.times import WINDOW
 from hazeflow.operators.changelog import current_means
 from hazeflow.operators.windows import WINDOW_KEY, WINDOW_STATS_SCHEMA
 from hazeflow.sources.tables import READING_SCHEMA, RECORD_SCHEMA, read_parquet, read_table
@@ -138,6 +141,30 @@ def test_a_window_is_written_exactly_when_its_grace_ends(folder, deliver, run):
     assert closed_after((at("00:20"), "A", 3.0), (at("00:00", day=2), "B", 1.0)) == [("A", 2, 2)]
 
 
+@pytest.mark.parametrize(
+    ("aggregate", "expected"),
+    [
+        (watermark_means.windowed_stats, [(-6000, 1), (-30, 2), (0, 1)]),
+        (watermark_means.distinct_windowed_stats, [(-6000, 1), (-30, 1), (0, 1)]),
+        (
+            partial(watermark_means.windowed_stats, size=2 * WINDOW, slide=WINDOW),
+            [(-6030, 1), (-6000, 1), (-60, 2), (-30, 3), (0, 1)],
+        ),
+    ],
+    ids=["tumbling", "distinct", "sliding"],
+)
+def test_a_backlog_keeps_readings_from_before_1970(folder, deliver, run, aggregate, expected):
+    def minute(number):
+        return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(minutes=number)
+
+    log = RevisionLog(folder / "revisions", WINDOW_STATS_SCHEMA, WINDOW_KEY)
+    backlog = deliver(*((minute(number), "A", 1.0) for number in (-5990, -20, -20, 10)))
+    run.each_change(aggregate(backlog), log.publish).awaitTermination()
+    assert_same_rows(
+        log.current().select("window_start", "n"), [(minute(start), n) for start, n in expected]
+    )
+
+
 def test_reject_rates_count_every_record_of_every_delivery_once(folder, run):
     inbox = Inbox(folder / "raw", RECORD_SCHEMA)
     log = RevisionLog(folder / "rates", REJECT_RATE_SCHEMA, ["window_start"])
