@@ -3,7 +3,8 @@
 In each pass every node joins a nearby node with a small hash, and links within the merged nodes
 vanish. The graph shrinks by a constant factor per pass in expectation, so even a long chain needs
 only logarithmically many passes. "Nearby" reaches as far as a task can see within one batch of
-links, which saves most of the last passes. Neighbours are never gathered, so hubs are cheap.
+links, which saves most of the last passes. Neighbours are never gathered and joins are salted, so
+neither a hub nor one huge component crowds a task.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeflow.operators.salting import salted_join
 from hazeflow.sources.workspace import stashed
 
 
@@ -26,16 +28,18 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     edges = stashed(_simplified(links))
     while not edges.isEmpty():
         merges.append(stashed(_leaders(edges, salt=len(merges))))
-        edges = stashed(_simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
+        for end, other_end in ("ab", "ba"):
+            edges = _renamed(edges, end, merges[-1], spread=other_end)
+        edges = stashed(_simplified(edges))
 
-    labelled = rows.withColumn("component", F.col(node))
     if not merges:
-        return labelled
+        return rows.withColumn("component", F.col(node))
     # Composing from the last pass backwards keeps the early joins small.
     leaders = merges.pop()
     while merges:
-        leaders = _renamed(merges.pop(), "_leader", leaders)
-    return _renamed(labelled, "component", leaders)
+        leaders = _renamed(merges.pop(), "_leader", leaders, spread="_member")
+    lookup = leaders.select(F.col("_member").alias(node), F.col("_leader").alias("component"))
+    return rows.join(lookup, node, "left").withColumn("component", F.coalesce("component", node))
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -70,7 +74,8 @@ def _leaders(edges: DataFrame, salt: int) -> DataFrame:
     return proposals.groupBy("_member").agg(F.min_by("root", "rank").alias("_leader"))
 
 
-def _renamed(rows: DataFrame, node: str, leaders: DataFrame) -> DataFrame:
-    """Replace each ``node`` that has a leader by that leader."""
+def _renamed(rows: DataFrame, node: str, leaders: DataFrame, spread: str) -> DataFrame:
+    """Replace each ``node`` that has a leader by that leader; ``spread`` varies within a node."""
     lookup = leaders.select(F.col("_member").alias(node), F.col("_leader").alias("_new"))
-    return rows.join(lookup, node, "left").withColumn(node, F.coalesce("_new", node)).drop("_new")
+    joined = salted_join(rows, lookup, node, spread, "left")
+    return joined.withColumn(node, F.coalesce("_new", node)).drop("_new")
