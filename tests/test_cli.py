@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazeflow.cli import inspection
 from hazeflow.cli.collect import TOKEN_VARIABLE
 from hazeflow.cli.options import duration
 from hazeflow.jobs.window_tables import window_table
@@ -31,6 +32,19 @@ def test_durations():
         duration("30")
 
 
+def test_following_a_log_prints_every_record(hazeflow, folder, monkeypatch):
+    def until_caught_up(query):
+        query.processAllAvailable()
+        query.stop()
+
+    monkeypatch.setattr(inspection, "wait_for", until_caught_up)
+    rows = [(at("00:00"), "A", float(number)) for number in range(50)]
+    Inbox(folder / "readings", READING_SCHEMA).deliver(in_one_partition(rows))
+    hazeflow("backfill-city-log --readings ~/readings --city-log ~/city --batch-name all")
+    printed = hazeflow("show-log city --log ~/city --every 100ms").splitlines()
+    assert [json.loads(line)["aqi"] for line in printed] == list(range(50))
+
+
 def test_from_the_feed_to_every_table(hazeflow, folder, monkeypatch):
     # The token and the answers are made up for the test.
     monkeypatch.setenv(TOKEN_VARIABLE, "made-up")
