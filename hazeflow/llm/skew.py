@@ -1,7 +1,7 @@
-"""Joins and running totals that stay even when one key holds most of the rows.
+"""Totals and running totals that stay even when one key holds most of the rows.
 
-Each key is salted into as many stripes as the session has shuffle partitions, by ``spread``, a
-value that varies within the key. Only one row per stripe of a key ever meets in one task.
+Each key is salted into stripes by ``spread``, as in :mod:`hazeflow.operators.salting`. Only one row
+per stripe of a key ever meets in one task.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,16 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeflow.session import shuffle_partitions
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread: Column | str, how: str = "inner"
-) -> DataFrame:
-    """``rows`` joined to ``lookup``, which has at most one row per ``key``."""
-    striped = _striped(rows, spread)
-    copies = striped.select(key, "_stripe").distinct().join(lookup, key)
-    return striped.join(copies, [key, "_stripe"], how).drop("_stripe")
+from hazeflow.operators.salting import with_stripe
 
 
 def with_key_totals(
@@ -40,7 +31,7 @@ def with_total_before(
 
     The order is a repeatable shuffle of the rows, decided by ``spread`` and then by ``ties``.
     """
-    striped = _striped(rows, spread)
+    striped = with_stripe(rows, spread)
     stripes = striped.groupBy(key, "_stripe").agg(F.sum(amount).alias("_total"))
     earlier_stripes = F.sum("_total").over(Window.partitionBy(key).orderBy("_stripe"))
     starts = stripes.select(key, "_stripe", (earlier_stripes - F.col("_total")).alias("_start"))
@@ -56,13 +47,8 @@ def with_total_before(
 def _with_combined(
     combine: Callable, rows: DataFrame, key: str, spread: Column | str, values: dict[str, Column]
 ) -> DataFrame:
-    striped = _striped(rows, spread)
+    striped = with_stripe(rows, spread)
     parts = (combine(value).alias(name) for name, value in values.items())
     whole = {name: combine(name).over(Window.partitionBy(key)) for name in values}
     combined = striped.groupBy(key, "_stripe").agg(*parts).withColumns(whole)
     return striped.join(combined, [key, "_stripe"]).drop("_stripe")
-
-
-def _striped(rows: DataFrame, spread: Column | str) -> DataFrame:
-    stripes = shuffle_partitions(rows.sparkSession)
-    return rows.withColumn("_stripe", F.pmod(F.xxhash64(spread), F.lit(stripes)))
