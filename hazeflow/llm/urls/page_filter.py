@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hazeflow.llm.urls.addresses import LONG_SUFFIXES, Rule, host_of, longest_rule, path_of
 from hazeflow.llm.urls.reputation import host_reputation
+from hazeflow.llm.urls.rule_tables import with_listed_rule
 from hazeflow.operators.salting import salted_join
 from hazeflow.sources.workspace import stashed
 
@@ -42,7 +43,7 @@ def mentions_spam(html: Column, words: Sequence[str] = SPAM_WORDS) -> Column:
 def judge_pages(
     pages: DataFrame,
     is_bad: Column,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     most_bad: float = 0.5,
     confidence: float = 0.95,
     long_suffixes: Sequence[str] = LONG_SUFFIXES,
@@ -51,7 +52,8 @@ def judge_pages(
 
     ``is_bad`` is a page's labelled outcome, or null if it has none. The longest rule that fits
     decides. Without one, a page is blocked if the lower posterior bound of its host's rate of bad
-    pages exceeds ``most_bad``.
+    pages exceeds ``most_bad``. A list of ``rules`` costs no shuffle; give more than some dozens as
+    a table of ``RULE_SCHEMA``.
 
     A ``url`` that is null or lacks ``://`` has an empty host and path, and such pages share one
     reputation. Repeated rows each count and get their row; other columns are ignored.
@@ -60,14 +62,18 @@ def judge_pages(
     parts = host_of(url).alias("host"), path_of(url).alias("path"), is_bad.alias("is_bad")
     outcomes = stashed(pages.select("page_id", *parts))
     hosts = stashed(host_reputation(outcomes, confidence, long_suffixes))
-    rule = longest_rule(F.col("host"), F.col("path"), rules)
+    spread = F.xxhash64("page_id", "path")
+    if isinstance(rules, DataFrame):
+        ruled = with_listed_rule(outcomes, rules, spread)
+    else:
+        ruled = outcomes.withColumn("fitting", longest_rule(F.col("host"), F.col("path"), rules))
     by_reputation = F.when(F.col("bad_rate_bound") > most_bad, "block").otherwise("allow")
-    return salted_join(outcomes, hosts, "host", spread=F.xxhash64("page_id", "path")).select(
+    return salted_join(ruled, hosts, "host", spread).select(
         "page_id",
         "host",
         "path",
-        rule["rule"].alias("rule"),
-        F.coalesce(rule["verdict"], by_reputation).alias("verdict"),
+        "fitting.rule",
+        F.coalesce("fitting.verdict", by_reputation).alias("verdict"),
         "bad_rate",
         "bad_rate_bound",
     )

@@ -1,5 +1,8 @@
 """Rules decide where they fit, and reputations borrow strength from domains and suffixes."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from hazeflow.llm.corpus import read_corpus
 from hazeflow.llm.urls.addresses import domain_of, suffix_of
 from hazeflow.llm.urls.page_filter import judge_pages, mentions_spam
 from hazeflow.llm.urls.reputation import beta_quantiles, host_reputation
+from hazeflow.llm.urls.rule_tables import RULE_SCHEMA, with_listed_rule
 from tests.llm.documents import with_clashing_columns
 
 PAGE_SCHEMA = "page_id bigint, url string, html string"
@@ -43,16 +47,43 @@ def reputations(spark, counts):
     return {row.host: row for row in host_reputation(outcomes).collect()}
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_the_longest_fitting_rule_decides(spark, as_table):
+    rules = spark.createDataFrame(queries.URL_RULES, RULE_SCHEMA) if as_table else queries.URL_RULES
     rows = [(number, address[0], None) for number, address in enumerate(ADDRESSES)]
     pages = with_clashing_columns(spark.createDataFrame([*rows, rows[0]], PAGE_SCHEMA))
-    found = judge_pages(pages, mentions_spam(F.col("html")), queries.URL_RULES).collect()
+    found = judge_pages(pages, mentions_spam(F.col("html")), rules).collect()
     verdicts = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
     assert len(found) == len(rows) + 1
     for row in found:
         assert row[1:5] == (*ADDRESSES[row.page_id][1:], verdicts.get(row.rule, "allow"))
 
 
+@pytest.mark.parametrize("count", [0, 150])
+def test_a_table_of_rules_gives_what_trying_each_rule_gives(spark, count):
+    dice = random.Random(3)
+
+    def address():
+        labels = dice.choices(["a", "b", "ab", "é", ""], k=dice.randint(1, 4))
+        return ".".join(labels), "".join(dice.choices("/x😀", k=dice.randint(0, 4)))
+
+    def longest(host, path):
+        fitting = [r for r in rules if f".{host}".endswith(f".{r[1]}") and path.startswith(r[2])]
+        fitting.sort(key=lambda rule: (-len(rule[1] + rule[2]), rule[0] != "block", rule[1]))
+        return next(((rule[1] + rule[2], rule[0]) for rule in fitting), None)
+
+    rules = [(dice.choice(["allow", "block"]), *address()) for _ in range(count)]
+    unusable = [("block", None, ""), ("block", "a", None), (None, "a", ""), ("maybe", "b", "")]
+    rows = [(number, *address()) for number in range(600)]
+    found = with_listed_rule(
+        spark.createDataFrame(rows, "page_id bigint, host string, path string"),
+        spark.createDataFrame(rules + rules[:20] + unusable, RULE_SCHEMA),
+        spread=F.col("page_id"),
+    )
+    expected = Counter((number, longest(host, path)) for number, host, path in rows)
+    assert Counter(found.select("page_id", "fitting").collect()) == expected
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_pages(spark.createDataFrame([], PAGE_SCHEMA), F.lit(True)).isEmpty()
 
