@@ -1,4 +1,4 @@
-"""Turn crawled pages into WARC records that store each payload once, and records into an index."""
+"""Turn crawled pages into WARC records that store each payload once, and records into pages."""
 
 from datetime import UTC, datetime
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from hazeflow.llm.skew import with_key_least
 from hazeflow.llm.warc.archives import CHUNK_BYTES, write_archives
+from hazeflow.operators.salting import salted_join
 from hazeflow.sources.files import Folder
+from hazeflow.sources.workspace import stashed
 
 # A revisit record of a smaller payload would save nothing.
 LEAST_REVISIT_BYTES = 100
@@ -72,6 +74,27 @@ def page_index(chunks: DataFrame) -> DataFrame:
     )
 
 
+def restored_pages(chunks: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` of each record that ``archive_pages`` wrote.
+
+    A revisit gets the payload of the response that it refers to. ``html`` is null if that response
+    is not among ``chunks``, or if the payload does not match its digest. Repeats count once.
+    """
+    # All chunks of a record meet here, which is safe as each page was a single value before.
+    records = stashed(
+        chunks.repartition("record_id")
+        .dropDuplicates(["record_id", "chunk_number"])
+        .groupBy("record_id", "target_uri", "refers_to", "payload_digest")
+        .agg(F.expr("listagg(data) WITHIN GROUP (ORDER BY chunk_number)").alias("payload"))
+    )
+    intact = records.where(F.col("refers_to").isNull() & (F.col("payload_digest") == _digest()))
+    payloads = intact.selectExpr("record_id AS original", "string(payload) AS html")
+    pages = records.selectExpr("record_id", "target_uri", "nvl(refers_to, record_id) AS original")
+    return salted_join(pages, payloads, "original", spread="record_id", how="left").select(
+        _page_id("record_id").alias("page_id"), F.col("target_uri").alias("url"), "html"
+    )
+
+
 def _with_originals(pages: DataFrame) -> DataFrame:
     """Each distinct page's record, and the id of the ``original`` one that has its payload."""
     content = F.hex(F.xxhash64(F.isnull("url"), "url", F.isnull("html"), "html"))
@@ -81,8 +104,7 @@ def _with_originals(pages: DataFrame) -> DataFrame:
         F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")).alias("target_uri"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     )
-    digest = F.concat(F.lit("sha256:"), F.sha2("payload", 256)).alias("payload_digest")
-    digests = records.select("page_id", "record_id", digest).distinct()
+    digests = records.select("page_id", "record_id", _digest().alias("payload_digest")).distinct()
     rank = F.struct(F.isnull("page_id"), "page_id", "record_id")
     ranked = with_key_least(digests, "payload_digest", spread="record_id", first=rank)
     originals = ranked.selectExpr("record_id", "payload_digest", "first.record_id AS original")
@@ -90,5 +112,9 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     return records.dropDuplicates(["record_id"]).join(originals, "record_id")
 
 
+def _digest() -> Column:
+    return F.concat(F.lit("sha256:"), F.sha2("payload", 256))
+
+
 def _page_id(record_id: str) -> Column:
     return F.regexp_extract(record_id, rf"^{_ID_PREFIX}\w+:(-?\d+)$", 1).try_cast("bigint")

@@ -15,7 +15,7 @@ from pyspark.errors import PythonException
 from hazeflow.llm import queries
 from hazeflow.llm.corpus import SCHEMAS, read_corpus
 from hazeflow.llm.warc.archives import list_archives, read_archives, write_archives
-from hazeflow.llm.warc.pages import archive_pages, page_index
+from hazeflow.llm.warc.pages import archive_pages, page_index, restored_pages
 from hazeflow.llm.warc.record_format import DamagedArchive, read_chunks
 from hazeflow.sources.workspace import stashed
 from tests.llm.documents import prose, with_clashing_columns
@@ -63,6 +63,19 @@ def test_pages_come_back_in_chunks_with_running_digests(spark, folder):
     assert so_far.decode() == PAGES[8][2]
 
 
+def test_pages_are_restored_from_responses_and_revisits(spark, folder):
+    chunks = stashed(read_archives(archive_pages(pages(spark, PAGES), folder / "crawl"), 999))
+    expected = {page_id: html or "" for page_id, _, html in PAGES}
+    found = restored_pages(chunks.union(chunks)).collect()
+    assert len(found) == len(PAGES) and {row.page_id: row.html for row in found} == expected
+    assert PAGES[0] in found
+
+    incomplete = chunks.where("chunk_number != 5 AND target_uri != 'http://b.test/'")
+    lost = restored_pages(incomplete).where("html IS NULL").collect()
+    assert {row.page_id for row in lost} == {5, None, 11}
+    assert restored_pages(chunks.limit(0)).isEmpty()
+
+
 def test_a_record_is_one_gzip_member_in_the_standard_layout(spark, folder):
     moment = datetime(2024, 3, 1, 12, tzinfo=UTC)
     archive_pages(pages(spark, [(1, "http://a.test/x y", "hé")]), folder / "crawl", moment)
