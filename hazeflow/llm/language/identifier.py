@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from hazeflow.llm.language.context_tree import MAX_ORDER, ContextTree, grams_of
 from hazeflow.sources.workspace import stashed
 
 UNDETERMINED = "und"
+ORDER = 3
+MAX_GRAMS = 1_000_000
 
 _BYTES_AT_ONCE = 4 << 20
 
@@ -28,6 +31,15 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
+    @classmethod
+    def of(cls, grams: DataFrame) -> Self:
+        """The model for a table that ``language_grams`` made, also after it has been stored."""
+        table, trees = grams.toArrow(), {}
+        for lang in sorted(table["lang"].unique().to_pylist()):
+            own = table.filter(pc.field("lang") == lang).select(["order", "gram", "count"])
+            trees[lang] = ContextTree(*(column.to_numpy() for column in own.columns))
+        return cls(pc.max(table["order"]).as_py() or 0, trees)
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each whole text (rows) costs in each language (columns)."""
         text, offsets = flat_bytes(texts)
@@ -69,8 +81,13 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 3, max_grams: int = 1_000_000
+    docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS
 ) -> LanguageModel:
+    """The model of ``language_grams``. To use it in later jobs, write that table instead."""
+    return LanguageModel.of(language_grams(docs, order, max_grams))
+
+
+def language_grams(docs: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> DataFrame:
     """Count the grams of every row that has a ``lang`` and a non-empty ``text``.
 
     Repeated rows count each time and other columns are ignored. The model is bounded whatever the
@@ -79,12 +96,7 @@ def fit_language_model(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
-    grams = _pruned(stashed(_gram_counts(docs, order)), max_grams).toArrow()
-    trees = {}
-    for lang in sorted(grams["lang"].unique().to_pylist()):
-        own = grams.filter(pc.field("lang") == lang)
-        trees[lang] = ContextTree(*(own[name].to_numpy() for name in ("order", "gram", "count")))
-    return LanguageModel(order, trees)
+    return _pruned(stashed(_gram_counts(docs, order)), max_grams)
 
 
 def _gram_counts(docs: DataFrame, order: int) -> DataFrame:

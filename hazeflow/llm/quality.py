@@ -6,6 +6,7 @@ sums of products, so it is one aggregation over all labelled rows.
 
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from hazeflow.llm.text_statistics import SHARES, SIZES, text_statistics
+from hazeflow.sources.files import Folder
 
 DIMENSIONS = len(SIZES) + len(SHARES)
 
@@ -59,6 +61,26 @@ class QualityModel:
 
         return F.arrow_udf(evaluate, DoubleType())(statistics)
 
+    def save(self, file: Folder) -> None:
+        """Write the model, Cholesky factors included, as a new JSON file."""
+        classes = [
+            [label, own.log_prior, own.mean.tolist(), own.cholesky.tolist()]
+            for label, own in self.classes.items()
+        ]
+        file.write_json({"statistics": SIZES + SHARES, "classes": classes})
+
+    @classmethod
+    def load(cls, file: Folder) -> Self:
+        """The model that ``save`` wrote. One that was fitted to other statistics is refused."""
+        stored = file.read_json()
+        if tuple(stored["statistics"]) != SIZES + SHARES:
+            raise ValueError(f"{file.path} was fitted to other statistics: {stored['statistics']}")
+        classes = {
+            label: Gaussian(log_prior, np.array(mean), np.array(cholesky))
+            for label, log_prior, mean, cholesky in stored["classes"]
+        }
+        return cls(classes)
+
 
 def measured(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``statistics`` for each row of ``docs``; a null text counts as empty."""

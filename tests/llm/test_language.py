@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazeflow.llm import queries
 from hazeflow.llm.corpus import read_corpus
 from hazeflow.llm.language import identifier
-from hazeflow.llm.language.identifier import fit_language_model
+from hazeflow.llm.language.identifier import LanguageModel, fit_language_model, language_grams
 from tests.llm.documents import documents, odd_rows, prose, with_clashing_columns
 
 TRAINING_ROWS = [(n, prose(n, n, lang), lang) for n in range(1, 40) for lang in ("en", "de", "fr")]
@@ -66,6 +66,13 @@ def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_stored_grams_give_the_same_model(spark, folder):
+    docs, path = documents(spark, TRAINING_ROWS), (folder / "grams").path
+    language_grams(docs).write.parquet(path)
+    stored = LanguageModel.of(spark.read.parquet(path))
+    assert guesses(docs, stored) == guesses(docs, fit_language_model(docs))
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     model = fit_language_model(docs)

@@ -7,7 +7,7 @@ import pytest
 
 from hazeflow.llm import queries
 from hazeflow.llm.corpus import read_corpus
-from hazeflow.llm.quality import DIMENSIONS, fit_quality_model, keep_good, measured
+from hazeflow.llm.quality import DIMENSIONS, QualityModel, fit_quality_model, keep_good, measured
 from hazeflow.llm.text_statistics import SHARES, SIZES, statistics_of
 from tests.llm.documents import documents, odd_rows, prose, with_clashing_columns
 
@@ -28,6 +28,22 @@ def test_statistics_of_a_small_text():
     assert np.sin(found["repeated_lines"]) ** 2 == pytest.approx(1 / (3 + 3))
 
 
+def test_a_saved_model_scores_as_the_fitted_one(spark, folder):
+    rows = [(n, prose(n, 60) if n % 2 else junk(n)) for n in range(30)]
+    labels = spark.createDataFrame([(n, n % 2) for n, _ in rows], LABEL_SCHEMA)
+    model = fit_quality_model(measured(documents(spark, rows)), labels)
+    model.save(folder / "model.json")
+    loaded = QualityModel.load(folder / "model.json")
+    points = np.array([statistics_of(text.encode()) for _, text in rows])
+    for label in (0, 1):
+        fitted, stored = (own.classes[label].log_joint(points) for own in (model, loaded))
+        assert stored == pytest.approx(fitted)
+
+    (folder / "other.json").write_json({"statistics": ["words"], "classes": []})
+    with pytest.raises(ValueError, match="other statistics"):
+        QualityModel.load(folder / "other.json")
+
+
 def test_scores_are_the_posterior_of_two_shrunken_gaussians(spark):
     rng = np.random.default_rng(2)
     labels = rng.integers(0, 2, 300)
