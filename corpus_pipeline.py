@@ -5,6 +5,8 @@ return the columns that they were given, including any beyond those of ``documen
 turns an empty table into an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeflow.llm.corpus import read_corpus
@@ -14,6 +16,8 @@ from hazeflow.llm.packing.tokens import token_pieces
 from hazeflow.llm.quality import fit_quality_model, keep_good, measured
 from hazeflow.llm.simhash.near_duplicates import without_near_duplicates
 from hazeflow.llm.suffix_dedup.repeats import without_repeats
+from hazeflow.session import build_session
+from hazeflow.sources.files import Folder
 from hazeflow.sources.workspace import stashed
 
 
@@ -63,3 +67,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stashed(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As :func:`run`, but each result stays in ``output``, in a folder with its stage's name.
+
+    Such a folder appears only when it is complete, so a job that was cut off goes on after its last
+    finished stage. An ``output`` that was begun for another corpus folder or list of stages is
+    refused; the tables in the corpus folder must not change in between.
+    """
+    folder = Folder(spark, output)
+    recipe = {"corpus": Folder(spark, sf_dir).uri, "stages": [name for name, _ in STAGES]}
+    if not (file := folder / "_recipe.json").exists():
+        file.write_json(recipe)
+    elif (begun := file.read_json()) != recipe:
+        raise ValueError(f"{output} was begun with {begun}, not with {recipe}")
+
+    docs = read_corpus(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            folder.publish(name, stage(spark, docs, sf_dir))
+        docs = spark.read.parquet((folder / name).path)
+    return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the corpus folder")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="the same one resumes")
+    args = parser.parse_args()
+    build(build_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
