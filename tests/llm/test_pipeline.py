@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from hazeflow.llm.corpus import read_corpus
@@ -42,6 +43,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(packed)
 
 
+def test_a_build_goes_on_after_its_last_finished_stage(spark, sample_dir, folder, monkeypatch):
+    def with_stages(*conditions):
+        stages = [
+            (f"stage{number}", lambda spark, docs, sf_dir, keep=keep: docs.where(keep))
+            for number, keep in enumerate(conditions)
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    failing = "assert_true(doc_id IS NULL, 'cut off') IS NULL"
+    with_stages("doc_id % 2 = 0", failing)
+    with pytest.raises(SparkRuntimeException, match="cut off"):
+        corpus_pipeline.build(spark, sample_dir, folder.path)
+    assert folder.names() == ["stage0"]
+
+    with_stages(failing, "doc_id % 3 = 0")
+    found = corpus_pipeline.build(spark, sample_dir, folder.path).collect()
+    expected = read_corpus(spark, sample_dir, "documents").where("doc_id % 6 = 0").collect()
+    assert sorted(found) == sorted(expected)
+    with pytest.raises(ValueError, match="was begun with"):
+        corpus_pipeline.build(spark, f"{sample_dir}-other", folder.path)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_and_empty_tables(spark, sample_dir, name, stage, rows):
