@@ -4,6 +4,10 @@ A paragraph is a line that is not blank, without the blanks around it. A fingerp
 Base64, of the set of their XXH64 digests, so the order and repeats of paragraphs do not count. Null
 texts count as empty. Likeness is the share of all paragraphs of two texts that both have, and 1 if
 neither has any.
+
+By that measure one typo leaves nothing of a text without line breaks. With ``sentences``, the same
+cells also take a digest of each sentence, and likeness counts sentences along with paragraphs. The
+differences that are named are still paragraphs, but each takes more cells to peel.
 """
 
 import base64
@@ -34,12 +38,16 @@ COMPARISON_SCHEMA = (
 
 _CELLS_AT_ONCE = 1 << 20
 
+# Sentence digests lie below this, as only one paragraph digest in four billion does.
+_SENTENCE_DIGESTS = 1 << 32
+_SENTENCE_ENDS = (b". ", b"! ", b"? ", "。".encode())
+
 
-def fingerprint(text: Column, width: int = WIDTH) -> Column:
+def fingerprint(text: Column, width: int = WIDTH, sentences: bool = False) -> Column:
     """The fingerprint of a whole text. Equal texts have equal fingerprints."""
 
     def sketch(texts: pa.Array) -> pa.Array:
-        return _encoded(sketches_of(_paragraphs(texts), len(texts), width))
+        return _encoded(sketches_of(_entries(texts, sentences), len(texts), width))
 
     return F.arrow_udf(sketch, "string")(text.cast("binary"))
 
@@ -60,7 +68,9 @@ def compare_fingerprints(old: Column, new: Column, width: int = WIDTH) -> Column
     return F.arrow_udf(compare, COMPARISON_SCHEMA)(*sketches)
 
 
-def compare_versions(old: Column, new: Column, width: int = WIDTH) -> Column:
+def compare_versions(
+    old: Column, new: Column, width: int = WIDTH, sentences: bool = False
+) -> Column:
     """A struct of ``COMPARISON_SCHEMA`` for two texts, which is never null.
 
     Where the fingerprints are too small for the difference, both sketches are made again at twice
@@ -68,7 +78,7 @@ def compare_versions(old: Column, new: Column, width: int = WIDTH) -> Column:
     """
 
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        versions = _paragraphs(olds), _paragraphs(news)
+        versions = _entries(olds, sentences), _entries(news, sentences)
         found, widths, tried = [], np.zeros(len(olds), np.int64), width
         while len(pending := np.flatnonzero(widths == 0)):
             for pairs in _portions(pending, tried):
@@ -89,8 +99,17 @@ def paragraph_digests(text: bytes) -> set[int]:
     return {xxh64_intdigest(line, 42) for line in map(bytes.strip, text.splitlines()) if line}
 
 
-def _paragraphs(texts: pa.Array) -> Entries:
-    sets = [np.fromiter(paragraph_digests(text.as_py() or b""), np.uint64) for text in texts]
+def _paragraph_and_sentence_digests(text: bytes) -> set[int]:
+    broken = text
+    for end in _SENTENCE_ENDS:
+        broken = broken.replace(end, end + b"\n")
+    sentences = {digest % _SENTENCE_DIGESTS for digest in paragraph_digests(broken)}
+    return sentences | paragraph_digests(text)
+
+
+def _entries(texts: pa.Array, sentences: bool) -> Entries:
+    digests_of = _paragraph_and_sentence_digests if sentences else paragraph_digests
+    sets = [np.fromiter(digests_of(text.as_py() or b""), np.uint64) for text in texts]
     owners = np.repeat(np.arange(len(sets)), [len(digests) for digests in sets])
     return Entries(owners, np.concatenate(sets), np.ones(len(owners), np.int32))
 
@@ -102,13 +121,14 @@ def _portions(pairs: np.ndarray, width: int) -> Iterator[np.ndarray]:
 
 def _comparisons(old: np.ndarray, new: np.ndarray, found: Entries, widths: np.ndarray) -> pa.Array:
     """Rows of ``COMPARISON_SCHEMA``, null where ``widths`` is zero."""
-    found, lists = found.distinct(), {}
+    found, lists, counts = found.distinct(), {}, {}
     for name, sign in (("removed", -1), ("added", 1)):
         own = found.take(found.sign == sign)
+        counts[name] = np.bincount(own.owner, minlength=len(old))
+        own = own.take(own.digest >= _SENTENCE_DIGESTS)
         offsets = np.searchsorted(own.owner, np.arange(len(old) + 1)).astype(np.int32)
         lists[name] = pa.ListArray.from_arrays(offsets, own.digest.view(np.int64))
-    common = set_sizes(old) - lists["removed"].value_lengths().to_numpy()
-    either = set_sizes(old) + lists["added"].value_lengths().to_numpy()
+    common, either = set_sizes(old) - counts["removed"], set_sizes(old) + counts["added"]
     fields = {
         "old_fingerprint": _encoded(old),
         "new_fingerprint": _encoded(new),

@@ -52,6 +52,20 @@ def test_stored_fingerprints_are_enough_for_a_small_edit(spark):
     assert [row.change for row in others] == [None] * 3
 
 
+def test_sentences_grade_an_edit_within_a_paragraph_and_paragraphs_are_still_named(spark):
+    text = " ".join(f"Sentence {number}." for number in range(100))
+    rows = [(text, text.replace("50", "5O")), (None, ""), (lines(range(40)), lines(range(9, 60)))]
+    old, new = F.col(OLD), F.col(NEW)
+    stored = compare_fingerprints(*(fingerprint(version, sentences=True) for version in (old, new)))
+    results = compare_versions(old, new), compare_versions(old, new, sentences=True), stored
+    found = pairs(spark, rows).select(*results).collect()
+    for coarse, fine, _ in found:
+        assert (fine.removed, fine.added) == (coarse.removed, coarse.added)
+    coarse, fine, from_fingerprints = found[0]
+    assert (coarse.likeness, fine.likeness) == (0, pytest.approx(99 / 103))
+    assert from_fingerprints == fine
+
+
 def test_order_repeats_and_blanks_do_not_change_a_fingerprint(spark):
     rows = [("a b\nc", "  c\r\n\na b\nc"), (None, " \n")]
     same = pairs(spark, rows).select(fingerprint(F.col(OLD)) == fingerprint(F.col(NEW)))
