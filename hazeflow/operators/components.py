@@ -28,8 +28,10 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     edges = stashed(_simplified(links))
     while not edges.isEmpty():
         merges.append(stashed(_leaders(edges, salt=len(merges))))
-        for end, other_end in ("ab", "ba"):
-            edges = _renamed(edges, end, merges[-1], spread=other_end)
+        # The salt is drawn first, as ends that have been renamed hardly vary any more.
+        edges = edges.withColumn("lot", F.xxhash64("a", "b"))
+        for end in "ab":
+            edges = _renamed(edges, end, merges[-1], spread="lot")
         edges = stashed(_simplified(edges))
 
     if not merges:
