@@ -1,15 +1,17 @@
 """The parts of a URL, and rules that allow or block them."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common public suffixes of two labels. Pass the Public Suffix List's for full coverage.
+# Common public suffixes of two labels. Pass those of ``listed_suffixes`` for full coverage.
 LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.uk", "com.au", "com.br", "com.cn", "org.uk")
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_TO_LOWER_CASE = str.maketrans(_UPPER_CASE, _UPPER_CASE.lower())
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -23,7 +25,12 @@ class Rule(NamedTuple):
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A to Z in lower case."""
-    return F.translate(_part(url, 1), _UPPER_CASE, _UPPER_CASE.lower())
+    return in_lower_case(_part(url, 1))
+
+
+def in_lower_case(host: Column) -> Column:
+    """``host`` with A to Z in lower case; other letters stay as they are."""
+    return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
 
 
 def path_of(url: Column) -> Column:
@@ -31,23 +38,31 @@ def path_of(url: Column) -> Column:
     return _part(url, 2)
 
 
+def listed_suffixes(text: str) -> list[str]:
+    """The entries of a text in the format of the Public Suffix List."""
+    lines = (line.split() for line in text.splitlines())
+    return [words[0] for words in lines if words and not words[0].startswith("//")]
+
+
 def suffix_of(host: Column, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> Column:
-    """The public suffix: the host's last label, or its last two if they are listed."""
-    two = _last_labels(host, 2)
-    return F.when(two.isin(*long_suffixes), two).otherwise(_last_labels(host, 1))
+    """The public suffix: the host's longest listed ending, or else its last label.
+
+    ``*.name`` lists every label under ``name``. ``!label.name`` exempts one and always prevails.
+    """
+    return _ending(host, long_suffixes, beyond_suffix=0)
 
 
 def domain_of(host: Column, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> Column:
     """The registered domain: the suffix and one more label."""
-    two = _last_labels(host, 2)
-    return F.when(two.isin(*long_suffixes), _last_labels(host, 3)).otherwise(two)
+    return _ending(host, long_suffixes, beyond_suffix=1)
 
 
 def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """A struct of ``rule`` (host and path) and ``verdict`` for the longest that fits, else null.
 
-    Of equally long rules, one that blocks wins.
+    Of equally long rules, one that blocks wins. A rule's host is lower-cased like a page's.
     """
+    rules = [rule._replace(host=rule.host.translate(_TO_LOWER_CASE)) for rule in rules]
     fitting = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
     for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "block", r.host)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
@@ -60,6 +75,21 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group)
 
 
+def _ending(host: Column, suffixes: Sequence[str], beyond_suffix: int) -> Column:
+    """Entries of one shape are one set lookup, so a row's work does not grow with the list."""
+    shapes = defaultdict(list)
+    for entry in suffixes:
+        name = entry.translate(_TO_LOWER_CASE).removeprefix("!").removeprefix("*.")
+        exempts, labels = entry.startswith("!"), name.count(".") + 1
+        shapes[exempts, labels - exempts + entry.startswith("*."), labels].append(name)
+
+    ending = _last_labels(host, 1 + beyond_suffix)
+    for (_, suffix_labels, labels), names in sorted(shapes.items()):
+        fits = _last_labels(host, labels).isin(names)
+        ending = F.when(fits, _last_labels(host, suffix_labels + beyond_suffix)).otherwise(ending)
+    return ending
+
+
 def _last_labels(host: Column, count: int) -> Column:
     """The end of a host without its user, port and closing dot. An IP address stays whole."""
     name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?$", "")

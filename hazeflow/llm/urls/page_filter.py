@@ -34,7 +34,7 @@ def mentions_spam(html: Column, words: Sequence[str] = SPAM_WORDS) -> Column:
 
     A single page may mention such a word innocently, which is why hosts are judged and not pages.
     """
-    text = F.lower(F.nullif(html, F.lit("")))
+    text, words = F.lower(F.nullif(html, F.lit(""))), [word.lower() for word in words]
     # The plain search is many times faster, and spares most pages the pattern.
     holds_any = reduce(operator.or_, map(text.contains, words))
     return holds_any & text.rlike(rf"\b(?:{'|'.join(map(re.escape, words))})\b")

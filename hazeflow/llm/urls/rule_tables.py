@@ -7,6 +7,7 @@ that host's listed paths are, and looks up its own path cut to just those length
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeflow.llm.urls.addresses import in_lower_case
 from hazeflow.operators.salting import salted_join
 from hazeflow.sources.workspace import stashed
 
@@ -20,7 +21,8 @@ def with_listed_rule(pages: DataFrame, rules: DataFrame, spread: Column) -> Data
     is ignored, and repeated rules count once. ``spread`` varies among rows of one address.
     """
     usable = rules.select("verdict", "host", "path").dropna().where("verdict IN ('allow', 'block')")
-    listed = stashed(usable.groupBy("host", "path").agg(F.max("verdict").alias("verdict")))
+    host = in_lower_case(F.col("host")).alias("host")
+    listed = stashed(usable.groupBy(host, "path").agg(F.max("verdict").alias("verdict")))
     addressed = pages.withColumn("address", F.struct("host", "path"))
     candidates = _candidate_rules(addressed.select("address").distinct(), listed)
     verdicts = listed.select(F.struct("host", "path").alias("rule"), "verdict")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeflow.llm import queries
 from hazeflow.llm.corpus import read_corpus
-from hazeflow.llm.urls.addresses import domain_of, suffix_of
+from hazeflow.llm.urls.addresses import Rule, domain_of, listed_suffixes, suffix_of
 from hazeflow.llm.urls.page_filter import judge_pages, mentions_spam
 from hazeflow.llm.urls.reputation import beta_quantiles, host_reputation
 from hazeflow.llm.urls.rule_tables import RULE_SCHEMA, with_listed_rule
@@ -84,6 +84,45 @@ def test_a_table_of_rules_gives_what_trying_each_rule_gives(spark, count):
     assert Counter(found.select("page_id", "fitting").collect()) == expected
 
 
+@pytest.mark.parametrize("as_table", [False, True])
+def test_the_case_of_a_rule_matters_in_its_path_only(spark, as_table):
+    rules = [Rule("block", "Shop.TEST", "/Ads/"), Rule("allow", "shop.test", "/Ads/")]
+    rows = [(1, "http://www.shop.test/Ads/1", ""), (2, "http://SHOP.test/ads/1", "")]
+    found = judge_pages(
+        spark.createDataFrame(rows, PAGE_SCHEMA),
+        mentions_spam(F.col("html")),
+        spark.createDataFrame(rules, RULE_SCHEMA) if as_table else rules,
+    )
+    verdicts = found.select("page_id", "rule", "verdict").collect()
+    assert sorted(verdicts) == [(1, "shop.test/Ads/", "block"), (2, None, "allow")]
+
+
+def test_spam_words_may_be_given_in_any_case(spark):
+    assert spark.range(1).select(mentions_spam(F.lit("A LOTTERY!"), ["Lottery"])).first()[0]
+
+
+def test_a_suffix_list_may_have_long_entries_wildcards_and_exceptions(spark):
+    # A made-up list, and the suffix and domain of some made-up hosts.
+    suffixes = listed_suffixes(
+        "// comment\n\ntest\nCO.test\nk12.co.test note\n*.city.test\n!hall.city.test\n"
+    )
+    expected = {
+        "www.a.test": ("test", "a.test"),
+        "www.a.co.test:80": ("co.test", "a.co.test"),
+        "www.a.k12.co.test": ("k12.co.test", "a.k12.co.test"),
+        "www.ak12.co.test": ("co.test", "ak12.co.test"),
+        "www.a.north.city.test": ("north.city.test", "a.north.city.test"),
+        "www.a.hall.city.test": ("city.test", "hall.city.test"),
+        "k12.co.test": ("k12.co.test", "k12.co.test"),
+        "www.a.unlisted": ("unlisted", "a.unlisted"),
+        "": ("", ""),
+    }
+    hosts, host = spark.createDataFrame(zip(expected), "host string"), F.col("host")
+    found = hosts.select(host, F.struct(suffix_of(host, suffixes), domain_of(host, suffixes)))
+    assert dict(found.collect()) == expected
+    assert hosts.select(domain_of(F.lit("www.a.co.uk"), [])).first()[0] == "co.uk"
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_pages(spark.createDataFrame([], PAGE_SCHEMA), F.lit(True)).isEmpty()
 
