@@ -39,10 +39,13 @@ WRITTEN_SCHEMA = (
     "refers_to string, http_headers binary, payload_bytes bigint, payload_digest string, "
     "data binary"
 )
-READ_SCHEMA = f"{WRITTEN_SCHEMA}, running_sha256 string, is_last boolean, archive string"
+READ_SCHEMA = (
+    f"{WRITTEN_SCHEMA}, running_sha256 string, is_last boolean, archive string, damage string"
+)
 
 _BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 512
+_NO_CHUNK = Chunk(**dict.fromkeys(Chunk._fields))._replace(data=b"")
 
 
 def write_archives(
@@ -97,18 +100,27 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("archive"))
 
 
-def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_archives(
+    archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, salvage: bool = False
+) -> DataFrame:
     """The chunks (``READ_SCHEMA``) of every record in each distinct, non-null ``archive``.
 
     A record without payload is one empty chunk. A damaged archive fails the job with its address.
+
+    With ``salvage`` it gives instead the chunks before the damage, and then one row without a
+    ``record_id`` that names the ``damage``. A record that is cut off has no ``is_last`` chunk, and
+    one that is altered shows by its ``running_sha256``. A failure of the file system is never taken
+    for damage, so that Spark repeats the task.
     """
     schema = to_arrow_schema(StructType.fromDDL(READ_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for uri in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-            for chunk in _archive_chunks(uri, chunk_bytes):
-                rows.append((*chunk, uri))
+            for chunk, damage in _archive_chunks(uri, chunk_bytes):
+                if damage and not salvage:
+                    raise DamagedArchive(f"{uri}: {damage}")
+                rows.append((*chunk, uri, damage))
                 size += len(chunk.data) + len(chunk.http_headers or b"") + _ROW_OVERHEAD_BYTES
                 if size >= _BATCH_BYTES:
                     yield pa.record_batch(list(zip(*rows)), schema=schema)
@@ -137,11 +149,13 @@ def _write_record(stream: BinaryIO, chunks: Iterator[Chunk], level: int) -> int:
     return written + stream.write(member.compress(RECORD_END) + member.flush())
 
 
-def _archive_chunks(uri: str, chunk_bytes: int) -> Iterator[Chunk]:
+def _archive_chunks(uri: str, chunk_bytes: int) -> Iterator[tuple[Chunk, str | None]]:
+    """Each chunk that can be read, and at last what is wrong with the rest, if anything."""
     system, path = FileSystem.from_uri(uri)
     with system.open_input_stream(path, None, _BATCH_BYTES) as raw:
-        stream = gzip.GzipFile(fileobj=raw) if uri.endswith(".gz") else raw
+        # A buffer around the gzip reader would read ahead and lose sound records to later damage.
+        stream = gzip.GzipFile(fileobj=raw) if uri.endswith(".gz") else io.BufferedReader(raw)
         try:
-            yield from read_chunks(io.BufferedReader(stream, CHUNK_BYTES), chunk_bytes)
+            yield from ((chunk, None) for chunk in read_chunks(stream, chunk_bytes))
         except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            raise DamagedArchive(f"{uri}: {error}") from error
+            yield _NO_CHUNK, f"{type(error).__name__}: {error}"

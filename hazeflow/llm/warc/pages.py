@@ -82,7 +82,8 @@ def restored_pages(chunks: DataFrame) -> DataFrame:
     """
     # All chunks of a record meet here, which is safe as each page was a single value before.
     records = stashed(
-        chunks.repartition("record_id")
+        chunks.dropna(subset="record_id")
+        .repartition("record_id")
         .dropDuplicates(["record_id", "chunk_number"])
         .groupBy("record_id", "target_uri", "refers_to", "payload_digest")
         .agg(F.expr("listagg(data) WITHIN GROUP (ORDER BY chunk_number)").alias("payload"))

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from hazeflow.llm import queries
 from hazeflow.llm.corpus import SCHEMAS, read_corpus
@@ -128,6 +129,47 @@ def test_damage_is_reported(content):
         list(read_chunks(io.BytesIO(content), 4))
 
 
+def test_salvage_keeps_every_record_before_the_damage(spark, folder):
+    rows = [(page_id, "http://a.test/", prose(page_id, 3000)) for page_id in range(3)]
+    whole = read_archives(archive_pages(pages(spark, rows), folder / "crawl"))
+    write_archives(whole, folder / "single", archive_bytes=1)
+    files = [path.read_bytes() for path in Path(folder.path, "single").iterdir()]
+    first, second, third = (
+        next(file for file in files if html.encode() in gzip.decompress(file)) for *_, html in rows
+    )
+    # Deliberately damaged archives, made up for the test.
+    contents = {
+        "cut.warc.gz": first + second + third[: len(third) // 2],
+        "junk.warc.gz": first + b"not gzip" + second,
+        "cut.warc": gzip.decompress(second + third)[:-500],
+        "sound.warc.gz": first,
+    }
+    (mixed := Path(folder.path, "mixed")).mkdir()
+    for name, content in contents.items():
+        (mixed / name).write_bytes(content)
+
+    archives = list_archives(spark, str(mixed))
+    chunks = stashed(read_archives(archives, chunk_bytes=1000, salvage=True))
+    by_name = chunks.groupBy(F.substring_index("archive", "/", -1))
+    assert set(by_name.agg(F.count_if("is_last"), F.count("damage")).collect()) == {
+        ("cut.warc.gz", 2, 1),
+        ("junk.warc.gz", 1, 1),
+        ("cut.warc", 1, 1),
+        ("sound.warc.gz", 1, 0),
+    }
+    assert set(page_index(chunks).collect()) == set(plain_index(rows[:2]))
+    restored = {row.page_id: row.html for row in restored_pages(chunks).collect()}
+    assert restored == {0: rows[0][2], 1: rows[1][2], 2: None}
+    with pytest.raises(PythonException, match="junk.warc.gz: BadGzipFile"):
+        read_archives(archives.where(F.col("archive").endswith("junk.warc.gz"))).count()
+
+
+def test_a_missing_archive_is_not_taken_for_a_damaged_one(spark, folder):
+    missing = spark.range(1).select(F.lit((folder / "gone.warc.gz").uri).alias("archive"))
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        read_archives(missing, salvage=True).count()
+
+
 def test_no_pages_give_no_records(spark, folder):
     assert page_index(read_archives(archive_pages(pages(spark, []), folder / "none"))).isEmpty()
 
