@@ -4,7 +4,8 @@ A window function sorts each group in one task. That is the cheapest plan for or
 hopeless for a city with a third of all readings. :func:`per_group` therefore runs the same
 computation on two routes. Ordinary groups are shuffled once and use plain windows. Hot groups are
 cut into ranges of their sort order; each range is scanned by its own task and then corrected with
-one summary row from each other range. Both routes give the same rows.
+one summary row from each other range. Both routes give the same rows, and on both a larger input
+makes more tasks, not larger ones.
 """
 
 import math
@@ -12,7 +13,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeflow.session import shuffle_partitions
@@ -22,6 +23,11 @@ from hazeflow.sources.workspace import checkpointed
 HOT_GROUP_ROWS_SETTING = "spark.hazeflow.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 500_000
 
+# How many rows a task gets on average. Spark sizes tasks by their compressed bytes, of which a
+# reading takes some twenty times as many once it is aggregated and sorted.
+TASK_ROWS_SETTING = "spark.hazeflow.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 _SAMPLED_ROWS_PER_HOT_GROUP = 1_000
 # A group that is only just hot is cut into this many slices, and larger ones in proportion.
 _MIN_SLICES = 4
@@ -166,8 +172,8 @@ class WholeGroups(Groups):
 class SlicedGroups(Groups):
     """The groups for which ``is_hot`` holds, spread over all tasks.
 
-    There are at most as many of them as shuffle partitions, and at most four times as many
-    slices. That bounds what is broadcast here, whatever the size of the data.
+    There are fewer of them than ``slices``, and each slice is a task. That bounds what is broadcast
+    here to two rows per task.
     """
 
     is_hot: Column
@@ -230,38 +236,19 @@ def per_group(
     :class:`Groups`. Group sizes are measured on ``gauge``: by default ``rows`` itself, or else a
     superset of them whose key columns are cheaper to read.
     """
-    hot = find_hot_groups(rows if gauge is None else gauge, keys)
+    n_rows, hot = _measure(rows if gauge is None else gauge, keys)
     ordinary = rows.where(~hot.is_hot) if hot else rows
     # One shuffle up front serves every aggregate and window that includes the keys.
-    result = compute(ordinary.repartition(*keys), WholeGroups(keys))
+    result = compute(_in_bounded_tasks(ordinary, keys, n_rows), WholeGroups(keys))
     return result.unionByName(compute(rows.where(hot.is_hot), hot)) if hot else result
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> SlicedGroups | None:
-    """The groups that are large and exceed one shuffle partition's fair share of rows, if any.
+    """The large groups that exceed a shuffle partition's fair share or fill several tasks, if any.
 
     Sizes are estimated from a sample. The estimate only picks a group's route, never its result.
     """
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    partitions = shuffle_partitions(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / min_rows)
-    fingerprint = F.xxhash64(*keys)
-    # The rollup's grand total comes first, under a null fingerprint.
-    sizes = dict(
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .rollup(fingerprint.alias("fingerprint"))
-        .agg((F.count("*") / fraction).alias("size"))
-        .orderBy(F.desc("size"), "fingerprint")
-        .take(partitions + 1)
-    )
-    limit = max(min_rows, sizes.pop(None, 0) / partitions)
-    hot = {key: size for key, size in sizes.items() if size > limit}
-    if not hot:
-        return None
-    slices = math.ceil(_MIN_SLICES * sum(hot.values()) / limit)
-    return SlicedGroups(keys, fingerprint.isin(list(hot)), slices)
+    return _measure(rows, keys)[1]
 
 
 def runs(rows: DataFrame, groups: Groups, order: Sequence[str], value: str) -> DataFrame:
@@ -295,6 +282,48 @@ def counted_quantile(value: str, level: float) -> Column:
     return F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper)
 
 
+def _measure(rows: DataFrame, keys: Sequence[str]) -> tuple[float, SlicedGroups | None]:
+    """About how many rows the ordinary groups have together, and the hot groups."""
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    partitions = shuffle_partitions(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / min_rows)
+    fingerprint = F.xxhash64(*keys)
+    # The rollup's grand total comes first, under a null fingerprint.
+    by_size = (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .rollup(fingerprint.alias("fingerprint"))
+        .agg((F.count("*") / fraction).alias("size"))
+        .orderBy(F.desc("size"), "fingerprint")
+    )
+    largest = by_size.take(partitions + 1)
+    if not largest:
+        return 0, None
+    total = largest[0]["size"]
+    limit = max(min_rows, min(total / partitions, _MIN_SLICES * _task_rows(spark)))
+    if len(largest) > partitions and largest[-1]["size"] > limit:
+        largest = by_size.take(math.ceil(total / limit) + 1)
+    hot = {key: size for key, size in largest[1:] if size > limit}
+    if not hot:
+        return total, None
+    slices = math.ceil(_MIN_SLICES * sum(hot.values()) / limit)
+    return total - sum(hot.values()), SlicedGroups(keys, fingerprint.isin(list(hot)), slices)
+
+
+def _in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
+    """Shuffle ``n_rows`` rows by ``keys``. Spark does not merge partitions of a given number."""
+    spark = rows.sparkSession
+    tasks = math.ceil(n_rows / _task_rows(spark))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def _join_few(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the few summaries of hot groups or their slices. As a struct, null keys match too."""
     key = F.struct(*keys)

@@ -91,25 +91,25 @@ def gap_filled(readings: DataFrame, max_bridged_windows: int = 6) -> DataFrame:
 
 def time_weighted(readings: DataFrame, max_hold: timedelta = WINDOW) -> DataFrame:
     """Window means by time: a value holds until the city's next one, for ``max_hold`` at most."""
-
-    def holds(rows: DataFrame, cities: Groups) -> DataFrame:
-        instants = rows.groupBy("city", "ts").agg(F.avg("aqi").alias("aqi"))
-        return cities.scan(instants, ["ts"], next_ts=Next("ts"))
-
-    held = per_group(finite(readings).select("city", "ts", "aqi"), ["city"], holds)
     last_instant = shifted("until", -timedelta(microseconds=1))
     overlap = micros_between(
         F.greatest("ts", slot_start(F.col("slot"))), F.least("until", slot_start(F.col("slot") + 1))
     )
-    return (
-        held.withColumn("until", F.least("next_ts", shifted("ts", max_hold)))
-        .withColumn("slot", F.explode(F.sequence(slot("ts"), slot(last_instant))))
-        .groupBy("city", slot_start(F.col("slot")).alias("window_start"))
-        .agg(
-            (F.sum(overlap) / micros(timedelta(seconds=1))).alias("covered_seconds"),
-            (F.sum(F.col("aqi") * overlap) / F.sum(overlap)).alias("mean_aqi"),
+
+    def weigh(rows: DataFrame, cities: Groups) -> DataFrame:
+        instants = rows.groupBy("city", "ts").agg(F.avg("aqi").alias("aqi"))
+        return (
+            cities.scan(instants, ["ts"], next_ts=Next("ts"))
+            .withColumn("until", F.least("next_ts", shifted("ts", max_hold)))
+            .withColumn("slot", F.explode(F.sequence(slot("ts"), slot(last_instant))))
+            .groupBy("city", slot_start(F.col("slot")).alias("window_start"))
+            .agg(
+                (F.sum(overlap) / micros(timedelta(seconds=1))).alias("covered_seconds"),
+                (F.sum(F.col("aqi") * overlap) / F.sum(overlap)).alias("mean_aqi"),
+            )
         )
-    )
+
+    return per_group(finite(readings).select("city", "ts", "aqi"), ["city"], weigh)
 
 
 def frozen_stretches(

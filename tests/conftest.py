@@ -59,6 +59,14 @@ def eager_splitting(spark):
     spark.conf.unset(HOT_GROUP_ROWS_SETTING)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Give ordered work a task for every 2,000 rows."""
+    spark.conf.set("spark.hazeflow.taskRows", "2000")
+    yield
+    spark.conf.unset("spark.hazeflow.taskRows")
+
+
 @pytest.fixture
 def small_files(spark):
     """Make even a small append consist of several files."""

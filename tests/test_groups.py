@@ -19,6 +19,7 @@ from hazeflow.operators.groups import (
     per_group,
     runs,
 )
+from hazeflow.operators.series import time_weighted
 from hazeflow.operators.totals import with_group_totals
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -121,3 +122,22 @@ def test_copies_of_one_row_do_not_meet_in_one_task(spark):
     result = per_group(copies, ["name"], number).toPandas()
     assert sorted(result["place"]) == list(range(1, 64_001))
     assert result["task"].value_counts().max() <= 64_000 / 4
+
+
+@pytest.mark.usefixtures("eager_splitting", "small_tasks")
+def test_time_weighted_means_are_added_up_in_tasks_of_bounded_size(spark):
+    city = F.when(F.col("id") % 4 == 0, -1).otherwise(F.col("id") % 4_000).cast("string")
+    ts = F.timestamp_seconds(F.col("id") * 1_800)
+    readings = spark.range(64_000).withColumns({"city": city, "ts": ts, "aqi": F.lit(7.0)})
+    means = time_weighted(readings).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(means) == 64_000
+    assert set(zip(means["covered_seconds"], means["mean_aqi"])) == {(1_800.0, 7.0)}
+    assert means[means["city"] != "-1"]["task"].value_counts().max() <= 3_000
+
+
+@pytest.mark.usefixtures("eager_splitting", "small_tasks")
+def test_groups_that_fill_several_tasks_are_split_however_many_they_are(spark):
+    even = spark.range(200_000).select((F.col("id") % 20).alias("name"))
+    hot = find_hot_groups(even, ["name"])
+    assert even.where(hot.is_hot).count() == 200_000
+    assert hot.slices == 100
