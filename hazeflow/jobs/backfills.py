@@ -20,9 +20,11 @@ def backfill_city_log(
 
     They keep the order in which they once arrived or, ``by_time``, come so that none is late.
     """
-    records = encode_readings(complete(readings))
     if by_time:
-        records = records.sort(*TIME_ORDER).drop("log_partition", "seq")
+        # A sort reads its input twice, first for a sample, so the encoding comes after it.
+        records = encode_readings(complete(readings).sort(*TIME_ORDER)).drop("log_partition", "seq")
+    else:
+        records = encode_readings(complete(readings))
     city_log.append(records, batch_name)
 
 

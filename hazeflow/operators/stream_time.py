@@ -1,6 +1,6 @@
 """The clock of a log partition: the greatest ``ts`` that has arrived in it so far."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeflow.operators.groups import Groups, RunningMax, per_group
@@ -10,28 +10,49 @@ BLOCK_BITS = 16
 
 _BLOCK_KEY = ["log_partition", "_block"]
 
+# At most this many blocks are picked out for a replay; beyond that, all blocks are replayed.
+_MAX_PICKED_BLOCKS = 1_000
 
-def with_stream_time(records: DataFrame) -> DataFrame:
+
+def with_stream_time(records: DataFrame, only_for: Column | None = None) -> DataFrame:
     """Add the ``stream_time`` at which each record arrived, its own ``ts`` included.
 
     No task sorts a whole partition: a block of offsets needs only the greatest time of the blocks
     before it.
+
+    The time may be wanted ``only_for`` a condition on ``ts`` and ``stream_time`` that, like being
+    late, stays true with an earlier ``ts`` or a later clock. If it fails for a block's oldest
+    ``ts`` at the block's end, it fails for all its records. They are then neither shuffled nor
+    sorted, and get their own ``ts`` as the time, which gives the same verdict.
     """
     blocked = records.withColumn("_block", F.shiftright("seq", BLOCK_BITS))
     in_order = Window.partitionBy("log_partition").orderBy("_block")
     earlier_blocks = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    clocks = (
+    spans = (
         blocked.groupBy(*_BLOCK_KEY)
-        .agg(F.max("ts").alias("ts"))
-        .select(*_BLOCK_KEY, F.max("ts").over(earlier_blocks).alias("_opening_time"))
+        .agg(F.min("ts").alias("ts"), F.max("ts").alias("_latest"))
+        .withColumn("_opening_time", F.max("_latest").over(earlier_blocks))
     )
+    clocks = spans.select(*_BLOCK_KEY, "_opening_time")
 
     def replay(rows: DataFrame, blocks: Groups) -> DataFrame:
         scanned = blocks.scan(rows, ["seq"], _block_time=RunningMax("ts"))
         stream_time = F.greatest("_opening_time", "_block_time").alias("stream_time")
         return blocks.attach(scanned, clocks).select(*records.columns, stream_time)
 
-    return per_group(blocked, _BLOCK_KEY, replay)
+    if only_for is None:
+        return per_group(blocked, _BLOCK_KEY, replay)
+    fingerprint = F.xxhash64(*_BLOCK_KEY)
+    worst_cases = spans.withColumn("stream_time", F.greatest("_opening_time", "_latest"))
+    picked = worst_cases.where(only_for).select(fingerprint).take(_MAX_PICKED_BLOCKS + 1)
+    if len(picked) > _MAX_PICKED_BLOCKS:
+        return per_group(blocked, _BLOCK_KEY, replay)
+    is_picked = fingerprint.isin([block for (block,) in picked])
+    others = blocked.where(~is_picked).dropna(subset=_BLOCK_KEY)
+    settled = others.select(*records.columns, F.col("ts").alias("stream_time"))
+    if not picked:
+        return settled
+    return settled.unionByName(per_group(blocked.where(is_picked), _BLOCK_KEY, replay))
 
 
 def in_stream_order(records: DataFrame) -> DataFrame:

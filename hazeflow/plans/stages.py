@@ -83,7 +83,8 @@ def mean_aqi_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "resumed-means")
     city_log, run = FolderLog(output / "city"), Run(output / "checkpoint")
     log = RevisionLog(output / "revisions", WINDOW_STATS_SCHEMA, WINDOW_KEY)
-    for name, readings in Replay.in_time_order(read_table(spark, data_dir, "readings")).batches():
+    replay = Replay.in_time_order(read_table(spark, data_dir, "readings"))
+    for name, readings in replay.unstaged_batches():
         backfill_city_log(readings, city_log, name, by_time=True)
         start_partition_means(readings_in(city_log.stream()), log.publish, run).awaitTermination()
     return log.current()

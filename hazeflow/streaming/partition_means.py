@@ -26,8 +26,8 @@ from hazeflow.sources.workspace import cached
 from hazeflow.streaming.runs import BatchHandler, MicroBatch, Run
 from hazeflow.streaming.state import CarriedState, WindowTotals
 
-# The last offset and the greatest time of a partition, and its late readings in the latest batch.
-CLOCK_SCHEMA = f"{POSITION_SCHEMA}, n_late bigint"
+# The last offset and the greatest time of a partition.
+CLOCK_SCHEMA = POSITION_SCHEMA
 
 _log = logging.getLogger(__name__)
 
@@ -50,12 +50,14 @@ def start_partition_means(
     totals = WindowTotals(run.checkpoint / "totals", keys=["city"])
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
+        # Compression doubles the cost of these brief caches. The session is the stream's own.
+        rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         with (
             cached(complete(rows)) as arrivals,
             cached(_sums(arrivals, clocks.before(batch), size, grace, drop_late)) as sums,
         ):
-            clocks.save(_advanced(clocks.before(batch), sums), batch)
-            if late := clocks.after(batch).coalesce(1).agg(F.sum("n_late")).first()[0]:
+            clocks.save(_advanced(clocks.before(batch), arrivals), batch)
+            if late := sums.agg(F.sum("n_late")).first()[0]:
                 _log.warning("batch %d dropped %d readings as late", batch.number, late)
             kept = sums.where(F.col("n") > 0).select("city", "window_start", "n", "sum_aqi")
             with totals.adding(kept, batch) as revised:
@@ -67,33 +69,27 @@ def start_partition_means(
 def _sums(
     readings: DataFrame, clocks: DataFrame, size: timedelta, grace: timedelta, drop_late: bool
 ) -> DataFrame:
-    """What each partition brings to each window. Replayed first, ``clocks`` restore its time."""
-    arrivals = readings.unionByName(clocks.drop("n_late"), allowMissingColumns=True)
+    """What a batch brings to each window. Replayed first, ``clocks`` restore the stream times."""
+    arrivals = readings.unionByName(clocks, allowMissingColumns=True)
     late = is_late(size, grace) & F.lit(drop_late)
     return (
-        complete(with_stream_time(arrivals))
-        .groupBy("log_partition", "city", window_start("ts", size).alias("window_start"))
+        complete(with_stream_time(arrivals, only_for=late))
+        .groupBy("city", window_start("ts", size).alias("window_start"))
         .agg(
             F.count_if(~late).alias("n"),
             F.sum(F.when(~late, F.col("aqi"))).alias("sum_aqi"),
             F.count_if(late).alias("n_late"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("seq"),
-            F.max("ts").alias("ts"),
         )
     )
 
 
-def _advanced(clocks: DataFrame, sums: DataFrame) -> DataFrame:
-    reached = clocks.drop("n_late").withColumn("reached_seq", F.col("seq"))
+def _advanced(clocks: DataFrame, readings: DataFrame) -> DataFrame:
+    reached = clocks.withColumn("reached_seq", F.col("seq"))
     problem = F.format_string("partition %d came out of offset order", "log_partition")
-    seq = F.when(F.min("first_seq") < F.max("reached_seq"), F.raise_error(problem))
+    seq = F.when(F.min("seq") < F.max("reached_seq"), F.raise_error(problem))
     return (
-        sums.unionByName(reached, allowMissingColumns=True)
+        readings.dropna(subset=["log_partition", "seq"])
+        .unionByName(reached, allowMissingColumns=True)
         .groupBy("log_partition")
-        .agg(
-            seq.otherwise(F.max("seq")).alias("seq"),
-            F.max("ts").alias("ts"),
-            F.zeroifnull(F.sum("n_late")).alias("n_late"),
-        )
+        .agg(seq.otherwise(F.max("seq")).alias("seq"), F.max("ts").alias("ts"))
     )

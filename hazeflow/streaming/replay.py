@@ -6,12 +6,14 @@ themselves are passed on unchanged.
 """
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeflow.sources.files import Folder
 from hazeflow.sources.tables import stream_parquet
 from hazeflow.sources.workspace import new_folder, stashed
 
@@ -19,13 +21,13 @@ _DELIVERY = "delivery"
 
 
 class Replay:
-    """An archive's rows, staged in the shared folder as numbered deliveries."""
+    """An archive's rows as numbered deliveries, staged in the shared folder for a stream."""
 
     def __init__(self, numbered: DataFrame):
-        """Stage rows that have an integer column ``delivery``, in one pass without a shuffle."""
+        """Take rows that have an integer column ``delivery``."""
+        self._numbered = numbered
         self._folder = new_folder(numbered.sparkSession, "replay")
         self._schema = numbered.drop(_DELIVERY).schema
-        self._waiting = self._folder.publish("waiting", numbered, partition_by=[_DELIVERY])
         self._delivered = self._folder / "delivered"
         self._delivered.create()
 
@@ -53,6 +55,15 @@ class Replay:
             (self._waiting / name).move_to(delivery)
             yield delivery.name, delivery.spark.read.schema(self._schema).parquet(delivery.path)
 
+    def unstaged_batches(self) -> Iterator[tuple[str, DataFrame]]:
+        """The same deliveries, read from the archive itself, for a consumer that stores them.
+
+        They do not reach :meth:`stream`.
+        """
+        for (number,) in sorted(self._numbered.select(_DELIVERY).distinct().collect()):
+            rows = self._numbered.where(F.col(_DELIVERY) == number).drop(_DELIVERY)
+            yield f"{_DELIVERY}-{number}", rows
+
     def stream(self) -> DataFrame:
         """The deliveries released so far and from now on, as a stream."""
         return stream_parquet(self._delivered, self._schema)
@@ -69,6 +80,11 @@ class Replay:
             start_job(self.stream()).awaitTermination()
         self._folder.discard()
 
+    @cached_property
+    def _waiting(self) -> Folder:
+        """The deliveries not yet released, staged in one pass without a shuffle."""
+        return self._folder.publish("waiting", self._numbered, partition_by=[_DELIVERY])
+
 
 def _span(value: Column, low: Column, high: Column, count: int) -> Column:
     """Which of ``count`` equal spans from ``low`` to ``high`` holds ``value``."""

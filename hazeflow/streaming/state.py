@@ -60,17 +60,24 @@ class WindowTotals:
 
     @contextmanager
     def adding(self, sums: DataFrame, batch: MicroBatch) -> Iterator[DataFrame]:
-        """Add the other columns of the cached ``sums`` to their totals, and give the new totals."""
+        """Add the other columns of the cached ``sums`` to their totals, and give the new totals.
+
+        ``sums`` has one row per key and window.
+        """
         amounts = [name for name in sums.columns if name not in self._keys]
+        stored = self._stored_around(sums).where(F.col("batch") < batch.number)
+        newest = stored.agg(F.max("window_start")).scalar()
         earlier = (
-            self._stored_around(sums)
-            .where(F.col("batch") < batch.number)
-            .join(sums, self._keys, "semi")
+            stored.join(sums.where(F.col("window_start") <= newest), self._keys, "semi")
             .groupBy(*self._keys)
-            .agg(*(F.max_by(name, "batch").alias(name) for name in amounts))
+            .agg(*(F.max_by(name, "batch").alias(f"_{name}") for name in amounts))
         )
-        both = sums.unionByName(earlier).groupBy(*self._keys)
-        with cached(both.agg(*(F.sum(name).alias(name) for name in amounts))) as totals:
+        added = {
+            name: F.coalesce(F.col(name) + F.col(f"_{name}"), name, f"_{name}") for name in amounts
+        }
+        # Only the earlier totals are cached: the append voids every cache that reads this folder.
+        with cached(earlier):
+            totals = sums.join(earlier, self._keys, "left").withColumns(added).select(*sums.columns)
             place = {"batch": F.lit(batch.number).cast("bigint"), "day": utc_day("window_start")}
             by_day = totals.withColumns(place).hint("rebalance", "day")
             by_day.write.parquet(self._folder.path, mode="append", partitionBy="day")
